@@ -5,13 +5,12 @@ channel has done lately. It sees no later sample and no operator's tag.
 """
 
 import logging
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wavegrade.functions.clock import timestamp
@@ -20,7 +19,7 @@ from wavegrade.functions.numeric import finite_or
 from wavegrade.models.training import assembler
 from wavegrade.operators.history import over_recent_windows, with_next_label
 from wavegrade.schemas import WINDOW_KEY
-from wavegrade.session import cached, materialize
+from wavegrade.session import materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading
 from wavegrade.sources import files
 
@@ -62,34 +61,43 @@ def window_features(metrics: DataFrame, grading: Grading = DEFAULT_GRADING) -> D
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit the regression. One blank example of each outcome keeps it defined on a history that lacks either."""
-    blanks = examples.sparkSession.range(2).select(
-        *(F.lit(0.0).alias(name) for name in FEATURES), F.col("id").cast("double").alias("outcome")
-    )
-    regression = LogisticRegression(labelCol="outcome", regParam=1e-3, maxIter=50, tol=1e-5)
-    with cached(examples.select(*blanks.columns).unionByName(blanks)) as known:
-        return Pipeline(stages=[assembler(FEATURES), regression]).fit(known)
-
-
-def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add the ``probability`` that the series' next window is anomalous."""
-    return model.transform(features).select(*features.columns, vector_to_array("probability")[1].alias("probability"))
+@dataclass(frozen=True)
+class WarningModel:
+    """The regression's weights. Scoring is a plain expression that Spark compiles with the rest of the plan."""
 
+    intercept: float
+    weights: dict[str, float]
+    training_rate: float | None
 
-def errors(predictions: DataFrame, training_rate: float | None) -> Errors:
-    """The errors of ``predictions`` on those windows whose outcome is known."""
+    @classmethod
+    def learn(cls, examples: DataFrame) -> "WarningModel":
+        """Fit to rows of ``window_features``. One blank example of each outcome keeps a one-sided history solvable."""
+        blanks = examples.sparkSession.range(2).select(
+            *(F.lit(0.0).alias(name) for name in FEATURES), F.col("id").cast("double").alias("outcome")
+        )
+        known = examples.where(F.col("outcome").isNotNull()).select(*blanks.columns)
+        regression = LogisticRegression(labelCol="outcome", regParam=1e-3, maxIter=50, tol=1e-5)
+        fitted = regression.fit(assembler(FEATURES).transform(known.unionByName(blanks)))
+        weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
+        return cls(fitted.intercept, weights, known.agg(F.avg("outcome")).first()[0])
 
-    def mean_squared_error(guess: Column) -> Column:
-        return F.avg(F.pow(guess - F.col("outcome"), 2))
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "WarningModel":
+        return cls(**files.read_note(spark, f"{location}/model.json"))
 
-    guesses = (F.col("probability"), F.lit(training_rate).cast("double"))
-    return Errors(*predictions.agg(F.count("outcome"), *map(mean_squared_error, guesses)).first())
+    def save(self, spark: SparkSession, location: str) -> None:
+        files.write_note(spark, f"{location}/model.json", asdict(self))
 
+    def probability(self) -> Column:
+        """The probability that the window after this row of ``window_features`` is anomalous."""
+        log_odds = self.intercept + sum(F.col(name) * weight for name, weight in self.weights.items())
+        return 1 / (1 + F.exp(-log_odds))
 
-def load(location: str) -> PipelineModel:
-    """The model that ``train_and_score`` saved at ``location``."""
-    return PipelineModel.load(f"{location}/model")
+    def errors(self, features: DataFrame) -> Errors:
+        """How the model and the baseline do on those windows whose outcome is known."""
+        guesses = (self.probability(), F.lit(self.training_rate).cast("double"))
+        squared_errors = (F.avg(F.pow(guess - F.col("outcome"), 2)) for guess in guesses)
+        return Errors(*features.agg(F.count("outcome"), *squared_errors).first())
 
 
 def train_and_score(metrics: DataFrame, cutoff: datetime, location: str, grading: Grading = DEFAULT_GRADING) -> DataFrame:
@@ -97,13 +105,11 @@ def train_and_score(metrics: DataFrame, cutoff: datetime, location: str, grading
 
     The model and its error on the later windows, beside the baseline's, are saved under ``location``.
     """
-    features = materialize(window_features(metrics, grading))
-    known_in_time = F.col("window_start") <= timestamp(cutoff - 2 * grading.window)
-    examples = features.where(known_in_time & F.col("outcome").isNotNull())
-    model = train(examples)
-    model.save(f"{location}/model")
-    predictions = predict(model, features.where(F.col("window_start") >= timestamp(cutoff)))
-    report = errors(predictions, examples.agg(F.avg("outcome")).first()[0])
-    files.write_note(metrics.sparkSession, f"{location}/errors.json", report._asdict())
-    log.info("on %d later outcomes the squared error is %s, against %s for the baseline", *report)
-    return predictions.select(*WINDOW_KEY, "probability")
+    spark, features = metrics.sparkSession, materialize(window_features(metrics, grading))
+    model = WarningModel.learn(features.where(F.col("window_start") <= timestamp(cutoff - 2 * grading.window)))
+    model.save(spark, location)
+    later = features.where(F.col("window_start") >= timestamp(cutoff))
+    errors = model.errors(later)
+    files.write_note(spark, f"{location}/errors.json", errors._asdict())
+    log.info("on %d later outcomes the squared error is %s, against %s for the baseline", *errors)
+    return later.select(*WINDOW_KEY, model.probability().alias("probability"))

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from wavegrade.functions.validity import is_valid_sample
 from wavegrade.operators.synthesis import generate_samples
 from wavegrade.operators.validation import refused_rows, require_valid, valid_rows
-from wavegrade.session import cached, materialize
+from wavegrade.schemas import SAMPLES, SAMPLES_TABLE
+from wavegrade.session import materialize
+from wavegrade.sources.database import Database
 from wavegrade.sources.store import SignalStore
 from wavegrade.sources.text_files import read_sample_files
 
@@ -28,6 +30,13 @@ class Intake(NamedTuple):
     refused: int
 
 
+class FileLoad(NamedTuple):
+    """The counts of a load of text files, and the accepted rows with their ``file_name``."""
+
+    counts: Intake
+    accepted: DataFrame
+
+
 def new_delivery_id() -> str:
     return uuid.uuid4().hex
 
@@ -52,18 +61,26 @@ def take_in(store: SignalStore, delivery: DataFrame, delivery_id: str | None = N
     return Intake(append_samples(store, valid_rows(delivery), delivery_id), refused)
 
 
-def load_files(store: SignalStore, folder: str, extension: str, delivery_id: str | None = None) -> DataFrame:
+def load_files(
+    store: SignalStore, folder: str, extension: str, delivery_id: str | None = None, strict: bool = False
+) -> FileLoad:
     """Append the well-formed lines of the ``csv`` or ``jsonl`` files in ``folder``, and set the others aside.
 
-    Returns the accepted rows with their ``file_name``. Each line is parsed once, for both tables.
+    Each line is parsed once, for both tables. With ``strict``, one bad line stops the job before it writes.
     """
     delivery_id = delivery_id or new_delivery_id()
-    with cached(read_sample_files(store.spark, folder, extension)) as lines:
-        refused = store.refused_lines.append(lines.where(~is_valid_sample()), delivery_id)
-        accepted = materialize(lines.where(is_valid_sample()).drop("line"))
+    lines = materialize(read_sample_files(store.spark, folder, extension))
+    if strict:
+        require_valid(lines)
+    refused = store.refused_lines.append(lines.where(~is_valid_sample()), delivery_id)
     log.info("refused %d lines in %s", refused, folder)
-    append_samples(store, accepted, delivery_id)
-    return accepted
+    accepted = lines.where(is_valid_sample()).drop("line")
+    return FileLoad(Intake(append_samples(store, accepted, delivery_id), refused), accepted)
+
+
+def append_to_database(database: Database, delivery: DataFrame) -> int:
+    """Append the delivery's valid rows to the sample table of an SQL database. Returns their number."""
+    return database.append(SAMPLES_TABLE, valid_rows(delivery).select(*SAMPLES.names))
 
 
 def append_generated(

@@ -27,9 +27,20 @@ class Published(NamedTuple):
     anomaly_rows: int
 
 
-def publish_metrics(store: SignalStore, samples: DataFrame, grading: Grading = DEFAULT_GRADING) -> int:
-    """Replace the metrics table by the grades of ``samples``. Empty input is an error and changes nothing."""
-    row_count = store.metrics.replace(window_metrics(require_gradable(samples), grading))
+def _graded(samples: DataFrame, grading: Grading, latest: int | None) -> DataFrame:
+    if latest is not None:
+        samples = materialize(latest_samples(samples, latest))
+    return window_metrics(require_gradable(samples), grading)
+
+
+def publish_metrics(
+    store: SignalStore, samples: DataFrame, grading: Grading = DEFAULT_GRADING, latest: int | None = None
+) -> int:
+    """Replace the metrics table by the grades of ``samples``, or of only the ``latest`` so many.
+
+    Input without a single window is an error, and changes nothing.
+    """
+    row_count = store.metrics.replace(_graded(samples, grading, latest))
     log.info("published %d windows to %s", row_count, store.metrics.location)
     return row_count
 
@@ -53,9 +64,7 @@ def process(
 
     The anomalies come from the metrics as published, so the samples are read once and the two tables agree.
     """
-    if latest is not None:
-        samples = materialize(latest_samples(samples, latest))
-    metrics_rows = publish_metrics(store, samples, grading)
+    metrics_rows = publish_metrics(store, samples, grading, latest)
     return Published(metrics_rows, publish_anomalies(store, store.metrics.read(), detected_at or now()))
 
 
@@ -71,9 +80,7 @@ def process_database(
     The grades are complete in the shared folder before either table is emptied.
     """
     samples = database.read(schemas.SAMPLES_TABLE, schemas.SAMPLES, "event_time")
-    if latest is not None:
-        samples = materialize(latest_samples(samples, latest))
-    metrics = materialize(window_metrics(require_gradable(samples), grading))
+    metrics = materialize(_graded(samples, grading, latest))
     published = Published(
         database.replace(schemas.METRICS_TABLE, metrics),
         database.replace(schemas.ANOMALIES_TABLE, anomaly_records(metrics, detected_at or now())),

@@ -36,13 +36,15 @@ class RunSummary(NamedTuple):
 class Run:
     """One run on ``store``, whose finished steps are noted in the store under ``run_id``.
 
-    Starting it again with the same id skips those steps. A step that fails is tried ``retries`` more times,
-    unless the data is at fault. ``after_step`` is told the name of each step as it finishes.
+    Starting it again with the same id skips those steps. It grades all stored samples, or the ``latest`` so
+    many. A step that fails is tried ``retries`` more times, unless the data is at fault. ``after_step`` is
+    told the name of each step as it finishes.
     """
 
     store: SignalStore
     run_id: str
     grading: Grading = DEFAULT_GRADING
+    latest: int | None = None
     retries: int = 0
     retry_delay: timedelta = timedelta(seconds=15)
     after_step: Callable[[str], None] | None = None
@@ -53,7 +55,7 @@ class Run:
         return cls(store, new_delivery_id(), **options)
 
     def of_delivery(self, delivery: DataFrame, detected_at: datetime | None = None) -> RunSummary:
-        """Take in ``delivery``, then grade everything in the store and publish it."""
+        """Take in ``delivery``, then grade the store's samples and publish the results."""
         return self._complete(lambda: take_in(self.store, delivery, self.run_id), detected_at)
 
     def of_generated_batch(
@@ -70,7 +72,9 @@ class Run:
         started = datetime.fromisoformat(self.step("start", (detected_at or now()).isoformat))
         intake = self.step("append", append)
         self.step("check_samples", lambda: require_min_rows(schemas.SAMPLES_TABLE, store.samples.read()))
-        metrics_rows = self.step("publish_metrics", lambda: publish_metrics(store, store.samples.read(), self.grading))
+        metrics_rows = self.step(
+            "publish_metrics", lambda: publish_metrics(store, store.samples.read(), self.grading, self.latest)
+        )
         anomaly_rows = self.step("publish_anomalies", lambda: publish_anomalies(store, store.metrics.read(), started))
         self.step("check_metrics", lambda: require_min_rows(schemas.METRICS_TABLE, store.metrics.read()))
         return RunSummary(*intake, metrics_rows, anomaly_rows)

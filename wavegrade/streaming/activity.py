@@ -78,7 +78,8 @@ def live_status(deliveries: DataFrame, store: SignalStore, every: timedelta | No
     )
 
     def upsert(batch: DataFrame, batch_id: str) -> None:
-        with cached(batch) as changed:
+        # Spark cannot cache the batch as it comes, with the sort order that the aggregation left on it.
+        with cached(batch.repartition(*SERIES)) as changed:
             table.update_once(
                 batch_id,
                 table.partitions_of(changed),
