@@ -82,23 +82,28 @@ def code_histogram(samples: DataFrame) -> DataFrame:
 def calibration(samples: DataFrame, min_samples: int = 20) -> DataFrame:
     """Per converter, the least-squares line from the ideal code to the stored one, away from the rails.
 
-    The line is fitted to the difference of the two. A residual of a third of a code would otherwise be
-    the small remainder of two variances of millions. A fit needs three distinct codes and voltages.
+    A fit needs three distinct codes and three distinct voltages. The residual, a third of a code, is what
+    remains of a variance of millions, so it is taken from the stored code or from its distance to the ideal
+    one, whichever varies less. Both leave the same residual.
     """
-    ideal, error = F.col("ideal"), F.col("error")
+    ideal, code = F.col("ideal"), F.col("adc_value")
+
+    def unexplained(value: Column) -> Column:
+        return F.var_pop(value) - F.try_divide(F.pow(F.covar_pop(value, ideal), 2), F.var_pop(ideal))
+
+    error = code - ideal
     slope = F.try_divide(F.covar_pop(error, ideal), F.var_pop(ideal))
-    unexplained = F.var_pop(error) - slope * F.covar_pop(error, ideal)
+    residual = F.when(F.var_pop(error) < F.var_pop(code), unexplained(error)).otherwise(unexplained(code))
     return (
         _convertible(samples)
         .where(~_at_own_rail())
         .withColumn("ideal", F.col("voltage") / F.col("reference_voltage") * top_code("adc_resolution"))
-        .withColumn("error", F.col("adc_value") - ideal)
         .groupBy(*CONVERTER)
         .agg(
             F.count("*").alias("samples_count"),
             (1 + slope).alias("gain"),
             (F.avg(error) - slope * F.avg(ideal)).alias("offset_codes"),
-            F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rms_error"),
+            F.sqrt(F.greatest(residual, F.lit(0.0))).alias("rms_error"),
             (has_distinct_values("adc_value", 3) & has_distinct_values("voltage", 3)).alias("varies"),
         )
         .where((F.col("samples_count") >= min_samples) & F.col("varies"))

@@ -48,12 +48,16 @@ def site_rollup(metrics: DataFrame, register: DataFrame) -> DataFrame:
     counts = ["window_count", *(f"{label}_windows" for label in LABELS)]
     per_series = metrics.groupBy(*SERIES).agg(F.count("*").alias("window_count"), *label_counts())
     level = F.when(F.grouping("site") == 1, "fleet").when(F.grouping("device_id") == 1, "site").otherwise("device")
+    # Spark's rollup of no rows has no total, so a row of zeros stands in for a fleet without windows.
+    zeros = metrics.sparkSession.range(1).select(*(F.col("id").alias(name) for name in counts))
     return (
         per_series.join(sites_of(register), list(SERIES), "left")
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup("site", "device_id")
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in counts))
+        .where((F.col("window_count") > 0) | (F.col("level") == "fleet"))
         .select("level", "site", "device_id", *counts)
-        .withColumn("normal_share", F.col("normal_windows") / F.col("window_count"))
+        .withColumn("normal_share", F.try_divide("normal_windows", "window_count"))
     )
 
 
