@@ -23,8 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             "spark.checkpoint.dir": str(work / "shared"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.maxMetadataStringLength": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

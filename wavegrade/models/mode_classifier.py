@@ -17,7 +17,7 @@ from wavegrade.functions.clock import timestamp
 from wavegrade.functions.converter import DEFAULT_FULL_SCALE
 from wavegrade.functions.numeric import finite_or, is_finite
 from wavegrade.functions.waveform import MODES, WAVEFORMS
-from wavegrade.models.training import assembler, in_fixed_layout
+from wavegrade.models.training import assembler, in_fixed_layout, trimmed
 from wavegrade.operators.metrics import in_windows
 from wavegrade.operators.spectral import best_tone, seconds_into_window, with_tone_waves
 from wavegrade.operators.thresholds import common_tag
@@ -84,7 +84,7 @@ def train(features: DataFrame, seed: int = 0) -> PipelineModel:
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add the ``predicted_mode`` of each window, and the forest's probability for it as ``confidence``."""
-    return model.transform(features).select(
+    return model.transform(trimmed(features, FEATURES)).select(
         *features.columns,
         F.get(F.lit(list(MODES)), F.col("prediction").cast("int")).alias("predicted_mode"),
         F.array_max(vector_to_array("probability")).alias("confidence"),

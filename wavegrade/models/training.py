@@ -19,12 +19,15 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def trimmed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``rows`` without the last digits of their features, which depend on the order in which samples were summed."""
+    return rows.withColumns({name: F.round(name, _FEATURE_DECIMALS) for name in features})
+
+
 def in_fixed_layout(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """``examples`` in partitions and an order that depend only on the examples themselves.
 
     Spark's learners draw their random numbers per partition and row, so a seed alone does not name a model.
-    The features also lose their last digits, which depend on the order in which samples were summed.
     """
     partitions = max(_LEAST_PARTITIONS, math.ceil(examples.count() / _EXAMPLES_PER_PARTITION))
-    trimmed = examples.withColumns({name: F.round(name, _FEATURE_DECIMALS) for name in features})
-    return trimmed.repartition(partitions, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY, *features)
+    return trimmed(examples, features).repartition(partitions, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY, *features)

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import day_of, timestamp
+from wavegrade.functions.clock import timestamp
 from wavegrade.functions.grading import evidence, is_anomalous
-from wavegrade.schemas import ANOMALIES, SERIES, WINDOW_KEY
+from wavegrade.schemas import ANOMALIES, WINDOW_KEY
 
 FINDING = ("anomaly_type", "metric_name", "metric_value")
 
@@ -36,17 +36,13 @@ def anomaly_records(metrics: DataFrame, detected_at: datetime, keep: Sequence[st
 def refreshed_records(metrics: DataFrame, earlier: DataFrame, detected_at: datetime) -> DataFrame:
     """Anomaly records for ``metrics`` in which a finding that has not changed keeps its time of detection.
 
-    ``earlier`` holds the records published so far, with the ``window_date`` they are filed under. Equal
-    findings of a series and day are paired off one to one; there is at most one per window of that day.
+    ``earlier`` holds the records published so far, each with its ``window_start``, and so does the result.
     """
-    finding = ["window_date", *SERIES, *FINDING]
-    occurrence = F.row_number().over(Window.partitionBy(*finding).orderBy("detected_at")).alias("occurrence")
-    known = earlier.select(*finding, occurrence, F.col("detected_at").alias("first_detected"))
+    finding = [*WINDOW_KEY, *FINDING]
+    known = earlier.select(*finding, F.col("detected_at").alias("first_detected"))
     current = anomaly_records(metrics, detected_at, keep=["window_start"])
     return (
-        current.withColumn("window_date", day_of("window_start"))
-        .select("*", occurrence)
-        .join(known, [*finding, "occurrence"], "left")
+        current.join(known, finding, "left")
         .withColumn("detected_at", F.coalesce("first_detected", "detected_at"))
-        .select(*ANOMALIES.names, "window_date")
+        .select(*current.columns)
     )

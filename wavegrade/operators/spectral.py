@@ -5,6 +5,7 @@ one. Lost samples are simply absent; nothing is padded or interpolated.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,9 @@ def best_tone(signal: str = "voltage") -> Column:
         error = F.greatest(F.var_pop(signal) - a * vs - b * vc, F.lit(0.0))
         return F.struct(error.alias("error"), F.lit(tone).alias("tone_hz"), F.hypot(a, b).alias("amplitude"))
 
-    return F.least(*map(fit, TONES_HZ))
+    # Errors that differ by less than this differ only by the order in which the samples were summed.
+    tie = 1e-13 * F.var_pop(signal) + 1e-24
+    return reduce(lambda low, high: F.when(high.error < low.error - tie, high).otherwise(low), map(fit, TONES_HZ))
 
 
 def seconds_into_window() -> Column:

@@ -1,5 +1,6 @@
 """The signal store: the sample table, the two result tables and the quarantines, under one folder."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,9 @@ class SignalStore:
             schemas.SAMPLES_TABLE, schemas.SAMPLES, (BY_EVENT_DAY, BY_DELIVERY), schemas.SAMPLE_KEY
         )
         self.metrics = self.table(schemas.METRICS_TABLE, schemas.METRICS, (BY_WINDOW_DAY,), schemas.WINDOW_KEY)
-        self.anomalies = self.table(
-            schemas.ANOMALIES_TABLE, schemas.ANOMALIES, (BY_WINDOW_DAY,), ("detected_at", *schemas.SERIES)
+        self.anomalies = replace(
+            self.table(schemas.ANOMALIES_TABLE, schemas.ANOMALIES, (BY_WINDOW_DAY,), ("detected_at", *schemas.SERIES)),
+            bookkeeping=schemas.columns(window_start=schemas.TIME),
         )
         self.quarantine = self.table("quarantined_samples", schemas.QUARANTINE, (BY_DELIVERY,))
         self.refused_lines = self.table("refused_lines", schemas.REFUSED_LINES, (BY_DELIVERY,))
@@ -65,8 +67,9 @@ class SignalStore:
         return self
 
     def _register(self, table: Table) -> None:
+        listed = schemas.columns(table.schema, table.partition_schema)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({table.stored_schema.toDDL()}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({listed.toDDL()}) USING parquet"
             f" PARTITIONED BY ({', '.join(table.partition_columns)}) LOCATION {_quoted(table.location)}"
         )
         self.spark.catalog.recoverPartitions(table.catalog_name)

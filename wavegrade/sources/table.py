@@ -7,14 +7,14 @@ takes one writer at a time.
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
-from wavegrade.functions.clock import day_of
+from wavegrade.functions.clock import MICROSECOND, day_of
 from wavegrade.schemas import INT, TEXT, columns
 from wavegrade.settings import TimeRange
 from wavegrade.sources import files
@@ -52,7 +52,10 @@ BY_DELIVERY = Partitioning("delivery_id", TEXT)
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location`` with a fixed schema, whose files are sorted by ``order_by``."""
+    """A table at ``location`` with a fixed schema, whose files are sorted by ``order_by``.
+
+    The files also hold the ``bookkeeping`` columns, which the jobs need and the table's readers do not see.
+    """
 
     spark: SparkSession
     location: str
@@ -60,18 +63,22 @@ class Table:
     partitioning: tuple[Partitioning, ...]
     order_by: tuple[str, ...] = ()
     catalog_name: str | None = None
+    bookkeeping: StructType = field(default_factory=StructType)
 
     @property
     def partition_columns(self) -> list[str]:
         return [part.name for part in self.partitioning]
 
+    @property
+    def partition_schema(self) -> StructType:
+        return columns(**{part.name: part.data_type for part in self.partitioning})
+
     @property
     def stored_schema(self) -> StructType:
-        """The table's columns followed by its partition columns."""
-        return columns(self.schema, **{part.name: part.data_type for part in self.partitioning})
+        return columns(self.schema, self.bookkeeping, self.partition_schema)
 
     def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of ``partitions``, with the partition columns. Other folders are not even listed."""
+        """All rows, or those of ``partitions``, with all stored columns. Other folders are not even listed."""
         paths = files.existing_children(self.spark, self.location, [""] if partitions is None else list(partitions))
         if not paths:
             return self._no_rows()
@@ -87,7 +94,7 @@ class Table:
         if during.start is not None:
             rows = rows.where(day >= during.start.date())
         if during.end is not None:
-            rows = rows.where(day <= during.end.date())
+            rows = rows.where(day <= (during.end - MICROSECOND).date())
         return rows.where(during.contains(time)).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -151,7 +158,7 @@ class Table:
             files.write_note(self.spark, self._applied_note(staged["id"]), staged["partitions"])
 
     def _no_rows(self) -> DataFrame:
-        blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.stored_schema)
+        blank = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.stored_schema)
         return self.spark.range(0).select(*blank)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
@@ -169,7 +176,7 @@ class Table:
         # A dynamic overwrite passes over the folders that get no rows.
         emptied = sorted(set(partitions) - set(written["partitions"]))
         for folder in files.existing_children(self.spark, self.location, emptied):
-            self._no_rows().select(*self.schema.names).write.mode("overwrite").parquet(folder)
+            self._no_rows().drop(*self.partition_columns).write.mode("overwrite").parquet(folder)
         return written["rows"]
 
     def _write(self, rows: DataFrame, overwrite_mode: str, *also_observed: Column) -> dict:

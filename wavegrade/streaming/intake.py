@@ -11,7 +11,7 @@ from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import in_windows
 from wavegrade.operators.validation import refused_rows, valid_rows
 from wavegrade.plans.intake import append_samples
-from wavegrade.schemas import DELIVERY, SAMPLES, WINDOW_KEY
+from wavegrade.schemas import SAMPLES, TRANSMISSION, WINDOW_KEY
 from wavegrade.session import cached
 from wavegrade.sources.store import SignalStore
 from wavegrade.sources.table import BY_DELIVERY, Table
@@ -19,8 +19,8 @@ from wavegrade.streaming.runner import start_job
 
 
 def _samples_as_received(store: SignalStore) -> Table:
-    """The sample table with each row's transmission, two columns that readers of the sample schema do not see."""
-    return replace(store.samples, schema=DELIVERY)
+    """The sample table, with a note of the transmission that each row came in."""
+    return replace(store.samples, bookkeeping=TRANSMISSION)
 
 
 def ingest(deliveries: DataFrame, store: SignalStore, every: timedelta | None = None) -> StreamingQuery:
@@ -35,7 +35,7 @@ def ingest(deliveries: DataFrame, store: SignalStore, every: timedelta | None =
 
 def transmission_report(store: SignalStore) -> DataFrame:
     """Per transmission that ``ingest`` took in: its stored and quarantined rows, and the sum of the stored codes."""
-    stored = _samples_as_received(store).read().select("batch_id", F.col("adc_value").alias("stored_code"))
+    stored = _samples_as_received(store).scan().select("batch_id", F.col("adc_value").alias("stored_code"))
     rows = stored.unionByName(store.quarantine.read().select("batch_id"), allowMissingColumns=True)
     return rows.groupBy("batch_id").agg(
         F.count("stored_code").alias("accepted_count"),
