@@ -60,12 +60,18 @@ def _histories() -> list[dict]:
     return rows
 
 
+def _crowd() -> list[dict]:
+    """One second of a channel that was retaken a hundred times, beside one that was not."""
+    takes = [capture(sine(45, 120, noise=0.1, seed=take), device_id="crowd") for take in range(100)]
+    return [row for take in takes for row in take] + capture(sine(45, 120, noise=0.1), device_id="crowd", channel_id="calm")
+
+
 def awkward_samples() -> list[dict]:
     rows = _waveforms() + _converters() + _histories()
     rows += [sample(at(0.01), voltage, device_id=device, sample_index=10) for voltage in (NAN, INF, -INF) for device in ("lossy", "void")]
     rows += [sample(at(5), 1.5, signal_mode=tag, device_id="tags") for tag in ("", "NORMAL", "normal", "", "NORMAL")]
     rows += [sample(at(7), 1.5, sample_index=index, device_id="indexes") for index in (-70, -1, 63, 64, 10**7)]
-    return rows + rows[::9] + [sample(at(0.02), 1.7, sample_index=20, device_id="copies")] * 2500
+    return rows + rows[::9] + [sample(at(0.02), 1.7, sample_index=20, device_id="copies")] * 2500 + _crowd()
 
 
 def awkward_delivery() -> list[dict]:

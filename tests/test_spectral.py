@@ -49,6 +49,7 @@ def _hard_windows() -> dict[str, tuple[np.ndarray, np.ndarray]]:
         "two clusters": (clustered, wave(clustered, 91.3) + random.normal(0, 0.05, 41)),
         "off the grid": (scattered, wave(scattered, 123.4) + random.normal(0, 0.2, 45)),
         "too coarse for its tone": (coarse, wave(coarse, 50) + random.normal(0, 0.05, 100)),
+        "crowded": (np.tile(short, 101), np.tile(wave(short, 64.2), 101) + random.normal(0, 0.2, 4040)),
         "retaken": (repeated, wave(repeated, 120) + random.normal(0, 0.2, 70)),
     }
 

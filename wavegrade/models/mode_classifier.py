@@ -18,9 +18,8 @@ from wavegrade.functions.converter import DEFAULT_FULL_SCALE
 from wavegrade.functions.numeric import finite_or, is_finite
 from wavegrade.functions.waveform import MODES, WAVEFORMS
 from wavegrade.models.training import assembler, in_fixed_layout, trimmed
-from wavegrade.operators.metrics import in_windows
-from wavegrade.operators.spectral import best_tone, seconds_into_window, with_tone_waves
-from wavegrade.operators.thresholds import common_tag
+from wavegrade.operators.packed import with_offsets
+from wavegrade.operators.spectral import best_tone, with_tone_waves
 from wavegrade.schemas import WINDOW_KEY
 from wavegrade.session import cached, materialize
 
@@ -30,20 +29,29 @@ FEATURES = ("amplitude", "residual", "tone_share", "tone_hz", "swing")
 MIN_SAMPLES = 20
 
 
+def _mode_number(tag: str) -> Column:
+    """The tag's place among the modes, or -1. Numbers keep an aggregation in Spark's hash map; text makes it sort."""
+    return F.coalesce(*(F.when(F.col(tag) == mode, number) for number, mode in enumerate(MODES)), F.lit(-1))
+
+
+def _mode_name(number: Column) -> Column:
+    return F.get(F.lit(list(MODES)), number)
+
+
 def window_features(samples: DataFrame) -> DataFrame:
     """The features of every window with enough samples, and its ``tag`` if all of them carry the same known one."""
     full_scale = F.col("reference_voltage")
     relative = F.col("voltage") / F.when(is_finite(full_scale) & (full_scale > 0), full_scale).otherwise(DEFAULT_FULL_SCALE)
     windows = (
-        with_tone_waves(in_windows(samples), seconds_into_window())
-        .withColumn("relative", relative)
+        with_tone_waves(with_offsets(samples, "reference_voltage", "signal_mode"))
+        .withColumns({"relative": relative, "mode": _mode_number("signal_mode")})
         .groupBy(*WINDOW_KEY)
         .agg(
             F.count("*").alias("samples_count"),
             best_tone("relative").alias("fit"),
             F.var_pop("relative").alias("variance"),
             (F.max("relative") - F.min("relative")).alias("swing"),
-            common_tag().alias("tag"),
+            F.when(F.min("mode") == F.max("mode"), _mode_name(F.min("mode"))).alias("tag"),
         )
     )
     features = {
@@ -56,7 +64,7 @@ def window_features(samples: DataFrame) -> DataFrame:
     return windows.where(F.col("samples_count") >= MIN_SAMPLES).select(
         *WINDOW_KEY,
         *(finite_or(features[name], 0.0).alias(name) for name in FEATURES),
-        F.when(F.col("tag").isin(*MODES), F.col("tag")).alias("tag"),
+        "tag",
     )
 
 
@@ -76,7 +84,7 @@ def train(features: DataFrame, seed: int = 0) -> PipelineModel:
     """Fit the forest to the tagged rows of ``window_features``."""
     tagged = features.where(F.col("tag").isNotNull())
     examples = tagged.unionByName(_nominal_examples(features.sparkSession), allowMissingColumns=True)
-    labelled = examples.withColumn("label", F.array_position(F.lit(list(MODES)), F.col("tag")) - 1.0)
+    labelled = examples.withColumn("label", _mode_number("tag").cast("double"))
     forest = RandomForestClassifier(numTrees=15, maxDepth=6, maxBins=64, seed=seed)
     with cached(in_fixed_layout(labelled, FEATURES)) as laid_out:
         return Pipeline(stages=[assembler(FEATURES), forest]).fit(laid_out)
@@ -86,7 +94,7 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add the ``predicted_mode`` of each window, and the forest's probability for it as ``confidence``."""
     return model.transform(trimmed(features, FEATURES)).select(
         *features.columns,
-        F.get(F.lit(list(MODES)), F.col("prediction").cast("int")).alias("predicted_mode"),
+        _mode_name(F.col("prediction").cast("int")).alias("predicted_mode"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 

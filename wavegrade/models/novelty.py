@@ -19,7 +19,7 @@ from wavegrade.functions.waveform import MODES, TONES_HZ
 from wavegrade.operators.arrays import map_arrays
 from wavegrade.operators.captures import CAPTURE_KEY, capture_start
 from wavegrade.operators.metrics import measurable
-from wavegrade.operators.packed import STEPS_PER_SECOND, Waveforms, safe_ratio
+from wavegrade.operators.packed import STEPS_PER_SECOND, Waveforms, as_weighted_points, instants, packed_points, safe_ratio
 from wavegrade.operators.points import STEP
 from wavegrade.schemas import DOUBLE, SERIES, columns
 from wavegrade.session import materialize
@@ -40,7 +40,9 @@ LEAST_SPREADS = {
 MEASURES = tuple(LEAST_SPREADS)
 MIN_POINTS = 20
 
-_SHAPE = columns(level=DOUBLE, amplitude=DOUBLE, log_noise=DOUBLE, spikiness=DOUBLE, distortion=DOUBLE)
+_SHAPE = columns(
+    level=DOUBLE, amplitude=DOUBLE, log_noise=DOUBLE, spikiness=DOUBLE, distortion=DOUBLE, retake_difference=DOUBLE
+)
 _NOISE_FLOOR = 1e-6
 _QUARTILES_PER_DEVIATION = 1.349
 
@@ -53,25 +55,31 @@ def capture_shapes(samples: DataFrame) -> DataFrame:
     relative = F.col("voltage") / F.col("reference_voltage")
     ideal = quantize("voltage", "adc_resolution", "reference_voltage")
     code_error = (F.col("adc_value").cast("double") - ideal) / top_code("adc_resolution")
-    slots = usable.groupBy(*SERIES, capture_start().alias("capture_start"), "sample_index").agg(
-        F.count("*").alias("weight"),
-        F.avg(relative).alias("voltage"),
-        F.stddev_pop(relative).alias("retake_difference"),
-        F.avg(code_error).alias("code_error"),
-        F.max("adc_value").alias("code"),
-        F.max(ideal).alias("ideal"),
-        F.min("signal_mode").alias("tag"),
+    rows = usable.select(
+        *SERIES,
+        capture_start().alias("capture_start"),
+        floor_div("sample_index", STEPS_PER_SECOND).alias("second"),
+        (F.pmod("sample_index", F.lit(STEPS_PER_SECOND)) * STEP).cast("int").alias("offset"),
+        relative.alias("voltage"),
+        code_error.alias("code_error"),
+        F.col("adc_value").alias("code"),
+        ideal.alias("ideal"),
+        F.col("signal_mode").alias("tag"),
+    ).where(F.col("capture_start").isNotNull())
+    waveform = [*CAPTURE_KEY, "second"]
+    merges = {"code_error": F.avg("code_error"), "code": F.max("code"), "ideal": F.max("ideal"), "tag": F.min("tag")}
+    captures = (
+        as_weighted_points(rows, waveform, **merges)
+        .groupBy(*waveform)
+        .agg(
+            *packed_points(),
+            F.avg("code_error").alias("code_offset"),
+            F.stddev_pop("code_error").alias("code_scatter"),
+            _stuck_bits().alias("stuck_bits"),
+            F.min("tag").alias("tag"),
+        )
     )
-    offset = F.pmod("sample_index", F.lit(STEPS_PER_SECOND)) * STEP
-    captures = slots.groupBy(*CAPTURE_KEY, floor_div("sample_index", STEPS_PER_SECOND).alias("second")).agg(
-        F.sort_array(F.collect_list(F.struct(offset.alias("offset"), "weight", "voltage"))).alias("points"),
-        F.avg("retake_difference").alias("retake_difference"),
-        F.avg("code_error").alias("code_offset"),
-        F.stddev_pop("code_error").alias("code_scatter"),
-        _stuck_bits().alias("stuck_bits"),
-        F.min("tag").alias("tag"),
-    )
-    return map_arrays(captures.where(F.size("points") >= MIN_POINTS).drop("second"), _measure_shapes, ["points"], _SHAPE)
+    return map_arrays(captures.where(instants() >= MIN_POINTS), _measure_shapes, ["points", "scatter"], _SHAPE)
 
 
 def _stuck_bits() -> Column:
@@ -83,10 +91,12 @@ def _stuck_bits() -> Column:
     return F.bit_count(expected.bitwiseAND(F.bitwise_not(changing))).cast("double")
 
 
-def _measure_shapes(lists: pa.ListArray) -> list[np.ndarray]:
+def _measure_shapes(lists: pa.ListArray, scatter: pa.Array) -> list[np.ndarray]:
     """Fit the better standard tone, and describe what it leaves: its size, its peaks, and its smoothness."""
-    waves = Waveforms.of(lists)
+    stored = Waveforms.of(lists)
+    waves = stored.by_instant()
     signal, count = waves.centred(waves.voltage), waves.total(1)
+    within_instants = scatter.to_numpy() + stored.total(stored.centred(stored.voltage) ** 2) - waves.total(signal**2)
     fits = np.array([waves.fit_sine(signal, np.full(len(count), tone)) for tone in TONES_HZ])
     best = fits[:, 2].argmax(axis=0)
     a, b, _ = fits[best, :, np.arange(len(count))].T
@@ -97,7 +107,14 @@ def _measure_shapes(lists: pa.ListArray) -> list[np.ndarray]:
     before[waves.starts] = 0
     likeness = safe_ratio(waves.total(residual * before), waves.total(residual**2), count * _NOISE_FLOOR**2)
     peak = np.maximum.reduceat(np.abs(residual), waves.starts)
-    return [waves.total(rest) / count, np.hypot(a, b), np.log10(noise), peak / noise, likeness * np.sqrt(waves.sizes)]
+    return [
+        waves.total(rest) / count,
+        np.hypot(a, b),
+        np.log10(noise),
+        peak / noise,
+        likeness * np.sqrt(waves.sizes),
+        np.sqrt(np.maximum(within_instants, 0) / count),
+    ]
 
 
 def learn_profiles(shapes: DataFrame) -> dict[str, Profile]:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from wavegrade.operators.arrays import flatten, map_arrays
 from wavegrade.operators.joins import broadcast_if_small
-from wavegrade.operators.metrics import in_windows, measurable
-from wavegrade.operators.packed import MICROS_PER_SECOND
-from wavegrade.operators.points import in_seconds, points
+from wavegrade.operators.metrics import in_windows
+from wavegrade.operators.packed import MICROS_PER_SECOND, merge_if_crowded, with_offsets
 from wavegrade.schemas import BIGINT, DOUBLE, WINDOW_KEY, columns
 from wavegrade.session import materialize, shuffle_partitions
 
@@ -19,19 +18,19 @@ _DEVICE_SECOND = ["window_start", "device_id"]
 def channel_correlation(samples: DataFrame, min_pairs: int = 20, tile_size: int = 32) -> DataFrame:
     """Per device, second and two channels, the Pearson correlation of the voltages they have at the same instants.
 
-    The correlation is null if either side is constant. Samples are never paired up as rows: each channel's
+    The greatest voltage stands for an instant, and a constant side gives null. Samples are never paired up as rows: each channel's
     second is packed into one row, and two such rows meet only to give one row of the result. A device with
     more than ``tile_size`` channels is dealt into tiles, and every two tiles form a group of their own.
     """
     waveforms = (
-        in_seconds(points(measurable(samples), voltage=F.max("voltage")))
+        merge_if_crowded(with_offsets(samples), WINDOW_KEY, voltage=F.max("voltage"))
         .groupBy(*WINDOW_KEY)
         .agg(F.collect_list(F.struct("offset", "voltage")).alias("points"))
         .where(F.size("points") >= min_pairs)
     )
     tiles = F.coalesce("tiles", F.lit(1))
     tile_pairs = (
-        waveforms.join(broadcast_if_small(_crowded_seconds(samples, min_pairs, tile_size)), _DEVICE_SECOND, "left")
+        waveforms.join(broadcast_if_small(_tiles_needed(samples, min_pairs, tile_size)), _DEVICE_SECOND, "left")
         .withColumn("tile", F.pmod(F.xxhash64("channel_id"), tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumn("tile_pair", F.least("tile", "partner") * tiles + F.greatest("tile", "partner"))
@@ -53,7 +52,7 @@ def channel_correlation(samples: DataFrame, min_pairs: int = 20, tile_size: int
     return correlated.where(F.col("pair_count") >= min_pairs)
 
 
-def _crowded_seconds(samples: DataFrame, min_pairs: int, tile_size: int) -> DataFrame:
+def _tiles_needed(samples: DataFrame, min_pairs: int, tile_size: int) -> DataFrame:
     """The seconds in which a device has more channels than fit one tile, with the ``tiles`` they need."""
     channels = in_windows(samples).groupBy(*WINDOW_KEY).count().where(F.col("count") >= min_pairs)
     needed = channels.groupBy(*_DEVICE_SECOND).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
@@ -61,9 +60,12 @@ def _crowded_seconds(samples: DataFrame, min_pairs: int, tile_size: int) -> Data
 
 
 def _instants(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The voltages of all rows end to end, each with a number that stands for its row and offset."""
+    """The instants of all rows in order, each as a number that stands for its row and offset, and their voltages."""
     sizes, offset, voltage = flatten(lists, "offset", "voltage")
-    return np.repeat(np.arange(len(sizes)), sizes) * MICROS_PER_SECOND + offset, voltage
+    instant, merged = np.unique(np.repeat(np.arange(len(sizes)), sizes) * MICROS_PER_SECOND + offset, return_inverse=True)
+    greatest = np.full(len(instant), -np.inf)
+    np.maximum.at(greatest, merged, voltage)
+    return instant, greatest
 
 
 def _correlate(first: pa.ListArray, second: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,13 @@
-"""Choosing a join strategy from a measured size."""
+"""Choosing a plan from a measured size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from wavegrade.session import materialize
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _SLOT_BYTES = 8
 
@@ -20,3 +24,15 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     )
     size = frame.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(frame) if size <= limit_bytes else frame
+
+
+def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``max_rows``, and those of the larger groups if there are any.
+
+    The groups are counted in a pass of their own, which reads only the ``keys`` and is summed on the map side.
+    """
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count"))
+    if large.isEmpty():
+        return rows, None
+    large = broadcast_if_small(large)
+    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")

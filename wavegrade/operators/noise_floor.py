@@ -8,14 +8,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavegrade.functions.converter import MAX_BITS, top_code
 from wavegrade.functions.grading import spread_or_zero
 from wavegrade.functions.numeric import is_finite
 from wavegrade.operators.arrays import map_arrays
-from wavegrade.operators.joins import broadcast_if_small
+from wavegrade.operators.joins import broadcast_if_small, split_by_size
 from wavegrade.operators.metrics import measurable
 from wavegrade.schemas import BIGINT, DOUBLE, INT, SERIES, columns
 from wavegrade.session import materialize
@@ -34,15 +34,10 @@ def noise_floor(
     error = F.col("adc_value") * F.col("reference_voltage") / top_code("adc_resolution") - F.col("voltage")
     usable = measurable(samples).where(is_finite("reference_voltage") & F.col("adc_resolution").between(1, MAX_BITS))
     errors = usable.select(*SERIES, error.alias("error"))
-    sizes = errors.groupBy(*SERIES).count()
-    long_series = materialize(sizes.where(F.col("count") > max_rows_in_task).drop("count"))
-    if long_series.isEmpty():
-        floors = _clip_in_tasks(errors, sigmas)
-    else:
-        long_series = broadcast_if_small(long_series)
-        floors = _clip_in_tasks(errors.join(long_series, list(SERIES), "left_anti"), sigmas).unionByName(
-            _clip_across_tasks(materialize(errors.join(long_series, list(SERIES), "left_semi")), sigmas)
-        )
+    of_short_series, of_long_series = split_by_size(errors, SERIES, max_rows_in_task)
+    floors = _clip_in_tasks(of_short_series, sigmas)
+    if of_long_series is not None:
+        floors = floors.unionByName(_clip_across_tasks(materialize(of_long_series), sigmas))
     return floors.where(F.col("kept_count") + F.col("dropped_count") >= min_samples)
 
 
@@ -76,7 +71,7 @@ def _clip_across_tasks(errors: DataFrame, sigmas: float) -> DataFrame:
         spread_or_zero(F.stddev_samp(error), F.min(error), F.max(error)).alias("noise_floor"),
     ]
 
-    def outlying(value: str):
+    def outlying(value: str) -> Column:
         return F.abs(F.col(value) - F.col("mean_error")) > sigmas * F.col("noise_floor")
 
     settled = (F.col("lowest") == F.col("highest")) | ~(outlying("lowest") | outlying("highest"))

@@ -1,16 +1,68 @@
-"""Waveforms of up to one second, as the NumPy kernels see them."""
+"""Waveforms of up to one second, packed into one row each for the NumPy kernels.
 
+Packing starts on the map side, so the shuffle carries one compact row per waveform instead of one per sample.
+Nothing limits how many samples are stored for one instant, though, so crowded waveforms are first merged to one
+point per instant. Either way the size of a row is bounded, and the kernels give the same result.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import SECOND, micros
+from wavegrade.functions.clock import SECOND, micros, micros_between
 from wavegrade.operators.arrays import flatten
+from wavegrade.operators.joins import split_by_size
+from wavegrade.operators.metrics import in_windows
 from wavegrade.operators.points import STEP
+from wavegrade.schemas import WINDOW_KEY
 
 MICROS_PER_SECOND = micros(SECOND)
 STEPS_PER_SECOND = MICROS_PER_SECOND // STEP
+CROWDED_ROWS = 4 * STEPS_PER_SECOND
+
+
+def with_offsets(samples: DataFrame, *others: str) -> DataFrame:
+    """Every measurable sample's window, its ``offset`` into that in microseconds, its voltage and any ``others``."""
+    offset = micros_between("window_start", "event_time").cast("int").alias("offset")
+    return in_windows(samples).select(*WINDOW_KEY, offset, "voltage", *others)
+
+
+def merge_if_crowded(rows: DataFrame, waveform: Sequence[str], **merges: Column) -> DataFrame:
+    """``rows``, with those of a crowded ``waveform`` merged per ``offset``; ``merges`` has an aggregate per column."""
+    ordinary, crowded = split_by_size(rows, waveform, CROWDED_ROWS)
+    if crowded is None:
+        return ordinary
+    merged = crowded.groupBy(*waveform, "offset").agg(*(merge.alias(name) for name, merge in merges.items()))
+    return ordinary.unionByName(merged)
+
+
+def as_weighted_points(rows: DataFrame, waveform: Sequence[str], **other_merges: Column) -> DataFrame:
+    """``merge_if_crowded`` for least squares: a point has the mean ``voltage`` of ``weight`` samples.
+
+    ``scatter`` is their squared spread around that mean, which no curve can explain.
+    """
+    return merge_if_crowded(
+        rows.withColumns({"weight": F.lit(1).cast("long"), "scatter": F.lit(0.0)}),
+        waveform,
+        weight=F.count("*"),
+        voltage=F.avg("voltage"),
+        scatter=F.var_pop("voltage") * F.count("*"),
+        **other_merges,
+    )
+
+
+def packed_points() -> list[Column]:
+    """Aggregates: the ``points`` of a waveform as ``Waveforms.of`` reads them, and their total ``scatter``."""
+    return [F.collect_list(F.struct("offset", "weight", "voltage")).alias("points"), F.sum("scatter").alias("scatter")]
+
+
+def instants() -> Column:
+    """The number of distinct instants among a row's ``points``."""
+    return F.size(F.array_distinct("points.offset"))
 
 
 def safe_ratio(numerator: np.ndarray, denominator: np.ndarray, least: np.ndarray | float = 0.0) -> np.ndarray:
@@ -56,6 +108,14 @@ class Waveforms(NamedTuple):
         index = np.arange(sizes.sum()) + np.repeat(self.starts[windows] - (np.cumsum(sizes) - sizes), sizes)
         return Waveforms(sizes, self.offset[index], self.weight[index], self.voltage[index])
 
+    def by_instant(self) -> "Waveforms":
+        """The same windows in time order, with the points of each instant merged into one."""
+        window = self.per_point(np.arange(len(self.sizes)))
+        instant, merged = np.unique(window * MICROS_PER_SECOND + self.offset, return_inverse=True)
+        weight = np.bincount(merged, self.weight)
+        voltage = np.bincount(merged, self.weight * self.voltage) / weight
+        return Waveforms(np.bincount(instant // MICROS_PER_SECOND), instant % MICROS_PER_SECOND, weight, voltage)
+
     def fourier_sums(self, values: np.ndarray | int, top_hz: int, steps_per_hz: int = 1) -> np.ndarray:
         """Per window, the sum of ``values * exp(-2 pi i f t)`` over its samples for ``f`` from 0 to ``top_hz``.
 
@@ -64,8 +124,8 @@ class Waveforms(NamedTuple):
         count = top_hz * steps_per_hz + 1
         window, terms = self.per_point(np.arange(len(self.sizes))), self.weight * values
         on_grid = self.offset % STEP == 0
-        dense = np.zeros((len(self.sizes), STEPS_PER_SECOND))
-        dense[window[on_grid], self.offset[on_grid] // STEP] = terms[on_grid]
+        slot = window[on_grid] * STEPS_PER_SECOND + self.offset[on_grid] // STEP
+        dense = np.bincount(slot, terms[on_grid], len(self.sizes) * STEPS_PER_SECOND).reshape(-1, STEPS_PER_SECOND)
         sums = np.fft.rfft(dense, STEPS_PER_SECOND * steps_per_hz)[:, :count]
         turns = -2j * np.pi * np.arange(count) / steps_per_hz / MICROS_PER_SECOND
         off_grid = np.flatnonzero(~on_grid)

@@ -1,13 +1,13 @@
 """Points: one row per series and instant, however many samples were stored for it.
 
 Waveform operators start here. The aggregation removes copies before the shuffle and leaves a stretch of
-time with no more rows than it has instants, which is what bounds their blocks and arrays.
+time with no more rows than it has instants, which is what bounds their blocks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import MILLISECOND, MINUTE, SECOND, from_micros, micros, to_micros
+from wavegrade.functions.clock import MILLISECOND, MINUTE, micros, to_micros
 from wavegrade.schemas import SERIES
 
 # The spacing of samples, and the stretch of one series that a task sorts together, in microseconds.
@@ -24,9 +24,3 @@ def points(samples: DataFrame, **values: Column) -> DataFrame:
 def grid_phase() -> Column:
     """A point's offset from the millisecond grid. Points of equal phase lie whole steps apart."""
     return F.pmod("tick", F.lit(STEP))
-
-
-def in_seconds(series_points: DataFrame) -> DataFrame:
-    """Add the ``window_start`` of each point's second and its ``offset`` from there, in microseconds."""
-    offset = F.pmod("tick", F.lit(micros(SECOND)))
-    return series_points.withColumns({"window_start": from_micros(F.col("tick") - offset), "offset": offset.cast("int")})

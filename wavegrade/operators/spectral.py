@@ -12,14 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import micros_between
 from wavegrade.functions.numeric import has_distinct_values
 from wavegrade.functions.waveform import TONES_HZ
 from wavegrade.operators.arrays import map_arrays
 from wavegrade.operators.history import with_previous_window
-from wavegrade.operators.metrics import in_windows, measurable
-from wavegrade.operators.packed import MICROS_PER_SECOND, STEPS_PER_SECOND, Waveforms
-from wavegrade.operators.points import in_seconds, points
+from wavegrade.operators.packed import (
+    MICROS_PER_SECOND,
+    STEPS_PER_SECOND,
+    Waveforms,
+    as_weighted_points,
+    instants,
+    packed_points,
+    with_offsets,
+)
 from wavegrade.schemas import DOUBLE, INT, WINDOW_KEY, columns
 
 MIN_INSTANTS = 40
@@ -28,33 +33,19 @@ MIN_SWING_VOLTS = 0.1
 _TOP_HZ = STEPS_PER_SECOND // 2 - 1
 _TIE_TOLERANCE = 1e-9
 _LEAST_LEVEL_VOLTS = 1e-6
+_RIDGE = 1e-15
 
 
 def window_waveforms(samples: DataFrame) -> DataFrame:
-    """One row per analysable second with its ``points``: offset, number of samples and their mean voltage.
-
-    ``scatter`` is the squared spread among samples that share an instant, which no curve can explain.
-    Copies are merged first, so the array never has more entries than the second has instants.
-    """
+    """One row per analysable second, with its packed ``points`` and their ``scatter``."""
     voltage = F.col("voltage")
-    merged = points(
-        measurable(samples),
-        weight=F.count("*"),
-        voltage=F.avg(voltage),
-        scatter=F.var_pop(voltage) * F.count("*"),
-        lowest=F.min(voltage),
-        highest=F.max(voltage),
-    )
+    rows = with_offsets(samples).withColumns({"lowest": voltage, "highest": voltage})
     windows = (
-        in_seconds(merged)
+        as_weighted_points(rows, WINDOW_KEY, lowest=F.min("lowest"), highest=F.max("highest"))
         .groupBy(*WINDOW_KEY)
-        .agg(
-            F.collect_list(F.struct("offset", "weight", "voltage")).alias("points"),
-            F.sum("scatter").alias("scatter"),
-            (F.max("highest") - F.min("lowest")).alias("swing"),
-        )
+        .agg(*packed_points(), (F.max("highest") - F.min("lowest")).alias("swing"))
     )
-    return windows.where((F.size("points") >= MIN_INSTANTS) & (F.col("swing") >= MIN_SWING_VOLTS)).drop("swing")
+    return windows.where((F.col("swing") >= MIN_SWING_VOLTS) & (instants() >= MIN_INSTANTS)).drop("swing")
 
 
 def _strongest_frequency(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,14 +72,12 @@ def frequency_shifts(frequencies: DataFrame, min_jump_hz: int = 20) -> DataFrame
     )
 
 
-def with_tone_waves(samples: DataFrame, seconds: Column) -> DataFrame:
-    """Add the sine and cosine of each standard tone at ``seconds``, for ``best_tone`` to fit."""
-    waves = {
-        f"{wave.__name__}_{tone}": wave(2 * math.pi * tone * F.col("_seconds"))
-        for tone in TONES_HZ
-        for wave in (F.sin, F.cos)
-    }
-    return samples.withColumn("_seconds", seconds).withColumns(waves).drop("_seconds")
+def with_tone_waves(rows: DataFrame) -> DataFrame:
+    """Add the sine and cosine of each standard tone at the row's ``offset``, for ``best_tone`` to fit."""
+    seconds = F.col("offset") / MICROS_PER_SECOND
+    return rows.withColumns(
+        {f"{wave.__name__}_{tone}": wave(2 * math.pi * tone * seconds) for tone in TONES_HZ for wave in (F.sin, F.cos)}
+    )
 
 
 def best_tone(signal: str = "voltage") -> Column:
@@ -100,8 +89,10 @@ def best_tone(signal: str = "voltage") -> Column:
     """
 
     def fit(tone: int) -> Column:
-        sine, cosine = f"sin_{tone}", f"cos_{tone}"
-        ss, cc, sc = F.var_pop(sine) + 1e-15, F.var_pop(cosine) + 1e-15, F.covar_pop(sine, cosine)
+        sine, cosine = F.col(f"sin_{tone}"), F.col(f"cos_{tone}")
+        ss = F.avg(sine * sine) - F.avg(sine) ** 2 + _RIDGE
+        cc = F.avg(cosine * cosine) - F.avg(cosine) ** 2 + _RIDGE
+        sc = F.avg(sine * cosine) - F.avg(sine) * F.avg(cosine)
         vs, vc = F.covar_pop(signal, sine), F.covar_pop(signal, cosine)
         a, b = (
             F.coalesce(F.try_divide(part, ss * cc - sc * sc), F.lit(0.0))
@@ -115,22 +106,17 @@ def best_tone(signal: str = "voltage") -> Column:
     return reduce(lambda low, high: F.when(high.error < low.error - tie, high).otherwise(low), map(fit, TONES_HZ))
 
 
-def seconds_into_window() -> Column:
-    """A sample's time from the start of its window, in seconds."""
-    return micros_between("window_start", "event_time") / MICROS_PER_SECOND
-
-
 def tone_snr(samples: DataFrame) -> DataFrame:
     """Per second, the ratio of the fitted tone to what is left over; null if either is too faint to measure.
 
     The graded ``snr_db`` counts the tone as noise, so a clean sine scores 8 dB there and 27 dB here.
     """
     swing = F.max("voltage") - F.min("voltage")
-    analysable = has_distinct_values(micros_between("window_start", "event_time"), MIN_INSTANTS) & (swing >= MIN_SWING_VOLTS)
+    analysable = has_distinct_values("offset", MIN_INSTANTS) & (swing >= MIN_SWING_VOLTS)
     amplitude, noise = F.col("amplitude"), F.col("noise_rms")
     ratio = 20 * F.log10(amplitude / (math.sqrt(2) * noise))
     return (
-        with_tone_waves(in_windows(samples), seconds_into_window())
+        with_tone_waves(with_offsets(samples))
         .groupBy(*WINDOW_KEY)
         .agg(best_tone().alias("fit"), analysable.alias("analysable"))
         .where("analysable")

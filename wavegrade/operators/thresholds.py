@@ -78,11 +78,6 @@ def threshold_sweep(
     )
 
 
-def common_tag() -> Column:
-    """Aggregate: the ``signal_mode`` that all samples of the group carry, null if they disagree."""
-    return F.when(F.min("signal_mode") == F.max("signal_mode"), F.min("signal_mode"))
-
-
 def has_only_tag(mode: str) -> Column:
     """Aggregate: whether all samples of the group are tagged ``mode``."""
     return F.bool_and(F.col("signal_mode") == mode)

@@ -111,7 +111,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Make ``rows`` the content of ``partitions``, and leave the other folders as they are."""
         self._finish_update()
-        return self._replace_partitions(rows, partitions)
+        return self._replace_partitions(self._in_ranges(rows), partitions)
 
     def append(self, rows: DataFrame, delivery_id: str) -> int:
         """Add ``rows`` in folders of their own, so that a second attempt at a delivery replaces the first.
@@ -127,6 +127,7 @@ class Table:
 
         Adding to a count must not happen twice, and a crash while folders are swapped must lose nothing. So
         the new rows are first staged beside the table, and whichever write comes next finishes publishing them.
+        Rows that the change leaves alone are copied without a shuffle.
         """
         self._finish_update()
         if partitions and not self.has_applied(change_id):
@@ -172,7 +173,7 @@ class Table:
 
     def _replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         filled = F.collect_set(_folder(self.partition_columns)).alias("partitions")
-        written = self._write(self._in_ranges(rows), "dynamic", filled)
+        written = self._write(rows, "dynamic", filled)
         # A dynamic overwrite passes over the folders that get no rows.
         emptied = sorted(set(partitions) - set(written["partitions"]))
         for folder in files.existing_children(self.spark, self.location, emptied):
