@@ -40,6 +40,9 @@ def _converters() -> list[dict]:
         odd = {"device_id": f"odd-{bits}-{full_scale}", "adc_resolution": bits, "reference_voltage": full_scale}
         rows += capture(sine(25, amplitude=1.3, noise=0.1, seed=bits), **odd)
     rows += capture([1.0, 2.0] * 15, device_id="two-valued")
+    for day in range(4):
+        ageing = capture(sine(60, noise=0.01 * 1.5**day, seed=day), at(86400 * day), device_id="worn")
+        rows += [row | {"adc_value": row["adc_value"] & ~4 | 32} for row in ageing]
     rows += [row | {"adc_value": row["adc_value"] + row["sample_index"]} for row in capture([1.0, 2.0] * 15, device_id="two-volts")]
     return rows
 

@@ -12,7 +12,7 @@ from wavegrade import schemas
 from wavegrade.operators.history import alert_changes
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.operators.sessions import recording_sessions
-from wavegrade.streaming import activity, grading, intake
+from wavegrade.streaming import activity, closed_windows, grading, intake
 from wavegrade.streaming.runner import read_stream
 
 DAY = 86400
@@ -88,6 +88,16 @@ def test_a_running_job_folds_late_samples_into_their_windows(store):
         query.stop()
 
 
+def test_a_window_is_appended_once_when_the_watermark_passes_it(store):
+    feed, start = Feed(store, closed_windows.start, schemas.SAMPLES), datetime(2025, 3, 9, 2, 30)
+    feed.send([sample(start, 1.5), sample(at(60.999, start))])
+    assert closed_windows.read(store).isEmpty()
+    feed.send([sample(at(0.5, start), 1.75), sample(at(61, start))])
+    feed.replay_last_batch()
+    feed.send([sample(at(0.7, start), 3.4)])
+    assert_same_rows(closed_windows.read(store), window_metrics(frame(store.spark, window("normal", start))))
+
+
 def test_anomalies_are_added_changed_and_withdrawn(store):
     feed, anomalies = Feed(store, grading.live_anomalies, schemas.SAMPLES), grading.current_anomalies(store)
     feed.send([sample(), sample(at(DAY)), *window("normal", at(DAY + 1))])

@@ -24,7 +24,7 @@ from wavegrade.settings import DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.database import Database
 from wavegrade.sources.store import SignalStore
 from wavegrade.sources.text_files import PARSERS
-from wavegrade.streaming import activity, grading
+from wavegrade.streaming import activity, closed_windows, grading
 from wavegrade.streaming import intake as stream_intake
 from wavegrade.streaming.runner import read_stream
 
@@ -35,6 +35,7 @@ STREAMS = {
     "ingest": (stream_intake.ingest, schemas.DELIVERY),
     "ingest-distinct": (stream_intake.ingest_distinct, schemas.DELIVERY),
     "metrics": (grading.live_metrics, schemas.SAMPLES),
+    "closed-windows": (closed_windows.start, schemas.SAMPLES),
     "anomalies": (grading.live_anomalies, schemas.SAMPLES),
     "alerts": (grading.live_alerts, schemas.SAMPLES),
     "punctual-metrics": (grading.punctual_metrics, schemas.DELIVERY),

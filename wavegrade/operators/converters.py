@@ -111,6 +111,39 @@ def calibration(samples: DataFrame, min_samples: int = 20) -> DataFrame:
     )
 
 
+def stuck_bits(samples: DataFrame, min_evidence: int = 20) -> DataFrame:
+    """Per converter, the bits that never change away from the rails, and the value they are ``stuck_at``.
+
+    A bit counts only if an ideal converter would have given the other value for ``min_evidence`` samples, and
+    some other bit does change. That tells a broken line from a steady input or a frozen converter.
+    """
+    ideal = quantize("voltage", "adc_resolution", "reference_voltage")
+    ideal_ones = F.array(*(F.sum(F.bit_get("ideal", F.lit(bit))) for bit in range(MAX_BITS)))
+    stuck_at, ones = F.bit_get("always_set", "bit").cast("int"), F.col("ones")
+    return (
+        _convertible(samples)
+        .where(~_at_own_rail())
+        .withColumn("ideal", ideal)
+        .groupBy(*CONVERTER)
+        .agg(
+            F.count("*").alias("samples_count"),
+            F.bit_and("adc_value").alias("always_set"),
+            F.bit_or("adc_value").bitwiseXOR(F.bit_and("adc_value")).alias("changing"),
+            ideal_ones.alias("ideal_ones"),
+        )
+        .select("*", F.posexplode("ideal_ones").alias("bit", "ones"))
+        .where((F.col("changing") != 0) & (F.bit_get("changing", "bit") == 0))
+        .select(
+            *CONVERTER,
+            "bit",
+            stuck_at.alias("stuck_at"),
+            "samples_count",
+            F.when(stuck_at == 1, F.col("samples_count") - ones).otherwise(ones).alias("wrong_count"),
+        )
+        .where(F.col("wrong_count") >= min_evidence)
+    )
+
+
 def _steady_runs(series_points: DataFrame, value: str, min_points: int) -> DataFrame:
     """Runs of at least ``min_points`` points, one step apart, that share ``value``."""
     spans = series_points.select(

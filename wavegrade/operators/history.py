@@ -1,7 +1,7 @@
 """How each series' graded windows follow one another in time."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -134,10 +134,10 @@ def smoothed_snr(metrics: DataFrame, weight: float = 0.2, min_snr_db: float = DE
     return windows.withColumn("below_limit", F.col("smoothed_db") < min_snr_db)
 
 
-def alert_changes(windows: DataFrame, min_snr_db: float, keep: Sequence[str] = ()) -> DataFrame:
+def alert_changes(windows: DataFrame, min_snr_db: float = DEFAULT_GRADING.min_snr_db) -> DataFrame:
     """The windows at which the low-ratio alert of a series starts ``firing`` or is ``resolved``."""
-    flagged = windows.select(*WINDOW_KEY, "snr_db", *keep, (F.col("snr_db") < min_snr_db).alias("is_low"))
+    flagged = windows.select(*WINDOW_KEY, "snr_db", (F.col("snr_db") < min_snr_db).alias("is_low"))
     was_low = F.coalesce(F.col("previous.is_low"), F.lit(False))
     state = F.when(F.col("is_low"), "firing").otherwise("resolved")
     changes = with_previous_window(flagged, "is_low").where(F.col("is_low") != was_low)
-    return changes.select(*WINDOW_KEY, state.alias("state"), "snr_db", *keep)
+    return changes.select(*WINDOW_KEY, state.alias("state"), "snr_db")

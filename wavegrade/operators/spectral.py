@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavegrade.functions.clock import day_of
 from wavegrade.functions.numeric import has_distinct_values
 from wavegrade.functions.waveform import TONES_HZ
 from wavegrade.operators.arrays import map_arrays
@@ -25,7 +26,7 @@ from wavegrade.operators.packed import (
     packed_points,
     with_offsets,
 )
-from wavegrade.schemas import DOUBLE, INT, WINDOW_KEY, columns
+from wavegrade.schemas import DOUBLE, INT, SERIES, WINDOW_KEY, columns
 
 MIN_INSTANTS = 40
 MIN_SWING_VOLTS = 0.1
@@ -123,3 +124,22 @@ def tone_snr(samples: DataFrame) -> DataFrame:
         .select(*WINDOW_KEY, "fit.tone_hz", "fit.amplitude", F.sqrt("fit.error").alias("noise_rms"))
         .withColumn("true_snr_db", F.when(F.least(amplitude, noise) >= _LEAST_LEVEL_VOLTS, ratio))
     )
+
+
+def noise_growth(tones: DataFrame, min_days: int = 3) -> DataFrame:
+    """Per series, the factor by which the noise that ``tone_snr`` measures grows from one day to the next.
+
+    Each day counts with the 10th percentile of its windows, since bursts say nothing about ageing. The
+    growth is the least-squares slope through the logarithms of those levels.
+    """
+    audible = tones.where(F.col("noise_rms") >= _LEAST_LEVEL_VOLTS)
+    days = audible.groupBy(*SERIES, day_of("window_start").alias("day")).agg(
+        F.percentile("noise_rms", 0.1).alias("quiet_level")
+    )
+    trends = days.groupBy(*SERIES).agg(
+        F.count("*").alias("day_count"),
+        F.min_by("quiet_level", "day").alias("first_noise_rms"),
+        F.max_by("quiet_level", "day").alias("last_noise_rms"),
+        F.exp(F.regr_slope(F.log("quiet_level"), F.unix_date("day"))).alias("daily_factor"),
+    )
+    return trends.where(F.col("day_count") >= min_days)

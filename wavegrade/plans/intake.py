@@ -48,6 +48,13 @@ def append_samples(store: SignalStore, samples: DataFrame, delivery_id: str | No
     return row_count
 
 
+def quarantine(store: SignalStore, delivery: DataFrame, delivery_id: str) -> int:
+    """Set the delivery's invalid rows aside with their reasons, in few files. Returns their number."""
+    row_count = store.quarantine.append(refused_rows(delivery).hint("rebalance"), delivery_id)
+    log.info("quarantined %d rows of delivery %s", row_count, delivery_id)
+    return row_count
+
+
 def take_in(store: SignalStore, delivery: DataFrame, delivery_id: str | None = None, strict: bool = False) -> Intake:
     """Append the delivery's valid rows, repeats included, and quarantine the others with their reasons.
 
@@ -56,8 +63,7 @@ def take_in(store: SignalStore, delivery: DataFrame, delivery_id: str | None = N
     delivery_id = delivery_id or new_delivery_id()
     if strict:
         return Intake(append_samples(store, require_valid(delivery), delivery_id), 0)
-    refused = store.quarantine.append(refused_rows(delivery), delivery_id)
-    log.info("quarantined %d rows of delivery %s", refused, delivery_id)
+    refused = quarantine(store, delivery, delivery_id)
     return Intake(append_samples(store, valid_rows(delivery), delivery_id), refused)
 
 
@@ -72,7 +78,7 @@ def load_files(
     lines = materialize(read_sample_files(store.spark, folder, extension))
     if strict:
         require_valid(lines)
-    refused = store.refused_lines.append(lines.where(~is_valid_sample()), delivery_id)
+    refused = store.refused_lines.append(lines.where(~is_valid_sample()).hint("rebalance"), delivery_id)
     log.info("refused %d lines in %s", refused, folder)
     accepted = lines.where(is_valid_sample()).drop("line")
     return FileLoad(Intake(append_samples(store, accepted, delivery_id), refused), accepted)

@@ -10,8 +10,8 @@ from wavegrade.operators.anomalies import refreshed_records
 from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import combine, grade, window_metrics
 from wavegrade.operators.selection import latest_versions
-from wavegrade.operators.validation import refused_rows, valid_rows
-from wavegrade.plans.intake import new_delivery_id, take_in
+from wavegrade.operators.validation import valid_rows
+from wavegrade.plans.intake import new_delivery_id, quarantine, take_in
 from wavegrade.plans.publishing import Published
 from wavegrade.schemas import METRICS, SAMPLE_KEY, WINDOW_KEY
 from wavegrade.session import materialize
@@ -87,7 +87,7 @@ def apply_corrections(store: SignalStore, delivery: DataFrame, delivery_id: str
     """
     delivery_id = delivery_id or new_delivery_id()
     table, key = store.samples, list(SAMPLE_KEY)
-    store.quarantine.append(refused_rows(delivery), delivery_id)
+    quarantine(store, delivery, delivery_id)
     winners = materialize(latest_versions(valid_rows(delivery)))
     corrected = broadcast_if_small(winners.select(*key))
     days = table.partitions_of(winners)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wavegrade.functions.clock import SECOND
-from wavegrade.operators import fleet, monitoring, selection
+from wavegrade.operators import fleet, history, monitoring, selection, sessions
 from wavegrade.operators.ordering import with_position
 from wavegrade.queries.common import DASHBOARD_RANGE, SEED, metrics_in, samples_in
 from wavegrade.schemas import WINDOW_KEY
@@ -41,6 +41,11 @@ def low_snr_alert(spark: SparkSession, folder: str, min_snr_db: float = DEFAULT_
     return monitoring.evaluate_low_snr_alert(metrics_in(spark, folder), min_snr_db).breaches
 
 
+def low_snr_alert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The moments at which each channel's low-quality alert started and stopped firing."""
+    return history.alert_changes(metrics_in(spark, folder))
+
+
 def alert_rule_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Per alert rule and channel, a summary of the windows that breach it."""
     return monitoring.rule_breaches(metrics_in(spark, folder), Dataset(spark, folder).alert_rules())
@@ -69,6 +74,11 @@ def channel_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.channel_coverage(data.samples(), data.register())
 
 
+def recording_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device was recording, with the samples and the clipping of each session."""
+    return sessions.recording_sessions(samples_in(spark, folder))
+
+
 def site_quality_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Windows by grade and the share of healthy ones, per device, per site and overall."""
     return fleet.site_rollup(metrics_in(spark, folder), Dataset(spark, folder).register())

@@ -1,6 +1,6 @@
 """What the panels, alerts and fleet reports return, in SQL."""
 
-from wavegrade.queries.common_sql import ANOMALIES, FINITE, IN_DASHBOARD_RANGE, LABEL_COUNTS, SITES, WINDOWS
+from wavegrade.queries.common_sql import ANOMALIES, FINITE, IN_DASHBOARD_RANGE, IS_CLIPPED, LABEL_COUNTS, SITES, WINDOWS
 
 SNR_SERIES = f"SELECT window_start, device_id, channel_id, snr_db FROM {WINDOWS} WHERE {IN_DASHBOARD_RANGE} ORDER BY 1, 2, 3"
 
@@ -21,6 +21,11 @@ FROM {ANOMALIES} WHERE {IN_DASHBOARD_RANGE} ORDER BY position"""
 LOW_SNR_ALERT = f"""
 SELECT window_start, device_id, channel_id, samples_count, snr_db, quality_label FROM {WINDOWS} WHERE snr_db < 15"""
 
+LOW_SNR_ALERT_LOG = f"""
+SELECT window_start, device_id, channel_id, CASE WHEN snr_db < 15 THEN 'firing' ELSE 'resolved' END AS state, snr_db
+FROM {WINDOWS}
+QUALIFY (snr_db < 15) <> lag(snr_db < 15, 1, false) OVER (PARTITION BY device_id, channel_id ORDER BY window_start)"""
+
 ALERT_RULE_BREACHES = f"""
 WITH measured AS (
     SELECT window_start, device_id, channel_id,
@@ -54,6 +59,16 @@ SELECT device_id, channel_id, site, coalesce(rows, 0) AS row_count, last_seen,
          ELSE 'reporting' END AS status
 FROM (SELECT *, true AS is_listed FROM {SITES}) FULL JOIN seen USING (device_id, channel_id)"""
 
+RECORDING_SESSIONS = f"""
+WITH marked AS (
+    SELECT *, coalesce(
+        event_time > lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) + INTERVAL 5 SECOND, true) AS opens
+    FROM raw_adc_samples),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY device_id ORDER BY event_time) AS session FROM marked)
+SELECT device_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS samples_count,
+    count(*) FILTER {IS_CLIPPED} AS clipping_count
+FROM numbered GROUP BY device_id, session"""
+
 SITE_QUALITY_ROLLUP = f"""
 SELECT CASE grouping(site, device_id) WHEN 0 THEN 'device' WHEN 1 THEN 'site' ELSE 'fleet' END AS level, site,
     device_id, count(*) AS window_count, {LABEL_COUNTS}, normal_windows / nullif(window_count, 0) AS normal_share

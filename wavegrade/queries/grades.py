@@ -20,6 +20,11 @@ def short_window_metrics(spark: SparkSession, folder: str, window: timedelta = 1
     return metrics.window_metrics(samples_in(spark, folder), Grading(window=window))
 
 
+def own_rail_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades that judge clipping by each converter's own resolution, for a fleet that is not all 12-bit."""
+    return metrics.window_metrics(samples_in(spark, folder), Grading(max_code=None))
+
+
 def sliding_window_metrics(spark: SparkSession, folder: str, seconds: int = 5) -> DataFrame:
     """Grades of overlapping windows that advance every second, which make for steadier alerts."""
     return metrics.sliding_metrics(metrics_in(spark, folder), seconds)

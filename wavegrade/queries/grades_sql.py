@@ -8,6 +8,8 @@ SHORT_WINDOW_METRICS = f"""
 SELECT time_bucket(INTERVAL 100 MILLISECOND, event_time) AS window_start, device_id, channel_id, {MEASURES}
 FROM {FINITE} GROUP BY 1, 2, 3"""
 
+OWN_RAIL_METRICS = f"SELECT * FROM {WINDOWS}".replace("4095", "2 ** adc_resolution - 1")
+
 SLIDING_WINDOW_METRICS = f"""
 SELECT {SECOND} - to_seconds(back) AS window_start, device_id, channel_id, {MEASURES}
 FROM (SELECT *, unnest(range(5)) AS back FROM {FINITE}) GROUP BY 1, 2, 3"""

@@ -45,6 +45,11 @@ def stuck_code_runs(spark: SparkSession, folder: str) -> DataFrame:
     return converters.stuck_code_runs(samples_in(spark, folder))
 
 
+def stuck_bits(spark: SparkSession, folder: str) -> DataFrame:
+    """The dead bits of each converter, which cost resolution without changing any grade."""
+    return converters.stuck_bits(samples_in(spark, folder))
+
+
 def chart_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """The waveforms shrunk for plotting to four points per quarter second, with no peak lost."""
     return waveforms.chart_envelope(samples_in(spark, folder))
@@ -96,6 +101,11 @@ def true_snr(spark: SparkSession, folder: str) -> DataFrame:
     return spectral.tone_snr(samples_in(spark, folder))
 
 
+def noise_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each channel's noise grows over the days, to replace an ageing one before it fails."""
+    return spectral.noise_growth(true_snr(spark, folder))
+
+
 def sine_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The best sine of any frequency in each window, which measures drift and residual noise precisely."""
     return fit_sines(samples_in(spark, folder))

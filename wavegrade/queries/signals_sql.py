@@ -3,6 +3,7 @@
 from wavegrade.queries.common_sql import FINITE, IS_CLIPPED, IS_CONVERTER, NOMINAL_VOLTAGE, SECOND
 
 _TOP = "(2 ** adc_resolution - 1)"
+_IDEAL_CODE = f"round_even(least(greatest(voltage, 0), reference_voltage) / reference_voltage * {_TOP}, 0)::BIGINT"
 _HIGHEST_POINTS = f"(SELECT device_id, channel_id, event_time, max(voltage) AS voltage FROM {FINITE} GROUP BY ALL)"
 
 # The samples of the windows that can show a tone, with their time in the window and their distance from its mean.
@@ -20,10 +21,7 @@ SELECT device_id, channel_id, adc_resolution, count(*) AS samples_count, count(*
 FROM raw_adc_samples GROUP BY 1, 2, 3"""
 
 CODE_VOLTAGE_MISMATCH = f"""
-WITH errors AS (
-    SELECT *, adc_value
-        - round_even(least(greatest(voltage, 0), reference_voltage) / reference_voltage * {_TOP}, 0)::BIGINT AS error
-    FROM {FINITE} WHERE {IS_CONVERTER})
+WITH errors AS (SELECT *, adc_value - {_IDEAL_CODE} AS error FROM {FINITE} WHERE {IS_CONVERTER})
 SELECT device_id, channel_id, event_time::DATE AS event_date, count(*) AS samples_count,
     count(*) FILTER (error <> 0) AS mismatch_count, sum(error)::BIGINT AS error_sum, max(abs(error))::INT AS max_abs_error
 FROM errors GROUP BY 1, 2, 3"""
@@ -76,6 +74,15 @@ SELECT device_id, channel_id, min(event_time) AS first_time, max(event_time) AS
     count(*) AS point_count
 FROM numbered GROUP BY device_id, channel_id, code, run HAVING point_count >= 8"""
 
+STUCK_BITS = f"""
+WITH bits AS (
+    SELECT *, {_IDEAL_CODE} AS ideal, unnest(range(adc_resolution))::INT AS bit FROM {FINITE}
+    WHERE {IS_CONVERTER} AND adc_value > 0 AND adc_value < {_TOP})
+SELECT device_id, channel_id, adc_resolution, bit, min(adc_value >> bit & 1) AS stuck_at, count(*) AS samples_count,
+    count(*) FILTER ((adc_value >> bit & 1) <> (ideal >> bit & 1)) AS wrong_count
+FROM bits GROUP BY 1, 2, 3, 4
+HAVING count(DISTINCT adc_value >> bit & 1) = 1 AND count(DISTINCT adc_value) > 1 AND wrong_count >= 20"""
+
 CHART_ENVELOPE = f"""
 SELECT device_id, channel_id, time_bucket(INTERVAL 250 MILLISECOND, event_time) AS bucket_start,
     first(voltage ORDER BY event_time, voltage DESC) AS first_voltage,
@@ -154,3 +161,11 @@ rated AS (
     FROM waves JOIN fits USING (window_start, device_id, channel_id, tone_hz) GROUP BY 1, 2, 3, 4, 5)
 SELECT *, CASE WHEN least(amplitude, noise_rms) >= 1e-6 THEN 20 * log10(amplitude / (sqrt(2) * noise_rms)) END AS true_snr_db
 FROM rated QUALIFY row_number() OVER (PARTITION BY window_start, device_id, channel_id ORDER BY noise_rms, tone_hz) = 1"""
+
+NOISE_GROWTH = f"""
+WITH days AS (
+    SELECT device_id, channel_id, window_start::DATE - DATE '1970-01-01' AS day, quantile_cont(noise_rms, 0.1) AS level
+    FROM ({TRUE_SNR}) WHERE noise_rms >= 1e-6 GROUP BY 1, 2, 3)
+SELECT device_id, channel_id, count(*) AS day_count, arg_min(level, day) AS first_noise_rms,
+    arg_max(level, day) AS last_noise_rms, exp(regr_slope(ln(level), day)) AS daily_factor
+FROM days GROUP BY 1, 2 HAVING day_count >= 3"""

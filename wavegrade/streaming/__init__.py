@@ -1,10 +1,10 @@
 """Jobs that keep tables current from a stream of samples.
 
 Samples arrive days late and must still count, so no watermark can close a window, and state kept by Spark
-would grow for ever. These jobs therefore keep their state in the tables they write: each micro-batch is
-aggregated on its own and merged into the partitions it touches. Only the channel status, whose state is
-bounded by the fleet, is a stateful aggregation.
+would grow for ever. Most jobs therefore keep their state in the tables they write: each micro-batch is
+aggregated on its own and merged into the partitions it touches. The channel status, whose state is bounded by
+the fleet, is a stateful aggregation, and ``closed_windows`` trades late samples for a watermark.
 
 Spark replays the last micro-batch after a crash. Every write is filed under the job's name and the batch's
-number, so a replay changes nothing. A store takes one job at a time that writes a given table.
+number, so a replay changes nothing. Only one job at a time may write a given table.
 """

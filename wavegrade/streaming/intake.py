@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import in_windows
-from wavegrade.operators.validation import refused_rows, valid_rows
-from wavegrade.plans.intake import append_samples
+from wavegrade.operators.validation import valid_rows
+from wavegrade.plans.intake import append_samples, quarantine
 from wavegrade.schemas import SAMPLES, TRANSMISSION, WINDOW_KEY
 from wavegrade.session import cached
 from wavegrade.sources.store import SignalStore
@@ -27,7 +27,7 @@ def ingest(deliveries: DataFrame, store: SignalStore, every: timedelta | None =
     """Append every valid row exactly once, repeats included, and quarantine the others."""
 
     def append(batch: DataFrame, batch_id: str) -> None:
-        store.quarantine.append(refused_rows(batch), batch_id)
+        quarantine(store, batch, batch_id)
         _samples_as_received(store).append(valid_rows(batch), batch_id)
 
     return start_job("ingest", deliveries, store, append, every)

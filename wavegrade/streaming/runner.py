@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wavegrade.sources.store import SignalStore
@@ -16,28 +16,26 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def checkpointed(name: str, stream: DataFrame, store: SignalStore, every: timedelta | None) -> DataStreamWriter:
+    """A writer that looks for new files ``every`` so often; without that, it takes what is there and stops.
+
+    Its checkpoint lies in the store, so the progress and the tables it describes are kept together.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    return stream.writeStream.option("checkpointLocation", f"{store.location}/checkpoints/{name}").trigger(**trigger)
+
+
 def start_job(
     name: str,
     stream: DataFrame,
     store: SignalStore,
-    handle: Callable[[DataFrame, str], object],
+    handle: Callable[[DataFrame, str], None],
     every: timedelta | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and an id that is the same when the batch is replayed.
-
-    The job looks for new files ``every`` so often; without that, it takes what is there and stops. Its
-    checkpoint lies in the store, so the progress and the tables it describes are kept and moved together.
-    """
+    """Call ``handle`` with each micro-batch and an id that is the same when the batch is replayed."""
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         handle(batch, f"{name}-{number}")
 
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
-        .option("checkpointLocation", f"{store.location}/checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return checkpointed(name, stream, store, every).outputMode(output_mode).foreachBatch(handle_batch).start()
