@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from wavegrade.functions.clock import MILLISECOND, MINUTE, day_of, micros, micros_between
 from wavegrade.functions.numeric import floor_div
 from wavegrade.functions.waveform import SAMPLES_PER_BATCH
-from wavegrade.operators.joins import broadcast_if_small
+from wavegrade.operators.joins import regroup
 from wavegrade.operators.timelines import with_previous
 from wavegrade.schemas import SERIES
-from wavegrade.session import materialize
 
 CAPTURE_KEY = (*SERIES, "capture_start")
 
@@ -88,69 +87,68 @@ def capture_completeness(samples: DataFrame, register: DataFrame) -> DataFrame:
     in_capture = _bits_below(F.col("bits"), length - F.col("word") * _WORD_BITS)
     received = F.sum(F.when(F.col("word") >= 0, F.bit_count(in_capture)).otherwise(0))
     captures = F.count_distinct("capture_start")
-    return (
-        _presence_words(samples)
-        .join(lengths, list(SERIES), "left")
-        .groupBy(*SERIES, day_of("capture_start").alias("capture_date"))
-        .agg(
-            captures.alias("capture_count"),
-            (captures * F.max(length)).alias("expected_count"),
-            received.alias("received_count"),
-            (F.sum("rows") - received).alias("surplus_count"),
-        )
-        .withColumn("completeness", F.try_divide("received_count", "expected_count"))
-    )
+    words = _presence_words(samples).join(lengths, list(SERIES), "left")
+    return regroup(
+        words.withColumn("capture_date", day_of("capture_start")),
+        [*SERIES, "capture_date"],
+        captures.alias("capture_count"),
+        (captures * F.max(length)).alias("expected_count"),
+        received.alias("received_count"),
+        (F.sum("rows") - received).alias("surplus_count"),
+    ).withColumn("completeness", F.try_divide("received_count", "expected_count"))
 
 
 def arrival_delays(delivery: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     """Per device, how many rows came early or late, and the exact median, 95th percentile and greatest delay.
 
-    The percentiles are selected, not sorted for: a coarse histogram shows which bucket holds each rank, and
-    a second pass counts single milliseconds in those buckets only.
+    The percentiles are selected, not sorted for. Rows are counted per millisecond of delay, coarser buckets of
+    those counts show where each rank lies, and only these buckets are then gone through in order.
     """
     delay = floor_div(micros_between("event_time", "received_at"), micros(MILLISECOND))
-    delays = (
+    counts = (
         delivery.select("device_id", delay.alias("delay"))
         .dropna()
+        .groupBy("device_id", "delay")
+        .count()
         .withColumn("bucket", floor_div("delay", _DELAY_BUCKET_MS))
     )
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    buckets = counts.groupBy("device_id", "bucket").agg(
+        F.sum("count").alias("rows"),
+        rows_where(F.col("delay") < 0).alias("early"),
+        rows_where(F.col("delay") > late_after // MILLISECOND).alias("late"),
+        F.max("delay").alias("longest"),
+    )
     device = Window.partitionBy("device_id")
-    row_count, rows, up_to = F.col("row_count"), F.col("rows"), F.col("up_to")
     ranks = [
-        F.struct(F.lit(percent).alias("percent"), floor_div(percent * row_count + 99, 100).alias("rank"))
+        F.struct(F.lit(percent).alias("percent"), floor_div(percent * F.col("row_count") + 99, 100).alias("rank"))
         for percent in (50, 95)
     ]
-    targets = materialize(
-        delays.groupBy("device_id", "bucket")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.col("delay") < 0).alias("early"),
-            F.count_if(F.col("delay") > late_after // MILLISECOND).alias("late"),
-            F.max("delay").alias("longest"),
-        )
-        .select(
-            "device_id",
-            "bucket",
-            "rows",
-            F.sum("rows").over(device.orderBy("bucket")).alias("up_to"),
-            F.sum("rows").over(device).alias("row_count"),
-            F.sum("early").over(device).alias("early_count"),
-            F.sum("late").over(device).alias("late_count"),
-            F.max("longest").over(device).alias("max_ms"),
+    targets = (
+        buckets.withColumns(
+            {
+                "rows_before": F.sum("rows").over(device.orderBy("bucket")) - F.col("rows"),
+                "row_count": F.sum("rows").over(device),
+                "early_count": F.sum("early").over(device),
+                "late_count": F.sum("late").over(device),
+                "max_ms": F.max("longest").over(device),
+            }
         )
         .select("*", F.inline(F.array(*ranks)))
-        .withColumn("rank", F.col("rank") - (up_to - rows))
-        .where(F.col("rank").between(1, rows))
-        .drop("rows", "up_to")
+        .withColumn("rank", F.col("rank") - F.col("rows_before"))
+        .where(F.col("rank").between(1, F.col("rows")))
     )
-    counts = delays.join(broadcast_if_small(targets), ["device_id", "bucket"]).groupBy(*targets.columns, "delay").count()
-    reached = F.sum("count").over(Window.partitionBy("device_id", "percent").orderBy("delay")) >= F.col("rank")
+    reached = F.sum("count").over(Window.partitionBy("device_id", "bucket", "percent").orderBy("delay")) >= F.col("rank")
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") & (F.col("percent") == percent), F.col("delay")))
 
     return (
-        counts.withColumn("reached", reached)
+        counts.join(targets, ["device_id", "bucket"])
+        .withColumn("reached", reached)
         .groupBy("device_id", "row_count", "early_count", "late_count")
         .agg(percentile(50).alias("median_ms"), percentile(95).alias("p95_ms"), F.max("max_ms").alias("max_ms"))
     )

@@ -15,14 +15,14 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wavegrade.functions.clock import from_micros, to_micros
 from wavegrade.functions.numeric import floor_div
 from wavegrade.operators.arrays import map_arrays
-from wavegrade.operators.ordering import with_position
+from wavegrade.operators.history import WINDOW_BLOCK
 from wavegrade.schemas import BIGINT, DOUBLE, SERIES, TEXT, columns
 from wavegrade.session import materialize
 
@@ -31,18 +31,28 @@ _PROGRESS = columns(segments=ArrayType(_SEGMENT), memory=TEXT)
 
 
 def noise_segments(metrics: DataFrame, penalty: float = 0.05, chunk_size: int = 200_000) -> DataFrame:
-    """One row per stretch of steady noise in each series: its first and last window, their number and mean level."""
+    """One row per stretch of steady noise in each series: its first and last window, their number and mean level.
+
+    A chunk is made of whole days, as many as it takes to reach about ``chunk_size`` windows.
+    """
     levels = metrics.select(*SERIES, to_micros("window_start").alias("tick"), "noise_level")
-    numbered = with_position(levels, [*SERIES, "tick"])
-    extents = numbered.groupBy(*SERIES).agg(F.min("position").alias("begins"), F.max("position").alias("ends"))
-    chunks = materialize(
-        numbered.join(extents, list(SERIES))
-        .groupBy(*SERIES, floor_div(F.col("position") - F.col("begins"), chunk_size).alias("chunk"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("tick", "noise_level"))).alias("windows"),
-            F.bool_or(F.col("position") == F.col("ends")).alias("is_last"),
+    days = materialize(
+        levels.groupBy(*SERIES, floor_div("tick", WINDOW_BLOCK).alias("day")).agg(
+            F.collect_list(F.struct("tick", "noise_level")).alias("windows"), F.count("*").alias("size")
         )
     )
+    series = Window.partitionBy(*SERIES)
+    windows_before = F.sum("size").over(series.orderBy("day")) - F.col("size")
+    schedule = (
+        days.select(*SERIES, "day", floor_div(windows_before, chunk_size).alias("share"))
+        .withColumn("chunk", F.dense_rank().over(series.orderBy("share")) - 1)
+        .withColumn("is_last", F.col("share") == F.max("share").over(series))
+    )
+    chunks = materialize(
+        days.join(schedule, [*SERIES, "day"])
+        .groupBy(*SERIES, "chunk", "is_last")
+        .agg(F.sort_array(F.flatten(F.collect_list("windows"))).alias("windows"))
+    )
     last_chunk = chunks.agg(F.max("chunk")).first()[0] or 0
     kernel = partial(_advance_all, penalty=penalty)
     results = []

@@ -1,8 +1,8 @@
-"""Choosing a plan from a measured size."""
+"""Joins and splits that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -36,3 +36,13 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[
         return rows, None
     large = broadcast_if_small(large)
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+
+
+def regroup(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` after a join on some of these keys, in a way that lets Spark split a hot one.
+
+    Adaptive execution leaves a skewed join whole if the next step relies on its partitioning. An aggregation
+    by one struct does not: it sums up each piece of the join, and shuffles only the sums.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", *grouped.columns[1:])

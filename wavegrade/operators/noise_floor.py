@@ -15,7 +15,7 @@ from wavegrade.functions.converter import MAX_BITS, top_code
 from wavegrade.functions.grading import spread_or_zero
 from wavegrade.functions.numeric import is_finite
 from wavegrade.operators.arrays import map_arrays
-from wavegrade.operators.joins import broadcast_if_small, split_by_size
+from wavegrade.operators.joins import broadcast_if_small, regroup, split_by_size
 from wavegrade.operators.metrics import measurable
 from wavegrade.schemas import BIGINT, DOUBLE, INT, SERIES, columns
 from wavegrade.session import materialize
@@ -86,6 +86,6 @@ def _clip_across_tasks(errors: DataFrame, sigmas: float) -> DataFrame:
         kept = errors.join(broadcast_if_small(unsettled), list(SERIES)).where(
             error.between(F.col("lowest"), F.col("highest")) & ~outlying("error")
         )
-        state = kept.groupBy(*SERIES, "total").agg(*statistics)
+        state = regroup(kept, [*SERIES, "total"], *statistics)
     floors = reduce(DataFrame.unionByName, finished)
     return floors.withColumn("dropped_count", F.col("total") - F.col("kept_count")).select(*SERIES, *FLOOR.names)

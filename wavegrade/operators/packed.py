@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wavegrade.functions.clock import SECOND, micros, micros_between
 from wavegrade.operators.arrays import flatten
-from wavegrade.operators.joins import split_by_size
+from wavegrade.operators.joins import regroup, split_by_size
 from wavegrade.operators.metrics import in_windows
 from wavegrade.operators.points import STEP
 from wavegrade.schemas import WINDOW_KEY
@@ -36,7 +36,7 @@ def merge_if_crowded(rows: DataFrame, waveform: Sequence[str], **merges: Column)
     ordinary, crowded = split_by_size(rows, waveform, CROWDED_ROWS)
     if crowded is None:
         return ordinary
-    merged = crowded.groupBy(*waveform, "offset").agg(*(merge.alias(name) for name, merge in merges.items()))
+    merged = regroup(crowded, [*waveform, "offset"], *(merge.alias(name) for name, merge in merges.items()))
     return ordinary.unionByName(merged)
 
 

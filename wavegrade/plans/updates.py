@@ -91,9 +91,9 @@ def apply_corrections(store: SignalStore, delivery: DataFrame, delivery_id: str
     winners = materialize(latest_versions(valid_rows(delivery)))
     corrected = broadcast_if_small(winners.select(*key))
     days = table.partitions_of(winners)
-    displaced = materialize(
-        table.scan(days).join(corrected, key, "left_semi").groupBy(*key, *table.partition_columns).count()
-    )
+    # Counting comes first, so that copies are merged before any shuffle. Spark moves a broadcast join ahead of it.
+    copies = table.scan(days).groupBy(*key, *table.partition_columns).count()
+    displaced = materialize(copies.join(corrected, key, "left_semi"))
     own_folders = [f"{day}/{BY_DELIVERY.name}={delivery_id}" for day in days]
     filed = winners.withColumns({BY_EVENT_DAY.name: BY_EVENT_DAY.derive(), BY_DELIVERY.name: F.lit(delivery_id)})
     table.update_once(
