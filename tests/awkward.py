@@ -21,14 +21,16 @@ def _waveforms() -> list[dict]:
     rows = []
     for number, start in enumerate(starts):
         for channel, hz in (("a", 50), ("b", 120 if number % 2 else 50), ("B", 83.4)):
-            rows += capture(sine(130, hz, 0.3 + 0.3 * number, 0.02, seed=len(rows)), start, device_id="tones", channel_id=channel)
+            voltages = sine(130, hz, 0.3 + 0.3 * number, 0.02, seed=len(rows))
+            rows += capture(voltages, start, device_id="tones", channel_id=channel)
     rows += capture([1.25] * 60, T0, device_id="tones", channel_id="flat")
     lossy = capture(sine(200, noise=0.05, seed=1), device_id="lossy")
     rows += [row for row in lossy if row["sample_index"] not in {0, 1, 7, 20, 21, 22, 23, 24, 40, *range(58, 131), 191}]
     retaken = capture(sine(50, noise=0.05, seed=2), device_id="lossy", signal_mode="noisy")
     spiky = sine(60, amplitude=0.2, noise=0.01, seed=3) + 1.2 * np.isin(np.arange(60), [0, 2, 29, 30, 45])
-    off_grid = [row | {"event_time": at(0.0004, row["event_time"])} for row in capture(sine(70, 120, noise=0.02, seed=4))]
-    return [*rows, *retaken, *capture(spiky, at(-0.03, MIDNIGHT), device_id="spiky"), *off_grid, *capture(sine(30, seed=5))]
+    off_grid = capture(sine(70, 120, noise=0.02, seed=4), at(0.0004))
+    rows += capture(spiky, at(-0.03, MIDNIGHT), device_id="spiky")
+    return rows + retaken + off_grid + capture(sine(30, seed=5))
 
 
 def _converters() -> list[dict]:
@@ -36,14 +38,16 @@ def _converters() -> list[dict]:
     rows = capture([3.4] * 12 + [-0.1] * 3 + [1.0] * 9 + [3.4], at(-0.006, MIDNIGHT), device_id="rails")
     rows += capture([1.0] * 7 + [1.1] * 8 + [1.0] * 20, at(-0.02, MIDNIGHT), device_id="frozen")
     rows += [sample(at(0.003, MIDNIGHT), 0.0, device_id="rails"), sample(at(0.002, MIDNIGHT), 0.9, device_id="frozen")]
-    for bits, full_scale in ((0, 3.3), (1, 2.0), (10, 3.3), (16, 2.5), (64, 3.3), (255, 3.3), (12, 0.0), (12, NAN), (12, -1.0)):
+    unusual = [(0, 3.3), (1, 2.0), (10, 3.3), (16, 2.5), (64, 3.3), (255, 3.3), (12, 0.0), (12, NAN), (12, -1.0)]
+    for bits, full_scale in unusual:
         odd = {"device_id": f"odd-{bits}-{full_scale}", "adc_resolution": bits, "reference_voltage": full_scale}
         rows += capture(sine(25, amplitude=1.3, noise=0.1, seed=bits), **odd)
     rows += capture([1.0, 2.0] * 15, device_id="two-valued")
     for day in range(4):
         ageing = capture(sine(60, noise=0.01 * 1.5**day, seed=day), at(86400 * day), device_id="worn")
         rows += [row | {"adc_value": row["adc_value"] & ~4 | 32} for row in ageing]
-    rows += [row | {"adc_value": row["adc_value"] + row["sample_index"]} for row in capture([1.0, 2.0] * 15, device_id="two-volts")]
+    two_voltages = capture([1.0, 2.0] * 15, device_id="two-volts")
+    rows += [row | {"adc_value": row["adc_value"] + row["sample_index"]} for row in two_voltages]
     return rows
 
 
@@ -53,7 +57,8 @@ def _histories() -> list[dict]:
     for shift, device in enumerate(("dev", "DEV", "dev ", LONG_ID, "", "\U0001f4e1", "Ａ")):
         for step in range(40):
             if (step + shift) % 11:
-                rows += window(LABEL_CYCLE[(step + shift) % 8], at(step - 20 + 6 * (step > 30), MIDNIGHT), device_id=device)
+                start = at(step - 20 + 6 * (step > 30), MIDNIGHT)
+                rows += window(LABEL_CYCLE[(step + shift) % 8], start, device_id=device)
         rows += window("noisy", datetime(2025, 3, 3 + shift, 23, 59, 59), device_id=device)
     for step in range(260):
         noise = 0.3 if step % 37 == 9 else 0.05
@@ -66,12 +71,14 @@ def _histories() -> list[dict]:
 def _crowd() -> list[dict]:
     """One second of a channel that was retaken a hundred times, beside one that was not."""
     takes = [capture(sine(45, 120, noise=0.1, seed=take), device_id="crowd") for take in range(100)]
-    return [row for take in takes for row in take] + capture(sine(45, 120, noise=0.1), device_id="crowd", channel_id="calm")
+    calm = capture(sine(45, 120, noise=0.1), device_id="crowd", channel_id="calm")
+    return [row for take in takes for row in take] + calm
 
 
 def awkward_samples() -> list[dict]:
     rows = _waveforms() + _converters() + _histories()
-    rows += [sample(at(0.01), voltage, device_id=device, sample_index=10) for voltage in (NAN, INF, -INF) for device in ("lossy", "void")]
+    for device in ("lossy", "void"):
+        rows += [sample(at(0.01), voltage, device_id=device, sample_index=10) for voltage in (NAN, INF, -INF)]
     rows += [sample(at(5), 1.5, signal_mode=tag, device_id="tags") for tag in ("", "NORMAL", "normal", "", "NORMAL")]
     rows += [sample(at(7), 1.5, sample_index=index, device_id="indexes") for index in (-70, -1, 63, 64, 10**7)]
     return rows + rows[::9] + [sample(at(0.02), 1.7, sample_index=20, device_id="copies")] * 2500 + _crowd()
@@ -84,9 +91,11 @@ def awkward_delivery() -> list[dict]:
     rows += delivered([sample(at(0.02), 0.2, sample_index=20, device_id="copies")], 4)
     rows += delivered(capture([1.0] * 40, at(-20, MIDNIGHT), device_id="DEV"), 5, delay=60)
     rows += delivered(window("clipping", at(-14, MIDNIGHT)), 6, delay=60.001)
-    rows += delivered(capture(sine(45, seed=7), datetime(2025, 3, 10, 8), device_id=LONG_ID, signal_mode=""), 7, delay=-0.0005)
-    rows += delivered([sample(**{name: None}) if name != "voltage" else sample(voltage=None) for name in schemas.SAMPLES.names], 8)
-    refused = [{"sample_index": -1}, {"adc_resolution": 256}, {"adc_value": 65536, "reference_voltage": NAN}, {"adc_value": -1}]
+    early = capture(sine(45, seed=7), datetime(2025, 3, 10, 8), device_id=LONG_ID, signal_mode="")
+    rows += delivered(early, 7, delay=-0.0005)
+    rows += delivered([sample() | {name: None} for name in schemas.SAMPLES.names], 8)
+    refused = [{"sample_index": -1}, {"adc_resolution": 256}, {"adc_value": -1}]
+    refused += [{"adc_value": 65536, "reference_voltage": NAN}]
     rows += delivered([sample(**values) for values in refused] + [sample(voltage=INF)] * 2, 9, delay=3)
     return rows + delivered([sample(adc_resolution=255, adc_value=65535), sample(adc_resolution=0, adc_value=0)] * 2, 8)
 
@@ -142,7 +151,11 @@ def _side_tables() -> dict[str, tuple]:
     ]
     converters = [(12, 3.3), (None, None), (1, 2.0), (0, 3.3), (17, 3.3), (16, 0.0), (16, INF), (10, NAN), (16, 2.5)]
     voltages = [None, NAN, INF, -1.0, 0.0004, 0.00041, 1.0, 1.65, 3.2995, 5.0]
-    readings = [(100 * a + b, T0, "dev", None, *converter, volts) for a, converter in enumerate(converters) for b, volts in enumerate(voltages)]
+    readings = [
+        (100 * a + b, T0, "dev", None, *converter, volts)
+        for a, converter in enumerate(converters)
+        for b, volts in enumerate(voltages)
+    ]
     tables = {
         "quality_limits": (limits, schemas.QUALITY_LIMITS),
         "maintenance_periods": (periods, schemas.MAINTENANCE_PERIODS),
@@ -164,4 +177,5 @@ def write_awkward_tables(folder: Path, empty: bool = False) -> None:
         (folder / f"{name}.parquet").mkdir()
         order = np.random.default_rng(0).permutation(0 if empty else len(rows))
         for number, part in enumerate(np.array_split(order, 3)):
-            pq.write_table(arrow_table([rows[index] for index in part], schema), folder / f"{name}.parquet" / f"{number}.parquet")
+            table = arrow_table([rows[index] for index in part], schema)
+            pq.write_table(table, folder / f"{name}.parquet" / f"{number}.parquet")

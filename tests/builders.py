@@ -21,7 +21,9 @@ def at(seconds: float, start: datetime = T0) -> datetime:
 
 
 def ideal_code(voltage: float, bits: int = 12, full_scale: float = 3.3) -> int:
-    return int(np.rint(np.clip(voltage, 0, full_scale) / full_scale * (2**bits - 1))) if math.isfinite(voltage) else 2048
+    if not math.isfinite(voltage):
+        return 2048
+    return int(np.rint(np.clip(voltage, 0, full_scale) / full_scale * (2**bits - 1)))
 
 
 def sample(time: datetime = T0, voltage: float = 1.5, **values: object) -> dict:

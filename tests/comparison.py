@@ -30,7 +30,8 @@ def _in_fixed_order(table: pa.Table) -> pd.DataFrame:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:
     """Same column names and types, and the same rows; doubles may differ by ``tolerance``."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     pd.testing.assert_frame_equal(_in_fixed_order(actual), _in_fixed_order(expected), rtol=tolerance, atol=tolerance)
 

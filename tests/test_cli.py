@@ -23,7 +23,7 @@ def test_generate_check_process_and_chart(wavegrade):
     assert "has 0 rows but needs at least 1" in wavegrade("check", "--table", schemas.SAMPLES_TABLE, status=1)
     assert "no sample" in wavegrade("process", status=1)
     assert "appended 6000 samples" in wavegrade("generate", "--start", "2025-03-11 08:00:00", "--seed", 1)
-    assert "metrics_rows=12, anomaly_rows=12" in wavegrade("run", "--start", "2025-03-12", "--seed", 2, "--id", "second")
+    assert "metrics_rows=12, anomaly_rows=12" in wavegrade("run", "--start", "2025-03-12", "--seed", 2, "--id", "next")
     assert "has 12000 rows" in wavegrade("check", "--table", schemas.SAMPLES_TABLE, "--min-rows", 12000)
     assert "metrics_rows=6" in wavegrade("process", "--latest")
     assert "metrics_rows=60" in wavegrade("process", "--until", "2025-03-12", "--window-ms", 100)
@@ -43,9 +43,11 @@ def test_deliveries_updates_and_streams(spark, wavegrade, tmp_path):
     assert "update" in wavegrade("correct", written("corrected", [sample(voltage=1.9)]))
     wavegrade("stream", "ingest", written("inbox", [sample(at(2))]))
     assert SignalStore(spark, str(tmp_path / "store")).samples.read().count() == 5
-    assert "metrics_rows=1, anomaly_rows=1" in wavegrade("database", "jdbc:derby:memory:cli;create=true", "--delivery", first)
+    database = "jdbc:derby:memory:cli;create=true"
+    assert "metrics_rows=1, anomaly_rows=1" in wavegrade("database", database, "--delivery", first)
 
 
 def test_a_ready_made_query_is_written_to_a_folder(spark, wavegrade, awkward_folder, tmp_path):
     wavegrade("query", "channel_coverage", awkward_folder, "--output", tmp_path / "coverage")
-    assert rows_of(spark.read.parquet(str(tmp_path / "coverage"))) == rows_of(QUERIES["channel_coverage"](spark, awkward_folder))
+    written = spark.read.parquet(str(tmp_path / "coverage"))
+    assert rows_of(written) == rows_of(QUERIES["channel_coverage"](spark, awkward_folder))

@@ -43,7 +43,8 @@ def _assert_quantiles(samples, estimates) -> None:
 
 def test_quantiles_of_a_fleet(spark, fleet_folder, awkward_folder):
     for folder in (fleet_folder, awkward_folder):
-        _assert_quantiles(spark.read.parquet(f"{folder}/raw_adc_samples.parquet"), signals.approx_voltage_quantiles(spark, folder))
+        samples = spark.read.parquet(f"{folder}/raw_adc_samples.parquet")
+        _assert_quantiles(samples, signals.approx_voltage_quantiles(spark, folder))
 
 
 def test_quantiles_of_one_series_merged_from_many_tasks(spark):

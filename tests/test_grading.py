@@ -73,8 +73,10 @@ def test_a_flat_line_has_no_noise_however_it_is_partitioned(spark):
 
 
 def test_own_rails_follow_the_resolution(spark):
-    rows = [sample(adc_resolution=10, adc_value=1023, device_id="10"), sample(adc_resolution=16, adc_value=5000, device_id="16")]
-    counts = [rows_of(window_metrics(frame(spark, rows), Grading(max_code=top)), "device_id", "clipping_count") for top in (4095, None)]
+    rows = [sample(adc_resolution=10, adc_value=1023, device_id="10")]
+    rows += [sample(adc_resolution=16, adc_value=5000, device_id="16")]
+    graded = (window_metrics(frame(spark, rows), Grading(max_code=top)) for top in (4095, None))
+    counts = [rows_of(metrics, "device_id", "clipping_count") for metrics in graded]
     assert counts == [[("10", 0), ("16", 1)], [("10", 1), ("16", 0)]]
 
 
@@ -103,7 +105,8 @@ def test_the_order_and_placement_of_rows_do_not_matter(spark, awkward_folder):
 
 def test_anomaly_records_explain_each_label_and_keep_equal_rows(spark):
     labels = ["normal", "clipping", "clipping", "noisy", "signal_loss"]
-    metrics = window_metrics(frame(spark, [row for second, label in enumerate(labels) for row in window(label, at(second))]))
+    rows = [row for second, label in enumerate(labels) for row in window(label, at(second))]
+    metrics = window_metrics(frame(spark, rows))
     records = anomaly_records(metrics, at(60))
     assert records.columns == schemas.ANOMALIES.names
     assert [row[3:] for row in rows_of(records)] == [

@@ -43,7 +43,8 @@ def _assert_optimal(metrics, segments) -> None:
         cuts = found.get_group(key)
         assert cuts.window_count.sum() == len(series)
         parts = [series.iloc[end - size : end] for end, size in zip(cuts.window_count.cumsum(), cuts.window_count)]
-        assert [(part.window_start.min(), part.window_start.max()) for part in parts] == list(zip(cuts.first_window, cuts.last_window))
+        assert [part.window_start.min() for part in parts] == list(cuts.first_window)
+        assert [part.window_start.max() for part in parts] == list(cuts.last_window)
         assert [part.noise_level.mean() for part in parts] == pytest.approx(list(cuts.mean_noise_level))
         cost = sum(PENALTY + part.noise_level.var(ddof=0) * len(part) for part in parts)
         assert cost == pytest.approx(_least_cost(series.noise_level.to_numpy()), abs=1e-9), key
@@ -81,10 +82,12 @@ def _clipped(errors: list[float]) -> tuple:
 def test_the_noise_floor_of_a_fleet(spark, fleet_folder, awkward_folder):
     for folder in (fleet_folder, awkward_folder):
         rows = spark.read.parquet(f"{folder}/raw_adc_samples.parquet").toArrow().to_pandas()
-        rows = rows[np.isfinite(rows.voltage) & np.isfinite(rows.reference_voltage) & rows.adc_resolution.between(1, 16)]
+        rows = rows[np.isfinite(rows.voltage + rows.reference_voltage) & rows.adc_resolution.between(1, 16)]
         errors = rows.adc_value * rows.reference_voltage / (2.0**rows.adc_resolution - 1) - rows.voltage
         per_series = errors.groupby([rows.device_id, rows.channel_id])
-        expected = {key: pytest.approx(_clipped(list(values)), abs=1e-12) for key, values in per_series if len(values) >= 20}
+        expected = {
+            key: pytest.approx(_clipped(list(values)), abs=1e-12) for key, values in per_series if len(values) >= 20
+        }
         assert {row[:2]: row[2:] for row in rows_of(signals.robust_noise_floor(spark, folder))} == expected
 
 
@@ -97,7 +100,9 @@ def test_long_series_are_clipped_across_tasks_to_the_same_result(spark):
         "short": np.r_[random.normal(0, 1e-3, 60), 0.2],
         "too short": random.normal(0, 1e-3, 19),
     }
-    rows = [sample(voltage=-float(error), adc_value=0, device_id=name) for name, values in errors.items() for error in values]
+    rows = [
+        sample(voltage=-float(error), adc_value=0, device_id=name) for name, part in errors.items() for error in part
+    ]
     samples = frame(spark, rows).repartition(4)
     spread_out = noise_floor(samples, max_rows_in_task=100)
     assert_same_rows(spread_out, noise_floor(samples), tolerance=1e-12)
@@ -109,6 +114,8 @@ def test_long_series_are_clipped_across_tasks_to_the_same_result(spark):
 def test_smoothing_equals_the_recursion_over_many_blocks(spark, weight):
     random = np.random.default_rng(2)
     series = {"a": random.uniform(-5, 300, 4000), "b": [12.5], "c": random.uniform(0, 30, 1700)}
-    smoothed = rows_of(smoothed_snr(_metrics(spark, "snr_db", series), weight), "device_id", "window_start", "smoothed_db")
-    expected = [value for values in series.values() for value in accumulate(values, lambda s, x: weight * x + (1 - weight) * s)]
+    metrics = _metrics(spark, "snr_db", series)
+    smoothed = rows_of(smoothed_snr(metrics, weight), "device_id", "window_start", "smoothed_db")
+    histories = (accumulate(values, lambda s, x: weight * x + (1 - weight) * s) for values in series.values())
+    expected = [value for history in histories for value in history]
     assert [row[2] for row in smoothed] == pytest.approx(expected, rel=1e-12)

@@ -47,7 +47,8 @@ def test_the_classifier_recognises_later_windows_without_seeing_their_tags(spark
         for mode, (amplitude, hz, sigma) in WAVEFORMS.items()
         for row in capture(sine(100, hz, amplitude, sigma), device_id=mode, signal_mode="")
     ]
-    scored = mode_classifier.predict(mode_classifier.load(str(tmp_path)), mode_classifier.window_features(frame(spark, fresh)))
+    saved = mode_classifier.load(str(tmp_path))
+    scored = mode_classifier.predict(saved, mode_classifier.window_features(frame(spark, fresh)))
     assert rows_of(scored, "device_id", "predicted_mode") == [(mode, mode) for mode in sorted(WAVEFORMS)]
     assert rows_of(spark.read.json(str(tmp_path / "accuracy")), "tag") == [("noisy",)]
 
@@ -71,7 +72,8 @@ def test_the_early_warning_beats_the_base_rate_and_never_looks_ahead(spark, flee
     assert_same_rows(cut_short, predicted.where(so_far), tolerance=1e-6)
     errors = json.loads((tmp_path / "errors.json").read_text())
     assert errors["model"] < errors["baseline"]
-    features = early_warning.window_features(window_metrics(frame(spark, window("normal") + window("clipping", device_id="z"))))
+    fresh = frame(spark, window("normal") + window("clipping", device_id="z"))
+    features = early_warning.window_features(window_metrics(fresh))
     saved = early_warning.WarningModel.load(spark, str(tmp_path))
     healthy, faulty = rows_of(features.select("device_id", saved.probability().alias("probability")))
     assert healthy[1] < 0.5 < faulty[1]
@@ -83,8 +85,10 @@ def _assert_settled_clusters(metrics, clustered, count: int) -> float:
     assert len(windows) == metrics.count() and set(windows.cluster_id) == set(range(count))
     features = windows[list(clusters.FEATURES)]
     points = ((features - features.mean()) / features.std(ddof=0)).mul(features.nunique() > 1).fillna(0)
-    distances = np.linalg.norm(points.to_numpy()[:, None] - points.groupby(windows.cluster_id).mean().to_numpy(), axis=2)
-    assert distances[np.arange(len(windows)), windows.cluster_id] == pytest.approx(windows.distance.to_numpy(), abs=1e-9)
+    means = points.groupby(windows.cluster_id).mean()
+    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    to_own_mean = distances[np.arange(len(windows)), windows.cluster_id]
+    assert to_own_mean == pytest.approx(windows.distance.to_numpy(), abs=1e-9)
     assert np.mean(windows.distance <= distances.min(axis=1) + 1e-9) >= 0.995
     return (windows.distance**2).sum() / max((points**2).sum().sum(), 1)
 
@@ -102,7 +106,8 @@ def test_clusters_are_settled_and_the_same_for_a_seed(spark, fleet_folder, tmp_p
 )
 def test_no_cluster_is_empty_unless_the_points_run_out(spark, tmp_path, levels, count):
     rows = [
-        {"window_start": at(step), "device_id": "dev", "channel_id": "ch", "rms_voltage": level, "noise_level": 0.1, "snr_db": 0.0}
+        {"window_start": at(step), "device_id": "dev", "channel_id": "ch"}
+        | {"rms_voltage": level, "noise_level": 0.1, "snr_db": 0.0}
         for step, level in enumerate(levels)
     ]
     metrics = frame(spark, rows, schemas.METRICS)
@@ -137,7 +142,8 @@ def test_scores_are_null_without_a_usable_profile(spark, tmp_path, case):
 
     count = 9 if case == "too few" else 12
     samples = frame(spark, [row for second in range(count + 1) for row in capture(voltages(second), at(second))])
-    assert rows_of(outliers.train_and_score(samples, at(count), str(tmp_path))) == [(at(count), "dev", "ch", None, None)]
+    scores = outliers.train_and_score(samples, at(count), str(tmp_path))
+    assert rows_of(scores) == [(at(count), "dev", "ch", None, None)]
     assert outliers.HealthyProfile.load(spark, str(tmp_path)).window_count == count
 
 
@@ -147,9 +153,7 @@ def test_unnamed_faults_are_found_and_grouped_while_known_modes_are_not(spark):
         return capture(sine(100, hz, amplitude, sigma, seed=second), at(second), **{"signal_mode": mode, **values})
 
     faults = {
-        "high spikiness": lambda row: row | capture([3.2])[0] | {"event_time": row["event_time"], "sample_index": 15}
-        if row["sample_index"] == 15
-        else row,
+        "high spikiness": lambda row: row | {"voltage": 3.3, "adc_value": 4095} if row["sample_index"] == 15 else row,
         "high stuck_bits": lambda row: row | {"adc_value": row["adc_value"] & ~2},
         "high code_offset": lambda row: row | {"adc_value": row["adc_value"] + 30},
         "high code_scatter": lambda row: row | {"adc_value": 2048} if 40 <= row["sample_index"] < 60 else row,
@@ -158,7 +162,10 @@ def test_unnamed_faults_are_found_and_grouped_while_known_modes_are_not(spark):
     rows += ordinary("noisy", 50, device_id="wrongly tagged", signal_mode="normal")
     rows += ordinary("clipping", 50, device_id="untagged", signal_mode="")
     rows += [
-        damage(row) | {"device_id": name} for name, damage in faults.items() for second in range(3) for row in ordinary("normal", second)
+        damage(row) | {"device_id": name}
+        for name, damage in faults.items()
+        for second in range(3)
+        for row in ordinary("normal", second)
     ]
     found = novelty.novel_captures(frame(spark, rows))
     assert rows_of(found, "device_id", "departure", "group_captures", "capture_start") == [

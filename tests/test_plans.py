@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.builders import NAN, T0, at, capture, delivered, frame, rows_of, sample, window
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, assert_same_table
 from wavegrade import schemas
 from wavegrade.errors import EmptyInputError, TooFewRowsError
 from wavegrade.operators.anomalies import anomaly_records
@@ -103,9 +103,10 @@ def test_a_run_stops_at_a_failed_gate_without_retrying(spark, store):
 
 
 def test_a_late_delivery_adds_changes_and_removes_only_its_own_anomalies(spark, store):
-    stored = [sample(), *window("normal", at(1)), *window("clipping", at(2)), *window("clipping", at(3)), sample(at(DAY))]
+    stored = [sample(), sample(at(DAY)), *window("normal", at(1))]
+    stored += window("clipping", at(2)) + window("clipping", at(3))
     _published(spark, store, stored)
-    late = [sample(at(0.5), 1.75), sample(at(1.5), 3.5), sample(at(3.5), 3.5), sample(at(4)), sample(at(DAY + 0.5), 1.75)]
+    late = [sample(at(0.5), 1.75), sample(at(1.5), 3.5), sample(at(3.5), 3.5), sample(at(4)), sample(at(DAY), 1.75)]
     touched = merge_late_samples(store, _delivery(spark, late), detected_at=SECOND_RUN)
     assert rows_of(touched, "window_start", "previous_label", "quality_label") == [
         (at(0), "noisy", "normal"),
@@ -130,14 +131,15 @@ def test_merging_a_delivery_equals_a_full_regrading_however_often_it_is_repeated
     for _ in range(2):
         merge_late_samples(store, data.delivery(), "late")
         _assert_as_if_regraded(store)
-    assert_same_rows(store.metrics.read().where("device_id = 'veteran'"), spark.createDataFrame(untouched, schemas.METRICS), 0)
+    assert_same_table(store.metrics.read().where("device_id = 'veteran'").toArrow(), untouched, tolerance=0)
 
 
 def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, store):
     _published(spark, store, [row for day in range(3) for row in window("noisy", at(day * DAY))])
     for _ in range(2):
         assert backfill(store, date(2025, 3, 6), date(2025, 3, 7), Grading(min_snr_db=5), SECOND_RUN) == (1, 0)
-        assert [row[1] for row in rows_of(store.metrics.read(), "window_start", "quality_label")] == ["noisy", "normal", "noisy"]
+        labels = [label for _, label in rows_of(store.metrics.read(), "window_start", "quality_label")]
+        assert labels == ["noisy", "normal", "noisy"]
         assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,)] * 2
 
 
@@ -148,7 +150,7 @@ def test_corrections_replace_all_rows_of_their_key_and_no_others(spark, store):
     untouched_files = store.samples.scan(["event_date=2025-03-05/delivery_id=untouched"]).inputFiles()
     rows = delivered([sample(voltage=2.9)], delay=1) + delivered([sample(voltage=2.0), sample(at(DAY))], delay=9)
     corrections = frame(spark, rows + delivered([sample(at(2), NAN)]), schemas.DELIVERY)
-    expected = frame(spark, [sample(voltage=2.0), sample(at(1), NAN), sample(at(1), NAN), sample(at(2)), sample(at(DAY))])
+    expected = frame(spark, [sample(voltage=2.0), *[sample(at(1), NAN)] * 2, sample(at(2)), sample(at(DAY))])
 
     report = apply_corrections(store, corrections)
     assert rows_of(report, "event_time", "replaced_rows", "action") == [(T0, 2, "update"), (at(DAY), 0, "insert")]

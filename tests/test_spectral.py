@@ -81,13 +81,15 @@ def test_the_sine_fit_of_every_window_of_a_fleet(spark, data_root):
     assert len(fits) == len(windows) > 100
     for fit in fits:
         rows = windows[fit[:3]]
-        _assert_best_fit(fit, (rows.event_time - fit.window_start).dt.total_seconds().to_numpy(), rows.voltage.to_numpy(), 0.2)
+        seconds = (rows.event_time - fit.window_start).dt.total_seconds()
+        _assert_best_fit(fit, seconds.to_numpy(), rows.voltage.to_numpy(), step_hz=0.2)
 
 
 def test_the_lowest_frequency_wins_a_tie_and_a_constant_changes_nothing(spark):
     twin_tones = sine(1000, 200, 0.5) + sine(1000, 30, 0.5)
     rows = capture(twin_tones, device_id="plain") + capture(twin_tones + 100, device_id="lifted")
-    assert rows_of(dominant_frequency(frame(spark, rows)), "frequency_hz", "amplitude") == [(30, pytest.approx(0.5))] * 2
+    found = rows_of(dominant_frequency(frame(spark, rows)), "frequency_hz", "amplitude")
+    assert found == [(30, pytest.approx(0.5))] * 2
 
 
 def test_windows_with_too_few_instants_or_too_little_swing_are_left_out(spark):
@@ -108,7 +110,9 @@ def test_a_device_with_more_channels_than_one_tile_gives_every_pair_once(spark,
     rows = [
         row
         for channel in range(11)
-        for row in capture(sine(30, 50 + 7 * channel, noise=0.1, seed=channel), at(channel / 500), channel_id=f"c{channel}")
+        for row in capture(
+            sine(30, 50 + 7 * channel, noise=0.1, seed=channel), at(channel / 500), channel_id=f"c{channel}"
+        )
     ]
     samples = frame(spark, rows + capture([0.1] * 50, channel_id="flat") + capture(sine(19), channel_id="brief"))
     samples.write.parquet(str(tmp_path / "raw_adc_samples.parquet"))

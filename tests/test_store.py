@@ -28,7 +28,8 @@ def _data_files(location: str) -> list[Path]:
 
 def _keys_by_file(location: str, key: tuple[str, ...]) -> dict[Path, list[tuple]]:
     return {
-        path: list(zip(*pq.ParquetFile(path).read(columns=list(key)).to_pydict().values())) for path in _data_files(location)
+        path: list(zip(*pq.ParquetFile(path).read(columns=list(key)).to_pydict().values()))
+        for path in _data_files(location)
     }
 
 
@@ -88,19 +89,24 @@ def test_replacing_partitions_clears_those_without_rows_and_keeps_the_rest(spark
     assert rows_of(table.read(), "event_time", "voltage") == [(at(1), 2.0), (at(2 * DAY), 1.5)]
 
 
+def _two_days_of_zeros(spark, tmp_path) -> Table:
+    rows = frame(spark, [sample(adc_value=0), sample(at(DAY), adc_value=0)])
+    return exports.export_by_day(rows, str(tmp_path / "days"))
+
+
 def _add_one(stored):
     return stored.withColumn("adc_value", F.col("adc_value") + 1)
 
 
 def test_an_update_is_made_once(spark, tmp_path):
-    table = exports.export_by_day(frame(spark, [sample(adc_value=0), sample(at(DAY), adc_value=0)]), str(tmp_path / "days"))
+    table = _two_days_of_zeros(spark, tmp_path)
     for change_id in ("first", "second", "first", "second"):
         table.update_once(change_id, ["event_date=2025-03-05"], _add_one)
     assert rows_of(table.read(), "event_time", "adc_value") == [(at(0), 2), (at(DAY), 0)]
 
 
 def test_an_update_that_crashed_while_publishing_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    table = exports.export_by_day(frame(spark, [sample(adc_value=0), sample(at(DAY), adc_value=0)]), str(tmp_path / "days"))
+    table = _two_days_of_zeros(spark, tmp_path)
     days, publish = table.partitions_of(table.read()), Table._replace_partitions
 
     def lose_a_day(self, rows, partitions):

@@ -80,7 +80,8 @@ def test_a_running_job_folds_late_samples_into_their_windows(store):
     feed = Feed(store, grading.live_metrics, schemas.SAMPLES)
     query = feed.start(every=timedelta(milliseconds=100))
     try:
-        for portion in (capture([0.1] * 3) + window("noisy", at(DAY)), [sample(voltage=NAN)], capture([0.1] * 7) + [sample(at(DAY), 3.4)]):
+        first, late = capture([0.1] * 3) + window("noisy", at(DAY)), capture([0.1] * 7) + [sample(at(DAY), 3.4)]
+        for portion in (first, [sample(voltage=NAN)], late):
             feed.drop(portion)
             query.processAllAvailable()
             assert_same_rows(store.metrics.read(), window_metrics(feed.everything()))
@@ -127,9 +128,11 @@ def test_a_late_window_corrects_the_alert_log_of_later_days(store):
 def test_rows_later_than_a_minute_go_to_the_side_table(store):
     feed = Feed(store, grading.punctual_metrics, schemas.DELIVERY)
     feed.send(delivered([sample(voltage=3.0)], delay=60) + delivered([sample(), sample(at(1))], delay=60.001))
-    feed.send(delivered([sample(voltage=-3.0), sample(adc_value=None)], delay=-5) + delivered([sample(at(1))], delay=DAY))
+    early = delivered([sample(voltage=-3.0), sample(adc_value=None)], delay=-5)
+    feed.send(early + delivered([sample(at(1))], delay=DAY))
     feed.replay_last_batch()
-    assert rows_of(grading.punctuality_report(store)) == [(T0, "dev", "ch", 2, 1, 3.0), (at(1), "dev", "ch", 0, 2, None)]
+    report = rows_of(grading.punctuality_report(store))
+    assert report == [(T0, "dev", "ch", 2, 1, 3.0), (at(1), "dev", "ch", 0, 2, None)]
 
 
 def test_a_late_sample_joins_two_sessions_over_midnight(store):

@@ -67,7 +67,8 @@ def test_csv_lines(store, tmp_path):
     }
     bad = [_csv() + ",spare", _csv() + ",", _csv()[:40], " ", "#overrun " * 5000, CSV_HEADER + " ", '"' + _csv()]
     bad += [_csv(**{name: ""}) for name in FIELDS] + [_csv(event_time=time) for time in BAD_TIMES]
-    bad += [_csv(voltage=text) for text in ("NaN", "Infinity", "1e999", "n/a", "1,62", " 1.6", "1.6d", "0x1p3", ".", "1e", "1.6 ")]
+    bad += [_csv(voltage=text) for text in ("NaN", "Infinity", "1e999", "n/a", "1,62", "1.6d", "0x1p3", ".", "1e")]
+    bad += [_csv(voltage=" 1.6"), _csv(voltage="1.6\N{LINE SEPARATOR}")]
     bad += [_csv(sample_index=text) for text in (-1, "+1", "1.0", "1e2", 2**63, "١")]
     bad += [_csv(adc_resolution=256), _csv(adc_value=65536), _csv(adc_value=2**40)]
     _assert_load(store, tmp_path / "drop", "gate way+1 ä%20.csv", good, bad, skipped=[CSV_HEADER, ""])

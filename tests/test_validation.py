@@ -45,7 +45,8 @@ def test_accepted_and_refused_rows_together_are_the_delivery(spark, awkward_fold
 
 
 def test_an_empty_delivery_passes_in_every_column(spark):
-    assert rows_of(validation_report(frame(spark, []))) == [(name, 0, 0, 0, True) for name in sorted(schemas.SAMPLES.names)]
+    report = rows_of(validation_report(frame(spark, [])))
+    assert report == [(name, 0, 0, 0, True) for name in sorted(schemas.SAMPLES.names)]
 
 
 def test_a_strict_intake_fails_before_anything_is_written(spark, store):
@@ -59,7 +60,8 @@ def test_a_row_gate_passes_at_its_minimum_and_names_both_numbers_above_it(spark)
     assert require_min_rows("readings", spark.range(5), 5) == 5
     with pytest.raises(TooFewRowsError, match="readings has 5 rows but needs at least 6"):
         require_min_rows("readings", spark.range(5), 6)
-    assert rows_of(row_count_report({"empty": spark.range(0)}, (0, 1))) == [("empty", 0, 0, True), ("empty", 1, 0, False)]
+    report = rows_of(row_count_report({"empty": spark.range(0)}, (0, 1)))
+    assert report == [("empty", 0, 0, True), ("empty", 1, 0, False)]
 
 
 @pytest.mark.parametrize("rows", [[], [sample(voltage=NAN)], [sample(None)]], ids=["none", "not finite", "no time"])

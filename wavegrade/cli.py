@@ -111,7 +111,8 @@ def run(spark: SparkSession, args: Arguments) -> None:
     """Append a delivery or a test batch, check, grade, publish and check again; the same --id resumes."""
     run_id = args.id or intake.new_delivery_id()
     print(f"run {run_id}")
-    job = Run(_store(spark, args), run_id, _grading(args), args.latest, args.retries, timedelta(seconds=args.retry_delay))
+    retry_delay = timedelta(seconds=args.retry_delay)
+    job = Run(_store(spark, args), run_id, _grading(args), args.latest, args.retries, retry_delay)
     if args.delivery:
         print(job.of_delivery(spark.read.parquet(args.delivery)))
     else:
@@ -184,7 +185,7 @@ def _grading_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--window-ms", type=int, default=DEFAULT_GRADING.window // MILLISECOND)
     parser.add_argument("--min-snr-db", type=float, default=DEFAULT_GRADING.min_snr_db)
     parser.add_argument("--min-peak-to-peak", type=float, default=DEFAULT_GRADING.min_peak_to_peak)
-    parser.add_argument("--own-rails", action="store_true", help="judge clipping by each sample's resolution")
+    parser.add_argument("--own-rails", action="store_true", help="take the upper rail from each sample's resolution")
 
 
 def _latest_option(parser: argparse.ArgumentParser) -> None:
@@ -214,6 +215,7 @@ def _output_option(parser: argparse.ArgumentParser) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per function above, described by its docstring."""
     parser = argparse.ArgumentParser(prog="wavegrade", description="Signal-quality analytics for converter fleets.")
     commands = parser.add_subparsers(required=True, metavar="command")
 

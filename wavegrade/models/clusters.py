@@ -36,9 +36,9 @@ def cluster_windows(metrics: DataFrame, location: str, count: int = 5, seed: int
     standard and original units, and their sizes are written to ``clusters.json`` under ``location``.
     """
     windows = materialize(metrics.select(*WINDOW_KEY, *FEATURES))
-    scales = windows.agg(*map(_mean_and_deviation, FEATURES)).first()
+    scales = dict(zip(FEATURES, windows.agg(*map(_mean_and_deviation, FEATURES)).first()))
     standard = windows.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, scales)}
+        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scales.items()}
     )
     assigned_by, clusters = ([], []) if windows.isEmpty() else _settle(standard, _k_means(standard, count, seed), count)
     described = [
@@ -46,7 +46,9 @@ def cluster_windows(metrics: DataFrame, location: str, count: int = 5, seed: int
             "cluster_id": number,
             "size": size,
             "centre": dict(zip(FEATURES, centre)),
-            "centre_in_units": {name: mean + value * spread for name, value, (mean, spread) in zip(FEATURES, centre, scales)},
+            "centre_in_units": {
+                name: mean + value * spread for value, (name, (mean, spread)) in zip(centre, scales.items())
+            },
         }
         for number, (centre, size) in enumerate(clusters)
     ]

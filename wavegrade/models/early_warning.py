@@ -100,7 +100,9 @@ class WarningModel:
         return Errors(*features.agg(F.count("outcome"), *squared_errors).first())
 
 
-def train_and_score(metrics: DataFrame, cutoff: datetime, location: str, grading: Grading = DEFAULT_GRADING) -> DataFrame:
+def train_and_score(
+    metrics: DataFrame, cutoff: datetime, location: str, grading: Grading = DEFAULT_GRADING
+) -> DataFrame:
     """Learn from the outcomes that were complete by ``cutoff``, and score every window from then on.
 
     The model and its error on the later windows, beside the baseline's, are saved under ``location``.

@@ -41,7 +41,8 @@ def _mode_name(number: Column) -> Column:
 def window_features(samples: DataFrame) -> DataFrame:
     """The features of every window with enough samples, and its ``tag`` if all of them carry the same known one."""
     full_scale = F.col("reference_voltage")
-    relative = F.col("voltage") / F.when(is_finite(full_scale) & (full_scale > 0), full_scale).otherwise(DEFAULT_FULL_SCALE)
+    usable_scale = F.when(is_finite(full_scale) & (full_scale > 0), full_scale).otherwise(DEFAULT_FULL_SCALE)
+    relative = F.col("voltage") / usable_scale
     windows = (
         with_tone_waves(with_offsets(samples, "reference_voltage", "signal_mode"))
         .withColumns({"relative": relative, "mode": _mode_number("signal_mode")})
@@ -124,5 +125,5 @@ def train_and_score(samples: DataFrame, cutoff: datetime, location: str, seed: i
     with cached(accuracy_by_mode(predictions)) as report:
         report.coalesce(1).write.json(f"{location}/accuracy")
         for row in report.collect():
-            log.info("mode %s: %.1f%% of %d later windows predicted right", row.tag, 100 * row.accuracy, row.window_count)
+            log.info("mode %s: of %d later windows, a share of %.3f is predicted right", *row)
     return predictions.select(*WINDOW_KEY, "predicted_mode", "confidence")

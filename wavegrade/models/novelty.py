@@ -19,7 +19,14 @@ from wavegrade.functions.waveform import MODES, TONES_HZ
 from wavegrade.operators.arrays import map_arrays
 from wavegrade.operators.captures import CAPTURE_KEY, capture_start
 from wavegrade.operators.metrics import measurable
-from wavegrade.operators.packed import STEPS_PER_SECOND, Waveforms, as_weighted_points, instants, packed_points, safe_ratio
+from wavegrade.operators.packed import (
+    STEPS_PER_SECOND,
+    Waveforms,
+    as_weighted_points,
+    instants,
+    packed_points,
+    safe_ratio,
+)
 from wavegrade.operators.points import STEP
 from wavegrade.schemas import DOUBLE, SERIES, columns
 from wavegrade.session import materialize
@@ -143,7 +150,7 @@ def _greatest_departure(mode: str, profile: Profile) -> Column:
 
 
 def novel_captures(samples: DataFrame, min_novelty: float = 8.0) -> DataFrame:
-    """One row per novel capture: its group's ``departure`` and size, its ``novelty`` in spreads, and its nearest mode."""
+    """One row per novel capture: its group's ``departure`` and size, its nearest mode, its ``novelty`` in spreads."""
     shapes = materialize(capture_shapes(samples))
     fits = [_greatest_departure(mode, profile) for mode, profile in sorted(learn_profiles(shapes).items())]
     nearest = F.array_min(F.array(*fits).cast("array<struct<novelty:double,departure:string,nearest_mode:string>>"))

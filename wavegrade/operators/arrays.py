@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 _ROWS_PER_CALL = 512
 
 
-def map_arrays(frame: DataFrame, kernel: Callable[..., Sequence], inputs: Sequence[str], outputs: StructType) -> DataFrame:
+def map_arrays(
+    frame: DataFrame, kernel: Callable[..., Sequence], inputs: Sequence[str], outputs: StructType
+) -> DataFrame:
     """Replace the ``inputs`` columns by ``outputs``, row for row.
 
     ``kernel`` gets one Arrow array per input and returns one sequence per output, with NaN for null. It

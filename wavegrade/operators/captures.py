@@ -45,7 +45,8 @@ def _presence_words(samples: DataFrame) -> DataFrame:
     ``distinct`` would, and nothing for repeats.
     """
     index = F.col("sample_index")
-    return samples.groupBy(*SERIES, capture_start().alias("capture_start"), floor_div(index, _WORD_BITS).alias("word")).agg(
+    word = floor_div(index, _WORD_BITS).alias("word")
+    return samples.groupBy(*SERIES, capture_start().alias("capture_start"), word).agg(
         F.bit_or(_shifted(1, F.pmod(index, F.lit(_WORD_BITS)))).alias("bits"), F.count("*").alias("rows")
     )
 
@@ -141,7 +142,8 @@ def arrival_delays(delivery: DataFrame, late_after: timedelta = MINUTE) -> DataF
         .withColumn("rank", F.col("rank") - F.col("rows_before"))
         .where(F.col("rank").between(1, F.col("rows")))
     )
-    reached = F.sum("count").over(Window.partitionBy("device_id", "bucket", "percent").orderBy("delay")) >= F.col("rank")
+    in_bucket = Window.partitionBy("device_id", "bucket", "percent").orderBy("delay")
+    reached = F.sum("count").over(in_bucket) >= F.col("rank")
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") & (F.col("percent") == percent), F.col("delay")))

@@ -98,8 +98,12 @@ class _Start:
         return (self.first, self.last, self.count, self.mean), self.closed
 
 
-def _add_window(pieces: list[tuple[float, _Start]], tick: int, level: float, penalty: float) -> list[tuple[float, _Start]]:
-    """Take in one window. ``pieces`` divides the possible means of the current segment, by upper end, among starts.
+# A range of means, by its upper end, and the start that is best for it.
+_Piece = tuple[float, _Start]
+
+
+def _add_window(pieces: list[_Piece], tick: int, level: float, penalty: float) -> list[_Piece]:
+    """Take in one window. ``pieces`` divides the possible means of the current segment among the starts.
 
     A start keeps only the means at which it beats cutting here, and is forgotten when it has none left.
     """

@@ -18,9 +18,11 @@ _DEVICE_SECOND = ["window_start", "device_id"]
 def channel_correlation(samples: DataFrame, min_pairs: int = 20, tile_size: int = 32) -> DataFrame:
     """Per device, second and two channels, the Pearson correlation of the voltages they have at the same instants.
 
-    The greatest voltage stands for an instant, and a constant side gives null. Samples are never paired up as rows: each channel's
-    second is packed into one row, and two such rows meet only to give one row of the result. A device with
-    more than ``tile_size`` channels is dealt into tiles, and every two tiles form a group of their own.
+    The greatest voltage stands for an instant, and a constant side gives null.
+
+    Samples are never paired up as rows: each channel's second is packed into one row, and two such rows meet
+    only to give one row of the result. A device with more than ``tile_size`` channels is dealt into tiles,
+    and every two tiles form a group of their own.
     """
     waveforms = (
         merge_if_crowded(with_offsets(samples), WINDOW_KEY, voltage=F.max("voltage"))
@@ -62,7 +64,8 @@ def _tiles_needed(samples: DataFrame, min_pairs: int, tile_size: int) -> DataFra
 def _instants(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The instants of all rows in order, each as a number that stands for its row and offset, and their voltages."""
     sizes, offset, voltage = flatten(lists, "offset", "voltage")
-    instant, merged = np.unique(np.repeat(np.arange(len(sizes)), sizes) * MICROS_PER_SECOND + offset, return_inverse=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    instant, merged = np.unique(row * MICROS_PER_SECOND + offset, return_inverse=True)
     greatest = np.full(len(instant), -np.inf)
     np.maximum.at(greatest, merged, voltage)
     return instant, greatest

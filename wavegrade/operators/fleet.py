@@ -6,7 +6,7 @@ that are already reduced per series wherever the report allows.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavegrade.functions.clock import HOUR, SECOND, day_of, from_micros, micros, micros_between, to_micros
@@ -90,7 +90,9 @@ def site_incidents(
     chains = merge_runs(seconds, ["site"], micros(max_gap), {}, block_size=WINDOW_BLOCK)
     beginnings = chains.select("site", F.col("first").alias("tick"), F.col("first").alias("begun"))
     members = with_greatest_so_far(anomalies, beginnings, ["site"], "tick", "begun", block_size=micros(HOUR))
-    per_series = members.groupBy("site", "begun", *SERIES).agg(F.max("tick").alias("tick"), F.count("*").alias("windows"))
+    per_series = members.groupBy("site", "begun", *SERIES).agg(
+        F.max("tick").alias("tick"), F.count("*").alias("windows")
+    )
     incidents = per_series.groupBy("site", from_micros("begun").alias("incident_start")).agg(
         from_micros(F.max("tick") + micros(window)).alias("incident_end"),
         F.sum("windows").alias("window_count"),
@@ -107,14 +109,15 @@ def active_series(samples: DataFrame, trailing_days: int = 3) -> DataFrame:
     the union of the daily sketches, so the samples are read once.
     """
     series = F.xxhash64(*SERIES)
+    clipped_series = F.when(clipped_sample(), series)
     daily = samples.groupBy(day_of("event_time").alias("day")).agg(
         F.count("*").alias("rows"),
         F.hll_sketch_agg(series, _SKETCH_LOG_BUCKETS).alias("active"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(clipped_sample(), series), _SKETCH_LOG_BUCKETS)).alias("clipping"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(clipped_series, _SKETCH_LOG_BUCKETS)).alias("clipping"),
     )
     counted_on = F.explode(F.sequence("day", F.date_add("day", trailing_days - 1))).alias("event_date")
 
-    def of_the_day(value):
+    def of_the_day(value: Column) -> Column:
         return F.max(F.when(F.col("day") == F.col("event_date"), value))
 
     return (

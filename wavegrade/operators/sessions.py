@@ -32,7 +32,8 @@ def recording_sessions(
         F.count_if(clipped_sample(grading)).alias("clipping_count"),
     )
     pause = micros(longest_pause)
-    return _as_sessions(merge_runs(_as_spans(cells), ["device_id"], pause, _TOTALS, block_size=pause * _CELLS_PER_BLOCK))
+    runs = merge_runs(_as_spans(cells), ["device_id"], pause, _TOTALS, block_size=pause * _CELLS_PER_BLOCK)
+    return _as_sessions(runs)
 
 
 def join_sessions(sessions: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:

@@ -41,7 +41,9 @@ def _rival_peaks(waves: Waveforms, steps_per_hz: int, lowest_hz: int, highest_hz
     sampling = waves.fourier_sums(share, 2 * highest_hz, steps_per_hz)
     spread = 1 - np.abs(sampling[:, grid]) ** 2
     skew = sampling[:, 2 * grid] - sampling[:, grid] ** 2
-    explained = safe_ratio(spread * np.abs(signal) ** 2 - (skew.conj() * signal**2).real, spread**2 - np.abs(skew) ** 2, 1e-9)
+    # The normal equations for sine and cosine, solved in complex form for the whole grid at once.
+    determinant = spread**2 - np.abs(skew) ** 2
+    explained = safe_ratio(spread * np.abs(signal) ** 2 - (skew.conj() * signal**2).real, determinant, 1e-9)
     fenced = np.pad(explained, ((0, 0), (1, 1)), constant_values=-np.inf)
     is_peak = (explained > fenced[:, :-2]) & (explained >= fenced[:, 2:])
     is_peak &= explained >= _RIVAL_SHARE * explained.max(axis=1, keepdims=True)

@@ -38,16 +38,17 @@ def voltage_spikes(samples: DataFrame, min_jump: float = 0.5, reach: int = 2) ->
 
     A point is only tested if none of those neighbours is missing.
     """
+    span = reach * STEP
 
     def local_median(in_order: WindowSpec) -> dict[str, Column]:
         covered = F.lead("tick", reach).over(in_order) - F.lag("tick", reach).over(in_order)
         around = [F.lead("voltage", offset).over(in_order) for offset in range(-reach, reach + 1) if offset]
         median = F.sort_array(F.array("voltage", *around))[reach]
-        return {"local_median": F.when(covered == 2 * reach * STEP, median)}
+        return {"local_median": F.when(covered == 2 * span, median)}
 
     waveform = points(measurable(samples), voltage=F.max("voltage")).withColumn("phase", grid_phase())
     tested = over_neighbours(
-        waveform, [*SERIES, "phase"], "tick", local_median, block_size=POINT_BLOCK, before=reach * STEP, after=reach * STEP
+        waveform, [*SERIES, "phase"], "tick", local_median, block_size=POINT_BLOCK, before=span, after=span
     )
     spikes = tested.where(F.abs(F.col("voltage") - F.col("local_median")) > min_jump)
     return spikes.select(*SERIES, "event_time", "voltage", "local_median")

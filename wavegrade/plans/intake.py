@@ -38,6 +38,7 @@ class FileLoad(NamedTuple):
 
 
 def new_delivery_id() -> str:
+    """An id that no other delivery has."""
     return uuid.uuid4().hex
 
 

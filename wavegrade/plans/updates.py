@@ -32,7 +32,8 @@ def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Gradi
     def fold(stored: DataFrame) -> DataFrame:
         stored = stored.select(*METRICS.names)
         parts = stored.join(touched, list(WINDOW_KEY), "left_semi").unionByName(arrived)
-        return stored.join(touched, list(WINDOW_KEY), "left_anti").unionByName(grade(combine(parts, WINDOW_KEY), grading))
+        merged = grade(combine(parts, WINDOW_KEY), grading)
+        return stored.join(touched, list(WINDOW_KEY), "left_anti").unionByName(merged)
 
     metrics.update_once(change_id, days, fold)
     return days
@@ -65,7 +66,8 @@ def merge_late_samples(
     take_in(store, delivery, delivery_id)
     days = fold_into(store.metrics, arrived, delivery_id, grading)
     refresh_anomalies(store, days, detected_at or now())
-    return store.metrics.read(days).join(touched, list(WINDOW_KEY), "left_semi").join(previous, list(WINDOW_KEY), "left")
+    after = store.metrics.read(days).join(touched, list(WINDOW_KEY), "left_semi")
+    return after.join(previous, list(WINDOW_KEY), "left")
 
 
 def backfill(

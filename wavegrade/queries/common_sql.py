@@ -5,7 +5,8 @@ directly as possible, with no thought for scale, so that they are an independent
 """
 
 SAMPLE_COLUMNS = (
-    "event_time, device_id, channel_id, sample_index, adc_resolution, reference_voltage, adc_value, voltage, signal_mode"
+    "event_time, device_id, channel_id, sample_index,"
+    " adc_resolution, reference_voltage, adc_value, voltage, signal_mode"
 )
 SECOND = "date_trunc('second', event_time)"
 IS_CLIPPED = "(adc_value <= 0 OR adc_value >= 4095)"
@@ -23,7 +24,7 @@ IS_VALID = """coalesce(
 VALID = f"(SELECT * FROM incoming_samples WHERE {IS_VALID})"
 STORED_AND_VALID = f"(SELECT {SAMPLE_COLUMNS} FROM raw_adc_samples UNION ALL SELECT {SAMPLE_COLUMNS} FROM {VALID})"
 
-NEWEST_FIRST = "event_time DESC, device_id, channel_id, sample_index, adc_resolution, reference_voltage, adc_value, voltage, signal_mode"
+NEWEST_FIRST = SAMPLE_COLUMNS.replace("event_time", "event_time DESC")
 LATEST_BATCH = f"(SELECT * FROM raw_adc_samples ORDER BY {NEWEST_FIRST} LIMIT 6000)"
 
 MEASURES = f"""

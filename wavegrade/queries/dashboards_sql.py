@@ -2,7 +2,8 @@
 
 from wavegrade.queries.common_sql import ANOMALIES, FINITE, IN_DASHBOARD_RANGE, IS_CLIPPED, LABEL_COUNTS, SITES, WINDOWS
 
-SNR_SERIES = f"SELECT window_start, device_id, channel_id, snr_db FROM {WINDOWS} WHERE {IN_DASHBOARD_RANGE} ORDER BY 1, 2, 3"
+SNR_SERIES = f"""
+SELECT window_start, device_id, channel_id, snr_db FROM {WINDOWS} WHERE {IN_DASHBOARD_RANGE} ORDER BY 1, 2, 3"""
 
 RMS_BY_CHANNEL = f"""
 SELECT time_bucket(INTERVAL 10 SECOND, event_time) AS step_start, device_id, channel_id, count(*) AS samples_count,
@@ -52,7 +53,8 @@ SELECT row_number() OVER (ORDER BY window_start, device_id, channel_id) AS posit
 FROM {WINDOWS} ORDER BY position"""
 
 CHANNEL_COVERAGE = f"""
-WITH seen AS (SELECT device_id, channel_id, count(*) AS rows, max(event_time) AS last_seen FROM raw_adc_samples GROUP BY ALL)
+WITH seen AS (
+    SELECT device_id, channel_id, count(*) AS rows, max(event_time) AS last_seen FROM raw_adc_samples GROUP BY ALL)
 SELECT device_id, channel_id, site, coalesce(rows, 0) AS row_count, last_seen,
     CASE WHEN is_listed IS NULL THEN 'unlisted' WHEN rows IS NULL THEN 'silent'
          WHEN last_seen < (SELECT max(event_time) FROM raw_adc_samples) - INTERVAL 48 HOUR THEN 'stale'
@@ -62,7 +64,8 @@ FROM (SELECT *, true AS is_listed FROM {SITES}) FULL JOIN seen USING (device_id,
 RECORDING_SESSIONS = f"""
 WITH marked AS (
     SELECT *, coalesce(
-        event_time > lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) + INTERVAL 5 SECOND, true) AS opens
+        event_time > lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) + INTERVAL 5 SECOND,
+        true) AS opens
     FROM raw_adc_samples),
 numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY device_id ORDER BY event_time) AS session FROM marked)
 SELECT device_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS samples_count,
@@ -79,7 +82,8 @@ WITH series AS (
     SELECT device_id, channel_id, count(*) AS window_count, count(*) FILTER (quality_label <> 'normal') AS anomaly_count
     FROM {WINDOWS} GROUP BY 1, 2)
 SELECT site,
-    row_number() OVER (PARTITION BY site ORDER BY anomaly_count DESC, window_count, device_id, channel_id)::INT AS position,
+    row_number() OVER (
+        PARTITION BY site ORDER BY anomaly_count DESC, window_count, device_id, channel_id)::INT AS position,
     device_id, channel_id, window_count, anomaly_count
 FROM series LEFT JOIN {SITES} USING (device_id, channel_id) WHERE anomaly_count > 0 QUALIFY position <= 5"""
 

@@ -21,7 +21,7 @@ def short_window_metrics(spark: SparkSession, folder: str, window: timedelta = 1
 
 
 def own_rail_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Grades that judge clipping by each converter's own resolution, for a fleet that is not all 12-bit."""
+    """Grades that count clipping at each converter's own rails, for a fleet that is not all 12-bit."""
     return metrics.window_metrics(samples_in(spark, folder), Grading(max_code=None))
 
 

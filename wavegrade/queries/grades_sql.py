@@ -31,7 +31,8 @@ QUALIFY row_number() OVER (
 
 THRESHOLD_SWEEP = f"""
 WITH pairs AS (
-    SELECT min_snr_db, unnest([20, 50, 100, 200, 500]) AS min_swing_mv FROM (SELECT unnest(range(31))::INT AS min_snr_db)),
+    SELECT min_snr_db, unnest([20, 50, 100, 200, 500]) AS min_swing_mv
+    FROM (SELECT unnest(range(31))::INT AS min_snr_db)),
 regraded AS (
     SELECT min_snr_db, min_swing_mv, w.quality_label AS default_label,
         CASE WHEN window_start IS NULL THEN NULL WHEN clipping_count > 0 THEN 'clipping'
@@ -59,7 +60,8 @@ WITH tagged AS (
 tried AS (
     SELECT device_id, channel_id, count(*) AS window_count, threshold_db,
         count(*) FILTER ((snr_db < threshold_db) <> (tag = 'noisy')) AS error_count
-    FROM (SELECT *, unnest(range(161)) * 0.25e0 AS threshold_db FROM tagged) GROUP BY device_id, channel_id, threshold_db
+    FROM (SELECT *, unnest(range(161)) * 0.25e0 AS threshold_db FROM tagged)
+    GROUP BY device_id, channel_id, threshold_db
     HAVING count(*) FILTER (tag = 'normal') >= 2 AND count(*) FILTER (tag = 'noisy') >= 2)
 SELECT *, max(error_count) FILTER (threshold_db = 15) OVER (PARTITION BY device_id, channel_id) AS default_error_count
 FROM tried
@@ -69,7 +71,8 @@ QUALIFY row_number() OVER (
 LATEST_CHANNEL_STATUS = f"""
 WITH windows AS {WINDOWS},
 latest AS (
-    SELECT * FROM windows QUALIFY row_number() OVER (PARTITION BY device_id, channel_id ORDER BY window_start DESC) = 1),
+    SELECT * FROM windows
+    QUALIFY row_number() OVER (PARTITION BY device_id, channel_id ORDER BY window_start DESC) = 1),
 others AS (
     SELECT device_id, channel_id, max(w.window_start) FILTER (w.quality_label <> l.quality_label) AS last_other,
         max(w.window_start) FILTER (w.quality_label = 'normal') AS last_normal

@@ -68,7 +68,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The rows written to each result table, as the writes themselves counted them."""
     written = publishing.process(new_store(spark), samples_in(spark, folder), detected_at=RUN_TIME)
     counts = F.create_map(
-        F.lit(schemas.METRICS_TABLE), F.lit(written.metrics_rows), F.lit(schemas.ANOMALIES_TABLE), F.lit(written.anomaly_rows)
+        *map(F.lit, (schemas.METRICS_TABLE, written.metrics_rows, schemas.ANOMALIES_TABLE, written.anomaly_rows))
     )
     return spark.range(1).select(F.explode(counts.cast("map<string,bigint>")).alias("table_name", "rows_written"))
 
@@ -76,7 +76,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 def row_count_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the samples, the delivery and the register each hold one row, and one batch of rows."""
     data = Dataset(spark, folder)
-    tables = {schemas.SAMPLES_TABLE: data.samples(), "incoming_samples": data.delivery(), "adc_channels": data.register()}
+    tables = {"raw_adc_samples": data.samples(), "incoming_samples": data.delivery(), "adc_channels": data.register()}
     return gates.row_count_report(tables, (1, LATEST_BATCH_ROWS))
 
 

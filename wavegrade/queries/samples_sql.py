@@ -92,10 +92,11 @@ WITH sized AS (
     SELECT device_id, channel_id, {_CAPTURE_START} AS capture_start, sample_index,
         CASE WHEN samples_per_batch >= 1 THEN samples_per_batch ELSE 1000 END AS length
     FROM raw_adc_samples
-    LEFT JOIN (SELECT DISTINCT device_id, channel_id, samples_per_batch FROM adc_channels) USING (device_id, channel_id))
+    LEFT JOIN (SELECT DISTINCT device_id, channel_id, samples_per_batch FROM adc_channels)
+        USING (device_id, channel_id))
 SELECT device_id, channel_id, capture_start::DATE AS capture_date, count(DISTINCT capture_start) AS capture_count,
     capture_count * max(length) AS expected_count,
-    count(DISTINCT (capture_start, sample_index)) FILTER (sample_index >= 0 AND sample_index < length) AS received_count,
+    count(DISTINCT (capture_start, sample_index)) FILTER (sample_index BETWEEN 0 AND length - 1) AS received_count,
     count(*) - received_count AS surplus_count, received_count / expected_count AS completeness
 FROM sized GROUP BY 1, 2, 3"""
 
@@ -114,6 +115,7 @@ WITH readings AS (
     FROM analog_readings)
 SELECT reading_id,
     CASE WHEN isfinite(voltage) AND bits BETWEEN 1 AND 16 AND isfinite(full_scale) AND full_scale > 0
-         THEN round_even(least(greatest(voltage, 0), full_scale) / full_scale * (2 ** bits - 1), 0)::INT END AS adc_value,
+         THEN round_even(least(greatest(voltage, 0), full_scale) / full_scale * (2 ** bits - 1), 0)::INT
+    END AS adc_value,
     adc_value = 0 OR adc_value = 2 ** bits - 1 AS at_rail
 FROM readings"""

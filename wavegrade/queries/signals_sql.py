@@ -23,7 +23,8 @@ FROM raw_adc_samples GROUP BY 1, 2, 3"""
 CODE_VOLTAGE_MISMATCH = f"""
 WITH errors AS (SELECT *, adc_value - {_IDEAL_CODE} AS error FROM {FINITE} WHERE {IS_CONVERTER})
 SELECT device_id, channel_id, event_time::DATE AS event_date, count(*) AS samples_count,
-    count(*) FILTER (error <> 0) AS mismatch_count, sum(error)::BIGINT AS error_sum, max(abs(error))::INT AS max_abs_error
+    count(*) FILTER (error <> 0) AS mismatch_count, sum(error)::BIGINT AS error_sum,
+    max(abs(error))::INT AS max_abs_error
 FROM errors GROUP BY 1, 2, 3"""
 
 CODE_HISTOGRAM = f"""
@@ -123,7 +124,8 @@ FROM (SELECT *, voltage - {NOMINAL_VOLTAGE} AS residual FROM {FINITE}) GROUP BY
 
 CHANNEL_CORRELATION = f"""
 WITH points AS {_HIGHEST_POINTS}
-SELECT {SECOND} AS window_start, device_id, a.channel_id AS channel_a, b.channel_id AS channel_b, count(*) AS pair_count,
+SELECT {SECOND} AS window_start, device_id, a.channel_id AS channel_a, b.channel_id AS channel_b,
+    count(*) AS pair_count,
     CASE WHEN min(a.voltage) < max(a.voltage) AND min(b.voltage) < max(b.voltage) THEN corr(a.voltage, b.voltage) END
         AS correlation
 FROM points a JOIN points b USING (device_id, event_time) WHERE a.channel_id < b.channel_id
@@ -159,8 +161,10 @@ rated AS (
     SELECT window_start, device_id, channel_id, tone_hz, sqrt(a * a + b * b) AS amplitude,
         stddev_pop(voltage - a * s - b * c) AS noise_rms
     FROM waves JOIN fits USING (window_start, device_id, channel_id, tone_hz) GROUP BY 1, 2, 3, 4, 5)
-SELECT *, CASE WHEN least(amplitude, noise_rms) >= 1e-6 THEN 20 * log10(amplitude / (sqrt(2) * noise_rms)) END AS true_snr_db
-FROM rated QUALIFY row_number() OVER (PARTITION BY window_start, device_id, channel_id ORDER BY noise_rms, tone_hz) = 1"""
+SELECT *,
+    CASE WHEN least(amplitude, noise_rms) >= 1e-6 THEN 20 * log10(amplitude / (sqrt(2) * noise_rms)) END AS true_snr_db
+FROM rated
+QUALIFY row_number() OVER (PARTITION BY window_start, device_id, channel_id ORDER BY noise_rms, tone_hz) = 1"""
 
 NOISE_GROWTH = f"""
 WITH days AS (

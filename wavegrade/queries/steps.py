@@ -145,7 +145,8 @@ def assign_signal_mode(spark: SparkSession, folder: str, start: datetime = RUN_T
 
 def sample_clock(spark: SparkSession, folder: str, start: datetime = RUN_TIME) -> DataFrame:
     """The offset and time of every sample of a standard test batch, for each registered channel."""
-    return synthesis.with_sample_clock(synthesis.with_sample_slots(_registered_series(spark, folder), SAMPLES_PER_BATCH), start)
+    slots = synthesis.with_sample_slots(_registered_series(spark, folder), SAMPLES_PER_BATCH)
+    return synthesis.with_sample_clock(slots, start)
 
 
 def waveform_voltage(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +159,8 @@ def gaussian_noise(
     spark: SparkSession, folder: str, sigma: float = NORMAL_WAVEFORM.noise_sigma, seed: int = SEED
 ) -> DataFrame:
     """Every stored sample with normal noise added; copies of a sample get the same."""
-    return synthesis.with_gaussian_noise(samples_in(spark, folder).select(*SAMPLE_KEY, "voltage"), SAMPLE_KEY, seed, sigma)
+    voltages = samples_in(spark, folder).select(*SAMPLE_KEY, "voltage")
+    return synthesis.with_gaussian_noise(voltages, SAMPLE_KEY, seed, sigma)
 
 
 def generate_samples(spark: SparkSession, folder: str, start: datetime = RUN_TIME, seed: int = SEED) -> DataFrame:

@@ -38,7 +38,9 @@ WINDOW_METRICS = f"SELECT * FROM {WINDOWS}"
 ANOMALY_FILTER = f"SELECT * FROM {WINDOWS} WHERE quality_label <> 'normal'"
 ANOMALY_EVIDENCE = f"SELECT * FROM {ANOMALIES}"
 ANOMALY_RECORDS = f"SELECT {RUN_TIME} AS detected_at, * EXCLUDE (window_start) FROM {ANOMALIES}"
-WAVEFORM_VOLTAGE = f"SELECT {_SAMPLE_KEY}, signal_mode, voltage, {NOMINAL_VOLTAGE} AS nominal_voltage FROM raw_adc_samples"
+
+WAVEFORM_VOLTAGE = f"""
+SELECT {_SAMPLE_KEY}, signal_mode, voltage, {NOMINAL_VOLTAGE} AS nominal_voltage FROM raw_adc_samples"""
 
 SAMPLE_CLOCK = f"""
 SELECT *, sample_index / 1000 AS t_seconds, {RUN_TIME} + to_milliseconds(sample_index) AS event_time

@@ -15,6 +15,7 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
     system, path = hadoop_path(spark, location)
     return system.exists(path)
 
@@ -32,6 +33,7 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
+    """Create the folder and its parents, unless they exist."""
     system, path = hadoop_path(spark, location)
     system.mkdirs(path)
 

@@ -83,7 +83,7 @@ def live_status(deliveries: DataFrame, store: SignalStore, every: timedelta | No
             table.update_once(
                 batch_id,
                 table.partitions_of(changed),
-                lambda stored: stored.select(*STATUS.names).join(changed, list(SERIES), "left_anti").unionByName(changed),
+                lambda stored: stored.drop("bucket").join(changed, list(SERIES), "left_anti").unionByName(changed),
             )
 
     return start_job("live_status", totals, store, upsert, every, output_mode="update")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,7 +93,7 @@ def _update_alert_log(store: SignalStore, regraded_days: list[str], min_snr_db:
     )
     closing.replace_partitions(last, regraded_days)
 
-    def among(days: list[str], value):
+    def among(days: list[str], value: Column) -> Column:
         return value.isin([folder.partition("=")[2] for folder in days])
 
     linked = closing.scan().withColumn("next_date", F.lead(day).over(Window.partitionBy(*SERIES).orderBy(day)))
