@@ -18,14 +18,15 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
 
 
 def _in_fixed_order(table: pa.Table) -> pd.DataFrame:
-    """Sorted by the exact columns first, so that the last digits of a double do not decide the order."""
+    """Sorted by the exact columns first, so that the last digits of a double decide the order only in the end."""
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     frame = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}.get)
     # Pandas holds null and NaN alike, so nulls get a column of their own.
     frame = frame.assign(**{f"{name} is null": table[name].is_null().to_numpy() for name in doubles})
     exact = [name for name in frame.columns if name not in doubles]
-    keys = frame.assign(**{name: frame[name].round(7) for name in doubles})
-    return frame.loc[keys.sort_values(exact + doubles).index].reset_index(drop=True)
+    rounded = {f"{name} rounded": frame[name].round(7) for name in doubles}
+    order = frame.assign(**rounded).sort_values([*exact, *rounded, *doubles]).index
+    return frame.loc[order].reset_index(drop=True)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:

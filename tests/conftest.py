@@ -12,11 +12,11 @@ from wavegrade.sources.store import SignalStore
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session whose time zone skips an hour on 2025-03-09, which no result may notice."""
+    """A session that retries a failed task once, in a zone that skips an hour which no result may miss."""
     work = tmp_path_factory.mktemp("spark")
     session = build_session(
         "wavegrade-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -24,6 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(work / "shared"),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "1000",
+            # Hundreds of tiny jobs spend their time loading classes, collecting garbage and forking for file modes.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

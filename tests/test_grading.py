@@ -98,6 +98,16 @@ def test_combined_summaries_keep_the_precision_of_one_pass(spark, noise):
     assert whole.noise_level == pytest.approx(voltages.std(ddof=1), rel=1e-6)
 
 
+def test_the_measures_of_a_fleet_agree_with_each_other(spark, fleet_folder):
+    samples = spark.read.parquet(f"{fleet_folder}/raw_adc_samples.parquet")
+    windows = window_metrics(samples).toArrow().to_pandas()
+    count, mean, noise = windows.samples_count, windows.mean_voltage, windows.noise_level
+    assert count.sum() == np.isfinite(samples.toArrow()["voltage"]).sum()
+    assert mean.between(windows.min_voltage - 1e-12, windows.max_voltage + 1e-12).all()
+    assert np.allclose(windows.rms_voltage**2, mean**2 + noise**2 * (count - 1) / count, rtol=1e-12)
+    assert anomaly_records(window_metrics(samples), T0).count() == (windows.quality_label != "normal").sum()
+
+
 def test_the_order_and_placement_of_rows_do_not_matter(spark, awkward_folder):
     samples = spark.read.parquet(f"{awkward_folder}/raw_adc_samples.parquet")
     assert_same_rows(window_metrics(samples.repartition(13)), window_metrics(samples.orderBy("voltage").coalesce(1)))

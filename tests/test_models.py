@@ -50,7 +50,9 @@ def test_the_classifier_recognises_later_windows_without_seeing_their_tags(spark
     saved = mode_classifier.load(str(tmp_path))
     scored = mode_classifier.predict(saved, mode_classifier.window_features(frame(spark, fresh)))
     assert rows_of(scored, "device_id", "predicted_mode") == [(mode, mode) for mode in sorted(WAVEFORMS)]
-    assert rows_of(spark.read.json(str(tmp_path / "accuracy")), "tag") == [("noisy",)]
+    called_noisy = pytest.approx((joined.predicted_mode == "noisy").mean())
+    report = json.loads((tmp_path / "accuracy.json").read_text())
+    assert report == {"noisy": {"window_count": len(later), "accuracy": called_noisy}}
 
 
 def test_the_early_warning_beats_the_base_rate_and_never_looks_ahead(spark, fleet_folder, tmp_path):

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import NAN, T0, at, capture, delivered, frame, rows_of, sample, window
 from tests.comparison import assert_same_rows, assert_same_table
@@ -94,6 +95,20 @@ def test_a_step_that_fails_after_its_write_is_retried_without_doubling(spark, st
     assert store.samples.read().count() == 2
 
 
+def test_tasks_that_die_halfway_leave_every_row_once(spark, store, awkward_folder):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test: the executor is gone")
+
+    samples = Dataset(spark, awkward_folder).samples()
+    unreliable = samples.mapInArrow(die_on_the_first_attempt, samples.schema)
+    assert append_samples(store, unreliable) == samples.count()
+    assert process(store, unreliable).metrics_rows == window_metrics(samples).count()
+    assert_same_rows(store.samples.read(), samples)
+    _assert_as_if_regraded(store)
+
+
 def test_a_run_stops_at_a_failed_gate_without_retrying(spark, store):
     steps = []
     job = Run.new(store, retries=5, retry_delay=timedelta(hours=1), after_step=steps.append)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wavegrade.functions.numeric import as_column, is_finite
+from wavegrade.functions.numeric import as_column, clamp, is_finite
 
 # The standard converter of the fleet.
 DEFAULT_BITS = 12
@@ -33,7 +33,7 @@ def quantize(
     Null if the voltage is not a finite number or the converter cannot exist.
     """
     voltage, full_scale = as_column(voltage), as_column(full_scale)
-    share_of_scale = F.least(F.greatest(voltage, F.lit(0.0)), full_scale) / full_scale
+    share_of_scale = clamp(voltage, 0.0, full_scale) / full_scale
     code = F.rint(share_of_scale * top_code(bits)).cast("int")
     return F.when(is_finite(voltage) & is_real_converter(bits, full_scale), code)
 

@@ -21,10 +21,25 @@ def finite_or(value: Column | str, default: float) -> Column:
     return F.when(is_finite(value), as_column(value)).otherwise(default)
 
 
+def clamp(value: Column | str, lowest: Column | float, highest: Column | float) -> Column:
+    """``value`` limited to a range. Spark's ``greatest`` skips null, so null comes out as ``lowest``."""
+    return F.least(F.greatest(as_column(value), F.lit(lowest)), F.lit(highest))
+
+
+def floor_to(value: Column | str, step: Column | int) -> Column:
+    """The nearest multiple of ``step`` at or below a whole ``value``."""
+    value = as_column(value)
+    return value - F.pmod(value, F.lit(step))
+
+
+def ceil_to(value: Column | str, step: Column | int) -> Column:
+    """The nearest multiple of ``step`` at or above a whole ``value``."""
+    return -floor_to(-as_column(value), step)
+
+
 def floor_div(value: Column | str, divisor: Column | int) -> Column:
     """Integer division that goes down, also below zero, and never passes through a double."""
-    value, divisor = as_column(value), as_column(divisor)
-    return F.call_function("div", value - F.pmod(value, divisor), divisor)
+    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
 
 
 def root_mean_square(value: Column | str) -> Column:

@@ -22,6 +22,7 @@ from wavegrade.operators.packed import with_offsets
 from wavegrade.operators.spectral import best_tone, with_tone_waves
 from wavegrade.schemas import WINDOW_KEY
 from wavegrade.session import cached, materialize
+from wavegrade.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -100,11 +101,11 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_by_mode(predictions: DataFrame) -> DataFrame:
-    """For each tag, its windows and the share of them that were predicted right."""
+def accuracy_by_mode(predictions: DataFrame) -> dict[str, dict[str, float]]:
+    """For each of the five tags that occurs, its ``window_count`` and the share of them predicted right."""
     is_right = (F.col("predicted_mode") == F.col("tag")).cast("double")
-    tagged = predictions.where(F.col("tag").isNotNull())
-    return tagged.groupBy("tag").agg(F.count("*").alias("window_count"), F.avg(is_right).alias("accuracy"))
+    per_tag = predictions.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count("*"), F.avg(is_right))
+    return {tag: {"window_count": count, "accuracy": share} for tag, count, share in sorted(per_tag.collect())}
 
 
 def load(location: str) -> PipelineModel:
@@ -122,8 +123,7 @@ def train_and_score(samples: DataFrame, cutoff: datetime, location: str, seed: i
     model = train(features.where(is_earlier), seed)
     model.save(f"{location}/model")
     predictions = predict(model, features.where(~is_earlier))
-    with cached(accuracy_by_mode(predictions)) as report:
-        report.coalesce(1).write.json(f"{location}/accuracy")
-        for row in report.collect():
-            log.info("mode %s: of %d later windows, a share of %.3f is predicted right", *row)
+    accuracy = accuracy_by_mode(predictions)
+    files.write_note(samples.sparkSession, f"{location}/accuracy.json", accuracy)
+    log.info("accuracy per mode on the later windows: %s", accuracy)
     return predictions.select(*WINDOW_KEY, "predicted_mode", "confidence")

@@ -102,25 +102,20 @@ def capture_completeness(samples: DataFrame, register: DataFrame) -> DataFrame:
 def arrival_delays(delivery: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     """Per device, how many rows came early or late, and the exact median, 95th percentile and greatest delay.
 
-    The percentiles are selected, not sorted for. Rows are counted per millisecond of delay, coarser buckets of
-    those counts show where each rank lies, and only these buckets are then gone through in order.
+    The percentiles are selected, not sorted for. A coarse histogram shows which bucket holds each rank, and
+    only in those buckets are the counts per millisecond then gone through in order.
     """
     delay = floor_div(micros_between("event_time", "received_at"), micros(MILLISECOND))
-    counts = (
+    delays = (
         delivery.select("device_id", delay.alias("delay"))
         .dropna()
-        .groupBy("device_id", "delay")
-        .count()
         .withColumn("bucket", floor_div("delay", _DELAY_BUCKET_MS))
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    buckets = counts.groupBy("device_id", "bucket").agg(
-        F.sum("count").alias("rows"),
-        rows_where(F.col("delay") < 0).alias("early"),
-        rows_where(F.col("delay") > late_after // MILLISECOND).alias("late"),
+    counts = delays.groupBy("device_id", "bucket", "delay").count()
+    buckets = delays.groupBy("device_id", "bucket").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("delay") < 0).alias("early"),
+        F.count_if(F.col("delay") > late_after // MILLISECOND).alias("late"),
         F.max("delay").alias("longest"),
     )
     device = Window.partitionBy("device_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wavegrade.functions.clock import DAY, HOUR, MINUTE, from_micros, micros, period_start, to_micros
 from wavegrade.functions.grading import clipped_sample, quality_label, snr_db, spread_or_zero
-from wavegrade.functions.numeric import floor_div, is_finite, root_mean_square
+from wavegrade.functions.numeric import floor_to, is_finite, root_mean_square
 from wavegrade.schemas import METRICS, SERIES, WINDOW_KEY
 from wavegrade.settings import ALL_TIME, DEFAULT_GRADING, Grading, TimeRange
 
@@ -117,7 +117,7 @@ def rollup_metrics(
     periods = [
         F.struct(
             F.lit(name).alias("grain"),
-            from_micros(floor_div(to_micros("window_start"), micros(length)) * micros(length)).alias("period_start"),
+            from_micros(floor_to(to_micros("window_start"), micros(length))).alias("period_start"),
         )
         for name, length in grains.items()
     ]

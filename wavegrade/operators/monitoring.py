@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavegrade.functions.clock import HOUR, MINUTE, SECOND, micros, period_start, to_micros
-from wavegrade.functions.numeric import floor_div, is_finite, root_mean_square
+from wavegrade.functions.numeric import ceil_to, is_finite, root_mean_square
 from wavegrade.operators.anomalies import FINDING, anomalous_windows, window_anomalies
 from wavegrade.operators.metrics import in_windows
 from wavegrade.operators.ordering import with_position
@@ -103,10 +103,9 @@ def unmuted_anomalies(metrics: DataFrame, maintenance: DataFrame, window: timede
     A window is muted if the latest end among the periods begun by then still lies ahead. That is one
     as-of lookup per window, so open, long and overlapping periods multiply nothing.
     """
-    step = micros(window)
     periods = maintenance.select(
         "device_id",
-        (-floor_div(-to_micros("starts_at"), step) * step).alias("tick"),
+        ceil_to(to_micros("starts_at"), micros(window)).alias("tick"),
         F.coalesce(to_micros("ends_at"), F.lit(_NEVER)).alias("muted_until"),
     )
     anomalies = anomalous_windows(metrics).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wavegrade.functions.clock import HOUR, micros, to_micros
 from wavegrade.functions.grading import label_counts, quality_label
-from wavegrade.functions.numeric import finite_or, floor_div
+from wavegrade.functions.numeric import ceil_to, clamp, finite_or
 from wavegrade.operators.metrics import combine, grade, in_windows, summarise
 from wavegrade.operators.timelines import with_greatest_so_far
 from wavegrade.schemas import SERIES, WINDOW_KEY
@@ -29,10 +29,9 @@ def labels_with_limits(metrics: DataFrame, limits: DataFrame, grading: Grading =
     An entry holds until the series' next one, and the greater ``limit_id`` wins a tie. A limit that an entry
     leaves empty falls back to the default, not to an older entry.
     """
-    step = micros(grading.window)
     entries = limits.select(
         *SERIES,
-        (-floor_div(-to_micros("valid_from"), step) * step).alias("tick"),
+        ceil_to(to_micros("valid_from"), micros(grading.window)).alias("tick"),
         F.struct("valid_from", "limit_id", "min_snr_db", "min_peak_to_peak").alias("entry"),
     )
     windows = metrics.withColumn("tick", to_micros("window_start"))
@@ -108,7 +107,7 @@ def learned_snr_limits(
     default = F.lit(round(grading.min_snr_db / _LEARNED_STEP_DB)).cast("long")
     tags = [has_only_tag(mode).alias(mode) for mode in ("normal", "noisy")]
     windows = grade(summarise(in_windows(samples, grading.window), WINDOW_KEY, *tags))
-    noisy_from = F.least(F.greatest(F.floor(F.col("snr_db") / _LEARNED_STEP_DB) + 1, F.lit(0)), F.lit(top + 1))
+    noisy_from = F.floor(clamp(F.col("snr_db") / _LEARNED_STEP_DB, -1, top)) + 1
     histograms = (
         windows.where((F.col("samples_count") >= min_samples) & (F.col("normal") | F.col("noisy")))
         .groupBy(*SERIES, noisy_from.alias("step"))

@@ -11,7 +11,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job of several steps has more generated classes than the default of 100, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
