@@ -57,3 +57,10 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> SignalStore:
     return SignalStore(spark, str(tmp_path / "store")).create()
+
+
+@pytest.fixture(params=[False, True], ids=["daily", "hourly"])
+def any_store(spark: SparkSession, tmp_path: Path, request: pytest.FixtureRequest) -> SignalStore:
+    """A store of each layout, opened again without saying which."""
+    SignalStore(spark, str(tmp_path / "store"), hourly=request.param).create()
+    return SignalStore(spark, str(tmp_path / "store"))

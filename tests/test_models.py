@@ -170,6 +170,7 @@ def test_unnamed_faults_are_found_and_grouped_while_known_modes_are_not(spark):
         for row in ordinary("normal", second)
     ]
     found = novelty.novel_captures(frame(spark, rows))
+    assert set(rows_of(found, "nearest_mode")) == {("normal",)}
     assert rows_of(found, "device_id", "departure", "group_captures", "capture_start") == [
         (name, name, 3, at(second, T0)) for name in sorted(faults) for second in range(3)
     ]
@@ -177,5 +178,5 @@ def test_unnamed_faults_are_found_and_grouped_while_known_modes_are_not(spark):
 
 def test_novel_captures_are_a_small_share_of_a_fleet(spark, fleet_folder):
     found = learning.novel_waveform_discovery(spark, fleet_folder)
-    assert 0 < found.count() < 0.25 * metrics_in(spark, fleet_folder).count()
+    assert 0 < found.count() < 0.15 * metrics_in(spark, fleet_folder).count()
     assert found.select("departure").distinct().count() >= 4

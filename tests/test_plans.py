@@ -61,6 +61,8 @@ def test_a_run_on_the_standard_rig(spark, store):
     summary = Run.new(store, after_step=steps.append).of_generated_batch(bench_rig(spark), T0, seed=1)
     assert summary == (6000, 0, 6, 6)
     assert steps == STEPS
+    assert Run.new(store, latest=6000).of_generated_batch(bench_rig(spark), at(DAY), seed=2) == (6000, 0, 6, 6)
+    assert set(rows_of(store.metrics.read(), "window_start")) == {(at(DAY),)}
 
 
 def test_a_run_stopped_after_every_step_ends_like_an_undisturbed_one(spark, store):
@@ -117,7 +119,8 @@ def test_a_run_stops_at_a_failed_gate_without_retrying(spark, store):
     assert steps == STEPS[:2]
 
 
-def test_a_late_delivery_adds_changes_and_removes_only_its_own_anomalies(spark, store):
+def test_a_late_delivery_adds_changes_and_removes_only_its_own_anomalies(spark, any_store):
+    store = any_store
     stored = [sample(), sample(at(DAY)), *window("normal", at(1))]
     stored += window("clipping", at(2)) + window("clipping", at(3))
     _published(spark, store, stored)
@@ -149,7 +152,8 @@ def test_merging_a_delivery_equals_a_full_regrading_however_often_it_is_repeated
     assert_same_table(store.metrics.read().where("device_id = 'veteran'").toArrow(), untouched, tolerance=0)
 
 
-def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, store):
+def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, any_store):
+    store = any_store
     _published(spark, store, [row for day in range(3) for row in window("noisy", at(day * DAY))])
     for _ in range(2):
         assert backfill(store, date(2025, 3, 6), date(2025, 3, 7), Grading(min_snr_db=5), SECOND_RUN) == (1, 0)

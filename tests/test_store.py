@@ -57,6 +57,20 @@ def test_the_catalog_follows_every_write_and_finds_an_existing_store(spark, tmp_
         assert [spark.table(f"{database}.{name}").count() for name in store.main_tables] == [4, 1, 0]
 
 
+def test_an_hourly_store_keeps_its_layout_and_a_daily_one_cannot_change(spark, store, tmp_path):
+    SignalStore(spark, str(tmp_path / "hourly"), hourly=True).create()
+    reopened = SignalStore(spark, str(tmp_path / "hourly"))
+    process(reopened, frame(spark, window("noisy", datetime(2025, 3, 9, 2, 30))))
+    assert reopened.anomalies.partitions_of(reopened.anomalies.scan()) == ["window_date=2025-03-09/window_hour=2"]
+    with pytest.raises(ValueError, match="not created hourly"):
+        SignalStore(spark, store.location, hourly=True)
+
+
+def test_the_newest_rows_are_looked_for_in_the_newest_days_only(spark, store):
+    append_samples(store, frame(spark, [sample(at(day * DAY)) for day in (0, 30, 30, 400)]))
+    assert [store.samples.read_newest(rows).count() for rows in (1, 2, 3, 9)] == [1, 3, 3, 4]
+
+
 def test_a_batch_appended_twice_doubles_unless_it_is_the_same_delivery(spark, store):
     batch = frame(spark, window("normal") + window("noisy", at(DAY)))
     assert append_samples(store, batch, "007") == 4

@@ -111,11 +111,12 @@ def test_anomalies_are_added_changed_and_withdrawn(store):
     ]
 
 
-def test_a_late_window_corrects_the_alert_log_of_later_days(store):
+def test_a_late_window_corrects_the_alert_log_of_later_days(any_store):
+    store = any_store
     feed, log = Feed(store, grading.live_alerts, schemas.SAMPLES), grading.alert_log(store)
     bystander = window("noisy", at(DAY), device_id="other") + window("noisy", at(9 * DAY), device_id="other")
     feed.send(window("noisy", at(9 * DAY)) + window("normal", at(20 * DAY)) + window("normal") + bystander)
-    feed.send(window("noisy", at(3 * DAY)))
+    feed.send(window("noisy", at(3 * DAY)) + window("noisy", at(3 * DAY + 7200)))
     feed.replay_last_batch()
     assert rows_of(log.read(), "device_id", "window_start", "state") == [
         ("dev", at(3 * DAY), "firing"),

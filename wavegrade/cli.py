@@ -20,7 +20,7 @@ from wavegrade.plans import intake, publishing, updates
 from wavegrade.plans.runs import Run
 from wavegrade.queries import dashboards, grades, jobs, learning, samples, signals, steps
 from wavegrade.session import build_session
-from wavegrade.settings import DEFAULT_GRADING, Grading, TimeRange
+from wavegrade.settings import ALL_TIME, DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.database import Database
 from wavegrade.sources.store import SignalStore
 from wavegrade.sources.text_files import PARSERS
@@ -75,7 +75,7 @@ def _emit(rows: DataFrame, args: Arguments) -> None:
 
 def create(spark: SparkSession, args: Arguments) -> None:
     """Create the store's tables where they are absent, and list what exists."""
-    store = _store(spark, args)
+    store = SignalStore(spark, args.store, args.database, args.hourly).create()
     (store.listing() if args.database else store.row_counts()).show(100, truncate=False)
 
 
@@ -102,8 +102,11 @@ def check(spark: SparkSession, args: Arguments) -> None:
 
 def process(spark: SparkSession, args: Arguments) -> None:
     """Grade the stored samples, or only the newest, and replace both result tables."""
-    store = _store(spark, args)
-    stored = store.samples.read_between("event_time", TimeRange(args.since, args.until))
+    store, during = _store(spark, args), TimeRange(args.since, args.until)
+    if args.latest is not None and during == ALL_TIME:
+        stored = store.samples.read_newest(args.latest)
+    else:
+        stored = store.samples.read_between("event_time", during)
     print(publishing.process(store, stored, latest=args.latest, grading=_grading(args)))
 
 
@@ -226,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    command(create, _store_options)
+    command(create, _store_options)("--hourly", action="store_true", help="file results by hour instead of by day")
     command(generate, _store_options, _id_option, _batch_options)
 
     option = command(append, _store_options, _id_option)

@@ -1,7 +1,7 @@
 """Finding kinds of faults that neither a grading rule nor an operator's tag has a name for.
 
 Each capture is described by a handful of shape measures. For every known mode, the usual value and spread of
-each measure are learned from the captures tagged with it, by medians, so the faults among them teach nothing.
+each measure are learned from the captures tagged with it, by quantiles, so rare faults teach nothing.
 A capture is novel if it fits none of the modes, whichever tag it carries. Novel captures that depart from
 their nearest mode in the same way form a group, named after that departure.
 """
@@ -36,6 +36,7 @@ from wavegrade.session import materialize
 LEAST_SPREADS = {
     "level": 0.01,
     "amplitude": 0.01,
+    "upper_tone_share": 0.05,
     "log_noise": 0.05,
     "spikiness": 0.3,
     "distortion": 1.0,
@@ -48,10 +49,17 @@ MEASURES = tuple(LEAST_SPREADS)
 MIN_POINTS = 20
 
 _SHAPE = columns(
-    level=DOUBLE, amplitude=DOUBLE, log_noise=DOUBLE, spikiness=DOUBLE, distortion=DOUBLE, retake_difference=DOUBLE
+    level=DOUBLE,
+    amplitude=DOUBLE,
+    upper_tone_share=DOUBLE,
+    log_noise=DOUBLE,
+    spikiness=DOUBLE,
+    distortion=DOUBLE,
+    retake_difference=DOUBLE,
 )
+_COMPARISONS = "array<struct<misfit:double,largest:struct<size:double,way:string>,mode:string>>"
 _NOISE_FLOOR = 1e-6
-_QUARTILES_PER_DEVIATION = 1.349
+_DEVIATIONS_BETWEEN_DECILES = 2.563
 
 Profile = Mapping[str, tuple[float, float]]
 
@@ -109,7 +117,7 @@ def _measure_shapes(lists: pa.ListArray, scatter: pa.Array) -> list[np.ndarray]:
     a, b, _ = fits[best, :, np.arange(len(count))].T
     rest = waves.without_sine(np.array(TONES_HZ)[best], a, b)
     residual = waves.centred(rest)
-    noise = np.maximum(waves.total(np.abs(residual)) / count, _NOISE_FLOOR)
+    noise = np.maximum(waves.median(np.abs(residual)), _NOISE_FLOOR)
     before = np.roll(residual, 1)
     before[waves.starts] = 0
     likeness = safe_ratio(waves.total(residual * before), waves.total(residual**2), count * _NOISE_FLOOR**2)
@@ -117,6 +125,7 @@ def _measure_shapes(lists: pa.ListArray, scatter: pa.Array) -> list[np.ndarray]:
     return [
         waves.total(rest) / count,
         np.hypot(a, b),
+        safe_ratio(fits[-1, 2], waves.total(signal**2), count * _NOISE_FLOOR**2),
         np.log10(noise),
         peak / noise,
         likeness * np.sqrt(waves.sizes),
@@ -125,41 +134,48 @@ def _measure_shapes(lists: pa.ListArray, scatter: pa.Array) -> list[np.ndarray]:
 
 
 def learn_profiles(shapes: DataFrame) -> dict[str, Profile]:
-    """Per known mode, the median and the spread of each measure."""
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in MEASURES]
-    per_mode = shapes.where(F.col("tag").isin(*MODES)).groupBy("tag").agg(*quartiles).collect()
-    return {
-        row.tag: {
-            name: (row[name][1], max((row[name][2] - row[name][0]) / _QUARTILES_PER_DEVIATION, least))
-            for name, least in LEAST_SPREADS.items()
-        }
-        for row in per_mode
-    }
+    """Per known mode, the median of each measure and its spread, which the middle 80% of the captures set."""
+    deciles = [F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in MEASURES]
+    per_mode = shapes.where(F.col("tag").isin(*MODES)).groupBy("tag").agg(*deciles).collect()
 
+    def usual_and_spread(name: str, low: float, median: float, high: float) -> tuple[float, float]:
+        return median, max((high - low) / _DEVIATIONS_BETWEEN_DECILES, LEAST_SPREADS[name])
 
-def _greatest_departure(mode: str, profile: Profile) -> Column:
-    """A struct of the largest departure from ``profile`` in spreads, its name, and the mode."""
+    return {row.tag: {name: usual_and_spread(name, *row[name]) for name in MEASURES} for row in per_mode}
+
+
+def _comparison(mode: str, profile: Profile) -> Column:
+    """How a capture differs from ``profile``: in all, and by its largest departure, which is measured in spreads.
+
+    The total ``misfit`` adds up logarithms, so that one large departure does not hide which mode a capture is in.
+    """
+    sizes = {name: F.abs(F.col(name) - usual) / spread for name, (usual, spread) in profile.items()}
 
     def departure(name: str) -> Column:
-        usual, spread = profile[name]
-        way = F.when(F.col(name) > usual, f"high {name}").otherwise(f"low {name}")
-        size = F.abs(F.col(name) - usual) / spread
-        return F.struct(size.alias("novelty"), way.alias("departure"), F.lit(mode).alias("nearest_mode"))
+        way = F.when(F.col(name) > profile[name][0], f"high {name}").otherwise(f"low {name}")
+        return F.struct(sizes[name].alias("size"), way.alias("way"))
 
-    return F.greatest(*map(departure, MEASURES))
+    misfit = sum(F.log1p(size) for size in sizes.values())
+    largest = F.greatest(*map(departure, MEASURES))
+    return F.struct(misfit.alias("misfit"), largest.alias("largest"), F.lit(mode).alias("mode"))
 
 
 def novel_captures(samples: DataFrame, min_novelty: float = 8.0) -> DataFrame:
     """One row per novel capture: its group's ``departure`` and size, its nearest mode, its ``novelty`` in spreads."""
     shapes = materialize(capture_shapes(samples))
-    fits = [_greatest_departure(mode, profile) for mode, profile in sorted(learn_profiles(shapes).items())]
-    nearest = F.array_min(F.array(*fits).cast("array<struct<novelty:double,departure:string,nearest_mode:string>>"))
+    comparisons = [_comparison(mode, profile) for mode, profile in sorted(learn_profiles(shapes).items())]
+    nearest = F.array_min("comparisons")
+    finding = F.struct(
+        nearest.largest.size.alias("novelty"),
+        nearest.largest.way.alias("departure"),
+        nearest.mode.alias("nearest_mode"),
+    )
     novel = materialize(
-        shapes.select(*CAPTURE_KEY, "tag", nearest.alias("fit"))
-        .where(F.col("fit.novelty") >= min_novelty)
+        shapes.withColumn("comparisons", F.array(*comparisons).cast(_COMPARISONS))
+        .where(F.array_min("comparisons.largest.size") >= min_novelty)
         .groupBy(*CAPTURE_KEY)
-        .agg(F.max("fit").alias("fit"), F.min("tag").alias("signal_mode"))
-        .select(*CAPTURE_KEY, "signal_mode", "fit.*")
+        .agg(F.max(finding).alias("finding"), F.min("tag").alias("signal_mode"))
+        .select(*CAPTURE_KEY, "signal_mode", "finding.*")
     )
     groups = novel.groupBy("departure").agg(
         F.count("*").alias("group_captures"), F.count_distinct(*SERIES).alias("group_series")

@@ -102,6 +102,11 @@ class Waveforms(NamedTuple):
         """Per-point ``values`` less the mean of their window."""
         return values - self.per_point(self.total(values) / self.total(1))
 
+    def median(self, values: np.ndarray) -> np.ndarray:
+        """The middle one of each window's per-point ``values``, the upper of two."""
+        window = self.per_point(np.arange(len(self.sizes)))
+        return values[np.lexsort((values, window))][self.starts + self.sizes // 2]
+
     def take(self, windows: np.ndarray) -> "Waveforms":
         """The given windows, in the given order; one may be taken several times."""
         sizes = self.sizes[windows]

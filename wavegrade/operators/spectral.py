@@ -126,20 +126,18 @@ def tone_snr(samples: DataFrame) -> DataFrame:
     )
 
 
-def noise_growth(tones: DataFrame, min_days: int = 3) -> DataFrame:
+def noise_growth(samples: DataFrame, min_days: int = 3) -> DataFrame:
     """Per series, the factor by which the noise that ``tone_snr`` measures grows from one day to the next.
 
-    Each day counts with the 10th percentile of its windows, since bursts say nothing about ageing. The
-    growth is the least-squares slope through the logarithms of those levels.
+    Only samples tagged ``normal`` are used and each day counts with its median window, since passing faults say
+    nothing about ageing. The growth is the least-squares slope through the logarithms of those levels.
     """
-    audible = tones.where(F.col("noise_rms") >= _LEAST_LEVEL_VOLTS)
-    days = audible.groupBy(*SERIES, day_of("window_start").alias("day")).agg(
-        F.percentile("noise_rms", 0.1).alias("quiet_level")
-    )
+    tones = tone_snr(samples.where(F.col("signal_mode") == "normal")).where(F.col("noise_rms") >= _LEAST_LEVEL_VOLTS)
+    days = tones.groupBy(*SERIES, day_of("window_start").alias("day")).agg(F.median("noise_rms").alias("level"))
     trends = days.groupBy(*SERIES).agg(
         F.count("*").alias("day_count"),
-        F.min_by("quiet_level", "day").alias("first_noise_rms"),
-        F.max_by("quiet_level", "day").alias("last_noise_rms"),
-        F.exp(F.regr_slope(F.log("quiet_level"), F.unix_date("day"))).alias("daily_factor"),
+        F.min_by("level", "day").alias("first_noise_rms"),
+        F.max_by("level", "day").alias("last_noise_rms"),
+        F.exp(F.regr_slope(F.log("level"), F.unix_date("day"))).alias("daily_factor"),
     )
     return trends.where(F.col("day_count") >= min_days)

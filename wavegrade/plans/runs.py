@@ -72,13 +72,16 @@ class Run:
         started = datetime.fromisoformat(self.step("start", (detected_at or now()).isoformat))
         intake = self.step("append", append)
         self.step("check_samples", lambda: require_min_rows(schemas.SAMPLES_TABLE, store.samples.read()))
-        metrics_rows = self.step(
-            "publish_metrics", lambda: publish_metrics(store, store.samples.read(), self.grading, self.latest)
-        )
+        metrics_rows = self.step("publish_metrics", self._publish_metrics)
         anomaly_rows = self.step("publish_anomalies", lambda: publish_anomalies(store, store.metrics.read(), started))
         self.step("check_metrics", lambda: require_min_rows(schemas.METRICS_TABLE, store.metrics.read()))
         return RunSummary(*intake, metrics_rows, anomaly_rows)
 
+    def _publish_metrics(self) -> int:
+        stored = self.store.samples
+        samples = stored.read() if self.latest is None else stored.read_newest(self.latest)
+        return publish_metrics(self.store, samples, self.grading, self.latest)
+
     def step(self, name: str, action: Callable[[], Any]) -> Any:
         """The result of ``action``, which must fit in JSON, from this or an earlier attempt at the run.
 

@@ -16,17 +16,17 @@ from wavegrade.plans.publishing import Published
 from wavegrade.schemas import METRICS, SAMPLE_KEY, WINDOW_KEY
 from wavegrade.session import materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading, TimeRange
-from wavegrade.sources.store import BY_EVENT_DAY, BY_WINDOW_DAY, SignalStore
+from wavegrade.sources.store import SignalStore
 from wavegrade.sources.table import BY_DELIVERY, Table
 
 
 def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Grading = DEFAULT_GRADING) -> list[str]:
-    """Add the window metrics of newly ``arrived`` samples to a metrics table, once. Returns the days it touched.
+    """Add the window metrics of newly ``arrived`` samples to a metrics table, once. Returns the folders touched.
 
     A metrics row is a complete summary of its window, so the stored samples are not read. Other windows of
-    those days are copied as they are, and other days are left alone. ``arrived`` is used several times.
+    those folders are copied as they are, and the rest is left alone. ``arrived`` is used several times.
     """
-    days = metrics.partitions_of(arrived)
+    folders = metrics.partitions_of(arrived)
     touched = broadcast_if_small(arrived.select(*WINDOW_KEY))
 
     def fold(stored: DataFrame) -> DataFrame:
@@ -35,14 +35,14 @@ def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Gradi
         merged = grade(combine(parts, WINDOW_KEY), grading)
         return stored.join(touched, list(WINDOW_KEY), "left_anti").unionByName(merged)
 
-    metrics.update_once(change_id, days, fold)
-    return days
+    metrics.update_once(change_id, folders, fold)
+    return folders
 
 
-def refresh_anomalies(store: SignalStore, days: list[str], detected_at: datetime) -> int:
-    """Bring the anomalies of ``days`` in line with the metrics; those that still hold keep their time."""
-    records = refreshed_records(store.metrics.read(days), store.anomalies.scan(days), detected_at)
-    return store.anomalies.replace_partitions(records, days)
+def refresh_anomalies(store: SignalStore, folders: list[str], detected_at: datetime) -> int:
+    """Bring the anomalies in ``folders`` in line with the metrics; those that still hold keep their time."""
+    records = refreshed_records(store.metrics.read(folders), store.anomalies.scan(folders), detected_at)
+    return store.anomalies.replace_partitions(records, folders)
 
 
 def merge_late_samples(
@@ -64,9 +64,9 @@ def merge_late_samples(
     before = store.metrics.read(store.metrics.partitions_of(arrived)).join(touched, list(WINDOW_KEY), "left_semi")
     previous = materialize(before.select(*WINDOW_KEY, F.col("quality_label").alias("previous_label")))
     take_in(store, delivery, delivery_id)
-    days = fold_into(store.metrics, arrived, delivery_id, grading)
-    refresh_anomalies(store, days, detected_at or now())
-    after = store.metrics.read(days).join(touched, list(WINDOW_KEY), "left_semi")
+    folders = fold_into(store.metrics, arrived, delivery_id, grading)
+    refresh_anomalies(store, folders, detected_at or now())
+    after = store.metrics.read(folders).join(touched, list(WINDOW_KEY), "left_semi")
     return after.join(previous, list(WINDOW_KEY), "left")
 
 
@@ -76,9 +76,11 @@ def backfill(
     """Regrade the days from ``first_day`` up to, not including, ``end_day``, and replace only their results."""
     during = TimeRange(datetime.combine(first_day, time()), datetime.combine(end_day, time()))
     samples = store.samples.read_between("event_time", during.of_whole_windows(grading.window))
-    days = [f"{BY_WINDOW_DAY.name}={first_day + timedelta(offset)}" for offset in range((end_day - first_day).days)]
-    metrics_rows = store.metrics.replace_partitions(window_metrics(samples, grading), days)
-    return Published(metrics_rows, refresh_anomalies(store, days, detected_at or now()))
+    days = [first_day + timedelta(offset) for offset in range((end_day - first_day).days)]
+    metrics = window_metrics(samples, grading)
+    metrics_rows = store.metrics.replace_partitions(metrics, store.metrics.partitions_of_days(days))
+    folders = {*store.metrics.partitions_of_days(days), *store.anomalies.partitions_of_days(days)}
+    return Published(metrics_rows, refresh_anomalies(store, sorted(folders), detected_at or now()))
 
 
 def apply_corrections(store: SignalStore, delivery: DataFrame, delivery_id: str | None = None) -> DataFrame:
@@ -97,7 +99,7 @@ def apply_corrections(store: SignalStore, delivery: DataFrame, delivery_id: str
     copies = table.scan(days).groupBy(*key, *table.partition_columns).count()
     displaced = materialize(copies.join(corrected, key, "left_semi"))
     own_folders = [f"{day}/{BY_DELIVERY.name}={delivery_id}" for day in days]
-    filed = winners.withColumns({BY_EVENT_DAY.name: BY_EVENT_DAY.derive(), BY_DELIVERY.name: F.lit(delivery_id)})
+    filed = table.placed(winners).withColumn(BY_DELIVERY.name, F.lit(delivery_id))
     table.update_once(
         delivery_id,
         sorted({*own_folders, *table.partitions_of(displaced)}),

@@ -103,7 +103,7 @@ def true_snr(spark: SparkSession, folder: str) -> DataFrame:
 
 def noise_growth(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each channel's noise grows over the days, to replace an ageing one before it fails."""
-    return spectral.noise_growth(true_snr(spark, folder))
+    return spectral.noise_growth(samples_in(spark, folder))
 
 
 def sine_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,10 +166,12 @@ SELECT *,
 FROM rated
 QUALIFY row_number() OVER (PARTITION BY window_start, device_id, channel_id ORDER BY noise_rms, tone_hz) = 1"""
 
+_TRUE_SNR_WHEN_NORMAL = TRUE_SNR.replace(FINITE, f"(SELECT * FROM {FINITE} WHERE signal_mode = 'normal')")
+
 NOISE_GROWTH = f"""
 WITH days AS (
-    SELECT device_id, channel_id, window_start::DATE - DATE '1970-01-01' AS day, quantile_cont(noise_rms, 0.1) AS level
-    FROM ({TRUE_SNR}) WHERE noise_rms >= 1e-6 GROUP BY 1, 2, 3)
+    SELECT device_id, channel_id, window_start::DATE - DATE '1970-01-01' AS day, median(noise_rms) AS level
+    FROM ({_TRUE_SNR_WHEN_NORMAL}) WHERE noise_rms >= 1e-6 GROUP BY 1, 2, 3)
 SELECT device_id, channel_id, count(*) AS day_count, arg_min(level, day) AS first_noise_rms,
     arg_max(level, day) AS last_noise_rms, exp(regr_slope(ln(level), day)) AS daily_factor
 FROM days GROUP BY 1, 2 HAVING day_count >= 3"""

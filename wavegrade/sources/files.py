@@ -26,6 +26,12 @@ def existing_children(spark: SparkSession, folder: str, names: list[str]) -> lis
     return [f"{folder}/{name}" for name in names if system.exists(parent.suffix(f"/{name}"))]
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of everything directly in ``folder``; none if it does not exist."""
+    system, path = hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute address with its scheme, which a catalog needs."""
     system, path = hadoop_path(spark, location)

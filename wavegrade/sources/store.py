@@ -10,37 +10,52 @@ from pyspark.sql.types import StructType
 from wavegrade import schemas
 from wavegrade.operators.gates import row_counts
 from wavegrade.sources import files
-from wavegrade.sources.table import BY_DELIVERY, Partitioning, Table, by_day
+from wavegrade.sources.table import BY_DELIVERY, Partitioning, Table, by_day, by_hour
 
 BY_EVENT_DAY = by_day("event_date", "event_time")
 BY_WINDOW_DAY = by_day("window_date", "window_start")
+BY_WINDOW_HOUR = by_hour("window_hour", "window_start")
 
 
 class SignalStore:
     """The tables at ``location``, a local path or any address that Spark can write to.
 
-    Samples are filed by day and delivery. Metrics and anomalies are both filed by the day of their window,
-    so one day's results can be replaced together. With a ``database`` name, the three main tables are also
-    kept in the session's catalog, for dashboards and anyone else who speaks SQL.
+    Samples are filed by day and delivery. Results are filed by the day of their window, and an update rewrites
+    the folders it touches; a store created ``hourly`` has one per hour, which suits frequent updates on a large
+    fleet. With a ``database`` name, the three main tables are also kept in the session's catalog, for dashboards
+    and anyone else who speaks SQL.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, hourly: bool = False) -> None:
         if database is not None and not database.isidentifier():
             raise ValueError(f"{database!r} is not a usable database name")
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.database = database
+        # The layout is chosen once. Whoever opens the store later gets the one it was created with.
+        self._layout = files.read_note(spark, self._layout_note) or {"hourly": hourly}
+        if hourly and not self._layout["hourly"]:
+            raise ValueError(f"the store at {location} was not created hourly")
         self.samples = self.table(
             schemas.SAMPLES_TABLE, schemas.SAMPLES, (BY_EVENT_DAY, BY_DELIVERY), schemas.SAMPLE_KEY
         )
-        self.metrics = self.table(schemas.METRICS_TABLE, schemas.METRICS, (BY_WINDOW_DAY,), schemas.WINDOW_KEY)
+        self.metrics = self.result_table(schemas.METRICS_TABLE, schemas.METRICS)
         self.anomalies = replace(
-            self.table(schemas.ANOMALIES_TABLE, schemas.ANOMALIES, (BY_WINDOW_DAY,), ("detected_at", *schemas.SERIES)),
+            self.result_table(schemas.ANOMALIES_TABLE, schemas.ANOMALIES, ("detected_at", *schemas.SERIES)),
             bookkeeping=schemas.columns(window_start=schemas.TIME),
         )
         self.quarantine = self.table("quarantined_samples", schemas.QUARANTINE, (BY_DELIVERY,))
         self.refused_lines = self.table("refused_lines", schemas.REFUSED_LINES, (BY_DELIVERY,))
 
+    @property
+    def _layout_note(self) -> str:
+        return f"{self.location}/layout.json"
+
+    def result_table(self, name: str, schema: StructType, order_by: tuple[str, ...] = schemas.WINDOW_KEY) -> Table:
+        """A table of rows that belong to windows. All of these have the same folders, and are updated in step."""
+        by_window = (BY_WINDOW_DAY, BY_WINDOW_HOUR) if self._layout["hourly"] else (BY_WINDOW_DAY,)
+        return self.table(name, schema, by_window, order_by)
+
     def table(
         self, name: str, schema: StructType, partitioning: tuple[Partitioning, ...], order_by: tuple[str, ...] = ()
     ) -> Table:
@@ -58,6 +73,8 @@ class SignalStore:
 
     def create(self) -> "SignalStore":
         """Create the database and the three main tables where they are absent. Existing rows are kept."""
+        if not files.exists(self.spark, self._layout_note):
+            files.write_note(self.spark, self._layout_note, self._layout)
         for table in self.main_tables.values():
             files.make_folder(self.spark, table.location)
         if self.database:

@@ -6,8 +6,9 @@ takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,6 +43,11 @@ def by_day(name: str, time: str) -> Partitioning:
     return Partitioning(name, DateType(), lambda: day_of(time))
 
 
+def by_hour(name: str, time: str) -> Partitioning:
+    """One folder per hour of the day, to go under ``by_day``."""
+    return Partitioning(name, INT, lambda: F.hour(time))
+
+
 def by_bucket(keys: Sequence[str], buckets: int) -> Partitioning:
     """A fixed number of folders, by a hash of ``keys``."""
     return Partitioning("bucket", INT, lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast(INT))
@@ -97,9 +103,34 @@ class Table:
             rows = rows.where(day <= (during.end - MICROSECOND).date())
         return rows.where(during.contains(time)).select(*self.schema.names)
 
+    def read_newest(self, min_rows: int) -> DataFrame:
+        """The newest days of a table kept by day, as many as it takes to have ``min_rows``; older ones are not read."""
+        prefix = f"{self.partition_columns[0]}="
+        days = [name for name in files.child_names(self.spark, self.location) if name.startswith(prefix)]
+        newest, row_count = [], 0
+        for day in sorted(days, reverse=True):
+            if row_count >= min_rows:
+                break
+            newest.append(day)
+            row_count += self.read([day]).count()
+        return self.read(newest)
+
+    def partitions_of_days(self, days: Iterable[date]) -> list[str]:
+        """The folders that hold rows of ``days``, in a table kept by day."""
+        return self.partitions_of(self.scan([f"{self.partition_columns[0]}={day}" for day in days]))
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with those partition columns added that they lack and that can be derived."""
+        missing = [part for part in self.partitioning if part.name not in rows.columns and part.derive]
+        return rows.withColumns({part.name: part.derive() for part in missing})
+
+    def partition_of_row(self) -> Column:
+        """The folder of a row that has the partition columns."""
+        return _folder(self.partition_columns)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in, down to the last partition column that they determine."""
-        placed = self._placed(rows)
+        placed = self.placed(rows)
         known = [name for name in self.partition_columns if name in placed.columns]
         return sorted(row[0] for row in placed.select(*known).distinct().select(_folder(known)).collect())
 
@@ -109,7 +140,7 @@ class Table:
         return self._write(self._in_ranges(rows), "static")["rows"]
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
-        """Make ``rows`` the content of ``partitions``, and leave the other folders as they are."""
+        """Make ``rows`` the content of the folders they fall in, and empty the rest of ``partitions``."""
         self._finish_update()
         return self._replace_partitions(self._in_ranges(rows), partitions)
 
@@ -120,7 +151,7 @@ class Table:
         """
         self._finish_update()
         labelled = rows.withColumn(BY_DELIVERY.name, F.lit(checked_name(delivery_id)))
-        return self._write(self._placed(labelled).select(*self.stored_schema.names), "dynamic")["rows"]
+        return self._write(self.placed(labelled).select(*self.stored_schema.names), "dynamic")["rows"]
 
     def update_once(self, change_id: str, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` by ``change`` of their rows, unless this change has been made before.
@@ -131,7 +162,7 @@ class Table:
         """
         self._finish_update()
         if partitions and not self.has_applied(change_id):
-            changed = self._placed(change(self.scan(partitions))).select(*self.stored_schema.names)
+            changed = self.placed(change(self.scan(partitions))).select(*self.stored_schema.names)
             changed.write.mode("overwrite").parquet(self._staging)
             files.write_note(self.spark, self._staged_note, {"id": change_id, "partitions": list(partitions)})
             self._finish_update()
@@ -162,17 +193,13 @@ class Table:
         blank = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.stored_schema)
         return self.spark.range(0).select(*blank)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        missing = [part for part in self.partitioning if part.name not in rows.columns and part.derive]
-        return rows.withColumns({part.name: part.derive() for part in missing})
-
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Give each task one range of the sort key; the source task breaks ties, so a mass of copies is split."""
-        placed = self._placed(rows).select(*self.stored_schema.names, F.spark_partition_id().alias("_source"))
+        placed = self.placed(rows).select(*self.stored_schema.names, F.spark_partition_id().alias("_source"))
         return placed.repartitionByRange(*self.partition_columns, *self.order_by, "_source").drop("_source")
 
     def _replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
-        filled = F.collect_set(_folder(self.partition_columns)).alias("partitions")
+        filled = F.collect_set(self.partition_of_row()).alias("partitions")
         written = self._write(rows, "dynamic", filled)
         # A dynamic overwrite passes over the folders that get no rows.
         emptied = sorted(set(partitions) - set(written["partitions"]))

@@ -3,7 +3,7 @@
 This is the job for short intervals on a large fleet. Spark holds a window open until the newest sample is a set
 delay past its end, then appends it to the table once and forgets it. The price is that a sample which comes
 after that is not counted here, and neither is one dated before 1970, where the watermark starts. The jobs in
-``grading`` count every sample, but rewrite the days they touch.
+``grading`` count every sample, but rewrite the folders they touch.
 """
 
 from datetime import timedelta

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wavegrade import schemas
-from wavegrade.functions.clock import MINUTE, day_of, micros, micros_between
+from wavegrade.functions.clock import MINUTE, micros, micros_between
 from wavegrade.operators.anomalies import window_anomalies
 from wavegrade.operators.history import alert_changes
 from wavegrade.operators.metrics import in_windows, window_metrics
@@ -16,7 +16,7 @@ from wavegrade.plans.updates import fold_into
 from wavegrade.schemas import DOUBLE, SERIES, TEXT, TIME, WINDOW_KEY, columns
 from wavegrade.session import cached
 from wavegrade.settings import DEFAULT_GRADING, Grading
-from wavegrade.sources.store import BY_EVENT_DAY, BY_WINDOW_DAY, SignalStore
+from wavegrade.sources.store import BY_EVENT_DAY, SignalStore
 from wavegrade.sources.table import BY_DELIVERY, Table
 from wavegrade.streaming.runner import start_job
 
@@ -26,12 +26,12 @@ _WINDOW = columns(window_start=TIME, device_id=TEXT, channel_id=TEXT)
 def current_anomalies(store: SignalStore) -> Table:
     """One row per window that is anomalous by all the samples seen so far."""
     schema = columns(_WINDOW, anomaly_type=TEXT, metric_name=TEXT, metric_value=DOUBLE)
-    return store.table("current_anomalies", schema, (BY_WINDOW_DAY,), WINDOW_KEY)
+    return store.result_table("current_anomalies", schema)
 
 
 def alert_log(store: SignalStore) -> Table:
     """One row per window at which a series' low-ratio alert starts or stops firing."""
-    return store.table("low_snr_alert_log", columns(_WINDOW, state=TEXT, snr_db=DOUBLE), (BY_WINDOW_DAY,), WINDOW_KEY)
+    return store.result_table("low_snr_alert_log", columns(_WINDOW, state=TEXT, snr_db=DOUBLE))
 
 
 def late_samples(store: SignalStore) -> Table:
@@ -40,8 +40,8 @@ def late_samples(store: SignalStore) -> Table:
 
 
 def _closing_windows(store: SignalStore) -> Table:
-    """Each series' last window of each day, which is all that the next day needs to know of it."""
-    return store.table("closing_windows", columns(_WINDOW, snr_db=DOUBLE), (BY_WINDOW_DAY,), SERIES)
+    """Each series' last window in each folder of metrics, which is all that the next folder needs to know."""
+    return store.result_table("closing_windows", columns(_WINDOW, snr_db=DOUBLE), SERIES)
 
 
 def _update_metrics(store: SignalStore, samples: DataFrame, batch_id: str, grading: Grading) -> list[str]:
@@ -66,8 +66,8 @@ def live_anomalies(
     """Keep the metrics and ``current_anomalies``, where rows change or vanish as late samples change a grade."""
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        days = _update_metrics(store, batch, batch_id, grading)
-        current_anomalies(store).replace_partitions(window_anomalies(store.metrics.read(days)), days)
+        folders = _update_metrics(store, batch, batch_id, grading)
+        current_anomalies(store).replace_partitions(window_anomalies(store.metrics.read(folders)), folders)
 
     return start_job("live_anomalies", samples, store, update, every)
 
@@ -78,30 +78,32 @@ def live_alerts(
     """Keep the metrics and the ``alert_log``, in the order of event time whatever the order of arrival."""
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        days = _update_metrics(store, batch, batch_id, grading)
-        if days:
-            _update_alert_log(store, days, grading.min_snr_db)
+        folders = _update_metrics(store, batch, batch_id, grading)
+        if folders:
+            _update_alert_log(store, folders, grading.min_snr_db)
 
     return start_job("live_alerts", samples, store, update, every)
 
 
-def _update_alert_log(store: SignalStore, regraded_days: list[str], min_snr_db: float) -> None:
-    """Rewrite the log for the regraded days, and for each day on which a series goes on from one of them."""
-    closing, day, next_day = _closing_windows(store), F.col("window_date"), F.col("next_date")
-    last = store.metrics.scan(regraded_days).groupBy("window_date", *SERIES).agg(
-        F.max("window_start").alias("window_start"), F.max_by("snr_db", "window_start").alias("snr_db")
-    )
-    closing.replace_partitions(last, regraded_days)
+def _update_alert_log(store: SignalStore, regraded: list[str], min_snr_db: float) -> None:
+    """Rewrite the log in the ``regraded`` folders, and in each folder in which a series goes on from one of them.
 
-    def among(days: list[str], value: Column) -> Column:
-        return value.isin([folder.partition("=")[2] for folder in days])
-
-    linked = closing.scan().withColumn("next_date", F.lead(day).over(Window.partitionBy(*SERIES).orderBy(day)))
-    following = linked.where(among(regraded_days, day) & next_day.isNotNull()).select(next_day.alias("window_date"))
-    days = sorted({*regraded_days, *closing.partitions_of(following)})
-    lead_in = linked.where(among(days, next_day) & ~among(days, day)).select(*closing.schema.names)
-    changes = alert_changes(store.metrics.read(days).select(*closing.schema.names).unionByName(lead_in), min_snr_db)
-    alert_log(store).replace_partitions(changes.where(among(days, day_of("window_start"))), days)
+    The closing windows of other folders lead into these, so that each window still follows its true predecessor.
+    """
+    closing = _closing_windows(store)
+    per_folder = store.metrics.scan(regraded).groupBy(*closing.partition_columns, *SERIES)
+    last = per_folder.agg(F.max(F.struct("window_start", "snr_db")).alias("last")).select(*SERIES, "last.*")
+    closing.replace_partitions(last, regraded)
+
+    folder, next_folder = closing.partition_of_row(), F.col("next_folder")
+    in_time = Window.partitionBy(*SERIES).orderBy("window_start")
+    linked = closing.scan().withColumn("next_folder", F.lead(folder).over(in_time))
+    following = linked.where(folder.isin(regraded)).select(next_folder).dropna().distinct()
+    stale = sorted({*regraded, *(row.next_folder for row in following.collect())})
+    lead_in = linked.where(next_folder.isin(stale) & ~folder.isin(stale)).select(*closing.schema.names)
+    windows = store.metrics.read(stale).select(*closing.schema.names).unionByName(lead_in)
+    changes = alert_log(store).placed(alert_changes(windows, min_snr_db))
+    alert_log(store).replace_partitions(changes.where(folder.isin(stale)), stale)
 
 
 def punctual_metrics(
