@@ -17,14 +17,7 @@ from wavegrade.operators.selection import stratified_sample
 from wavegrade.operators.waveforms import voltage_quantiles
 from wavegrade.queries import dashboards, signals
 from wavegrade.queries.common import metrics_in
-
-EXACT_ACTIVITY = """
-WITH days AS (SELECT DISTINCT event_time::DATE AS day FROM raw_adc_samples)
-SELECT day, count(*) FILTER (is_today), count(DISTINCT series) FILTER (is_today),
-    count(DISTINCT series) FILTER (is_today AND (adc_value <= 0 OR adc_value >= 4095)), count(DISTINCT series)
-FROM (SELECT day, adc_value, (device_id, channel_id) AS series, event_time::DATE = day AS is_today
-      FROM days JOIN raw_adc_samples ON event_time::DATE BETWEEN day - 2 AND day)
-GROUP BY day ORDER BY day"""
+from wavegrade.queries.dashboards_sql import EXACT_ACTIVE_SERIES
 
 
 def _assert_quantiles(samples, estimates) -> None:
@@ -56,7 +49,7 @@ def test_quantiles_of_one_series_merged_from_many_tasks(spark):
 
 def test_active_series_of_a_fleet(spark, fleet_folder, awkward_folder):
     for folder in (fleet_folder, awkward_folder):
-        exact = zip(*(column.to_pylist() for column in run_sql(EXACT_ACTIVITY, folder).columns))
+        exact = zip(*(column.to_pylist() for column in run_sql(EXACT_ACTIVE_SERIES, folder).columns))
         expected = [(day, rows, *(pytest.approx(count, abs=1) for count in counts)) for day, rows, *counts in exact]
         assert rows_of(dashboards.approx_active_series(spark, folder)) == expected
 

@@ -19,6 +19,7 @@ from wavegrade.plans.runs import Run
 from wavegrade.plans.updates import apply_corrections, backfill, merge_late_samples
 from wavegrade.settings import Grading
 from wavegrade.sources.dataset import Dataset
+from wavegrade.sources.table import Table
 
 DAY = 86400
 STEPS = ["start", "append", "check_samples", "publish_metrics", "publish_anomalies", "check_metrics"]
@@ -162,6 +163,18 @@ def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, any_store)
         assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,)] * 2
 
 
+def test_a_correction_first_finishes_the_one_that_crashed_before_it(spark, store, monkeypatch):
+    def crash(*_):
+        raise OSError("stopped before publishing")
+
+    append_samples(store, frame(spark, [sample(voltage=1.0)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="before publishing"):
+        patch.setattr(Table, "_replace_partitions", crash)
+        apply_corrections(store, _delivery(spark, [sample(voltage=2.0), sample(at(1), 2.0)]), "crashed")
+    apply_corrections(store, _delivery(spark, [sample(voltage=3.0)]), "next")
+    assert rows_of(store.samples.read(), "event_time", "voltage") == [(T0, 3.0), (at(1), 2.0)]
+
+
 def test_corrections_replace_all_rows_of_their_key_and_no_others(spark, store):
     append_samples(store, frame(spark, [sample(voltage=1.0), sample(at(1), NAN), sample(at(1), NAN)]), "first")
     append_samples(store, frame(spark, [sample(voltage=1.1)]), "emptied")

@@ -96,13 +96,14 @@ def append(spark: SparkSession, args: Arguments) -> None:
 
 def check(spark: SparkSession, args: Arguments) -> None:
     """Fail unless a table holds a minimum of rows."""
-    rows = _store(spark, args).main_tables[args.table].read()
+    rows = SignalStore(spark, args.store).main_tables[args.table].read()
     print(f"{args.table} has {gates.require_min_rows(args.table, rows, args.min_rows)} rows")
 
 
 def process(spark: SparkSession, args: Arguments) -> None:
     """Grade the stored samples, or only the newest, and replace both result tables."""
     store, during = _store(spark, args), TimeRange(args.since, args.until)
+    store.samples.finish_update()
     if args.latest is not None and during == ALL_TIME:
         stored = store.samples.read_newest(args.latest)
     else:
@@ -140,7 +141,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def panel(spark: SparkSession, args: Arguments) -> None:
     """Compute a dashboard panel or the low-quality alert from the store."""
-    store, during = _store(spark, args), TimeRange(args.since, args.until)
+    store, during = SignalStore(spark, args.store), TimeRange(args.since, args.until)
     metrics = store.metrics.read_between("window_start", during)
     panels = {
         "snr": lambda: monitoring.snr_panel(metrics),
@@ -175,8 +176,12 @@ def query(spark: SparkSession, args: Arguments) -> None:
     _emit(QUERIES[args.name](spark, args.folder), args)
 
 
-def _store_options(parser: argparse.ArgumentParser) -> None:
+def _location_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the store's folder")
+
+
+def _store_options(parser: argparse.ArgumentParser) -> None:
+    _location_option(parser)
     parser.add_argument("--database", help="also keep the tables in the catalog, in a database of this name")
 
 
@@ -237,7 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--format", choices=["parquet", *PARSERS], default="parquet")
     option("--strict", action="store_true", help="fail on any invalid row, before anything is written")
 
-    option = command(check, _store_options)
+    option = command(check, _location_option)
     option("--table", required=True, choices=[schemas.SAMPLES_TABLE, schemas.METRICS_TABLE, schemas.ANOMALIES_TABLE])
     option("--min-rows", type=int, default=1)
 
@@ -255,7 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("first_day", type=date.fromisoformat)
     option("end_day", type=date.fromisoformat, help="excluded")
 
-    option = command(panel, _store_options, _range_options, _output_option)
+    option = command(panel, _location_option, _range_options, _output_option)
     option("name", choices=["snr", "rms", "noise", "anomalies", "alert"])
     option("--min-snr-db", type=float, default=DEFAULT_GRADING.min_snr_db)
 

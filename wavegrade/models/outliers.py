@@ -7,11 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import SECOND
+from wavegrade.functions.clock import timestamp
 from wavegrade.operators.metrics import grade, in_windows, summarise
 from wavegrade.operators.thresholds import has_only_tag
 from wavegrade.schemas import WINDOW_KEY
-from wavegrade.settings import TimeRange
+from wavegrade.session import materialize
 from wavegrade.sources import files
 
 FEATURES = ("mean_voltage", "noise_level", "peak_to_peak")
@@ -76,10 +76,8 @@ def score(profile: HealthyProfile, features: DataFrame, limit: float = 4.0) -> D
 
 def train_and_score(samples: DataFrame, cutoff: datetime, location: str) -> DataFrame:
     """Learn the profile from the windows before ``cutoff``, save it under ``location``, and score the later ones."""
-    earlier, later = (
-        window_features(samples.where(part.of_whole_windows(SECOND).contains("event_time")))
-        for part in (TimeRange(end=cutoff), TimeRange(start=cutoff))
-    )
-    profile = HealthyProfile.learn(earlier)
+    features = materialize(window_features(samples))
+    is_earlier = F.col("window_start") < timestamp(cutoff)
+    profile = HealthyProfile.learn(features.where(is_earlier))
     profile.save(samples.sparkSession, location)
-    return score(profile, later)
+    return score(profile, features.where(~is_earlier))

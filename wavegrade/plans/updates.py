@@ -74,6 +74,8 @@ def backfill(
     store: SignalStore, first_day: date, end_day: date, grading: Grading, detected_at: datetime | None = None
 ) -> Published:
     """Regrade the days from ``first_day`` up to, not including, ``end_day``, and replace only their results."""
+    store.samples.finish_update()
+    store.metrics.finish_update()
     during = TimeRange(datetime.combine(first_day, time()), datetime.combine(end_day, time()))
     samples = store.samples.read_between("event_time", during.of_whole_windows(grading.window))
     days = [first_day + timedelta(offset) for offset in range((end_day - first_day).days)]
@@ -91,6 +93,7 @@ def apply_corrections(store: SignalStore, delivery: DataFrame, delivery_id: str
     """
     delivery_id = delivery_id or new_delivery_id()
     table, key = store.samples, list(SAMPLE_KEY)
+    table.finish_update()
     quarantine(store, delivery, delivery_id)
     winners = materialize(latest_versions(valid_rows(delivery)))
     corrected = broadcast_if_small(winners.select(*key))

@@ -97,3 +97,15 @@ SELECT site, min(window_start) AS incident_start, max(window_start) + INTERVAL 1
     count(*) AS window_count, count(DISTINCT device_id) AS device_count,
     count(DISTINCT (device_id, channel_id)) AS series_count
 FROM numbered GROUP BY site, incident HAVING device_count >= 2"""
+
+# The true numbers that the sketches of active series estimate.
+EXACT_ACTIVE_SERIES = f"""
+WITH days AS (SELECT DISTINCT event_time::DATE AS day FROM raw_adc_samples),
+recent AS (
+    SELECT day, adc_value, (device_id, channel_id) AS series, event_time::DATE = day AS is_today
+    FROM days JOIN raw_adc_samples ON event_time::DATE BETWEEN day - 2 AND day)
+SELECT day AS event_date, count(*) FILTER (is_today) AS row_count,
+    count(DISTINCT series) FILTER (is_today) AS active_series,
+    count(DISTINCT series) FILTER (is_today AND {IS_CLIPPED}) AS clipping_series,
+    count(DISTINCT series) AS active_series_3d
+FROM recent GROUP BY day ORDER BY day"""

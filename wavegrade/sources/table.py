@@ -136,12 +136,12 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, also if there are none. Returns how many were written."""
-        self._finish_update()
+        self.finish_update()
         return self._write(self._in_ranges(rows), "static")["rows"]
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Make ``rows`` the content of the folders they fall in, and empty the rest of ``partitions``."""
-        self._finish_update()
+        self.finish_update()
         return self._replace_partitions(self._in_ranges(rows), partitions)
 
     def append(self, rows: DataFrame, delivery_id: str) -> int:
@@ -149,7 +149,7 @@ class Table:
 
         Earlier files are not touched, and nothing is shuffled: each task sorts and writes what it has read.
         """
-        self._finish_update()
+        self.finish_update()
         labelled = rows.withColumn(BY_DELIVERY.name, F.lit(checked_name(delivery_id)))
         return self._write(self.placed(labelled).select(*self.stored_schema.names), "dynamic")["rows"]
 
@@ -160,15 +160,22 @@ class Table:
         the new rows are first staged beside the table, and whichever write comes next finishes publishing them.
         Rows that the change leaves alone are copied without a shuffle.
         """
-        self._finish_update()
-        if partitions and not self.has_applied(change_id):
+        self.finish_update()
+        if partitions and not self._has_applied(change_id):
             changed = self.placed(change(self.scan(partitions))).select(*self.stored_schema.names)
             changed.write.mode("overwrite").parquet(self._staging)
             files.write_note(self.spark, self._staged_note, {"id": change_id, "partitions": list(partitions)})
-            self._finish_update()
+            self.finish_update()
 
-    def has_applied(self, change_id: str) -> bool:
-        """Whether ``update_once`` has completed this change."""
+    def finish_update(self) -> None:
+        """Publish the update that a crash left staged, if there is one. Every write does this first."""
+        staged = files.read_note(self.spark, self._staged_note)
+        if staged and not self._has_applied(staged["id"]):
+            rows = self.spark.read.schema(self.stored_schema).parquet(self._staging)
+            self._replace_partitions(rows, staged["partitions"])
+            files.write_note(self.spark, self._applied_note(staged["id"]), staged["partitions"])
+
+    def _has_applied(self, change_id: str) -> bool:
         return files.exists(self.spark, self._applied_note(change_id))
 
     @property
@@ -182,13 +189,6 @@ class Table:
     def _applied_note(self, change_id: str) -> str:
         return f"{self.location}.changes/applied/{checked_name(change_id)}"
 
-    def _finish_update(self) -> None:
-        staged = files.read_note(self.spark, self._staged_note)
-        if staged and not self.has_applied(staged["id"]):
-            rows = self.spark.read.schema(self.stored_schema).parquet(self._staging)
-            self._replace_partitions(rows, staged["partitions"])
-            files.write_note(self.spark, self._applied_note(staged["id"]), staged["partitions"])
-
     def _no_rows(self) -> DataFrame:
         blank = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.stored_schema)
         return self.spark.range(0).select(*blank)
