@@ -1 +1,5 @@
-"""Operators take DataFrames and return DataFrames; they read and write no tables of their own."""
+"""Operators take DataFrames and return DataFrames.
+
+They touch no table of the store. Those that need an intermediate result more than once, or a measured size,
+compute it when they are called and keep it in the shared folder.
+"""

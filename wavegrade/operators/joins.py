@@ -16,7 +16,7 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     """Mark a flat ``frame`` for broadcast if its rows measure at most ``limit_bytes``; else leave it to a shuffle.
 
     Adaptive execution also finds small sides, but only once it has shuffled the large one. Measuring runs
-    the frame, so it should be cached or materialised.
+    the frame, so it should be stored, cached or materialised.
     """
     texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
     row_bytes = sum(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wavegrade.functions.clock import HOUR, MINUTE, SECOND, micros, period_start, to_micros
 from wavegrade.functions.numeric import ceil_to, is_finite, root_mean_square
 from wavegrade.operators.anomalies import FINDING, anomalous_windows, window_anomalies
+from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import in_windows
 from wavegrade.operators.ordering import with_position
 from wavegrade.operators.timelines import with_greatest_so_far
@@ -76,7 +77,7 @@ def rule_breaches(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     """Per alert rule and series: how often, from when to when, and how badly its windows breached the rule.
 
     Rules that are switched off, incomplete, or name an unknown metric or comparison are ignored. Windows
-    are unpivoted and meet their rules by metric name; Spark broadcasts the rules if their size allows.
+    are unpivoted and meet their rules by metric name, without a shuffle as long as the rules measure small.
     """
     usable = rules.where(F.col("enabled") & F.col("comparison").isin("<", ">") & is_finite("threshold"))
     conditions = usable.select("rule_id", "metric_name", "threshold", (F.col("comparison") == "<").alias("is_floor"))
@@ -84,7 +85,7 @@ def rule_breaches(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     values = measured.unpivot(list(WINDOW_KEY), list(ALERT_METRICS), "metric_name", "value")
     value, threshold, is_floor = F.col("value"), F.col("threshold"), F.col("is_floor")
     return (
-        values.join(conditions, "metric_name")
+        values.join(broadcast_if_small(conditions), "metric_name")
         .where(F.when(is_floor, value < threshold).otherwise(value > threshold))
         .groupBy("rule_id", *SERIES, "is_floor")
         .agg(

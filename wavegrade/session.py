@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -67,6 +69,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame of ``schema``; unlike one from ``createDataFrame``, it starts no Python task."""
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that multiply their rows and must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from wavegrade.functions.clock import MICROSECOND, day_of
 from wavegrade.schemas import INT, TEXT, columns
+from wavegrade.session import no_rows
 from wavegrade.settings import TimeRange
 from wavegrade.sources import files
 
@@ -87,7 +88,7 @@ class Table:
         """All rows, or those of ``partitions``, with all stored columns. Other folders are not even listed."""
         paths = files.existing_children(self.spark, self.location, [""] if partitions is None else list(partitions))
         if not paths:
-            return self._no_rows()
+            return no_rows(self.spark, self.stored_schema)
         return self.spark.read.schema(self.stored_schema).option("basePath", self.location).parquet(*paths)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -189,10 +190,6 @@ class Table:
     def _applied_note(self, change_id: str) -> str:
         return f"{self.location}.changes/applied/{checked_name(change_id)}"
 
-    def _no_rows(self) -> DataFrame:
-        blank = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.stored_schema)
-        return self.spark.range(0).select(*blank)
-
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Give each task one range of the sort key; the source task breaks ties, so a mass of copies is split."""
         placed = self.placed(rows).select(*self.stored_schema.names, F.spark_partition_id().alias("_source"))
@@ -204,7 +201,7 @@ class Table:
         # A dynamic overwrite passes over the folders that get no rows.
         emptied = sorted(set(partitions) - set(written["partitions"]))
         for folder in files.existing_children(self.spark, self.location, emptied):
-            self._no_rows().drop(*self.partition_columns).write.mode("overwrite").parquet(folder)
+            no_rows(self.spark, columns(self.schema, self.bookkeeping)).write.mode("overwrite").parquet(folder)
         return written["rows"]
 
     def _write(self, rows: DataFrame, overwrite_mode: str, *also_observed: Column) -> dict:
