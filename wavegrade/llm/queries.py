@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavegrade.llm import byte_bpe, quality, secret_scan, token_counts, top_k
+from wavegrade.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    quality,
+    secret_scan,
+    token_counts,
+    top_k,
+)
 from wavegrade.llm.corpus import Corpus, tokenizer_file
+from wavegrade.llm.language_model import train_language_model
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -83,3 +94,32 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product after quantising."""
     vectors = Corpus(spark, folder).embeddings().select("vec_id", top_k.quantize(F.col("embedding")).alias("vector"))
     return top_k.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, how many of their words, and of which items?"""
+    corpus = Corpus(spark, folder)
+    return decontamination.benchmark_overlaps(corpus.documents(), corpus.benchmark()).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _digest(F.col("item_ids"), ",").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which class of near copies is each document in, and is it the one to keep?"""
+    return near_duplicates.near_duplicate_classes(Corpus(spark, folder).documents())
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are at most one edit from an earlier line of the corpus."""
+    return line_dedup.dedup_lines(Corpus(spark, folder).documents().select("doc_id", "text"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """What language is each page in? The text model is learnt from the documents, whose languages are known."""
+    corpus = Corpus(spark, folder)
+    return language_id.identify_languages(corpus.pages(), train_language_model(corpus.documents()))
