@@ -11,10 +11,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -37,7 +39,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A task remembers so many merged pre-tokens, of at most so many bytes each.
 _REMEMBERED, _REMEMBERED_BYTES = 400_000, 64
-_REPLACEMENT = "�".encode()
+_REPLACEMENT = "\ufffd".encode()
+_UNASSIGNED = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -49,23 +52,35 @@ class Vocabulary:
     # The bytes of each id, then those that stand for an unknown id.
     spellings: pa.Array
     pattern: str
+    # The letters and digits that are newer than the Unicode tables which the vocabulary is used with.
+    too_new: frozenset[str]
 
-    @classmethod
-    def of(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
-        spellings = [_REPLACEMENT] * (max(ranks.values()) + 2)
-        for token, rank in ranks.items():
-            spellings[rank] = token
-        whole_tokens = PerfectHash.of(list(ranks), list(ranks.values()))
-        return cls(dict(ranks), whole_tokens, pa.array(spellings, pa.large_binary()), pattern)
 
-    @classmethod
-    def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """From a rank file: on each line a token in base64 and its rank."""
-        with open(path, "rb") as lines:
-            entries = [line.split() for line in lines if line.strip()]
-        return cls.of({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+def _too_new_characters() -> frozenset[str]:
+    """Those that ``regex`` knows as letters or digits while tiktoken, whose splits define the ids, does not yet."""
+    kind = r"[\p{L}\p{N}]"
+    known = regex.findall(kind, np.arange(0x110000, dtype=np.uint32).tobytes().decode("utf-32-le", "ignore"))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("letters", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(known) - frozenset(bytes(matcher.encode_ordinary("".join(known))).decode())
+
+
+def vocabulary_of(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    """From the rank of each token, and a pattern whose matches cover any text."""
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for every byte")
+    spellings = [_REPLACEMENT] * (max(ranks.values()) + 2)
+    for token, rank in ranks.items():
+        spellings[rank] = token
+    whole_tokens = PerfectHash.of(list(ranks), list(ranks.values()))
+    return Vocabulary(dict(ranks), whole_tokens, pa.array(spellings, pa.large_binary()), pattern, _too_new_characters())
+
+
+def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    """From a rank file: on each line a token in base64 and its rank."""
+    with open(path, "rb") as lines:
+        entries = [line.split() for line in lines if line.strip()]
+    return vocabulary_of({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
 def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> array:
@@ -88,17 +103,29 @@ def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> array:
     return array("i", [ranks[piece[start:end]] for start, end in enumerate(end_of) if end])
 
 
-class _Encoder:
+class Encoder:
     """One task's encoder; each distinct pre-token of a chunk is looked up once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._whole_tokens = vocabulary.whole_tokens
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._find_all = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
+        self._too_new = vocabulary.too_new
+        self._masks = dict.fromkeys(map(ord, vocabulary.too_new), _UNASSIGNED)
+        self._first_lead_byte = min(vocabulary.too_new, default=chr(0x10FFFF)).encode()[0]
         self._merge = partial(merge_bytes, vocabulary.ranks)
         self._recall = lru_cache(_REMEMBERED)(self._merge)
 
+    def _split(self, text: str) -> list[str]:
+        """Characters that are too new are split as unassigned ones are."""
+        if self._too_new.isdisjoint(text):
+            return self._find_all(text)
+        ends = accumulate(map(len, self._find_all(text.translate(self._masks))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+
     def __call__(self, texts: pa.Array) -> pa.Array:
-        split = pa.array([self._split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
+        may_be_too_new = bytes_of(texts)[0].max(initial=0) >= self._first_lead_byte
+        split_text = self._split if may_be_too_new else self._find_all
+        split = pa.array([split_text(text) for text in texts.to_pylist()], pa.list_(pa.string()))
         pieces, piece_offsets = lists_of(split)
         coded = pieces.dictionary_encode()
         distinct, occurrences = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
@@ -134,7 +161,7 @@ def encode(
     """
 
     def start() -> Describer:
-        encoder = _Encoder(vocabulary)
+        encoder = Encoder(vocabulary)
 
         def describe(texts: pa.Array) -> list[pa.Array]:
             ids = encoder(texts)

@@ -30,7 +30,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-class _Pass:
+class ForwardPass:
     """The network applied to the passages of some documents, with what its gradient needs."""
 
     def __init__(self, weights: Weights, features: np.ndarray, offsets: np.ndarray):
@@ -67,7 +67,7 @@ class _Pass:
         }
 
 
-def _initial_weights(random: np.random.Generator) -> Weights:
+def initial_weights(random: np.random.Generator) -> Weights:
     shapes = {
         "encoder": (FEATURES, _ENCODING),
         "content": (_ENCODING, _ATTENTION),
@@ -81,12 +81,12 @@ def _initial_weights(random: np.random.Generator) -> Weights:
 def _fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seed: int) -> Weights:
     """Adam on batches of documents, with weight decay and a rate that falls to zero."""
     random = np.random.default_rng(seed)
-    weights = _initial_weights(random)
+    weights = initial_weights(random)
     means, squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
     sizes = np.diff(offsets)
     for step in range(1, _STEPS + 1 if len(labels) else 0):
         batch = random.integers(len(labels), size=_DOCUMENTS_PER_STEP)
-        applied = _Pass(weights, features[positions_in(offsets[batch], sizes[batch])], offsets_of(sizes[batch]))
+        applied = ForwardPass(weights, features[positions_in(offsets[batch], sizes[batch])], offsets_of(sizes[batch]))
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for name, gradient in applied.gradient(labels[batch]).items():
             if name in ("encoder", "output"):
@@ -166,7 +166,7 @@ def score_quality(
     def start() -> Describer:
         def describe(texts: pa.Array) -> list[pa.Array | np.ndarray]:
             features, offsets = passage_features(texts, model.passage_words)
-            applied = _Pass(model.weights, (features - model.centre) / model.spread, offsets)
+            applied = ForwardPass(model.weights, (features - model.centre) / model.spread, offsets)
             return [applied.scores, list_array(applied.attention.astype(np.float32), offsets)]
 
         return describe

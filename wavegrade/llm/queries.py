@@ -69,7 +69,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, with digests of both results."""
-    vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_VOCABULARY))
+    vocabulary = byte_bpe.read_vocabulary(tokenizer_file(BYTE_VOCABULARY))
     return byte_bpe.encode(Corpus(spark, folder).documents(), vocabulary, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
