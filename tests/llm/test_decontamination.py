@@ -19,7 +19,8 @@ def brute_force(text: str | None, items: list[tuple], window: int, width: int, c
         for first in range(len(sought) - size + 1 if size else 0):
             for start in range(len(words) - size + 1):
                 places = range(size - span + 1)
-                same = sum(words[start + at : start + at + span] == sought[first + at : first + at + span] for at in places)
+                here, there = words[start : start + size], sought[first : first + size]
+                same = sum(here[at : at + span] == there[at : at + span] for at in places)
                 if same >= math.ceil(containment * len(places) - 1e-9):
                     hit |= set(range(start, start + size))
                     found |= {str(item_id)} - {"None"}
@@ -37,7 +38,8 @@ def test_hits_are_those_of_a_brute_force_search(spark, window, width, containmen
     items = [(n, few_words(draw.randint(7, 14))) for n in range(12)]
     items += [(20, long_item), (100, long_item), (100, long_item), (21, "TWICE"), (22, "no, id"), (None, "another")]
     items += [(23, None), (24, "..."), (25, "d d é d")]
-    rows = [row for row in ODD_ROWS if len(row[1] or "") < 30_000] + [(200 + n, few_words(draw.randint(1, 40))) for n in range(80)]
+    rows = [row for row in ODD_ROWS if len(row[1] or "") < 30_000]
+    rows += [(200 + n, few_words(draw.randint(1, 40))) for n in range(80)]
     rows += [(300, f"{prose(8, 9)}\n{long_item.replace(' ', ' - ')} end"), (301, " ".join(long_item.split()[:9]))]
     documents = frame(spark, rows).withColumns({name: F.lit("clash") for name in ("n_words", "order_id", "shingle")})
     found = benchmark_overlaps(documents, frame(spark, items, ITEMS), window, width, containment).collect()

@@ -54,16 +54,19 @@ def test_markup_that_every_page_shares_counts_for_little(spark, model):
 
 
 def test_a_page_does_not_vote_for_its_own_prior(spark, model):
-    rows = [(n, f"https://site{n}.test/", page(TEXTS["en"])) for n in range(5)] + [(9, "https://x.test/", page(TEXTS["de"]))]
+    rows = [(n, f"https://site{n}.test/", page(TEXTS["en"])) for n in range(5)]
+    rows += [(9, "https://x.test/", page(TEXTS["de"]))]
     found = identify_languages(frame(spark, rows, PAGES), model, strength=0.1).where("page_id = 9").first()
     assert (found.lang, found.host_lang) == ("de", "en")
 
 
 def test_odd_rows_and_empty_tables(spark, model):
-    rows = [(None, None, None), (1, "", "<" * 50_000), (2, "x", "<script>" * 20_000), (3, "y", page(TEXTS["de"] * 9_000))]
+    rows = [(None, None, None), (1, "", "<" * 50_000), (2, "x", "<script>" * 20_000)]
+    rows += [(3, "y", page(TEXTS["de"] * 9_000))]
     pages = frame(spark, rows + rows[:2], PAGES).withColumns({"lang": F.lit("clash"), "text": F.lit("clash")})
     found = identify_languages(pages, model).collect()
     assert Counter(row.page_id for row in found) == Counter([None, None, 1, 1, 2, 3])
     assert all(row.lang == "de" and 0 < row.confidence <= 1 for row in found)
     assert identify_languages(frame(spark, [], PAGES), model).count() == 0
-    assert {row.lang for row in identify_languages(pages, train_language_model(frame(spark, [], LABELLED))).collect()} == {"und"}
+    untrained = train_language_model(frame(spark, [], LABELLED))
+    assert {row.lang for row in identify_languages(pages, untrained).collect()} == {"und"}

@@ -57,7 +57,8 @@ def test_odd_rows(spark):
     long_line = prose(3, 15_000)
     rows = [(None, "a line without an id\nshared by many"), (1, None), (2, ""), (3, "shared by many\n\nown")]
     rows += [(3, "shared by many\n\nown"), (4, long_line), (5, long_line[:40_000] + long_line[40_001:]), (6, " own ")]
-    documents = frame(spark, rows).select("*", *(F.lit(name).alias(name) for name in ("row", "lines", "n_lines", "a.b")))
+    clashing = ("row", "lines", "n_lines", "a.b")
+    documents = frame(spark, rows).select("*", *(F.lit(name).alias(name) for name in clashing))
     found = dedup_lines(documents)
     assert found.columns == ["doc_id", "text", "row", "lines", "a.b", "n_lines", "n_removed"]
     assert sorted(((row.doc_id, row.text, row.n_removed) for row in found.collect()), key=repr) == [

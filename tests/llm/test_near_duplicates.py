@@ -50,11 +50,13 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, tile_seats):
     for step in range(12):
         chain.append(reworded(chain[-1], 2, step))
     texts = [crowd] * 5 + [reworded(crowd, 1 + seed % 5, seed) for seed in range(50)] + chain
-    texts += [f"{passage} {prose(seed, 4 + seed % 9)}" for seed in range(20, 45)] + [prose(seed, 50) for seed in range(50, 70)]
+    texts += [f"{passage} {prose(seed, 4 + seed % 9)}" for seed in range(20, 45)]
+    texts += [prose(seed, 50) for seed in range(50, 70)]
     texts += [f"{prose(6, 7)} " * repeats + prose(7, 30) for repeats in (1, 2, 20, 22)]
     random.Random(0).shuffle(texts)
     bags = list(map(bag, texts))
-    links = [pair for pair in combinations(range(len(texts)), 2) if probability_jaccard(*(bags[n] for n in pair)) >= 0.8 - 1e-9]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(one, other) for one, other in pairs if probability_jaccard(bags[one], bags[other]) >= 0.8 - 1e-9]
     found = near_duplicate_classes(frame(spark, list(enumerate(texts))), Similarity(tile_seats=tile_seats)).collect()
     assert {row.doc_id: row.class_id for row in found} == least_of_components(list(range(len(texts))), links)
     assert all(row.is_kept == (row.doc_id == row.class_id) for row in found)

@@ -24,7 +24,8 @@ def with_junk(seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     documents = frame(spark, [*((seed, with_junk(seed)) for seed in range(200)), (0, with_junk(0)), (None, "x")])
-    labels = frame(spark, [*((seed, 1 - seed % 2) for seed in range(200)), (None, 0), (2, None), (4, 9), (6, 1)], LABELS)
+    odd_labels = [(None, 0), (2, None), (4, 9), (6, 1)]
+    labels = frame(spark, [*((seed, 1 - seed % 2) for seed in range(200)), *odd_labels], LABELS)
     return quality.train_quality_model(documents.withColumn("label", F.lit("clash")), labels)
 
 

@@ -46,7 +46,8 @@ def test_line_deduplication_runs_no_python(spark, fleet_folder):
 
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, fleet_folder):
     corpus = Corpus(spark, fleet_folder)
-    clean = corpus.documents().join(corpus.labels().where("quality = 1"), "doc_id").where("n_chars BETWEEN 2000 AND 4000")
+    clean = corpus.documents().where("n_chars BETWEEN 2000 AND 4000")
+    clean = clean.join(corpus.labels().where("quality = 1"), "doc_id")
     clean = clean.join(queries.benchmark_contamination(spark, fleet_folder).where("NOT contaminated"), "doc_id")
     first, second, third = (" ".join(row.text.split()) for row in clean.orderBy("doc_id").limit(3).collect())
     item = corpus.benchmark().orderBy("item_id").first().text

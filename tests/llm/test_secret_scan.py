@@ -49,7 +49,8 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(spark, model):
     draw = random.Random(8)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_lowercase]
     keys = ["".join(draw.choices(alphabets[n % 3], k=24)) for n in range(300)]
-    styles = ["_".join, "-".join, "".join, lambda words: "".join(map(str.title, words)), lambda words: "_".join(words).upper()]
+    styles = ["_".join, "-".join, "".join]
+    styles += [lambda words: "".join(map(str.title, words)), lambda words: "_".join(words).upper()]
     names = [styles[n % 5](prose(5000 + n, 7).replace("é", "e").split()) for n in range(300)]
     texts = frame(spark, [(n, f"é see {token} here") for n, token in enumerate(keys + names)])
     flagged = {row.doc_id: row.spans[0] for row in find_secrets(texts, model).collect() if row.spans}

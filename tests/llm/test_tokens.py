@@ -60,13 +60,15 @@ def test_odd_rows_encode_as_tiktoken_does_and_decode_again(spark, vocabulary, en
     for row in found:
         assert row.ids == encoding.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()
-    assert all(row.decoded == (row.text or "").encode() for row in byte_bpe.decode(encoded, vocabulary, ["text"]).collect())
+    decoded = byte_bpe.decode(encoded, vocabulary, ["text"]).collect()
+    assert all(row.decoded == (row.text or "").encode() for row in decoded)
 
 
 def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary, encoding):
     points = [point for point in range(0x110000) if not 0xD800 <= point < 0xE000]
     # A letter or digit leaves the contraction after it whole; a sign takes the apostrophe, and a space stays apart.
-    texts = [f"{chr(point)}'s" for point in points if point < 0x40000] + [f"  {chr(point)}" for point in points[:0x3100]]
+    texts = [f"{chr(point)}'s" for point in points if point < 0x40000]
+    texts += [f"  {chr(point)}" for point in points[:0x3100]]
     encoded = byte_bpe.Encoder(vocabulary)(pa.array(texts)).to_pylist()
     assert [text for text, ids in zip(texts, encoded, strict=True) if ids != encoding.encode_ordinary(text)] == []
 

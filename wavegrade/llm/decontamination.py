@@ -73,11 +73,8 @@ def _corpus_frequencies(documents: DataFrame, widths: Sequence[int], wanted: np.
 def _prefixes(documents: DataFrame, windows: DataFrame, widths: Sequence[int], min_containment: float) -> DataFrame:
     """The rarest shingles of each distinct window, with their offsets in it."""
     required = F.ceil(F.size("shingles") * min_containment - 1e-9)
-    tokens = (
-        windows.drop("item_id")
-        .distinct()
-        .select("window", "size", "width", required.alias("required"), F.posexplode("shingles").alias("offset", "shingle"))
-    )
+    distinct = windows.drop("item_id").distinct().withColumn("required", required)
+    tokens = distinct.select("window", "size", "width", "required", F.posexplode("shingles").alias("offset", "shingle"))
     frequencies = _corpus_frequencies(documents, widths, filter_of(tokens, "shingle"))
     rarity = Window.partitionBy("window").orderBy(F.coalesce("occurrences", F.lit(0)), "shingle", "offset")
     ranked = tokens.join(frequencies, "shingle", "left").withColumn("rank", F.row_number().over(rarity))
@@ -168,11 +165,12 @@ def benchmark_overlaps(
     hit = F.col("hit")
     starts = F.filter(hit, lambda word, at: ~F.get(hit, at - 1).eqNullSafe(word - 1))
     lasts = F.filter(hit, lambda word, at: ~F.get(hit, at + 1).eqNullSafe(word + 1))
+    spans = F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
     return gathered.withColumn("hit", F.array_sort(F.array_distinct(covered))).select(
         "doc_id",
         "n_words",
         F.size(hit).cast("long").alias("n_hit"),
-        F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end"))).alias("spans"),
+        spans.alias("spans"),
         "item_ids",
     )
 

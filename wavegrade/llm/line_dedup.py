@@ -98,8 +98,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         length, at, deleted = _characters("wide"), F.col("at"), F.col("deleted")
         places = F.sequence(length - F.col("tail"), length) if edit else F.filter("positions", lambda p: p <= length)
         holes = variants.select("*", F.explode(places).alias("at"))
-        punched = holes.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("deleted")).where(at + deleted <= length)
-        variants = punched.select(
+        punched = holes.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("deleted"))
+        variants = punched.where(at + deleted <= length).select(
             *_PLACE,
             (F.col("head") if edit else at).alias("head"),
             (length - at - deleted).alias("tail"),
@@ -144,7 +144,7 @@ def _deduplicated(documents: DataFrame, max_edits: int, min_chars: int) -> DataF
     )
     text, lines = F.col("row.text"), F.col("lines")
     rows = identified_rows(documents).dropDuplicates(IDENTITY).join(staying, list(IDENTITY), "left")
-    split = rows.select("row", F.coalesce("staying", F.array()).alias("staying"), F.split(whole_text(text), "\n").alias("lines"))
+    split = rows.withColumns({"staying": F.coalesce("staying", F.array()), "lines": F.split(whole_text(text), "\n")})
     blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda no: ~_has_content(F.get(lines, no)))
     kept = F.transform(F.sort_array(F.concat("staying", "blank")), lambda no: F.get(lines, no))
     n_lines = F.size(lines) - F.size("blank")

@@ -175,7 +175,8 @@ def _seats_across_tiles(members: DataFrame, roots: DataFrame, similarity: Simila
     """For buckets that are still in several classes: all pairs of tiles, but for those within the largest class."""
     labelled = members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
     classes = labelled.groupBy("bucket", "label").agg(F.sum("seats").alias("seats"))
-    largest = classes.groupBy("bucket").agg(F.max(F.struct("seats", "label")).alias("main"), F.sum("seats").alias("all"))
+    totals = F.max(F.struct("seats", "label")).alias("main"), F.sum("seats").alias("all")
+    largest = classes.groupBy("bucket").agg(*totals)
     divided = largest.where(F.col("all") > F.col("main.seats")).select(
         "bucket",
         F.col("main.label").alias("main_label"),

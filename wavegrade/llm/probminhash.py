@@ -39,7 +39,8 @@ class Bags:
         firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         keys = keys[firsts]
         offsets = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << _SHINGLE_BITS)
-        return cls(keys & ((np.uint64(1) << _SHINGLE_BITS) - np.uint64(1)), np.diff(firsts, append=len(hashes)), offsets)
+        elements = keys & ((np.uint64(1) << _SHINGLE_BITS) - np.uint64(1))
+        return cls(elements, np.diff(firsts, append=len(hashes)), offsets)
 
     def fingerprints(self) -> np.ndarray:
         """Equal for texts with the same shingles and weights."""

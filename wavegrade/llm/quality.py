@@ -54,7 +54,8 @@ class ForwardPass:
         by_relevance = share * ((encoded - self._pooled[owner]) @ weights["output"])
         by_gated = np.outer(by_relevance, weights["attention"])
         by_content, by_gate = by_gated * gate * (1 - content**2), by_gated * content * gate * (1 - gate)
-        by_encoded = np.outer(share, weights["output"]) + by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_attention = by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoded = np.outer(share, weights["output"]) + by_attention
         by_input = by_encoded * (1 - encoded**2)
         return {
             "encoder": self._features.T @ by_input,

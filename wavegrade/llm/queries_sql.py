@@ -1,14 +1,14 @@
 """DuckDB SQL that states what some of the queries return; the tests compare them with it."""
 
-_WORDS = r"regexp_extract_all(translate(coalesce(text, ''), {upper}, {lower}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')".format(
-    upper="'ABCDEFGHIJKLMNOPQRSTUVWXYZ'", lower="'abcdefghijklmnopqrstuvwxyz'"
-)
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, size, unnest([words[start : start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS phrase
+    SELECT item_id, size,
+           unnest([words[start : start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS phrase
     FROM items WHERE size > 0),
 stretches AS (
     SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,

@@ -124,7 +124,8 @@ def _spans(text: str, model: RandomnessModel, min_log_ratio: float) -> list[tupl
     passed = 0
     for run in _KEY_RUN.finditer(text):
         start, end = run.span()
-        inner = [(kind, *m.span(), None) for kind, form in _WITHIN_RUNS.items() for m in form.finditer(text, start, end)]
+        matches = ((kind, found) for kind, form in _WITHIN_RUNS.items() for found in form.finditer(text, start, end))
+        inner = [(kind, *found.span(), None) for kind, found in matches]
         spans += inner
         while passed < len(assigned) and assigned[passed][1] < end:
             passed += 1

@@ -127,7 +127,8 @@ def top_k(
 
     def dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         home = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")
-        return vectors.select("*", home.alias(own), F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+        return vectors.select("*", home.alias(own), everywhere.alias(other))
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):

@@ -109,12 +109,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame, eras: int = 16) -> Data
     lookups = distinct.select(*capture, _era("fetched_at", starts).alias("era"), patterns.alias("pattern"))
     in_force = (F.col("valid_from") <= fetched) & F.coalesce(fetched < F.col("valid_to"), F.lit(True))
     evidence = ("list_name", "pattern", "action", "valid_from", "valid_to")
-    matches = (
-        likely_among(lookups, pieces, "pattern")
-        .join(pieces, ["pattern", "era"])
-        .where(in_force)
-        .select(*capture, F.struct("labels", "segments", _strength("action").alias("strength"), *evidence).alias("match"))
-    )
+    match = F.struct("labels", "segments", _strength("action").alias("strength"), *evidence).alias("match")
+    listed = likely_among(lookups, pieces, "pattern").join(pieces, ["pattern", "era"])
+    matches = listed.where(in_force).select(*capture, match)
     decided = distinct.unionByName(matches, allowMissingColumns=True).groupBy(*capture)
     return decided.agg(F.max("match").alias("match"), F.count("match").alias("n_matches")).select(
         *capture,
