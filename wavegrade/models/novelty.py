@@ -65,7 +65,10 @@ Profile = Mapping[str, tuple[float, float]]
 
 
 def capture_shapes(samples: DataFrame) -> DataFrame:
-    """The shape measures and ``tag`` of every capture; one longer than a second gets a row for each second."""
+    """The shape measures and ``tag`` of every capture; one longer than a second gets a row for each second.
+
+    A capture with too few instants to fit a tone to has only those measures that need no fit; the rest are null.
+    """
     usable = measurable(samples).where(is_real_converter("adc_resolution", "reference_voltage"))
     relative = F.col("voltage") / F.col("reference_voltage")
     ideal = quantize("voltage", "adc_resolution", "reference_voltage")
@@ -82,19 +85,18 @@ def capture_shapes(samples: DataFrame) -> DataFrame:
         F.col("signal_mode").alias("tag"),
     ).where(F.col("capture_start").isNotNull())
     waveform = [*CAPTURE_KEY, "second"]
-    merges = {"code_error": F.avg("code_error"), "code": F.max("code"), "ideal": F.max("ideal"), "tag": F.min("tag")}
-    captures = (
-        as_weighted_points(rows, waveform, **merges)
-        .groupBy(*waveform)
-        .agg(
-            *packed_points(),
-            F.avg("code_error").alias("code_offset"),
-            F.stddev_pop("code_error").alias("code_scatter"),
-            _stuck_bits().alias("stuck_bits"),
-            F.min("tag").alias("tag"),
-        )
+    # The measures of the codes are plain aggregates of all rows, so merging a crowded capture cannot change them.
+    codes = rows.groupBy(*waveform).agg(
+        F.avg("code_error").alias("code_offset"),
+        F.stddev_pop("code_error").alias("code_scatter"),
+        _stuck_bits().alias("stuck_bits"),
+        F.min("tag").alias("tag"),
     )
-    return map_arrays(captures.where(instants() >= MIN_POINTS), _measure_shapes, ["points", "scatter"], _SHAPE)
+    packed = as_weighted_points(rows.select(*waveform, "offset", "voltage"), waveform).groupBy(*waveform)
+    captures = packed.agg(*packed_points()).withColumn("can_fit", instants() >= MIN_POINTS)
+    shapes = map_arrays(captures.join(codes, waveform), _measure_shapes, ["points", "scatter"], _SHAPE)
+    fitted = {name: F.when(F.col("can_fit"), F.col(name)) for name in _SHAPE.names if name != "retake_difference"}
+    return shapes.withColumns(fitted).drop("can_fit")
 
 
 def _stuck_bits() -> Column:
@@ -141,29 +143,33 @@ def learn_profiles(shapes: DataFrame) -> dict[str, Profile]:
     def usual_and_spread(name: str, low: float, median: float, high: float) -> tuple[float, float]:
         return median, max((high - low) / _DEVIATIONS_BETWEEN_DECILES, LEAST_SPREADS[name])
 
-    return {row.tag: {name: usual_and_spread(name, *row[name]) for name in MEASURES} for row in per_mode}
+    return {row.tag: {name: usual_and_spread(name, *row[name]) for name in MEASURES if row[name]} for row in per_mode}
 
 
 def _comparison(mode: str, profile: Profile) -> Column:
     """How a capture differs from ``profile``: in all, and by its largest departure, which is measured in spreads.
 
     The total ``misfit`` adds up logarithms, so that one large departure does not hide which mode a capture is in.
+    A measure that the capture lacks is no departure.
     """
-    sizes = {name: F.abs(F.col(name) - usual) / spread for name, (usual, spread) in profile.items()}
+    sizes = {name: F.zeroifnull(F.abs(F.col(name) - usual) / spread) for name, (usual, spread) in profile.items()}
 
     def departure(name: str) -> Column:
         way = F.when(F.col(name) > profile[name][0], f"high {name}").otherwise(f"low {name}")
         return F.struct(sizes[name].alias("size"), way.alias("way"))
 
     misfit = sum(F.log1p(size) for size in sizes.values())
-    largest = F.greatest(*map(departure, MEASURES))
+    largest = F.greatest(*map(departure, profile))
     return F.struct(misfit.alias("misfit"), largest.alias("largest"), F.lit(mode).alias("mode"))
 
 
 def novel_captures(samples: DataFrame, min_novelty: float = 8.0) -> DataFrame:
     """One row per novel capture: its group's ``departure`` and size, its nearest mode, its ``novelty`` in spreads."""
     shapes = materialize(capture_shapes(samples))
-    comparisons = [_comparison(mode, profile) for mode, profile in sorted(learn_profiles(shapes).items())]
+    profiles = learn_profiles(shapes)
+    # A mode that is known from short captures only would fit every waveform, so it counts only if all are like that.
+    fullest = max(map(len, profiles.values()), default=0)
+    comparisons = [_comparison(mode, profile) for mode, profile in sorted(profiles.items()) if len(profile) == fullest]
     nearest = F.array_min("comparisons")
     finding = F.struct(
         nearest.largest.size.alias("novelty"),

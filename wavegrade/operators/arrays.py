@@ -35,7 +35,10 @@ def map_arrays(
             for start in range(0, batch.num_rows, _ROWS_PER_CALL):
                 rows = batch.slice(start, _ROWS_PER_CALL)
                 results = kernel(*(rows[name] for name in inputs))
-                arrays = [pa.array(values, kind, from_pandas=True) for values, kind in zip(results, types)]
+                arrays = [
+                    values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind, from_pandas=True)
+                    for values, kind in zip(results, types)
+                ]
                 yield pa.RecordBatch.from_arrays([rows[name] for name in kept_names] + arrays, names)
 
     return frame.mapInArrow(run, StructType(kept + outputs.fields))

@@ -149,3 +149,28 @@ def arrival_delays(delivery: DataFrame, late_after: timedelta = MINUTE) -> DataF
         .groupBy("device_id", "row_count", "early_count", "late_count")
         .agg(percentile(50).alias("median_ms"), percentile(95).alias("p95_ms"), F.max("max_ms").alias("max_ms"))
     )
+
+
+def clock_skews(delivery: DataFrame) -> DataFrame:
+    """Per device, how far its clock runs ahead of the receiver's, in whole milliseconds.
+
+    No sample arrives before it is taken, so a transmission with a sample dated after its arrival proves a lead of
+    at least that much; a late one proves nothing. ``skew_ms`` is the greatest lead and ``median_ahead_ms`` the
+    lower median of the transmissions that were ahead. Copies of rows change nothing.
+    """
+    lead = floor_div(micros_between("received_at", "event_time"), micros(MILLISECOND))
+    transmissions = (
+        delivery.dropna(subset=["device_id", "event_time"])
+        .groupBy("device_id", "batch_id")
+        .agg(F.max(lead).alias("lead"), F.max("received_at").alias("received_at"))
+    )
+    is_ahead = F.col("lead") > 0
+    # The median keeps a count per distinct lead, which is summed on the map side, not a list of transmissions.
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN lead > 0 THEN lead END)")
+    return transmissions.groupBy("device_id").agg(
+        F.count("*").alias("batch_count"),
+        F.count_if(is_ahead).alias("ahead_count"),
+        F.greatest(F.max("lead"), F.lit(0)).alias("skew_ms"),
+        median.cast("long").alias("median_ahead_ms"),
+        F.max(F.when(is_ahead, F.col("received_at"))).alias("last_ahead_at"),
+    )

@@ -11,9 +11,11 @@ from each chunk to the next. All series advance together, one Spark job per chun
 
 import json
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +23,10 @@ from pyspark.sql.types import ArrayType
 
 from wavegrade.functions.clock import from_micros, to_micros
 from wavegrade.functions.numeric import floor_div
-from wavegrade.operators.arrays import map_arrays
+from wavegrade.operators.arrays import flatten, map_arrays
 from wavegrade.operators.history import WINDOW_BLOCK
 from wavegrade.schemas import BIGINT, DOUBLE, SERIES, TEXT, columns
-from wavegrade.session import materialize
+from wavegrade.session import materialize, new_location
 
 _SEGMENT = columns(first=BIGINT, last=BIGINT, window_count=BIGINT, mean_noise_level=DOUBLE)
 _PROGRESS = columns(segments=ArrayType(_SEGMENT), memory=TEXT)
@@ -48,11 +50,15 @@ def noise_segments(metrics: DataFrame, penalty: float = 0.05, chunk_size: int =
         .withColumn("chunk", F.dense_rank().over(series.orderBy("share")) - 1)
         .withColumn("is_last", F.col("share") == F.max("share").over(series))
     )
-    chunks = materialize(
+    chunks = (
         days.join(schedule, [*SERIES, "day"])
         .groupBy(*SERIES, "chunk", "is_last")
         .agg(F.sort_array(F.flatten(F.collect_list("windows"))).alias("windows"))
     )
+    # With a folder for each chunk number, every job reads just its own chunks.
+    location = new_location(metrics.sparkSession, "noise-chunks")
+    chunks.write.partitionBy("chunk").parquet(location)
+    chunks = metrics.sparkSession.read.schema(chunks.schema).parquet(location)
     last_chunk = chunks.agg(F.max("chunk")).first()[0] or 0
     kernel = partial(_advance_all, penalty=penalty)
     results = []
@@ -135,14 +141,16 @@ def _in_order(closed: tuple | None) -> list[tuple]:
     return segments[::-1]
 
 
-def _advance(windows: list[dict], is_last: bool, memory: str | None, penalty: float) -> tuple[list[tuple], str | None]:
+def _advance(
+    windows: Iterable[tuple[int, float]], is_last: bool, memory: str | None, penalty: float
+) -> tuple[list[tuple], str | None]:
     """Run one chunk. Returns the segments that all surviving starts agree on, and the memory for the next chunk."""
     pieces = []
     for upper, undecided, first, *progress in json.loads(memory or "[]"):
         closed = reduce(lambda earlier, segment: (segment, earlier), undecided, None)
         pieces.append((upper, _Start(first, closed, *progress)))
-    for window in windows:
-        pieces = _add_window(pieces, window["tick"], window["noise_level"], penalty)
+    for tick, level in windows:
+        pieces = _add_window(pieces, tick, level, penalty)
     best = min((start for _, start in pieces), key=lambda start: start.cost)
     if is_last:
         return _in_order(best.ended()), None
@@ -156,4 +164,7 @@ def _advance(windows: list[dict], is_last: bool, memory: str | None, penalty: fl
 
 
 def _advance_all(windows: pa.ListArray, is_last: pa.Array, memory: pa.Array, penalty: float) -> list[tuple]:
-    return list(zip(*(_advance(*(cell.as_py() for cell in row), penalty) for row in zip(windows, is_last, memory))))
+    sizes, *fields = flatten(windows, "tick", "noise_level")
+    ticks, levels = (np.split(values, np.cumsum(sizes)[:-1]) for values in fields)
+    chunks = (zip(own_ticks.tolist(), own_levels.tolist()) for own_ticks, own_levels in zip(ticks, levels))
+    return list(zip(*map(partial(_advance, penalty=penalty), chunks, is_last.to_pylist(), memory.to_pylist())))

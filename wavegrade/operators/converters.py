@@ -14,6 +14,8 @@ from wavegrade.schemas import SERIES
 from wavegrade.settings import DEFAULT_GRADING, Grading
 
 CONVERTER = (*SERIES, "adc_resolution")
+# Different codes are counted by their remainders, which fit the bits of one number.
+_CODE_RESIDUES = 61
 
 
 def _at_own_rail() -> Column:
@@ -111,28 +113,40 @@ def calibration(samples: DataFrame, min_samples: int = 20) -> DataFrame:
     )
 
 
-def stuck_bits(samples: DataFrame, min_evidence: int = 20) -> DataFrame:
+def stuck_bits(samples: DataFrame, min_evidence: int = 20, min_codes: int = 8) -> DataFrame:
     """Per converter, the bits that never change away from the rails, and the value they are ``stuck_at``.
 
-    A bit counts only if an ideal converter would have given the other value for ``min_evidence`` samples, and
-    some other bit does change. That tells a broken line from a steady input or a frozen converter.
+    A quiet input leaves healthy bits unchanged too, and an offset makes them differ from an ideal converter's. What
+    only a dead bit does is make the error jump by its weight. So besides ``min_evidence`` samples that should have
+    had the other value, the errors must lie that far apart, and gain and offset must not explain it: either the
+    codes carry into a higher bit, or a straight line leaves much of the jump. A frozen converter, which gives fewer
+    than about ``min_codes`` different codes, has no dead bits.
     """
-    ideal = quantize("voltage", "adc_resolution", "reference_voltage")
-    ideal_ones = F.array(*(F.sum(F.bit_get("ideal", F.lit(bit))) for bit in range(MAX_BITS)))
-    stuck_at, ones = F.bit_get("always_set", "bit").cast("int"), F.col("ones")
+    ideal, code = F.col("ideal"), F.col("adc_value")
+    error = code - ideal
+    ideal_ones = F.array(*(F.sum(F.bit_get(ideal, F.lit(bit))) for bit in range(MAX_BITS)))
+    explained = F.zeroifnull(F.try_divide(F.covar_pop(error, ideal) ** 2, F.var_pop(ideal)))
+    residues = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), code % _CODE_RESIDUES))
+    stuck_at, ones, weight = F.bit_get("always_set", "bit").cast("int"), F.col("ones"), F.pow(2, "bit")
+    carries_over, left_by_line = F.col("changing") > weight, F.col("unexplained") >= (weight / 8) ** 2
     return (
         _convertible(samples)
         .where(~_at_own_rail())
-        .withColumn("ideal", ideal)
+        .withColumn("ideal", quantize("voltage", "adc_resolution", "reference_voltage"))
         .groupBy(*CONVERTER)
         .agg(
             F.count("*").alias("samples_count"),
-            F.bit_and("adc_value").alias("always_set"),
-            F.bit_or("adc_value").bitwiseXOR(F.bit_and("adc_value")).alias("changing"),
+            F.bit_and(code).alias("always_set"),
+            F.bit_or(code).bitwiseXOR(F.bit_and(code)).alias("changing"),
+            F.bit_count(residues).alias("codes"),
+            (F.max(error) - F.min(error)).alias("error_range"),
+            (F.var_pop(error) - explained).alias("unexplained"),
             ideal_ones.alias("ideal_ones"),
         )
+        .where(F.col("codes") >= min_codes)
         .select("*", F.posexplode("ideal_ones").alias("bit", "ones"))
-        .where((F.col("changing") != 0) & (F.bit_get("changing", "bit") == 0))
+        .where(F.bit_get("changing", "bit") == 0)
+        .where((F.col("error_range") >= 0.9 * weight) & (carries_over | left_by_line))
         .select(
             *CONVERTER,
             "bit",

@@ -1,18 +1,23 @@
 """Crosstalk and shared interference between the channels of a device."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wavegrade.operators.arrays import flatten, map_arrays
 from wavegrade.operators.joins import broadcast_if_small
-from wavegrade.operators.metrics import in_windows
-from wavegrade.operators.packed import MICROS_PER_SECOND, merge_if_crowded, with_offsets
-from wavegrade.schemas import BIGINT, DOUBLE, WINDOW_KEY, columns
+from wavegrade.operators.packed import CROWDED_ROWS, merge_if_crowded, with_offsets
+from wavegrade.schemas import BIGINT, DOUBLE, INT, WINDOW_KEY, columns
 from wavegrade.session import materialize, shuffle_partitions
 
 _DEVICE_SECOND = ["window_start", "device_id"]
+_PAIRS = columns(pairs=ArrayType(columns(a=INT, b=INT, pair_count=BIGINT, correlation=DOUBLE)))
+# A spread that is no more than this share of the squares it is the difference of is computed again, directly.
+_CANCELLATION = 1e-5
 
 
 def channel_correlation(samples: DataFrame, min_pairs: int = 20, tile_size: int = 32) -> DataFrame:
@@ -20,19 +25,21 @@ def channel_correlation(samples: DataFrame, min_pairs: int = 20, tile_size: int
 
     The greatest voltage stands for an instant, and a constant side gives null.
 
-    Samples are never paired up as rows: each channel's second is packed into one row, and two such rows meet
-    only to give one row of the result. A device with more than ``tile_size`` channels is dealt into tiles,
-    and every two tiles form a group of their own.
+    Samples are never paired up as rows: each channel's second is packed into one row, and a device's channels
+    are correlated all at once, by matrix products. A device with more than ``tile_size`` channels is dealt into
+    tiles, and every two tiles form a group of their own, so a waveform reaches Python once per pair of tiles.
     """
+    rows = with_offsets(samples)
+    sizes = materialize(rows.groupBy(*WINDOW_KEY).count().where(F.col("count") >= min(min_pairs, CROWDED_ROWS)))
     waveforms = (
-        merge_if_crowded(with_offsets(samples), WINDOW_KEY, voltage=F.max("voltage"))
+        merge_if_crowded(rows, WINDOW_KEY, sizes, voltage=F.max("voltage"))
         .groupBy(*WINDOW_KEY)
         .agg(F.collect_list(F.struct("offset", "voltage")).alias("points"))
         .where(F.size("points") >= min_pairs)
     )
     tiles = F.coalesce("tiles", F.lit(1))
     tile_pairs = (
-        waveforms.join(broadcast_if_small(_tiles_needed(samples, min_pairs, tile_size)), _DEVICE_SECOND, "left")
+        waveforms.join(broadcast_if_small(_tiles_needed(sizes, tile_size)), _DEVICE_SECOND, "left")
         .withColumn("tile", F.pmod(F.xxhash64("channel_id"), tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumn("tile_pair", F.least("tile", "partner") * tiles + F.greatest("tile", "partner"))
@@ -40,51 +47,62 @@ def channel_correlation(samples: DataFrame, min_pairs: int = 20, tile_size: int
         .groupBy(*_DEVICE_SECOND, "tile_pair")
         .agg(F.collect_list(F.struct("channel_id", "tile", "partner", "points")).alias("channels"))
     )
-    channel_pairs = (
-        tile_pairs.withColumn("a", F.explode("channels"))
-        .withColumn("b", F.explode("channels"))
-        .where((F.col("a.channel_id") < F.col("b.channel_id")) & (F.col("a.partner") == F.col("b.tile")))
-        .select(
-            *_DEVICE_SECOND,
-            *(F.col(f"{side}.channel_id").alias(f"channel_{side}") for side in "ab"),
-            *(F.col(f"{side}.points").alias(side) for side in "ab"),
-        )
+    named = tile_pairs.where(F.size("channels") > 1).withColumn("names", F.col("channels.channel_id"))
+    correlated = map_arrays(named, _correlate_groups, ["channels"], _PAIRS)
+    pairs = correlated.select(*_DEVICE_SECOND, "names", F.inline("pairs"))
+    a, b = F.get("names", "a"), F.get("names", "b")
+    return pairs.where(F.col("pair_count") >= min_pairs).select(
+        *_DEVICE_SECOND,
+        F.least(a, b).alias("channel_a"),
+        F.greatest(a, b).alias("channel_b"),
+        "pair_count",
+        "correlation",
     )
-    correlated = map_arrays(channel_pairs, _correlate, ["a", "b"], columns(pair_count=BIGINT, correlation=DOUBLE))
-    return correlated.where(F.col("pair_count") >= min_pairs)
 
 
-def _tiles_needed(samples: DataFrame, min_pairs: int, tile_size: int) -> DataFrame:
+def _tiles_needed(sizes: DataFrame, tile_size: int) -> DataFrame:
     """The seconds in which a device has more channels than fit one tile, with the ``tiles`` they need."""
-    channels = in_windows(samples).groupBy(*WINDOW_KEY).count().where(F.col("count") >= min_pairs)
-    needed = channels.groupBy(*_DEVICE_SECOND).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    needed = sizes.groupBy(*_DEVICE_SECOND).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     return materialize(needed.where(F.col("tiles") > 1))
 
 
-def _instants(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The instants of all rows in order, each as a number that stands for its row and offset, and their voltages."""
-    sizes, offset, voltage = flatten(lists, "offset", "voltage")
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    instant, merged = np.unique(row * MICROS_PER_SECOND + offset, return_inverse=True)
-    greatest = np.full(len(instant), -np.inf)
-    np.maximum.at(greatest, merged, voltage)
-    return instant, greatest
-
-
-def _correlate(first: pa.ListArray, second: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    (first_at, x), (second_at, y) = _instants(first), _instants(second)
-    shared, in_first, in_second = np.intersect1d(first_at, second_at, assume_unique=True, return_indices=True)
-    row = shared // MICROS_PER_SECOND
-
-    def total(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(row, values, minlength=len(first))
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        # Measuring from the row's first value makes a constant side exactly zero.
-        shifted = values - values[np.searchsorted(row, row)]
-        return shifted - total(shifted)[row] / total()[row]
-
-    x, y = centred(x[in_first]), centred(y[in_second])
-    scale = np.sqrt(total(x * x)) * np.sqrt(total(y * y))
-    correlation = np.divide(total(x * y), scale, out=np.full(len(first), np.nan), where=scale > 0)
-    return total(), np.clip(correlation, -1, 1)
+def _pearson(x: np.ndarray, y: np.ndarray) -> float:
+    # Measuring from the first value makes a constant side exactly zero.
+    x, y = (shifted - shifted.mean() for shifted in (x - x[0], y - y[0]))
+    scale = np.sqrt(x @ x) * np.sqrt(y @ y)
+    return x @ y / scale if scale > 0 else np.nan
+
+
+def _correlate(voltages: np.ndarray, due: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``due`` pairs of rows that share a column, with the number shared and the correlation. Absent is -inf."""
+    present = np.isfinite(voltages)
+    mask, values = present.astype(float), np.where(present, voltages, 0.0)
+    values = (values - values.sum(axis=1, keepdims=True) / mask.sum(axis=1, keepdims=True)) * mask
+    counts, sums, squares, products = mask @ mask.T, values @ mask.T, (values * values) @ mask.T, values @ values.T
+    a, b = np.nonzero(due & (counts > 0))
+    count = counts[a, b]
+    spread_a, spread_b = squares[a, b] - sums[a, b] ** 2 / count, squares[b, a] - sums[b, a] ** 2 / count
+    sure = (spread_a > _CANCELLATION * squares[a, b]) & (spread_b > _CANCELLATION * squares[b, a])
+    scale = np.sqrt(np.where(sure, spread_a, 1)) * np.sqrt(np.where(sure, spread_b, 1))
+    correlation = (products[a, b] - sums[a, b] * sums[b, a] / count) / scale
+    for pair in np.flatnonzero(~sure):
+        shared = present[a[pair]] & present[b[pair]]
+        correlation[pair] = _pearson(voltages[a[pair], shared], voltages[b[pair], shared])
+    return a, b, count.astype(np.int64), np.clip(correlation, -1, 1)
+
+
+def _correlate_groups(groups: pa.ListArray) -> list[pa.Array]:
+    channel_counts, tile, partner = flatten(groups, "tile", "partner")
+    sizes, offset, voltage = flatten(groups.flatten().field("points"), "offset", "voltage")
+    point_edges, found = np.concatenate(([0], np.cumsum(sizes))), []
+    for first, end in pairwise(np.concatenate(([0], np.cumsum(channel_counts)))):
+        points, channels = slice(point_edges[first], point_edges[end]), np.arange(end - first)
+        instants, column = np.unique(offset[points], return_inverse=True)
+        voltages = np.full((len(channels), len(instants)), -np.inf)
+        np.maximum.at(voltages, (np.repeat(channels, sizes[first:end]), column), voltage[points])
+        due = (channels[:, None] < channels) & (partner[first:end, None] == tile[first:end])
+        found.append(_correlate(voltages, due))
+    fields = [pa.array(np.concatenate(parts), from_pandas=True) for parts in zip(*found)]
+    edges = np.concatenate(([0], np.cumsum([len(pairs[0]) for pairs in found])))
+    all_pairs = pa.StructArray.from_arrays(fields, ["a", "b", "pair_count", "correlation"])
+    return [pa.ListArray.from_arrays(edges, all_pairs)]

@@ -26,12 +26,15 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if size <= limit_bytes else frame
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``max_rows``, and those of the larger groups if there are any.
 
-    The groups are counted in a pass of their own, which reads only the ``keys`` and is summed on the map side.
+    Unless ``sizes`` has their ``count``, that takes a pass which reads only the ``keys`` and sums on the map side.
     """
-    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count"))
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    large = materialize(sizes.where(F.col("count") > max_rows).drop("count"))
     if large.isEmpty():
         return rows, None
     large = broadcast_if_small(large)

@@ -31,9 +31,11 @@ def with_offsets(samples: DataFrame, *others: str) -> DataFrame:
     return in_windows(samples).select(*WINDOW_KEY, offset, "voltage", *others)
 
 
-def merge_if_crowded(rows: DataFrame, waveform: Sequence[str], **merges: Column) -> DataFrame:
+def merge_if_crowded(
+    rows: DataFrame, waveform: Sequence[str], sizes: DataFrame | None = None, **merges: Column
+) -> DataFrame:
     """``rows``, with those of a crowded ``waveform`` merged per ``offset``; ``merges`` has an aggregate per column."""
-    ordinary, crowded = split_by_size(rows, waveform, CROWDED_ROWS)
+    ordinary, crowded = split_by_size(rows, waveform, CROWDED_ROWS, sizes)
     if crowded is None:
         return ordinary
     merged = regroup(crowded, [*waveform, "offset"], *(merge.alias(name) for name, merge in merges.items()))

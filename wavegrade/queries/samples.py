@@ -96,3 +96,8 @@ def add_gaussian_noise(spark: SparkSession, folder: str, seed: int = SEED) -> Da
 def quantize_voltage(spark: SparkSession, folder: str) -> DataFrame:
     """The code that each analog reading's converter gives, and whether it is at a rail."""
     return synthesis.with_codes(Dataset(spark, folder).readings()).select("reading_id", "adc_value", "at_rail")
+
+
+def clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each device's clock runs ahead of the time at which its samples are received."""
+    return captures.clock_skews(Dataset(spark, folder).delivery())

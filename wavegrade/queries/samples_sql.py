@@ -119,3 +119,13 @@ SELECT reading_id,
     END AS adc_value,
     adc_value = 0 OR adc_value = 2 ** bits - 1 AS at_rail
 FROM readings"""
+
+CLOCK_SKEW = """
+WITH transmissions AS (
+    SELECT device_id, max(floor((epoch_us(event_time) - epoch_us(received_at)) / 1000))::BIGINT AS lead,
+        max(received_at) AS received_at
+    FROM incoming_samples WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY device_id, batch_id)
+SELECT device_id, count(*) AS batch_count, count(*) FILTER (lead > 0) AS ahead_count, greatest(max(lead), 0) AS skew_ms,
+    list_sort(list(lead) FILTER (lead > 0))[(ahead_count + 1) // 2] AS median_ahead_ms,
+    max(received_at) FILTER (lead > 0) AS last_ahead_at
+FROM transmissions GROUP BY 1"""

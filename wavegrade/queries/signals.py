@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavegrade.operators import converters, correlation, spectral, waveforms
+from wavegrade.operators import converters, correlation, harmonics, spectral, waveforms
 from wavegrade.operators.noise_floor import noise_floor
 from wavegrade.operators.sine_fit import fit_sines
 from wavegrade.queries.common import samples_in
@@ -109,3 +109,8 @@ def noise_growth(spark: SparkSession, folder: str) -> DataFrame:
 def sine_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The best sine of any frequency in each window, which measures drift and residual noise precisely."""
     return fit_sines(samples_in(spark, folder))
+
+
+def harmonic_distortion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each second's harmonic distortion and effective bits, from the stored codes; no grade measures either."""
+    return harmonics.harmonic_distortion(samples_in(spark, folder))

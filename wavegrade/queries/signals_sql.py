@@ -82,7 +82,10 @@ WITH bits AS (
 SELECT device_id, channel_id, adc_resolution, bit, min(adc_value >> bit & 1) AS stuck_at, count(*) AS samples_count,
     count(*) FILTER ((adc_value >> bit & 1) <> (ideal >> bit & 1)) AS wrong_count
 FROM bits GROUP BY 1, 2, 3, 4
-HAVING count(DISTINCT adc_value >> bit & 1) = 1 AND count(DISTINCT adc_value) > 1 AND wrong_count >= 20"""
+HAVING count(DISTINCT adc_value >> bit & 1) = 1 AND count(DISTINCT adc_value % 61) >= 8 AND wrong_count >= 20
+    AND max(adc_value - ideal) - min(adc_value - ideal) >= 0.9 * 2 ^ bit
+    AND (count(DISTINCT adc_value >> bit) > 1 OR var_pop(adc_value - ideal)
+        - coalesce(covar_pop(adc_value - ideal, ideal) ^ 2 / nullif(var_pop(ideal), 0), 0) >= (2 ^ bit / 8) ^ 2)"""
 
 CHART_ENVELOPE = f"""
 SELECT device_id, channel_id, time_bucket(INTERVAL 250 MILLISECOND, event_time) AS bucket_start,
