@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -81,3 +82,8 @@ def rows_of(result: DataFrame, *names: str) -> list[tuple]:
     table = (result.select(*names) if names else result).toArrow()
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def data_files(location: str) -> set[Path]:
+    """The Parquet files of a table. Every write names its files anew, so one that is still there is untouched."""
+    return set(Path(location.removeprefix("file:")).rglob("*.parquet"))

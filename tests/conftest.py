@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from wavegrade.session import build_session
-from wavegrade.sources.store import SignalStore
+from wavegrade.sources.store import Layout, SignalStore
 
 
 @pytest.fixture(scope="session")
@@ -59,8 +59,13 @@ def store(spark: SparkSession, tmp_path: Path) -> SignalStore:
     return SignalStore(spark, str(tmp_path / "store")).create()
 
 
-@pytest.fixture(params=[False, True], ids=["daily", "hourly"])
+@pytest.fixture
+def live_store(spark: SparkSession, tmp_path: Path) -> SignalStore:
+    return SignalStore(spark, str(tmp_path / "store"), layout=Layout.live(1000)).create()
+
+
+@pytest.fixture(params=[Layout(), Layout(updatable=True), Layout.live(1000)], ids=["batch", "updatable", "live"])
 def any_store(spark: SparkSession, tmp_path: Path, request: pytest.FixtureRequest) -> SignalStore:
     """A store of each layout, opened again without saying which."""
-    SignalStore(spark, str(tmp_path / "store"), hourly=request.param).create()
+    SignalStore(spark, str(tmp_path / "store"), layout=request.param).create()
     return SignalStore(spark, str(tmp_path / "store"))

@@ -27,6 +27,7 @@ def test_generate_check_process_and_chart(wavegrade):
     assert "has 12000 rows" in wavegrade("check", "--table", schemas.SAMPLES_TABLE, "--min-rows", 12000)
     assert "metrics_rows=6" in wavegrade("process", "--latest")
     assert "metrics_rows=60" in wavegrade("process", "--until", "2025-03-12", "--window-ms", 100)
+    assert "has 66 rows" in wavegrade("check", "--table", schemas.METRICS_TABLE)
     assert "2025-03-11 08:00:00.1" in wavegrade("panel", "snr", "--since", "2025-03-11 08:00:00.1")
 
 
@@ -43,8 +44,11 @@ def test_deliveries_updates_and_streams(spark, wavegrade, tmp_path):
     assert "update" in wavegrade("correct", written("corrected", [sample(voltage=1.9)]))
     wavegrade("stream", "ingest", written("inbox", [sample(at(2))]))
     assert SignalStore(spark, str(tmp_path / "store")).samples.read().count() == 5
+    assert "missing" in wavegrade("reconcile") and "missing" not in wavegrade("reconcile", "--dry-run")
+    assert "compacted 1 folders" in wavegrade("compact")
     database = "jdbc:derby:memory:cli;create=true"
     assert "metrics_rows=1, anomaly_rows=1" in wavegrade("database", database, "--delivery", first)
+    assert "metrics_rows=6" in wavegrade("database", database, "--generate")
 
 
 def test_a_ready_made_query_is_written_to_a_folder(spark, wavegrade, awkward_folder, tmp_path):

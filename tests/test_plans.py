@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark import TaskContext
 
-from tests.builders import NAN, T0, at, capture, delivered, frame, rows_of, sample, window
+from tests.builders import NAN, T0, at, capture, data_files, delivered, frame, rows_of, sample, window
 from tests.comparison import assert_same_rows, assert_same_table
 from wavegrade import schemas
 from wavegrade.errors import EmptyInputError, TooFewRowsError
@@ -13,11 +13,12 @@ from wavegrade.operators.anomalies import anomaly_records
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.operators.synthesis import bench_rig
 from wavegrade.plans import runs
+from wavegrade.plans.audits import audit, reconcile
 from wavegrade.plans.intake import append_samples
 from wavegrade.plans.publishing import process
 from wavegrade.plans.runs import Run
-from wavegrade.plans.updates import apply_corrections, backfill, merge_late_samples
-from wavegrade.settings import Grading
+from wavegrade.plans.updates import apply_corrections, backfill, merge_late_samples, process_range
+from wavegrade.settings import Grading, TimeRange
 from wavegrade.sources.dataset import Dataset
 from wavegrade.sources.table import Table
 
@@ -190,3 +191,46 @@ def test_corrections_replace_all_rows_of_their_key_and_no_others(spark, store):
     apply_corrections(store, corrections)
     assert_same_rows(store.samples.read(), expected)
     assert set(untouched_files) < set(store.samples.read().inputFiles())
+
+
+def test_a_correction_and_then_a_late_merge_equal_a_full_regrading(spark, any_store):
+    store = any_store
+    _published(spark, store, window("clipping") + window("noisy", at(1)) + window("noisy", at(DAY)))
+    apply_corrections(store, _delivery(spark, [*window("normal"), sample(at(7200))]), detected_at=SECOND_RUN)
+    merge_late_samples(store, _delivery(spark, [sample(at(0.5), 1.6), sample(at(7200.5), 1.75)]))
+    _assert_as_if_regraded(store)
+    assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,)] * 2
+
+
+def test_one_corrected_row_rewrites_one_small_folder_of_each_table(spark, live_store):
+    store = live_store
+    _published(spark, store, [sample(at(hour * 3600), device_id=f"dev-{n}") for hour in range(3) for n in range(16)])
+    before = {name: data_files(table.location) for name, table in store.main_tables.items()}
+    apply_corrections(store, _delivery(spark, [sample(voltage=3.4, device_id="dev-0")]))
+    for name, table in store.main_tables.items():
+        assert len(before[name]) >= 9 and len(before[name] - data_files(table.location)) == 1
+    _assert_as_if_regraded(store)
+
+
+def test_processing_a_range_keeps_the_results_outside_it(spark, any_store):
+    store = any_store
+    _published(spark, store, [row for seconds in (0, 1, 2, DAY) for row in window("noisy", at(seconds))])
+    assert process_range(store, TimeRange(at(0.5), at(2)), grading=Grading(min_snr_db=5)) == (1, 0)
+    labels = [label for _, label in rows_of(store.metrics.read(), "window_start", "quality_label")]
+    assert labels == ["noisy", "normal", "noisy", "noisy"]
+    assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,)] * 3
+
+
+def test_an_audit_finds_and_repairs_what_changed_behind_the_results(spark, any_store):
+    store = any_store
+    _published(spark, store, [row for seconds in (0, 1, 2, DAY) for row in window("noisy", at(seconds))])
+    store.samples.update_once("deleted", None, lambda stored: stored.where("event_date = '2025-03-05'"))
+    changes = window("normal", at(1)) + window("noisy", at(2)) + window("clipping", at(3))
+    apply_corrections(store, _delivery(spark, changes), grading=None)
+    findings = reconcile(store, detected_at=SECOND_RUN)
+    assert rows_of(findings, "window_start", "finding") == [(at(1), "stale"), (at(3), "missing"), (at(DAY), "orphaned")]
+    assert audit(store).isEmpty()
+    assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,), (FIRST_RUN,), (SECOND_RUN,)]
+    store.anomalies.replace(store.anomalies.scan().limit(1))
+    assert reconcile(store).isEmpty()
+    _assert_as_if_regraded(store)

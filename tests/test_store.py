@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, rows_of, sample, window
+from tests.builders import at, data_files, frame, rows_of, sample, window
 from tests.comparison import assert_same_rows
 from wavegrade import schemas
 from wavegrade.plans.intake import append_samples
@@ -16,20 +16,16 @@ from wavegrade.plans.publishing import process
 from wavegrade.settings import TimeRange
 from wavegrade.sources import exports, files
 from wavegrade.sources.dataset import Dataset
-from wavegrade.sources.store import SignalStore
+from wavegrade.sources.store import Layout, SignalStore
 from wavegrade.sources.table import Table
 
 DAY = 86400
 
 
-def _data_files(location: str) -> list[Path]:
-    return sorted(Path(location.removeprefix("file:")).rglob("*.parquet"))
-
-
 def _keys_by_file(location: str, key: tuple[str, ...]) -> dict[Path, list[tuple]]:
     return {
         path: list(zip(*pq.ParquetFile(path).read(columns=list(key)).to_pydict().values()))
-        for path in _data_files(location)
+        for path in data_files(location)
     }
 
 
@@ -55,15 +51,17 @@ def test_the_catalog_follows_every_write_and_finds_an_existing_store(spark, tmp_
     SignalStore(spark, str(tmp_path / "it's here"), "second_name").create()
     for database in ("first_name", "second_name"):
         assert [spark.table(f"{database}.{name}").count() for name in store.main_tables] == [4, 1, 0]
+        for name, table in store.main_tables.items():
+            assert spark.table(f"{database}.{name}").columns == table.schema.names
 
 
 def test_an_hourly_store_keeps_its_layout_and_a_daily_one_cannot_change(spark, store, tmp_path):
-    SignalStore(spark, str(tmp_path / "hourly"), hourly=True).create()
+    SignalStore(spark, str(tmp_path / "hourly"), layout=Layout(updatable=True, hourly=True)).create()
     reopened = SignalStore(spark, str(tmp_path / "hourly"))
     process(reopened, frame(spark, window("noisy", datetime(2025, 3, 9, 2, 30))))
     assert reopened.anomalies.partitions_of(reopened.anomalies.scan()) == ["window_date=2025-03-09/window_hour=2"]
-    with pytest.raises(ValueError, match="not created hourly"):
-        SignalStore(spark, store.location, hourly=True)
+    with pytest.raises(ValueError, match="another layout"):
+        SignalStore(spark, store.location, layout=Layout(updatable=True, hourly=True))
 
 
 def test_the_newest_rows_are_looked_for_in_the_newest_days_only(spark, store):
@@ -74,11 +72,11 @@ def test_the_newest_rows_are_looked_for_in_the_newest_days_only(spark, store):
 def test_a_batch_appended_twice_doubles_unless_it_is_the_same_delivery(spark, store):
     batch = frame(spark, window("normal") + window("noisy", at(DAY)))
     assert append_samples(store, batch, "007") == 4
-    earlier_files = _data_files(store.samples.location)
+    earlier_files = data_files(store.samples.location)
     append_samples(store, batch, "again")
     append_samples(store, batch, "again")
     assert rows_of(store.samples.scan().groupBy("delivery_id").count()) == [("007", 4), ("again", 4)]
-    assert set(earlier_files) < set(_data_files(store.samples.location))
+    assert earlier_files < data_files(store.samples.location)
 
 
 @pytest.mark.parametrize("name", ["", "../elsewhere", "a b", "_hidden"])
@@ -145,13 +143,13 @@ def test_an_export_by_day_has_ordered_files_whose_ranges_do_not_overlap(spark, a
         assert keys == sorted(keys)
         assert {f"event_date={key[0].date()}" for key in keys} == {path.parent.name}
     ranges = sorted((keys[0], keys[-1]) for keys in keys_by_file.values())
-    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert all(earlier[1] < later[0] or earlier[1][1] == later[0][1] == "copies" for earlier, later in pairwise(ranges))
     assert sum(any(key[1] == "copies" for key in keys) for keys in keys_by_file.values()) > 1
 
 
 def test_a_scan_of_a_time_range_reads_only_its_days(spark, tmp_path):
     table = exports.export_by_day(frame(spark, [sample(at(day * DAY)) for day in range(4)]), str(tmp_path / "days"))
-    for path in _data_files(table.location):
+    for path in data_files(table.location):
         if path.parent.name != "event_date=2025-03-06":
             path.write_bytes(b"made up for the test: no longer a Parquet file")
     one_day = table.read_between("event_time", TimeRange(datetime(2025, 3, 6), datetime(2025, 3, 7)))
@@ -183,3 +181,77 @@ def test_a_note_is_read_back_as_written(spark, tmp_path):
     assert files.read_note(spark, location) is None
     files.write_note(spark, location, {"gerät": [1, None]})
     assert files.read_note(spark, location) == {"gerät": [1, None]}
+
+
+def test_scattered_copies_share_no_file_boundary_but_a_huge_key_is_split(spark, tmp_path, several_tasks):
+    twice = [sample(at(number / 1000)) for number in range(3000)] * 2
+    rows = frame(spark, twice + [sample(at(1.5005), device_id="huge")] * 3000).repartition(8)
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        table = exports.export_by_day(rows, str(tmp_path / "days"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ranges = sorted((keys[0], keys[-1]) for keys in _keys_by_file(table.location, schemas.SAMPLE_KEY).values())
+    shared = {earlier[1][1] for earlier, later in pairwise(ranges) if not earlier[1] < later[0]}
+    assert len(ranges) > 100 and shared == {"huge"}
+
+
+def test_the_anomaly_table_is_in_key_order_across_its_files(spark, store, awkward_folder, several_tasks):
+    process(store, Dataset(spark, awkward_folder).samples())
+    by_file = _keys_by_file(store.anomalies.location, ("detected_at", *schemas.SERIES))
+    keys = [key for path in sorted(by_file) for key in by_file[path]]
+    assert len(by_file) > 1 and keys == sorted(keys)
+
+
+@pytest.mark.parametrize("while_publishing", [False, True])
+def test_a_replacement_that_fails_loses_no_published_rows(spark, store, monkeypatch, while_publishing):
+    process(store, frame(spark, window("noisy") + window("noisy", at(DAY))))
+    new_rows = store.metrics.read().withColumn("samples_count", F.lit(7).cast("long"))
+    write = Table._write
+
+    def fail_in_the_tasks(self, rows, *arguments):
+        return write(self, rows.where(F.assert_true(F.col("samples_count") < 0, "disk full").isNull()), *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(Table, "_write", fail_in_the_tasks)
+        broken = new_rows.where(F.assert_true(F.col("snr_db") > 999, "disk full").isNull())
+        store.metrics.replace(new_rows if while_publishing else broken)
+    store.metrics.finish_update()
+    assert rows_of(store.metrics.read(), "samples_count") == [(7 if while_publishing else 2,)] * 2
+
+
+def _many_deliveries(spark, store) -> None:
+    append_samples(store, frame(spark, [sample(at(DAY))]).coalesce(1), "alone")
+    for number in range(4):
+        append_samples(store, frame(spark, [sample(at(9 - number)), sample(at(1))] * 2), f"part-{number}")
+
+
+def test_compaction_leaves_few_ordered_files_and_still_knows_its_deliveries(spark, tmp_path):
+    store = SignalStore(spark, str(tmp_path / "store"), "compacted").create()
+    _many_deliveries(spark, store)
+    rows, other_day = rows_of(store.samples.read()), data_files(f"{store.samples.location}/event_date=2025-03-06")
+    assert store.compact_samples(rows_per_file=10) == ["event_date=2025-03-05"]
+    compacted = _keys_by_file(store.samples.location, schemas.SAMPLE_KEY)
+    assert len(compacted) == 3 and other_day < set(compacted)
+    assert all(keys == sorted(keys) for keys in compacted.values())
+    assert len({path.parent for path in compacted}) == 2
+    append_samples(store, frame(spark, [sample(at(9)), sample(at(1))] * 2), "part-0")
+    assert store.compact_samples(rows_per_file=10) == []
+    assert data_files(store.samples.location) == set(compacted)
+    assert rows_of(spark.table("compacted.raw_adc_samples")) == rows
+
+
+def test_a_compaction_that_stopped_midway_is_finished_by_the_next_write(spark, any_store, monkeypatch):
+    store, write = any_store, Table._write
+    _many_deliveries(spark, store)
+    rows = rows_of(store.samples.read())
+
+    def lose_half(self, merged, *arguments):
+        write(self, merged.limit(8), *arguments)
+        raise OSError("stopped halfway")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="halfway"):
+        patch.setattr(Table, "_write", lose_half)
+        store.compact_samples()
+    append_samples(store, frame(spark, [sample(at(8)), sample(at(1))] * 2), "part-1")
+    assert rows_of(store.samples.read()) == rows

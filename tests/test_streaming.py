@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NAN, T0, arrow_table, at, capture, delivered, frame, rows_of, sample, window
+from tests.builders import NAN, T0, arrow_table, at, capture, data_files, delivered, frame, rows_of, sample, window
 from tests.comparison import assert_same_rows
 from wavegrade import schemas
 from wavegrade.operators.history import alert_changes
@@ -89,14 +89,50 @@ def test_a_running_job_folds_late_samples_into_their_windows(store):
         query.stop()
 
 
-def test_a_window_is_appended_once_when_the_watermark_passes_it(store):
+def test_a_window_is_appended_once_when_its_watermark_passes_and_later_samples_are_set_aside(store):
     feed, start = Feed(store, closed_windows.start, schemas.SAMPLES), datetime(2025, 3, 9, 2, 30)
     feed.send([sample(start, 1.5), sample(at(60.999, start))])
-    assert closed_windows.read(store).isEmpty()
+    assert closed_windows.closed(store).read().isEmpty()
     feed.send([sample(at(0.5, start), 1.75), sample(at(61, start))])
     feed.replay_last_batch()
     feed.send([sample(at(0.7, start), 3.4)])
-    assert_same_rows(closed_windows.read(store), window_metrics(frame(store.spark, window("normal", start))))
+    assert_same_rows(closed_windows.closed(store).read(), window_metrics(frame(store.spark, window("normal", start))))
+    assert rows_of(closed_windows.set_aside(store).read(), "voltage", "reason") == [(3.4, "behind")]
+    assert rows_of(closed_windows.account(store).groupBy("state").sum("samples_count")) == [
+        ("closed", 2),
+        ("open", 2),
+        ("set_aside", 1),
+    ]
+
+
+def test_a_clock_that_runs_ahead_costs_no_other_device_a_window(store):
+    feed = Feed(store, closed_windows.start, schemas.SAMPLES)
+    feed.send([sample(), sample(at(30 * DAY), device_id="fast"), sample(datetime(2999, 1, 1))])
+    feed.send([sample(at(0.5), 1.75), sample(at(1)), sample(at(100)), sample(device_id="fast")])
+    assert rows_of(closed_windows.closed(store).read(), "window_start", "samples_count") == [(T0, 2), (at(1), 1)]
+    set_aside = closed_windows.set_aside(store).read()
+    assert rows_of(set_aside, "device_id", "reason") == [("dev", "ahead"), ("fast", "behind")]
+
+
+@pytest.mark.parametrize(
+    "job", [grading.live_anomalies, grading.live_alerts, intake.ingest_distinct, activity.live_status]
+)
+def test_a_batch_of_one_window_reads_and_rewrites_only_its_own_folder(live_store, job):
+    feed = Feed(live_store, job, schemas.DELIVERY)
+    fleet = [sample(at(hour * 3600), device_id=f"dev-{number}") for hour in (0, 1, 2, 30) for number in range(16)]
+    feed.send(delivered(fleet))
+    late = delivered([sample(at(30 * 3600 + 0.5), 3.4, device_id="dev-0")])
+    (own,) = live_store.metrics.partitions_of(window_metrics(frame(live_store.spark, late)))
+    before = {path for path in data_files(live_store.location) if ".changes" not in str(path)}
+    in_bucket = {path for path in before if own.rpartition("/")[2] in path.parts}
+    near = {path for path in in_bucket if "2025-03-06" in str(path) or "_date=" not in str(path)}
+    needed = near | {path for path in in_bucket if "closing_windows" in path.parts}
+    for path in before - needed:
+        path.write_bytes(b"made up for the test: no longer a Parquet file")
+    feed.send(late)
+    after = data_files(live_store.location)
+    assert before - near <= after and after - before
+    assert len({path.parent for path in near}) <= len({path.parent for path in before}) / 4
 
 
 def test_anomalies_are_added_changed_and_withdrawn(store):

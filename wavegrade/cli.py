@@ -16,13 +16,14 @@ from wavegrade.errors import DataQualityError
 from wavegrade.functions.clock import MILLISECOND, now
 from wavegrade.operators import gates, monitoring, synthesis
 from wavegrade.operators.selection import LATEST_BATCH_ROWS
-from wavegrade.plans import intake, publishing, updates
+from wavegrade.plans import audits, database_runs, intake, publishing, updates
 from wavegrade.plans.runs import Run
 from wavegrade.queries import dashboards, grades, jobs, learning, samples, signals, steps
 from wavegrade.session import build_session
 from wavegrade.settings import ALL_TIME, DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.database import Database
-from wavegrade.sources.store import SignalStore
+from wavegrade.sources.store import Layout, SignalStore
+from wavegrade.sources.table import ROWS_PER_FILE
 from wavegrade.sources.text_files import PARSERS
 from wavegrade.streaming import activity, closed_windows, grading
 from wavegrade.streaming import intake as stream_intake
@@ -75,7 +76,11 @@ def _emit(rows: DataFrame, args: Arguments) -> None:
 
 def create(spark: SparkSession, args: Arguments) -> None:
     """Create the store's tables where they are absent, and list what exists."""
-    store = SignalStore(spark, args.store, args.database, args.hourly).create()
+    if args.live_series is not None:
+        layout = Layout.live(args.live_series)
+    else:
+        layout = Layout(True, args.hourly) if args.updatable or args.hourly else None
+    store = SignalStore(spark, args.store, args.database, layout).create()
     (store.listing() if args.database else store.row_counts()).show(100, truncate=False)
 
 
@@ -101,13 +106,13 @@ def check(spark: SparkSession, args: Arguments) -> None:
 
 
 def process(spark: SparkSession, args: Arguments) -> None:
-    """Grade the stored samples, or only the newest, and replace both result tables."""
+    """Grade the stored samples, or only the newest, and replace both result tables, or only a range of them."""
     store, during = _store(spark, args), TimeRange(args.since, args.until)
+    if during != ALL_TIME:
+        print(updates.process_range(store, during, latest=args.latest, grading=_grading(args)))
+        return
     store.samples.finish_update()
-    if args.latest is not None and during == ALL_TIME:
-        stored = store.samples.read_newest(args.latest)
-    else:
-        stored = store.samples.read_between("event_time", during)
+    stored = store.samples.read() if args.latest is None else store.samples.read_newest(args.latest)
     print(publishing.process(store, stored, latest=args.latest, grading=_grading(args)))
 
 
@@ -130,8 +135,20 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def correct(spark: SparkSession, args: Arguments) -> None:
-    """Merge a delivery into the sample table, its rows replacing stored ones of the same key."""
-    _emit(updates.apply_corrections(_store(spark, args), spark.read.parquet(args.source), args.id), args)
+    """Merge a delivery into the sample table, its rows replacing stored ones of the same key, and regrade."""
+    delivery = spark.read.parquet(args.source)
+    _emit(updates.apply_corrections(_store(spark, args), delivery, args.id, grading=_grading(args)), args)
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """List the windows whose published results do not match the stored samples, and repair them."""
+    job = audits.audit if args.dry_run else audits.reconcile
+    _emit(job(_store(spark, args), _grading(args)), args)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that deliveries leave in the sample table into few ordered ones."""
+    print(f"compacted {len(_store(spark, args).compact_samples(args.rows_per_file))} folders")
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -161,14 +178,18 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def database(spark: SparkSession, args: Arguments) -> None:
-    """Grade the samples in an SQL database, and replace the result tables there."""
+    """In an SQL database: create the tables, append, check, grade, replace the result tables and check again."""
     options = dict(option.split("=", 1) for option in args.option)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    target = Database(spark, args.url, options, args.connections)
+    target = database_runs.create_tables(Database(spark, args.url, options, args.connections, args.text_length))
     if args.delivery:
         print(f"appended {intake.append_to_database(target, spark.read.parquet(args.delivery))} samples")
-    print(publishing.process_database(target, latest=args.latest, grading=_grading(args)))
+    how = {"latest": args.latest, "grading": _grading(args)}
+    if args.generate:
+        print(database_runs.run_generated_batch(target, _series(spark, args), args.seed, moment=args.start, **how))
+    else:
+        print(database_runs.check_and_process(target, **how))
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -234,7 +255,11 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    command(create, _store_options)("--hourly", action="store_true", help="file results by hour instead of by day")
+    option = command(create, _store_options)
+    option("--updatable", action="store_true", help="file the anomalies by window, for merges and backfills")
+    option("--hourly", action="store_true", help="that, and file results by hour instead of by day")
+    option("--live-series", type=int, metavar="COUNT", help="for streams: folders by hour and series, for such a fleet")
+
     command(generate, _store_options, _id_option, _batch_options)
 
     option = command(append, _store_options, _id_option)
@@ -254,7 +279,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--retry-delay", type=float, default=15, metavar="SECONDS")
 
     command(merge, _store_options, _id_option, _grading_options, _output_option)("source", help="a Parquet table")
-    command(correct, _store_options, _id_option, _output_option)("source", help="a Parquet table")
+    command(correct, _store_options, _id_option, _grading_options, _output_option)("source", help="a Parquet table")
+    command(reconcile, _store_options, _grading_options, _output_option)("--dry-run", action="store_true")
+    command(compact, _store_options)("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     option = command(backfill, _store_options, _grading_options)
     option("first_day", type=date.fromisoformat)
@@ -270,11 +297,13 @@ def build_parser() -> argparse.ArgumentParser:
     option("--every", type=float, metavar="SECONDS", help="keep running; else stop once the folder is consumed")
     option("--files-per-batch", type=int)
 
-    option = command(database, _grading_options, _latest_option)
+    option = command(database, _grading_options, _latest_option, _batch_options)
     option("url", help=f"a JDBC address; the password is read from {PASSWORD_VARIABLE}")
     option("--option", action="append", default=[], metavar="KEY=VALUE", help="for the JDBC source, such as user=...")
     option("--connections", type=int, default=8)
+    option("--text-length", type=int, help="give new tables VARCHAR columns, so that the series can be indexed too")
     option("--delivery", help="a Parquet table whose valid rows are appended first")
+    option("--generate", action="store_true", help="append a test batch and, unless --latest is given, grade just that")
 
     option = command(query, _output_option)
     option("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))

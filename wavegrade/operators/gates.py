@@ -30,7 +30,11 @@ def row_count_report(tables: Mapping[str, DataFrame], minimums: Sequence[int] =
 
 def require_min_rows(table_name: str, rows: DataFrame, min_rows: int = 1) -> int:
     """The number of ``rows``, or an error naming the table and both numbers if it is below ``min_rows``."""
-    row_count = rows.count()
+    return require_row_count(table_name, rows.count(), min_rows)
+
+
+def require_row_count(table_name: str, row_count: int, min_rows: int = 1) -> int:
+    """The same gate for rows that someone else has counted, such as a database."""
     if row_count < min_rows:
         raise TooFewRowsError(f"{table_name} has {row_count} rows but needs at least {min_rows}")
     log.info("%s has %d rows and needs %d: passed", table_name, row_count, min_rows)

@@ -27,7 +27,8 @@ class Published(NamedTuple):
     anomaly_rows: int
 
 
-def _graded(samples: DataFrame, grading: Grading, latest: int | None) -> DataFrame:
+def graded(samples: DataFrame, grading: Grading, latest: int | None) -> DataFrame:
+    """The metrics of ``samples``, or of only the ``latest`` so many; an error if there is no window."""
     if latest is not None:
         samples = materialize(latest_samples(samples, latest))
     return window_metrics(require_gradable(samples), grading)
@@ -40,7 +41,7 @@ def publish_metrics(
 
     Input without a single window is an error, and changes nothing.
     """
-    row_count = store.metrics.replace(_graded(samples, grading, latest))
+    row_count = store.metrics.replace(graded(samples, grading, latest))
     log.info("published %d windows to %s", row_count, store.metrics.location)
     return row_count
 
@@ -77,10 +78,11 @@ def process_database(
 ) -> Published:
     """``process`` for samples and results that live in an SQL database.
 
-    The grades are complete in the shared folder before either table is emptied.
+    The database selects the ``latest`` rows, and the grades are complete in the shared folder before either table
+    is emptied.
     """
-    samples = database.read(schemas.SAMPLES_TABLE, schemas.SAMPLES, "event_time")
-    metrics = materialize(_graded(samples, grading, latest))
+    samples = database.read(schemas.SAMPLES_TABLE, schemas.SAMPLES, "event_time", newest=latest)
+    metrics = materialize(graded(samples, grading, latest))
     published = Published(
         database.replace(schemas.METRICS_TABLE, metrics),
         database.replace(schemas.ANOMALIES_TABLE, anomaly_records(metrics, detected_at or now())),

@@ -1,19 +1,20 @@
 """Changing part of a store without regrading all of it: late samples, backfills and corrections."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import now
-from wavegrade.operators.anomalies import refreshed_records
+from wavegrade.functions.clock import HOUR, MICROSECOND, now
+from wavegrade.operators.anomalies import anomalous_windows, refreshed_records
 from wavegrade.operators.joins import broadcast_if_small
-from wavegrade.operators.metrics import combine, grade, window_metrics
+from wavegrade.operators.metrics import combine, grade, in_windows, window_metrics
 from wavegrade.operators.selection import latest_versions
 from wavegrade.operators.validation import valid_rows
 from wavegrade.plans.intake import new_delivery_id, quarantine, take_in
-from wavegrade.plans.publishing import Published
-from wavegrade.schemas import METRICS, SAMPLE_KEY, WINDOW_KEY
+from wavegrade.plans.publishing import Published, graded
+from wavegrade.schemas import METRICS, SAMPLE_KEY, SERIES, WINDOW_KEY
 from wavegrade.session import materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.store import SignalStore
@@ -39,10 +40,32 @@ def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Gradi
     return folders
 
 
+def replace_windows(metrics: Table, windows: DataFrame, regraded: DataFrame, change_id: str) -> list[str]:
+    """Put ``regraded`` in the place of ``windows``, once; one that it lacks is removed. Returns the folders touched."""
+    folders, keys = metrics.partitions_of(windows), broadcast_if_small(windows.select(*WINDOW_KEY))
+
+    def swap(stored: DataFrame) -> DataFrame:
+        return stored.join(keys, list(WINDOW_KEY), "left_anti").select(*METRICS.names).unionByName(regraded)
+
+    metrics.update_once(change_id, folders, swap)
+    return folders
+
+
 def refresh_anomalies(store: SignalStore, folders: list[str], detected_at: datetime) -> int:
-    """Bring the anomalies in ``folders`` in line with the metrics; those that still hold keep their time."""
-    records = refreshed_records(store.metrics.read(folders), store.anomalies.scan(folders), detected_at)
-    return store.anomalies.replace_partitions(records, folders)
+    """Bring the anomalies of those ``folders`` of metrics in line with them; those that still hold keep their time."""
+    anomalies, metrics = store.anomalies, store.metrics.read(folders)
+    anomalies.finish_update()
+    if store.layout.updatable:
+        return anomalies.replace_partitions(refreshed_records(metrics, anomalies.scan(folders), detected_at), folders)
+
+    def refresh(stored: DataFrame) -> DataFrame:
+        placed, due = store.metrics.placed(stored), store.metrics.partition_of_row().isin(folders)
+        records = refreshed_records(metrics, placed.where(due), detected_at)
+        return placed.where(~due).select(*records.columns).unionByName(records)
+
+    if folders:
+        anomalies.update_once(new_delivery_id(), None, refresh)
+    return anomalous_windows(metrics).count()
 
 
 def merge_late_samples(
@@ -75,21 +98,62 @@ def backfill(
 ) -> Published:
     """Regrade the days from ``first_day`` up to, not including, ``end_day``, and replace only their results."""
     store.samples.finish_update()
-    store.metrics.finish_update()
     during = TimeRange(datetime.combine(first_day, time()), datetime.combine(end_day, time()))
     samples = store.samples.read_between("event_time", during.of_whole_windows(grading.window))
-    days = [first_day + timedelta(offset) for offset in range((end_day - first_day).days)]
-    metrics = window_metrics(samples, grading)
-    metrics_rows = store.metrics.replace_partitions(metrics, store.metrics.partitions_of_days(days))
-    folders = {*store.metrics.partitions_of_days(days), *store.anomalies.partitions_of_days(days)}
-    return Published(metrics_rows, refresh_anomalies(store, sorted(folders), detected_at or now()))
+    return _replace_range(store, during, window_metrics(samples, grading), detected_at)
+
 
+def process_range(
+    store: SignalStore,
+    during: TimeRange,
+    *,
+    latest: int | None = None,
+    grading: Grading = DEFAULT_GRADING,
+    detected_at: datetime | None = None,
+) -> Published:
+    """``process`` for the windows that start ``during`` a range; the results of all other windows stay."""
+    store.samples.finish_update()
+    samples = store.samples.read_between("event_time", during.of_whole_windows(grading.window))
+    return _replace_range(store, during, graded(samples, grading, latest), detected_at)
 
-def apply_corrections(store: SignalStore, delivery: DataFrame, delivery_id: str | None = None) -> DataFrame:
+
+def _replace_range(
+    store: SignalStore, during: TimeRange, metrics: DataFrame, detected_at: datetime | None
+) -> Published:
+    table, metrics = store.metrics, materialize(metrics)
+    table.finish_update()
+    store.anomalies.finish_update()
+    within = during.contains("window_start")
+    earlier = [results.scan_days(during).where(within).select(*WINDOW_KEY) for results in (table, store.anomalies)]
+    folders = table.partitions_of(reduce(DataFrame.union, earlier, metrics.select(*WINDOW_KEY)))
+    table.update_once(new_delivery_id(), folders, lambda old: old.where(~within).select(*METRICS.names).union(metrics))
+    refresh_anomalies(store, folders, detected_at or now())
+    return Published(metrics.count(), anomalous_windows(metrics).count())
+
+
+def regrade_windows(
+    store: SignalStore, windows: DataFrame, change_id: str, grading: Grading, detected_at: datetime
+) -> None:
+    """Grade ``windows`` anew from the stored samples, of which only the folders that can hold theirs are read."""
+    first, last = F.col("window_start"), F.col("window_start") + (grading.window - MICROSECOND)
+    instants = F.explode(F.array_append(F.sequence(first, last, F.lit(HOUR)), last)).alias("event_time")
+    nearby = store.samples.read(store.samples.partitions_of(windows.select(*SERIES, instants)))
+    regraded = window_metrics(nearby, grading).join(broadcast_if_small(windows), list(WINDOW_KEY), "left_semi")
+    refresh_anomalies(store, replace_windows(store.metrics, windows, regraded, change_id), detected_at)
+
+
+def apply_corrections(
+    store: SignalStore,
+    delivery: DataFrame,
+    delivery_id: str | None = None,
+    *,
+    grading: Grading | None = DEFAULT_GRADING,
+    detected_at: datetime | None = None,
+) -> DataFrame:
     """Merge a delivery by time, series and index: its latest version of a sample replaces all stored rows of it.
 
-    Only the folders that hold a displaced row are rewritten. The metrics are not; ``backfill`` the days
-    concerned. Returns each merged sample as stored now, with its ``replaced_rows`` and its ``action``.
+    Only the folders that hold a displaced row are rewritten. The windows touched are graded anew, unless
+    ``grading`` is ``None``. Returns each merged sample as stored now, with its ``replaced_rows`` and its ``action``.
     """
     delivery_id = delivery_id or new_delivery_id()
     table, key = store.samples, list(SAMPLE_KEY)
@@ -97,17 +161,20 @@ def apply_corrections(store: SignalStore, delivery: DataFrame, delivery_id: str
     quarantine(store, delivery, delivery_id)
     winners = materialize(latest_versions(valid_rows(delivery)))
     corrected = broadcast_if_small(winners.select(*key))
-    days = table.partitions_of(winners)
+    shelves = table.partitions_of(winners)
     # Counting comes first, so that copies are merged before any shuffle. Spark moves a broadcast join ahead of it.
-    copies = table.scan(days).groupBy(*key, *table.partition_columns).count()
+    copies = table.scan(shelves).groupBy(*key, *table.partition_columns).count()
     displaced = materialize(copies.join(corrected, key, "left_semi"))
-    own_folders = [f"{day}/{BY_DELIVERY.name}={delivery_id}" for day in days]
+    own_folders = [f"{shelf}/{BY_DELIVERY.name}={delivery_id}" for shelf in shelves]
     filed = table.placed(winners).withColumn(BY_DELIVERY.name, F.lit(delivery_id))
     table.update_once(
         delivery_id,
         sorted({*own_folders, *table.partitions_of(displaced)}),
         lambda stored: stored.join(corrected, key, "left_anti").unionByName(filed),
     )
+    if grading:
+        windows = materialize(in_windows(winners, grading.window).select(*WINDOW_KEY).distinct())
+        regrade_windows(store, windows, delivery_id, grading, detected_at or now())
     replaced = displaced.groupBy(*key).agg(F.sum("count").alias("replaced_rows"))
     return (
         table.read(own_folders)

@@ -1,15 +1,19 @@
 """Defaults and first steps that the ready-made queries share."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wavegrade.errors import EmptyInputError
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.plans.intake import append_samples
+from wavegrade.plans.publishing import process
+from wavegrade.schemas import SERIES
 from wavegrade.session import new_location
 from wavegrade.settings import ALL_TIME, TimeRange
 from wavegrade.sources.dataset import Dataset
-from wavegrade.sources.store import SignalStore
+from wavegrade.sources.store import Layout, SignalStore
 
 # Fixed rather than read from the clock, so that a query gives the same rows whenever it runs.
 RUN_TIME = datetime(2025, 3, 11)
@@ -28,13 +32,28 @@ def metrics_in(spark: SparkSession, folder: str, during: TimeRange = ALL_TIME) -
     return window_metrics(samples_in(spark, folder), during=during)
 
 
-def new_store(spark: SparkSession, database: str | None = None) -> SignalStore:
+def new_store(spark: SparkSession, database: str | None = None, layout: Layout | None = None) -> SignalStore:
     """An empty store in the shared folder."""
-    return SignalStore(spark, new_location(spark, "store"), database).create()
+    return SignalStore(spark, new_location(spark, "store"), database, layout).create()
 
 
-def loaded_store(spark: SparkSession, folder: str, database: str | None = None) -> SignalStore:
+def loaded_store(
+    spark: SparkSession, folder: str, database: str | None = None, layout: Layout | None = None
+) -> SignalStore:
     """A new store that holds the folder's samples."""
-    store = new_store(spark, database)
+    store = new_store(spark, database, layout)
     append_samples(store, samples_in(spark, folder))
     return store
+
+
+def published_store(spark: SparkSession, folder: str) -> SignalStore:
+    """An updatable store of the folder's samples with their results, which are empty if there is nothing to grade."""
+    store = loaded_store(spark, folder, layout=Layout(updatable=True))
+    with suppress(EmptyInputError):
+        process(store, store.samples.read(), detected_at=RUN_TIME)
+    return store
+
+
+def live_layout(samples: DataFrame) -> Layout:
+    """The layout for frequent updates, sized to the fleet that sent ``samples``."""
+    return Layout.live(samples.select(*SERIES).distinct().count())

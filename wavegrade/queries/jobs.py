@@ -1,25 +1,22 @@
 """The grading job and its variations, each on a store of its own."""
 
 import uuid
-from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavegrade import schemas
-from wavegrade.errors import EmptyInputError
 from wavegrade.functions.clock import day_of
 from wavegrade.operators import gates
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.operators.selection import LATEST_BATCH_ROWS
 from wavegrade.plans import publishing, updates
 from wavegrade.plans.runs import Run
-from wavegrade.queries.common import RUN_TIME, SEED, loaded_store, new_store, samples_in
+from wavegrade.queries.common import RUN_TIME, SEED, live_layout, loaded_store, new_store, published_store, samples_in
 from wavegrade.schemas import SAMPLE_KEY, SERIES, WINDOW_KEY
 from wavegrade.settings import Grading
 from wavegrade.sources.dataset import Dataset
-from wavegrade.sources.store import SignalStore
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,17 +77,9 @@ def row_count_gates(spark: SparkSession, folder: str) -> DataFrame:
     return gates.row_count_report(tables, (1, LATEST_BATCH_ROWS))
 
 
-def _published_store(spark: SparkSession, folder: str) -> SignalStore:
-    """A store of the folder's samples with their results, which are empty if there is nothing to grade yet."""
-    store = loaded_store(spark, folder)
-    with suppress(EmptyInputError):
-        publishing.process(store, store.samples.read(), detected_at=RUN_TIME)
-    return store
-
-
 def merge_late_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The published windows that the next delivery adds or changes, each with the label it had before."""
-    store = _published_store(spark, folder)
+    store = published_store(spark, folder)
     touched = updates.merge_late_samples(store, Dataset(spark, folder).delivery(), detected_at=RUN_TIME)
     return touched.select(*WINDOW_KEY, "samples_count", "snr_db", "quality_label", "previous_label")
 
@@ -103,7 +92,7 @@ def backfill_days(
     min_snr_db: float = 7.5,
 ) -> DataFrame:
     """The published windows per day and label, after some days have been regraded with another ratio limit."""
-    store = _published_store(spark, folder)
+    store = published_store(spark, folder)
     updates.backfill(store, first_day, end_day, Grading(min_snr_db=min_snr_db), RUN_TIME)
     by_day = store.metrics.read().groupBy(day_of("window_start").alias("window_date"), "quality_label")
     return by_day.agg(F.count("*").alias("window_count"), F.sum("samples_count").alias("samples_count"))
@@ -111,5 +100,6 @@ def backfill_days(
 
 def upsert_corrected_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample that the next delivery inserts or corrects, as stored afterwards, with the rows it displaced."""
-    merged = updates.apply_corrections(loaded_store(spark, folder), Dataset(spark, folder).delivery())
+    store = loaded_store(spark, folder, layout=live_layout(samples_in(spark, folder)))
+    merged = updates.apply_corrections(store, Dataset(spark, folder).delivery(), detected_at=RUN_TIME)
     return merged.select(*SAMPLE_KEY, "adc_value", "voltage", "replaced_rows", "action")

@@ -21,13 +21,13 @@ def export_rows(rows: DataFrame, location: str, *partition_by: str) -> DataFrame
 def export_by_day(samples: DataFrame, location: str) -> Table:
     """Write ``samples`` into one folder per day, in files that each hold one range of time, series and index.
 
-    A scan of a time range then skips the other days by their folders. The ranges of two files meet only
-    where the copies of one key are split between them.
+    A scan of a time range then skips the other days by their folders. The ranges of two files do not meet,
+    unless one key has more copies than a task's share of the rows; those are split.
     """
     spark = samples.sparkSession
     if files.exists(spark, location):
         raise FileExistsError(location)
-    table = Table(spark, location, SAMPLES, (BY_EVENT_DAY,), SAMPLE_KEY)
+    table = Table(spark, location, SAMPLES, (BY_EVENT_DAY,), SAMPLE_KEY, keys_repeat=True)
     table.replace(samples)
     return table
 

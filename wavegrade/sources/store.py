@@ -1,6 +1,7 @@
 """The signal store: the sample table, the two result tables and the quarantines, under one folder."""
 
-from dataclasses import replace
+import math
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,38 +11,89 @@ from pyspark.sql.types import StructType
 from wavegrade import schemas
 from wavegrade.operators.gates import row_counts
 from wavegrade.sources import files
-from wavegrade.sources.table import BY_DELIVERY, Partitioning, Table, by_day, by_hour
+from wavegrade.sources.table import BY_DELIVERY, ROWS_PER_FILE, Partitioning, Table, by_bucket, by_day, by_hour
 
 BY_EVENT_DAY = by_day("event_date", "event_time")
+BY_EVENT_HOUR = by_hour("event_hour", "event_time")
 BY_WINDOW_DAY = by_day("window_date", "window_start")
 BY_WINDOW_HOUR = by_hour("window_hour", "window_start")
+SERIES_PER_BUCKET = 256
+_STATE_BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How finely a store's tables are cut into folders. An update costs what the folders that it touches hold.
+
+    By default samples and metrics are filed by day, and the anomaly table lies in the order of its own key, so
+    updating it means rewriting it. ``updatable`` files the anomalies like the metrics instead. ``hourly`` cuts the
+    days of results into hours. ``buckets`` deals the series into so many folders, and cuts the samples likewise.
+    """
+
+    updatable: bool = False
+    hourly: bool = False
+    buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.buckets is not None and self.buckets < 1:
+            raise ValueError(f"there must be at least one bucket, not {self.buckets}")
+
+    @classmethod
+    def live(cls, series_count: int) -> "Layout":
+        """For streams and corrections: a folder holds one hour of a few hundred series, however large the fleet."""
+        return cls(True, True, max(1, math.ceil(series_count / SERIES_PER_BUCKET)))
+
+    @property
+    def by_series(self) -> tuple[Partitioning, ...]:
+        return (by_bucket(schemas.SERIES, self.buckets),) if self.buckets else ()
+
+    def of_state(self, keys: tuple[str, ...]) -> Partitioning:
+        """For the tables of a stream's state, which are always dealt into buckets."""
+        return by_bucket(keys, self.buckets or _STATE_BUCKETS)
+
+    @property
+    def by_window(self) -> tuple[Partitioning, ...]:
+        return (BY_WINDOW_DAY, BY_WINDOW_HOUR) if self.hourly else (BY_WINDOW_DAY,)
+
+    @property
+    def of_samples(self) -> tuple[Partitioning, ...]:
+        hours = (BY_EVENT_HOUR,) if self.hourly and self.buckets else ()
+        return (BY_EVENT_DAY, *hours, *self.by_series, BY_DELIVERY)
 
 
 class SignalStore:
     """The tables at ``location``, a local path or any address that Spark can write to.
 
-    Samples are filed by day and delivery. Results are filed by the day of their window, and an update rewrites
-    the folders it touches; a store created ``hourly`` has one per hour, which suits frequent updates on a large
-    fleet. With a ``database`` name, the three main tables are also kept in the session's catalog, for dashboards
-    and anyone else who speaks SQL.
+    The ``layout`` is chosen once; whoever opens the store later gets the one it was created with. With a
+    ``database`` name, the three main tables are also kept in the session's catalog, for dashboards and anyone
+    else who speaks SQL.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None, hourly: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, database: str | None = None, layout: Layout | None = None
+    ) -> None:
         if database is not None and not database.isidentifier():
             raise ValueError(f"{database!r} is not a usable database name")
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.database = database
-        # The layout is chosen once. Whoever opens the store later gets the one it was created with.
-        self._layout = files.read_note(spark, self._layout_note) or {"hourly": hourly}
-        if hourly and not self._layout["hourly"]:
-            raise ValueError(f"the store at {location} was not created hourly")
-        self.samples = self.table(
-            schemas.SAMPLES_TABLE, schemas.SAMPLES, (BY_EVENT_DAY, BY_DELIVERY), schemas.SAMPLE_KEY
+        noted = files.read_note(spark, self._layout_note)
+        # Stores from before the choice existed have their anomalies filed by window.
+        self.layout = Layout(**{"updatable": True, **noted}) if noted else layout or Layout()
+        if layout not in (None, self.layout):
+            raise ValueError(f"the store at {location} was created with another layout, {self.layout}")
+        self.samples = replace(
+            self.table(schemas.SAMPLES_TABLE, schemas.SAMPLES, self.layout.of_samples, schemas.SAMPLE_KEY),
+            keys_repeat=True,
         )
         self.metrics = self.result_table(schemas.METRICS_TABLE, schemas.METRICS)
         self.anomalies = replace(
-            self.result_table(schemas.ANOMALIES_TABLE, schemas.ANOMALIES, ("detected_at", *schemas.SERIES)),
+            self.table(
+                schemas.ANOMALIES_TABLE,
+                schemas.ANOMALIES,
+                self.metrics.partitioning if self.layout.updatable else (),
+                ("detected_at", *schemas.SERIES, "window_start"),
+            ),
             bookkeeping=schemas.columns(window_start=schemas.TIME),
         )
         self.quarantine = self.table("quarantined_samples", schemas.QUARANTINE, (BY_DELIVERY,))
@@ -51,16 +103,20 @@ class SignalStore:
     def _layout_note(self) -> str:
         return f"{self.location}/layout.json"
 
+    @property
+    def samples_as_received(self) -> Table:
+        """The sample table, with a note of the transmission that each streamed row came in."""
+        return replace(self.samples, bookkeeping=schemas.TRANSMISSION)
+
     def result_table(self, name: str, schema: StructType, order_by: tuple[str, ...] = schemas.WINDOW_KEY) -> Table:
         """A table of rows that belong to windows. All of these have the same folders, and are updated in step."""
-        by_window = (BY_WINDOW_DAY, BY_WINDOW_HOUR) if self._layout["hourly"] else (BY_WINDOW_DAY,)
-        return self.table(name, schema, by_window, order_by)
+        return self.table(name, schema, (*self.layout.by_window, *self.layout.by_series), order_by)
 
     def table(
         self, name: str, schema: StructType, partitioning: tuple[Partitioning, ...], order_by: tuple[str, ...] = ()
     ) -> Table:
         """The table called ``name`` in this store."""
-        catalog_name = self.database and f"{self.database}.{name}"
+        catalog_name = self.database and f"{self.database}_files.{name}"
         return Table(self.spark, f"{self.location}/{name}", schema, partitioning, order_by, catalog_name)
 
     @property
@@ -74,22 +130,33 @@ class SignalStore:
     def create(self) -> "SignalStore":
         """Create the database and the three main tables where they are absent. Existing rows are kept."""
         if not files.exists(self.spark, self._layout_note):
-            files.write_note(self.spark, self._layout_note, self._layout)
+            files.write_note(self.spark, self._layout_note, asdict(self.layout))
         for table in self.main_tables.values():
             files.make_folder(self.spark, table.location)
         if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}")
-            for table in self.main_tables.values():
-                self._register(table)
+            for database in (self.database, f"{self.database}_files"):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
+            for name, table in self.main_tables.items():
+                self._register(name, table)
         return self
 
-    def _register(self, table: Table) -> None:
-        listed = schemas.columns(table.schema, table.partition_schema)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({listed.toDDL()}) USING parquet"
-            f" PARTITIONED BY ({', '.join(table.partition_columns)}) LOCATION {_quoted(table.location)}"
-        )
-        self.spark.catalog.recoverPartitions(table.catalog_name)
+    def _register(self, name: str, table: Table) -> None:
+        """The files with their folder columns go in a database of their own, and a view shows the table's columns."""
+        if not self.spark.catalog.tableExists(table.catalog_name):
+            listed = schemas.columns(table.schema, table.partition_schema)
+            folders = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partitioning else ""
+            self.spark.sql(
+                f"CREATE TABLE {table.catalog_name} ({listed.toDDL()}) USING parquet"
+                f" {folders} LOCATION {_quoted(table.location)}"
+            )
+        if table.partitioning:
+            self.spark.catalog.recoverPartitions(table.catalog_name)
+        shown = f"SELECT {', '.join(table.schema.names)} FROM {table.catalog_name}"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{name} AS {shown}")
+
+    def compact_samples(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+        """Merge the small files that deliveries leave into few ordered ones. Returns the folders rewritten."""
+        return self.samples_as_received.compact(rows_per_file)
 
     def row_counts(self) -> DataFrame:
         """The number of rows in each main table."""
@@ -103,20 +170,19 @@ class SignalStore:
         return reduce(DataFrame.unionByName, rows).groupBy("device_id").agg(*counts)
 
     def listing(self) -> DataFrame:
-        """What the catalog holds for this store: one row per table and data column, with the table's rows."""
+        """What the catalog holds for this store: one row per table and column, with the table's rows."""
         if not self.database:
             raise ValueError("only a store with a database name is listed in the catalog")
         described = []
         for entry in self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary").collect():
             name = f"{self.database}.{entry.tableName}"
-            data_columns = [column for column in self.spark.catalog.listColumns(name) if not column.isPartition]
             details = [
                 F.struct(
                     F.lit(ordinal).alias("ordinal"),
                     F.lit(column.name).alias("column_name"),
                     F.lit(column.dataType).alias("data_type"),
                 )
-                for ordinal, column in enumerate(data_columns, start=1)
+                for ordinal, column in enumerate(self.spark.catalog.listColumns(name), start=1)
             ]
             counted = row_counts({entry.tableName: self.spark.table(name)})
             described.append(

@@ -5,10 +5,11 @@ replaces whole partitions. A partition is named by its folder, such as ``event_d
 takes one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,10 +18,13 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from wavegrade.functions.clock import MICROSECOND, day_of
 from wavegrade.schemas import INT, TEXT, columns
-from wavegrade.session import no_rows
+from wavegrade.session import no_rows, shuffle_partitions
 from wavegrade.settings import TimeRange
 from wavegrade.sources import files
 
+ROWS_PER_FILE = 250_000
+# Copies of a key are split between files only if there are more than this, and more than a task's share.
+_LEAST_SPLIT_ROWS = 1000
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -62,6 +66,7 @@ class Table:
     """A table at ``location`` with a fixed schema, whose files are sorted by ``order_by``.
 
     The files also hold the ``bookkeeping`` columns, which the jobs need and the table's readers do not see.
+    ``keys_repeat`` says that any number of rows may share their values of ``order_by``.
     """
 
     spark: SparkSession
@@ -71,6 +76,7 @@ class Table:
     order_by: tuple[str, ...] = ()
     catalog_name: str | None = None
     bookkeeping: StructType = field(default_factory=StructType)
+    keys_repeat: bool = False
 
     @property
     def partition_columns(self) -> list[str]:
@@ -95,14 +101,19 @@ class Table:
         """Like ``scan``, with only the table's own columns. A table that was never written is empty."""
         return self.scan(partitions).select(*self.schema.names)
 
+    def scan_days(self, during: TimeRange) -> DataFrame:
+        """Like ``scan``, but skipping the days outside the range if the table is kept by day."""
+        rows = self.scan()
+        for day in (F.col(part.name) for part in self.partitioning if part.data_type == DateType()):
+            if during.start is not None:
+                rows = rows.where(day >= during.start.date())
+            if during.end is not None:
+                rows = rows.where(day <= (during.end - MICROSECOND).date())
+        return rows
+
     def read_between(self, time: str, during: TimeRange) -> DataFrame:
         """The rows whose ``time`` is in the range, from a table kept by its day; other days are skipped."""
-        day, rows = F.col(self.partition_columns[0]), self.scan()
-        if during.start is not None:
-            rows = rows.where(day >= during.start.date())
-        if during.end is not None:
-            rows = rows.where(day <= (during.end - MICROSECOND).date())
-        return rows.where(during.contains(time)).select(*self.schema.names)
+        return self.scan_days(during).where(during.contains(time)).select(*self.schema.names)
 
     def read_newest(self, min_rows: int) -> DataFrame:
         """The newest days of a table kept by day, as many as it takes to have ``min_rows``; older ones are not read."""
@@ -116,10 +127,6 @@ class Table:
             row_count += self.read([day]).count()
         return self.read(newest)
 
-    def partitions_of_days(self, days: Iterable[date]) -> list[str]:
-        """The folders that hold rows of ``days``, in a table kept by day."""
-        return self.partitions_of(self.scan([f"{self.partition_columns[0]}={day}" for day in days]))
-
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with those partition columns added that they lack and that can be derived."""
         missing = [part for part in self.partitioning if part.name not in rows.columns and part.derive]
@@ -136,9 +143,15 @@ class Table:
         return sorted(row[0] for row in placed.select(*known).distinct().select(_folder(known)).collect())
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, also if there are none. Returns how many were written."""
+        """Make ``rows`` the whole table, also if there are none. Returns how many were written.
+
+        Earlier rows stay until the new ones are complete beside the table.
+        """
         self.finish_update()
-        return self._write(self._in_ranges(rows), "static")["rows"]
+        if not files.child_names(self.spark, self.location):
+            return self._replace_all(rows)
+        self._stage(rows, id=uuid.uuid4().hex, partitions=None)
+        return self.finish_update()
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Make ``rows`` the content of the folders they fall in, and empty the rest of ``partitions``."""
@@ -148,36 +161,75 @@ class Table:
     def append(self, rows: DataFrame, delivery_id: str) -> int:
         """Add ``rows`` in folders of their own, so that a second attempt at a delivery replaces the first.
 
-        Earlier files are not touched, and nothing is shuffled: each task sorts and writes what it has read.
+        Earlier files are not touched, and rows that a compaction has already taken over are left out. A table kept
+        by day is written without a shuffle; a finer one gathers each folder's rows first, to have few files.
         """
         self.finish_update()
-        labelled = rows.withColumn(BY_DELIVERY.name, F.lit(checked_name(delivery_id)))
-        return self._write(self.placed(labelled).select(*self.stored_schema.names), "dynamic")["rows"]
+        placed = self.placed(rows.withColumn(BY_DELIVERY.name, F.lit(checked_name(delivery_id))))
+        placed, shelves = placed.select(*self.stored_schema.names), self.partition_columns[:-1]
+        if taken_over := files.child_names(self.spark, self._compacted_notes(delivery_id)):
+            placed = placed.where(~_folder(shelves).isin([name.replace("+", "/") for name in taken_over]))
+        return self._write_partitions(placed.hint("rebalance", *shelves) if len(shelves) > 1 else placed)["rows"]
 
-    def update_once(self, change_id: str, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``partitions`` by ``change`` of their rows, unless this change has been made before.
+    def update_once(
+        self, change_id: str, partitions: Sequence[str] | None, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace ``partitions``, or all, by ``change`` of their rows, unless this change has been made before.
 
         Adding to a count must not happen twice, and a crash while folders are swapped must lose nothing. So
         the new rows are first staged beside the table, and whichever write comes next finishes publishing them.
         Rows that the change leaves alone are copied without a shuffle.
         """
+        if (partitions is None or partitions) and not self.has_applied(change_id):
+            self._stage(change(self.scan(partitions)), id=change_id, partitions=partitions and list(partitions))
+            self.finish_update()
+
+    def has_applied(self, change_id: str) -> bool:
+        """Whether ``update_once`` has made this change; one that a crash left staged is finished first."""
+        self.finish_update()
+        return files.exists(self.spark, self._applied_note(change_id))
+
+    def shelves(self) -> DataFrame:
+        """For each folder that holds the folders of deliveries: its ``rows``, ``files`` and ``deliveries``."""
+        shelf = _folder(self.partition_columns[:-1]).alias("shelf")
+        paths = self.scan().groupBy(shelf, BY_DELIVERY.name, F.input_file_name().alias("path")).count()
+        counts = F.sum("count").alias("rows"), F.count("*").alias("files")
+        return paths.groupBy("shelf").agg(*counts, F.collect_set(BY_DELIVERY.name).alias("deliveries"))
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+        """Merge the deliveries of each day, or finer folder, that has more files than it needs. Returns those.
+
+        Each is staged and published on its own, like an update, so a stop loses nothing and keeps what is done.
+        """
         self.finish_update()
-        if partitions and not self._has_applied(change_id):
-            changed = self.placed(change(self.scan(partitions))).select(*self.stored_schema.names)
-            changed.write.mode("overwrite").parquet(self._staging)
-            files.write_note(self.spark, self._staged_note, {"id": change_id, "partitions": list(partitions)})
+        needed = F.ceil(F.col("rows") / rows_per_file)
+        scattered = self.shelves().where(F.col("files") > needed).orderBy("shelf").collect()
+        for shelf, row_count, _, deliveries in scattered:
+            change_id = f"compacted-{uuid.uuid4().hex}"
+            merged = self.scan([shelf]).withColumn(BY_DELIVERY.name, F.lit(change_id))
+            file_count = math.ceil(row_count / rows_per_file)
+            self._stage(merged, id=change_id, shelf=shelf, files=file_count, deliveries=deliveries)
             self.finish_update()
+        return [row.shelf for row in scattered]
 
-    def finish_update(self) -> None:
-        """Publish the update that a crash left staged, if there is one. Every write does this first."""
+    def finish_update(self) -> int:
+        """Publish the change that is staged, if any, and return its rows. Every write does this first."""
         staged = files.read_note(self.spark, self._staged_note)
-        if staged and not self._has_applied(staged["id"]):
-            rows = self.spark.read.schema(self.stored_schema).parquet(self._staging)
-            self._replace_partitions(rows, staged["partitions"])
-            files.write_note(self.spark, self._applied_note(staged["id"]), staged["partitions"])
-
-    def _has_applied(self, change_id: str) -> bool:
-        return files.exists(self.spark, self._applied_note(change_id))
+        if not staged or files.exists(self.spark, self._applied_note(staged["id"])):
+            return 0
+        rows = self.spark.read.schema(self.stored_schema).parquet(self._staging)
+        if "shelf" in staged:
+            row_count = self._replace_shelf(rows, staged["shelf"], staged["files"], staged["deliveries"])
+        elif staged["partitions"] is None:
+            row_count = self._replace_all(rows)
+        else:
+            row_count = self._replace_partitions(rows, staged["partitions"])
+        files.write_note(self.spark, self._applied_note(staged["id"]), row_count)
+        return row_count
+
+    def _stage(self, rows: DataFrame, **note: object) -> None:
+        self.placed(rows).select(*self.stored_schema.names).write.mode("overwrite").parquet(self._staging)
+        files.write_note(self.spark, self._staged_note, note)
 
     @property
     def _staging(self) -> str:
@@ -190,34 +242,86 @@ class Table:
     def _applied_note(self, change_id: str) -> str:
         return f"{self.location}.changes/applied/{checked_name(change_id)}"
 
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Give each task one range of the sort key; the source task breaks ties, so a mass of copies is split."""
-        placed = self.placed(rows).select(*self.stored_schema.names, F.spark_partition_id().alias("_source"))
-        return placed.repartitionByRange(*self.partition_columns, *self.order_by, "_source").drop("_source")
+    def _compacted_notes(self, delivery_id: str) -> str:
+        return f"{self.location}.changes/compacted/{delivery_id}"
+
+    def _in_ranges(self, rows: DataFrame, ranges: int | None = None) -> DataFrame:
+        """Give each task one range of the sort key. Only a key with more rows than a task's share is split."""
+        placed = self.placed(rows).select(*self.stored_schema.names)
+        key, count = [*self.partition_columns, *self.order_by], [ranges] if ranges else []
+        hashed = F.xxhash64(*key)
+        huge = _huge_values(placed, hashed, ranges or shuffle_partitions(self.spark)) if self.keys_repeat else []
+        if not huge:
+            return placed.repartitionByRange(*count, *key)
+        marked = placed.withColumn("_source", F.when(hashed.isin(huge), F.spark_partition_id()))
+        return marked.repartitionByRange(*count, *key, "_source").drop("_source")
+
+    def _replace_all(self, rows: DataFrame) -> int:
+        written = self._write(self._in_ranges(rows), self.location, self.partition_columns, "static")
+        self._tell_catalog(None)
+        return written["rows"]
+
+    def _replace_shelf(self, rows: DataFrame, shelf: str, file_count: int, deliveries: Sequence[str]) -> int:
+        for delivery_id in deliveries:
+            note = f"{self._compacted_notes(delivery_id)}/{shelf.replace('/', '+')}"
+            if not files.exists(self.spark, note):
+                files.write_note(self.spark, note, shelf)
+        merged = self._in_ranges(rows, file_count).drop(*self.partition_columns[:-1])
+        written = self._write(merged, f"{self.location}/{shelf}", [BY_DELIVERY.name], "static")
+        self._tell_catalog(None)
+        return written["rows"]
 
     def _replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
-        filled = F.collect_set(self.partition_of_row()).alias("partitions")
-        written = self._write(rows, "dynamic", filled)
+        written = self._write_partitions(rows)
         # A dynamic overwrite passes over the folders that get no rows.
         emptied = sorted(set(partitions) - set(written["partitions"]))
         for folder in files.existing_children(self.spark, self.location, emptied):
             no_rows(self.spark, columns(self.schema, self.bookkeeping)).write.mode("overwrite").parquet(folder)
+        if emptied:
+            self._tell_catalog([])
         return written["rows"]
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, *also_observed: Column) -> dict:
+    def _write_partitions(self, rows: DataFrame) -> dict:
+        filled = F.collect_set(self.partition_of_row()).alias("partitions")
+        written = self._write(rows, self.location, self.partition_columns, "dynamic", filled)
+        self._tell_catalog(written["partitions"])
+        return written
+
+    def _write(
+        self, rows: DataFrame, location: str, partition_by: Sequence[str], overwrite_mode: str, *also_observed: Column
+    ) -> dict:
         written = Observation()
         (
             rows.observe(written, F.count("*").alias("rows"), *also_observed)
-            .sortWithinPartitions(*self.partition_columns, *self.order_by)
+            .sortWithinPartitions(*partition_by, *self.order_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(*self.partition_columns)
-            .parquet(self.location)
+            .partitionBy(*partition_by)
+            .parquet(location)
         )
-        if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
-            self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
         return written.get
 
+    def _tell_catalog(self, added: Sequence[str] | None) -> None:
+        """Register the folders just ``added``. Only a write that may have removed some has the table listed anew."""
+        if not (self.catalog_name and self.spark.catalog.tableExists(self.catalog_name)):
+            return
+        if added is None and self.partitioning:
+            self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
+        elif added:
+            values = (re.sub("=([^/]*)", r"='\1'", folder).replace("/", ", ") for folder in added)
+            listed = " ".join(f"PARTITION ({each})" for each in values)
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {listed}")
+        self.spark.catalog.refreshTable(self.catalog_name)
+
+
+def _huge_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
+    """The values that more rows have than a task's share: a sketch of bounded size proposes, and a count decides."""
+    values = rows.select(value.alias("value"))
+    proposed = values.stat.freqItems(["value"], max(1 / (tasks + 1), 1e-4)).first()[0]
+    counts = dict(values.groupBy(F.when(F.col("value").isin(proposed), F.col("value"))).count().collect())
+    share = max(sum(counts.values()) / tasks, _LEAST_SPLIT_ROWS)
+    return [found for found, count in counts.items() if found is not None and count > share]
+
 
 def _folder(partition_columns: Sequence[str]) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast(TEXT)) for name in partition_columns))

@@ -13,13 +13,12 @@ from wavegrade.operators.validation import valid_rows
 from wavegrade.schemas import BIGINT, DOUBLE, SERIES, TEXT, TIME, columns
 from wavegrade.session import cached
 from wavegrade.sources.store import SignalStore
-from wavegrade.sources.table import Table, by_bucket, by_day
+from wavegrade.sources.table import Table, by_day
 from wavegrade.streaming.runner import start_job
 
 STATUS = columns(
     device_id=TEXT, channel_id=TEXT, samples_count=BIGINT, clipping_count=BIGINT, last_time=TIME, last_voltage=DOUBLE
 )
-_STATUS_BUCKETS = 8
 
 
 def session_table(store: SignalStore) -> Table:
@@ -28,8 +27,8 @@ def session_table(store: SignalStore) -> Table:
 
 
 def status_table(store: SignalStore) -> Table:
-    """One row per channel with its running totals and its latest reading."""
-    return store.table("channel_status", STATUS, (by_bucket(SERIES, _STATUS_BUCKETS),), SERIES)
+    """One row per channel with its running totals and its latest reading, in the store's buckets."""
+    return store.table("channel_status", STATUS, (store.layout.of_state(SERIES),), SERIES)
 
 
 def live_sessions(

@@ -1,33 +1,52 @@
 """Window metrics for a live feed, at a cost that does not grow with the stored history.
 
-This is the job for short intervals on a large fleet. Spark holds a window open until the newest sample is a set
-delay past its end, then appends it to the table once and forgets it. The price is that a sample which comes
-after that is not counted here, and neither is one dated before 1970, where the watermark starts. The jobs in
-``grading`` count every sample, but rewrite the folders they touch.
+This is the job for short intervals on a large fleet. A window is held open until its own device has sent a sample
+a set delay past its end, and is then appended to the table once. Each device has its own watermark, so a clock
+that runs ahead cannot close another device's windows. Nothing is dropped: a sample that comes after its window
+has closed is set aside for a backfill, and so is one dated in the future, which moves no watermark.
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wavegrade.functions.clock import MINUTE, from_micros, micros, to_micros
-from wavegrade.operators.metrics import grade, measurable, summarise
-from wavegrade.schemas import METRICS, SERIES
+from wavegrade.functions.clock import DAY, MINUTE
+from wavegrade.operators.joins import broadcast_if_small
+from wavegrade.operators.metrics import combine, grade, in_windows, window_metrics
+from wavegrade.schemas import METRICS, SAMPLE_KEY, SAMPLES, TEXT, WINDOW_KEY, columns
+from wavegrade.session import cached
 from wavegrade.settings import DEFAULT_GRADING, Grading
-from wavegrade.sources.store import BY_WINDOW_DAY, SignalStore
-from wavegrade.sources.table import Table
-from wavegrade.streaming.runner import checkpointed
+from wavegrade.sources.store import BY_EVENT_DAY, BY_WINDOW_DAY, SignalStore
+from wavegrade.sources.table import BY_DELIVERY, Table
+from wavegrade.streaming.runner import start_job
 
 
-def _table(store: SignalStore) -> Table:
-    return store.table("closed_window_metrics", METRICS, (BY_WINDOW_DAY,))
+def closed(store: SignalStore) -> Table:
+    """The windows closed so far."""
+    return store.table("closed_window_metrics", METRICS, (BY_WINDOW_DAY, BY_DELIVERY), WINDOW_KEY)
 
 
-def read(store: SignalStore) -> DataFrame:
-    """The windows closed so far. Spark's file sink keeps a log beside them, which hides unfinished writes."""
-    return _table(store).read()
+def still_open(store: SignalStore) -> Table:
+    """The last windows of each device, graded by the samples so far. The newest of them is its watermark."""
+    return store.table("open_window_metrics", METRICS, (store.layout.of_state(("device_id",)),), WINDOW_KEY)
+
+
+def set_aside(store: SignalStore) -> Table:
+    """The samples in neither, with the ``reason``: ``behind`` their device's watermark, or ``ahead`` of the clock."""
+    return store.table("set_aside_samples", columns(SAMPLES, reason=TEXT), (BY_EVENT_DAY, BY_DELIVERY), SAMPLE_KEY)
+
+
+def account(store: SignalStore, grading: Grading = DEFAULT_GRADING) -> DataFrame:
+    """Every measurable sample, once: the metrics of each window's ``closed``, ``open`` and ``set_aside`` part."""
+    parts = {
+        "closed": closed(store).read(),
+        "open": still_open(store).read(),
+        "set_aside": window_metrics(set_aside(store).read(), grading),
+    }
+    return reduce(DataFrame.unionByName, (rows.withColumn("state", F.lit(name)) for name, rows in parts.items()))
 
 
 def start(
@@ -36,17 +55,34 @@ def start(
     every: timedelta | None = None,
     grading: Grading = DEFAULT_GRADING,
     delay: timedelta = MINUTE,
+    ahead_by: timedelta = DAY,
 ) -> StreamingQuery:
-    """Append each window's metrics once it has been over for ``delay``, by the newest sample's clock."""
-    # A watermark needs a zoned time. Going through microseconds keeps the session's zone out of it.
-    timed = measurable(samples).withColumn("instant", F.timestamp_micros(to_micros("event_time")))
-    windowed = timed.withWatermark("instant", f"{micros(delay)} microseconds").withColumn(
-        "span", F.window("instant", f"{micros(grading.window)} microseconds")
-    )
-    metrics = (
-        grade(summarise(windowed, ["span", *SERIES], grading=grading), grading)
-        .withColumn("window_start", from_micros(F.unix_micros("span.start")))
-        .select(*METRICS.names, BY_WINDOW_DAY.derive().alias(BY_WINDOW_DAY.name))
-    )
-    writer = checkpointed("closed_windows", metrics, store, every)
-    return writer.format("parquet").partitionBy(BY_WINDOW_DAY.name).start(_table(store).location)
+    """Append each window's metrics once it has been over for ``delay``, by its device's clock.
+
+    A sample is in the future if it is more than ``ahead_by`` past the session's wall clock.
+    """
+    state = still_open(store)
+    is_over = (F.col("window_start") + (grading.window + delay) <= F.col("newest")).eqNullSafe(True)
+
+    def with_watermarks(rows: DataFrame, windows: DataFrame) -> DataFrame:
+        newest = windows.groupBy("device_id").agg(F.max("window_start").alias("newest"))
+        return rows.join(broadcast_if_small(newest), "device_id", "left")
+
+    def advance(batch: DataFrame, batch_id: str) -> None:
+        # The state is written last, so a batch that is replayed before that finds it as it was.
+        if state.has_applied(batch_id):
+            return
+        buckets = state.partitions_of(batch.select("device_id"))
+        held = state.read(buckets)
+        reason = F.when(F.col("is_ahead"), "ahead").when(is_over, "behind")
+        judged = with_watermarks(in_windows(batch, grading.window), held).withColumn("reason", reason)
+        set_aside(store).append(judged.where(F.col("reason").isNotNull()).hint("rebalance"), batch_id)
+        arrived = window_metrics(judged.where(F.col("reason").isNull()).select(*SAMPLES.names), grading)
+        with cached(grade(combine(held.unionByName(arrived), WINDOW_KEY), grading)) as merged:
+            marked = with_watermarks(merged, merged)
+            closed(store).append(marked.where(is_over).hint("rebalance"), batch_id)
+            state.update_once(batch_id, buckets, lambda _: marked.where(~is_over))
+
+    # Spark fixes a batch's clock when it first plans it, so a replay judges as the first attempt did.
+    timed = samples.withColumn("is_ahead", F.col("event_time") > F.localtimestamp() + ahead_by)
+    return start_job("closed_windows", timed, store, advance, every)

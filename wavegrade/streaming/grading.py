@@ -10,11 +10,12 @@ from wavegrade import schemas
 from wavegrade.functions.clock import MINUTE, micros, micros_between
 from wavegrade.operators.anomalies import window_anomalies
 from wavegrade.operators.history import alert_changes
+from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import in_windows, window_metrics
 from wavegrade.operators.validation import valid_rows
 from wavegrade.plans.updates import fold_into
 from wavegrade.schemas import DOUBLE, SERIES, TEXT, TIME, WINDOW_KEY, columns
-from wavegrade.session import cached
+from wavegrade.session import cached, materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading
 from wavegrade.sources.store import BY_EVENT_DAY, SignalStore
 from wavegrade.sources.table import BY_DELIVERY, Table
@@ -40,8 +41,12 @@ def late_samples(store: SignalStore) -> Table:
 
 
 def _closing_windows(store: SignalStore) -> Table:
-    """Each series' last window in each folder of metrics, which is all that the next folder needs to know."""
-    return store.result_table("closing_windows", columns(_WINDOW, snr_db=DOUBLE), SERIES)
+    """Each series' last window in each folder of metrics, which is all that the next folder needs to know.
+
+    The bucket comes first in its folders, so that the history of one is found without listing the others.
+    """
+    by_series_first = (*store.layout.by_series, *store.layout.by_window)
+    return store.table("closing_windows", columns(_WINDOW, snr_db=DOUBLE), by_series_first, SERIES)
 
 
 def _update_metrics(store: SignalStore, samples: DataFrame, batch_id: str, grading: Grading) -> list[str]:
@@ -90,18 +95,24 @@ def _update_alert_log(store: SignalStore, regraded: list[str], min_snr_db: float
 
     The closing windows of other folders lead into these, so that each window still follows its true predecessor.
     """
-    closing = _closing_windows(store)
+    closing, folder = _closing_windows(store), store.metrics.partition_of_row()
     per_folder = store.metrics.scan(regraded).groupBy(*closing.partition_columns, *SERIES)
-    last = per_folder.agg(F.max(F.struct("window_start", "snr_db")).alias("last")).select(*SERIES, "last.*")
-    closing.replace_partitions(last, regraded)
-
-    folder, next_folder = closing.partition_of_row(), F.col("next_folder")
-    in_time = Window.partitionBy(*SERIES).orderBy("window_start")
-    linked = closing.scan().withColumn("next_folder", F.lead(folder).over(in_time))
-    following = linked.where(folder.isin(regraded)).select(next_folder).dropna().distinct()
+    newest = F.max(F.struct("window_start", "snr_db")).alias("last")
+    last = materialize(per_folder.agg(newest).select(*SERIES, "last.*"))
+    closing.replace_partitions(last, [])
+    buckets = sorted({name.rpartition("/")[2] for name in regraded}) if store.layout.buckets else None
+    history = closing.scan(buckets).select(*closing.schema.names, folder.alias("folder"))
+
+    def linked(windows: DataFrame) -> DataFrame:
+        """The closing windows of those series, each with the ``next_folder`` in which its series goes on."""
+        own = history.join(broadcast_if_small(windows.select(*SERIES).distinct()), list(SERIES), "left_semi")
+        return own.withColumn("next_folder", F.lead("folder").over(Window.partitionBy(*SERIES).orderBy("window_start")))
+
+    own_folder, next_folder = F.col("folder"), F.col("next_folder")
+    following = linked(last).where(own_folder.isin(regraded)).select(next_folder).dropna().distinct()
     stale = sorted({*regraded, *(row.next_folder for row in following.collect())})
-    lead_in = linked.where(next_folder.isin(stale) & ~folder.isin(stale)).select(*closing.schema.names)
-    windows = store.metrics.read(stale).select(*closing.schema.names).unionByName(lead_in)
+    lead_in = linked(history.where(own_folder.isin(stale))).where(next_folder.isin(stale) & ~own_folder.isin(stale))
+    windows = store.metrics.read(stale).select(*closing.schema.names).unionByName(lead_in.select(*closing.schema.names))
     changes = alert_log(store).placed(alert_changes(windows, min_snr_db))
     alert_log(store).replace_partitions(changes.where(folder.isin(stale)), stale)
 

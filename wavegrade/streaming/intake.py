@@ -1,6 +1,5 @@
 """Streams of deliveries into the sample table."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,31 +10,26 @@ from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import in_windows
 from wavegrade.operators.validation import valid_rows
 from wavegrade.plans.intake import append_samples, quarantine
-from wavegrade.schemas import SAMPLES, TRANSMISSION, WINDOW_KEY
+from wavegrade.schemas import SAMPLES, WINDOW_KEY
 from wavegrade.session import cached
 from wavegrade.sources.store import SignalStore
-from wavegrade.sources.table import BY_DELIVERY, Table
+from wavegrade.sources.table import BY_DELIVERY
 from wavegrade.streaming.runner import start_job
 
 
-def _samples_as_received(store: SignalStore) -> Table:
-    """The sample table, with a note of the transmission that each row came in."""
-    return replace(store.samples, bookkeeping=TRANSMISSION)
-
-
 def ingest(deliveries: DataFrame, store: SignalStore, every: timedelta | None = None) -> StreamingQuery:
     """Append every valid row exactly once, repeats included, and quarantine the others."""
 
     def append(batch: DataFrame, batch_id: str) -> None:
         quarantine(store, batch, batch_id)
-        _samples_as_received(store).append(valid_rows(batch), batch_id)
+        store.samples_as_received.append(valid_rows(batch), batch_id)
 
     return start_job("ingest", deliveries, store, append, every)
 
 
 def transmission_report(store: SignalStore) -> DataFrame:
     """Per transmission that ``ingest`` took in: its stored and quarantined rows, and the sum of the stored codes."""
-    stored = _samples_as_received(store).scan().select("batch_id", F.col("adc_value").alias("stored_code"))
+    stored = store.samples_as_received.scan().select("batch_id", F.col("adc_value").alias("stored_code"))
     rows = stored.unionByName(store.quarantine.read().select("batch_id"), allowMissingColumns=True)
     return rows.groupBy("batch_id").agg(
         F.count("stored_code").alias("accepted_count"),
@@ -47,8 +41,8 @@ def transmission_report(store: SignalStore) -> DataFrame:
 def ingest_distinct(deliveries: DataFrame, store: SignalStore, every: timedelta | None = None) -> StreamingQuery:
     """Append the valid samples that the table does not hold yet, however long ago their copies came.
 
-    The table is the memory. Of the days that a batch touches, only the stored rows in the same seconds of
-    the same series are shuffled to be compared with it.
+    The table is the memory. Only the folders that a batch touches are read, in a live layout an hour of a
+    few hundred series each, and only the stored rows in the same seconds of the same series are shuffled.
     """
 
     def append_new(batch: DataFrame, batch_id: str) -> None:
