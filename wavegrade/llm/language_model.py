@@ -57,7 +57,7 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, max_documents: int = 20_000, max_languages: int = 200) -> LanguageModel:
     """From about ``max_documents`` whole texts of ``labelled`` (``text``, ``lang``), chosen by a hash of the text.
 
-    Spark counts the trigrams; at most one row per language and feature reaches the driver. Rows without a
+    Spark counts the trigrams; at most one row per language and feature is collected. Rows without a
     language are skipped. If there is no text to learn from, the only language is ``und``, undetermined.
     """
     rows = labelled.where(F.col("lang").isNotNull()).select(F.lower("lang").alias("lang"), whole_text().alias("text"))

@@ -141,7 +141,7 @@ def train_quality_model(
 ) -> QualityModel:
     """From ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-    The sample that reaches the driver holds at most ``max_documents`` whole documents and ``max_passages``
+    The sample that is collected holds at most ``max_documents`` whole documents and ``max_passages``
     passages, and does not depend on partitioning. Other labels and null ids are skipped, and several labels of
     one id are averaged. Without any labelled document the model scores every text 0.5.
     """

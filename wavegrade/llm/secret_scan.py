@@ -65,7 +65,7 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """From all rows of ``token`` and ``is_random``; nulls and characters that no key holds are skipped.
 
-    Spark counts the trigrams, so at most two rows per possible trigram reach the driver. Unless both classes
+    Spark counts the trigrams, so at most two rows per possible trigram are collected. Unless both classes
     have samples, the model finds nothing random.
     """
     token = F.regexp_replace("token", f"[^{_KEY_CHARACTERS}]", "")
