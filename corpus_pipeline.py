@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that its predecessor kept, and the corpus folder, which holds the labels
 and the benchmark. All but the last return the columns that they were given. Null and empty texts, null ids, repeated
 rows and extra columns are treated as each stage's operator says; an empty table passes through all of them.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from wavegrade.llm.line_dedup import drop_repeated_lines
 from wavegrade.llm.near_duplicates import drop_near_duplicates
 from wavegrade.llm.quality import keep_good_documents
 from wavegrade.llm.queries import BYTE_VOCABULARY, MIN_QUALITY, quality_model
+from wavegrade.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus of raw documents into token ids.")
+    parser.add_argument("corpus", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
