@@ -21,6 +21,7 @@ from wavegrade.plans.runs import Run
 from wavegrade.queries import dashboards, grades, jobs, learning, samples, signals, steps
 from wavegrade.session import build_session
 from wavegrade.settings import ALL_TIME, DEFAULT_GRADING, Grading, TimeRange
+from wavegrade.sources import files
 from wavegrade.sources.database import Database
 from wavegrade.sources.store import Layout, SignalStore
 from wavegrade.sources.table import ROWS_PER_FILE
@@ -174,7 +175,9 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep tables current from the Parquet files that appear in a folder."""
     job, schema = STREAMS[args.job]
     every = None if args.every is None else timedelta(seconds=args.every)
-    job(read_stream(spark, args.source, schema, args.files_per_batch), _store(spark, args), every).awaitTermination()
+    layout = None if files.exists(spark, args.store) else Layout.live(args.live_series)
+    store = SignalStore(spark, args.store, args.database, layout).create()
+    job(read_stream(spark, args.source, schema, args.files_per_batch), store, every).awaitTermination()
 
 
 def database(spark: SparkSession, args: Arguments) -> None:
@@ -296,6 +299,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("source", help="the folder to watch")
     option("--every", type=float, metavar="SECONDS", help="keep running; else stop once the folder is consumed")
     option("--files-per-batch", type=int)
+    option("--live-series", type=int, default=2048, metavar="COUNT", help="the fleet that a new store is laid out for")
 
     option = command(database, _grading_options, _latest_option, _batch_options)
     option("url", help=f"a JDBC address; the password is read from {PASSWORD_VARIABLE}")

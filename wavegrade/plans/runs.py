@@ -71,10 +71,11 @@ class Run:
         log.info("run %s on %d task slots", self.run_id, store.spark.sparkContext.defaultParallelism)
         started = datetime.fromisoformat(self.step("start", (detected_at or now()).isoformat))
         intake = self.step("append", append)
-        self.step("check_samples", lambda: require_min_rows(schemas.SAMPLES_TABLE, store.samples.read()))
+        # One row decides either gate, so no table is counted.
+        self.step("check_samples", lambda: require_min_rows(schemas.SAMPLES_TABLE, store.samples.read().limit(1)))
         metrics_rows = self.step("publish_metrics", self._publish_metrics)
         anomaly_rows = self.step("publish_anomalies", lambda: publish_anomalies(store, store.metrics.read(), started))
-        self.step("check_metrics", lambda: require_min_rows(schemas.METRICS_TABLE, store.metrics.read()))
+        self.step("check_metrics", lambda: require_min_rows(schemas.METRICS_TABLE, store.metrics.read().limit(1)))
         return RunSummary(*intake, metrics_rows, anomaly_rows)
 
     def _publish_metrics(self) -> int:
