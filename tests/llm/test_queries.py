@@ -1,14 +1,20 @@
 """The ready-made queries and the pipeline on a whole corpus."""
 
+from hashlib import sha256
+
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import frame, prose, reworded
 from wavegrade.llm import queries, queries_sql
+from wavegrade.llm.__main__ import main
 from wavegrade.llm.corpus import Corpus, stored
+from wavegrade.llm.decontamination import benchmark_overlaps
+from wavegrade.llm.near_duplicates import near_duplicate_classes
 
 
 @pytest.mark.parametrize("name", ["benchmark_contamination", "nearest_embeddings"])
@@ -71,3 +77,37 @@ def test_the_pipeline_on_an_empty_corpus(spark, fleet_folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{fleet_folder}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_digests_of_the_command_line_queries(spark, tmp_path):
+    # The password is made up for the test.
+    text = "é password: 0123456789abcdef"
+    frame(spark, [(1, text), (2, None), (3, "word " * 5000)]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def run(query: str) -> list[tuple]:
+        main([query, str(tmp_path), str(tmp_path / query)])
+        return sorted(map(tuple, spark.read.parquet(str(tmp_path / query)).collect()))
+
+    def digest(content: str) -> str:
+        return sha256(content.encode()).hexdigest()
+
+    spans = "assign:12:28,hex:12:28"
+    assert run("secret_spans")[:2] == [(1, 1, 0, 1, digest(spans), spans, 0), (2, 0, 0, 0, digest(""), "", 0)]
+    first, empty, long = run("byte_bpe_round_trip")
+    assert first[3] == digest(text) and empty == (2, 0, digest(""), digest(""))
+    assert long[1:3] == (5001, digest("4775 " + "1573 " * 4999 + "220"))
+    assert run("document_token_counts")[1:] == [(2, 0, 0, False, 0), (3, 25000, 5001, True, 4096 * 5 - 1)]
+
+
+def test_tasks_that_die_halfway_change_no_result(spark):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test: the executor is gone")
+
+    text = prose(1, 200)
+    documents = frame(spark, [(1, text), (2, reworded(text, 2, 0)), (3, prose(2, 200))])
+    unreliable = documents.mapInArrow(die_on_the_first_attempt, documents.schema)
+    assert sorted(row[:2] for row in near_duplicate_classes(unreliable).collect()) == [(1, 1), (2, 1), (3, 3)]
+    items = frame(spark, [(7, prose(2, 200))], "item_id long, text string")
+    assert sorted(row[:3:2] for row in benchmark_overlaps(unreliable, items).collect()) == [(1, 0), (2, 0), (3, 200)]

@@ -16,7 +16,8 @@ _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 def frame(spark: SparkSession, rows: list[tuple], fields: str = "doc_id long, text string") -> DataFrame:
     schema = arrow_schema(fields)
     columns = [pa.array([row[place] for row in rows], field.type) for place, field in enumerate(schema)]
-    return spark.createDataFrame(pa.Table.from_arrays(columns, schema=schema), StructType.fromDDL(fields)).repartition(2)
+    table = pa.Table.from_arrays(columns, schema=schema)
+    return spark.createDataFrame(table, StructType.fromDDL(fields)).repartition(2)
 
 
 def words_of(text: str | None) -> list[str]:
