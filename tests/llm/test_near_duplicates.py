@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import frame, prose, reworded, words_of
+from wavegrade.llm import near_duplicates
 from wavegrade.llm.components import connected_components
 from wavegrade.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from wavegrade.llm.probminhash import Bags
@@ -50,7 +51,7 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, tile_seats):
     for step in range(12):
         chain.append(reworded(chain[-1], 2, step))
     texts = [crowd] * 5 + [reworded(crowd, 1 + seed % 5, seed) for seed in range(50)] + chain
-    texts += [f"{passage} {prose(seed, 4 + seed % 9)}" for seed in range(20, 45)]
+    texts += [f"{passage} {prose(seed, 4 + seed % 20)}" for seed in range(100, 140)]
     texts += [prose(seed, 50) for seed in range(50, 70)]
     texts += [f"{prose(6, 7)} " * repeats + prose(7, 30) for repeats in (1, 2, 20, 22)]
     random.Random(0).shuffle(texts)
@@ -62,6 +63,21 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, tile_seats):
     assert all(row.is_kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_a_bucket_that_only_boilerplate_fills_is_not_compared_tile_against_tile(spark, monkeypatch):
+    seats, links = [], near_duplicates._links
+
+    def counting(seated, *others):
+        seats.append(seated.count())
+        return links(seated, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    texts = [f"{prose(5, 60)} {prose(seed, 20)}" for seed in range(100, 700)]
+    texts.append(f"{texts[0]} and more")
+    found = near_duplicate_classes(frame(spark, list(enumerate(texts))), Similarity(tile_seats=8)).collect()
+    assert [row[:2] for row in found if not row.is_kept] == [(600, 0)]
+    assert sum(seats[1:]) < seats[0] / 10
+
+
 def test_odd_rows(spark):
     long_text = prose(8, 40_000)
     rows = [(1, None), (2, ""), (3, "!!!"), (4, "???"), (5, "Few words"), (6, "few, words!"), (7, "few words more")]

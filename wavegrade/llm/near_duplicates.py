@@ -2,8 +2,9 @@
 
 Exact copies collapse into one node first. Nodes that agree in a band share a bucket, and a bucket is worked on in
 cells of bounded size that emit a spanning forest, never their pairs. A bucket too large for one cell is cut into
-tiles, each with one common member. If that leaves it in several classes, tiles are compared with each other,
-except for those that lie in its largest class. So no candidate is dropped, and a crowd of copies costs linear work.
+tiles, each with one common member, so a crowd of copies costs linear work. If that leaves it in several classes,
+members with too many shingles of their own to be like any other are ruled out, which empties a bucket that only
+boilerplate filled, and the rest are compared tile against tile. No candidate is dropped without proof.
 """
 
 import math
@@ -33,6 +34,7 @@ _SEAT_BYTES = 8192
 _PAIRS_AT_ONCE = 1 << 15
 # A pair whose signatures agree this many standard deviations less than the threshold is not verified.
 _MARGIN = 5
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
                 bags, classes = Bags.of(texts[own], similarity.shingle_words), labels[own].tolist()
                 for first, second in pairs.tolist():
                     one, other = classes[first], classes[second]
-                    if one != other and bags.similarity(first, second) >= similarity.threshold - 1e-9:
+                    if one != other and bags.similarity(first, second) >= similarity.threshold - _ROUNDING:
                         least = min(one, other)
                         classes = [least if label in (one, other) else label for label in classes]
                 links += {link for link in zip(labels[own].tolist(), classes, strict=True) if link[0] != link[1]}
@@ -127,6 +129,11 @@ def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
     return cells.mapInArrow(verify, _LINK)
 
 
+def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    texts = likely_among(documents.select(*identity(), whole_text().alias("text")), nodes, "order_id")
+    return texts.dropDuplicates(IDENTITY).join(nodes, list(IDENTITY)).select("node", "signature", "text")
+
+
 def _links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The verified links within the cells that ``seats`` describes."""
 
@@ -137,12 +144,25 @@ def _links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, similarity:
 
     signatures = likely_among(nodes.select("node", "signature"), seats, "node")
     needed = stored(_screen(cells(seats.join(signatures, "node")), similarity), "needed-seats")
-    wanted = likely_among(nodes, needed, "node")
-    texts = likely_among(documents.select(*identity(), whole_text().alias("text")), wanted, "order_id")
-    readable = texts.dropDuplicates(IDENTITY).join(wanted, list(IDENTITY)).select("node", "signature", "text")
+    readable = _with_texts(likely_among(nodes, needed, "node"), documents)
     return stored(_verify(cells(needed.join(readable, "node"), "text"), similarity), "links")
 
 
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that are like none of the other ``texts``: a similarity is at most the weight that is shared."""
+
+    def describe(chunk: pa.Array) -> list[pa.Array]:
+        bags = Bags.of(chunk, similarity.shingle_words)
+        totals = np.repeat(np.add.reduceat(bags.weights, bags.offsets[:-1]), np.diff(bags.offsets))
+        return [list_array(values, bags.offsets) for values in (bags.elements.view(np.int64), bags.weights / totals)]
+
+    bags = describe_texts(texts, lambda: describe, "shingle array<long>, share array<double>", ["node"])
+    shingles = bags.select("node", F.inline(F.arrays_zip("shingle", "share"))).groupBy("shingle")
+    counted = shingles.agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("share").alias("share"))
+    own = counted.where(F.col("texts") == 1).groupBy("node").agg(F.sum("share").alias("own"))
+    return own.where(F.col("own") > 1 - similarity.threshold + _ROUNDING).select("node")
+
+
 def _tiles(seats: Column, similarity: Similarity) -> Column:
     return F.ceil(seats / similarity.tile_seats)
 
@@ -171,21 +191,25 @@ def _seats_within_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _seats_across_tiles(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """For buckets that are still in several classes: all pairs of tiles, but for those within the largest class."""
-    labelled = members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+def _divided_buckets(labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets that hold several classes, with the tiles that their largest class needs and those for the rest."""
     classes = labelled.groupBy("bucket", "label").agg(F.sum("seats").alias("seats"))
     totals = F.max(F.struct("seats", "label")).alias("main"), F.sum("seats").alias("all")
-    largest = classes.groupBy("bucket").agg(*totals)
-    divided = largest.where(F.col("all") > F.col("main.seats")).select(
+    divided = classes.groupBy("bucket").agg(*totals).where(F.col("all") > F.col("main.seats"))
+    sized = divided.select(
         "bucket",
         F.col("main.label").alias("main_label"),
         _tiles(F.col("main.seats"), similarity).alias("main_tiles"),
         _tiles(F.col("all") - F.col("main.seats"), similarity).alias("other_tiles"),
     )
+    return stored(sized, "divided-buckets")
+
+
+def _seats_across_tiles(labelled: DataFrame, divided: DataFrame) -> DataFrame:
+    """All pairs of a bucket's tiles, but for those within its largest class."""
     main, other, in_main = F.col("main_tiles"), F.col("other_tiles"), F.col("label") == F.col("main_label")
     facing = F.sequence(F.lit(0), F.when(in_main, other).otherwise(other + main) - 1)
-    seated = labelled.join(stored(divided, "divided-buckets"), "bucket").select(
+    seated = labelled.join(divided, "bucket").select(
         *("bucket", "band", "node", "label"),
         F.when(in_main, other + _tile(main)).otherwise(_tile(other)).alias("tile"),
         F.explode(facing).alias("facing"),
@@ -194,6 +218,28 @@ def _seats_across_tiles(members: DataFrame, roots: DataFrame, similarity: Simila
     return seated.withColumns(ends).drop("facing")
 
 
+def _roots(members: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of all verified links: those within tiles first, then those that tiles kept apart."""
+    roots = connected_components(_links(_seats_within_tiles(members), nodes, documents, similarity))
+    tiled = members.where(F.col("tiles") > 1)
+    if tiled.isEmpty():
+        return roots
+    labelled = tiled.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    divided = _divided_buckets(labelled, similarity)
+    # With a single tile outside the largest class, the work is linear as it is.
+    wide = divided.where(F.col("other_tiles") > 1).select("bucket")
+    if not wide.isEmpty():
+        in_wide = labelled.join(wide, "bucket", "left_semi")
+        loners = _loners(_with_texts(stored(nodes.join(in_wide, "node", "left_semi"), "nodes"), documents), similarity)
+        remaining = labelled.join(wide, "bucket", "left_anti").unionByName(in_wide.join(loners, "node", "left_anti"))
+        labelled = stored(remaining, "bucket-members")
+        divided = _divided_buckets(labelled, similarity)
+    if divided.isEmpty():
+        return roots
+    more = _links(stored(_seats_across_tiles(labelled, divided), "seats"), nodes, documents, similarity)
+    return roots if more.isEmpty() else connected_components(roots.toDF("one", "other").union(more))
+
+
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(texts: pa.Array) -> list[pa.Array | np.ndarray]:
         bags = Bags.of(texts, similarity.shingle_words)
@@ -211,11 +257,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     signed = stored(_signed(documents, similarity), "signatures")
     first = F.min(F.struct(*IDENTITY, "doc_id", "seats", "signature")).alias("first")
     nodes = stored(signed.groupBy("node").agg(first).select("node", "first.*"), "nodes")
-    members = stored(_bucket_members(nodes, similarity), "bucket-members")
-    roots = connected_components(_links(_seats_within_tiles(members), nodes, documents, similarity))
-    across = stored(_seats_across_tiles(members.where(F.col("tiles") > 1), roots, similarity), "seats")
-    if not across.isEmpty() and not (more := _links(across, nodes, documents, similarity)).isEmpty():
-        roots = connected_components(roots.toDF("one", "other").union(more))
+    roots = _roots(stored(_bucket_members(nodes, similarity), "bucket-members"), nodes, documents, similarity)
     rooted = nodes.select("node", F.struct(*IDENTITY, "doc_id").alias("first")).join(roots, "node", "left")
     return signed.select("doc_id", *IDENTITY, "node"), rooted.withColumn("root", F.coalesce("root", "node"))
 
