@@ -119,14 +119,14 @@ def test_a_clock_that_runs_ahead_costs_no_other_device_a_window(store):
 )
 def test_a_batch_of_one_window_reads_and_rewrites_only_its_own_folder(live_store, job):
     feed = Feed(live_store, job, schemas.DELIVERY)
-    fleet = [sample(at(hour * 3600), device_id=f"dev-{number}") for hour in (0, 1, 2, 30) for number in range(16)]
+    fleet = [sample(at(hour * 3600), device_id=f"dev-{number}") for hour in (-99, 0, 1, 30) for number in range(16)]
     feed.send(delivered(fleet))
     late = delivered([sample(at(30 * 3600 + 0.5), 3.4, device_id="dev-0")])
     (own,) = live_store.metrics.partitions_of(window_metrics(frame(live_store.spark, late)))
     before = {path for path in data_files(live_store.location) if ".changes" not in str(path)}
     in_bucket = {path for path in before if own.rpartition("/")[2] in path.parts}
     near = {path for path in in_bucket if "2025-03-06" in str(path) or "_date=" not in str(path)}
-    needed = near | {path for path in in_bucket if "closing_windows" in path.parts}
+    needed = near | {path for path in in_bucket if "closing_windows" in path.parts and "2025-03-05" in str(path)}
     for path in before - needed:
         path.write_bytes(b"made up for the test: no longer a Parquet file")
     feed.send(late)

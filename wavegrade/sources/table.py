@@ -249,8 +249,8 @@ class Table:
         """Give each task one range of the sort key. Only a key with more rows than a task's share is split."""
         placed = self.placed(rows).select(*self.stored_schema.names)
         key, count = [*self.partition_columns, *self.order_by], [ranges] if ranges else []
-        hashed = F.xxhash64(*key)
-        huge = _huge_values(placed, hashed, ranges or shuffle_partitions(self.spark)) if self.keys_repeat else []
+        hashed, tasks = F.xxhash64(*key), ranges or shuffle_partitions(self.spark)
+        huge = _huge_values(placed, hashed, tasks) if self.keys_repeat and tasks > 1 else []
         if not huge:
             return placed.repartitionByRange(*count, *key)
         marked = placed.withColumn("_source", F.when(hashed.isin(huge), F.spark_partition_id()))

@@ -17,7 +17,8 @@ from wavegrade.plans.updates import fold_into
 from wavegrade.schemas import DOUBLE, SERIES, TEXT, TIME, WINDOW_KEY, columns
 from wavegrade.session import cached, materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading
-from wavegrade.sources.store import BY_EVENT_DAY, SignalStore
+from wavegrade.sources import files
+from wavegrade.sources.store import BY_EVENT_DAY, BY_WINDOW_DAY, SignalStore
 from wavegrade.sources.table import BY_DELIVERY, Table
 from wavegrade.streaming.runner import start_job
 
@@ -90,31 +91,54 @@ def live_alerts(
     return start_job("live_alerts", samples, store, update, every)
 
 
+class _ClosingHistory:
+    """The closing windows in the buckets of some folders, of which only the days around those folders are read."""
+
+    def __init__(self, store: SignalStore, folders: list[str]) -> None:
+        self._table, self._folder = _closing_windows(store), store.metrics.partition_of_row()
+        self._buckets = sorted({name.rpartition("/")[2] + "/" for name in folders}) if store.layout.buckets else [""]
+        listed = (files.child_names(store.spark, f"{self._table.location}/{bucket}") for bucket in self._buckets)
+        days = sorted({name for names in listed for name in names if name.startswith(f"{BY_WINDOW_DAY.name}=")})
+        own = [name.partition("/")[0] for name in folders]
+        self._days = [day for day in days if min(own) <= day <= max(own)]
+        self.earlier = [day for day in reversed(days) if day < min(own)]
+        self.later = [day for day in days if day > max(own)]
+
+    def _read(self, days: list[str]) -> DataFrame:
+        rows = self._table.scan([bucket + day for bucket in self._buckets for day in days])
+        return rows.select(*self._table.schema.names, self._folder.alias("folder"))
+
+    def linked(self, folders: list[str], beyond: list[str]) -> DataFrame:
+        """The closing windows of the series in ``folders``, each with the ``next_folder`` in which its series goes on.
+
+        Of the days ``beyond``, nearest first, as many are added as it takes to meet each of these series again.
+        """
+        in_folders = self._read(self._days).where(F.col("folder").isin(folders))
+        series, taken = materialize(in_folders.select(*SERIES).distinct()), 1
+        while taken < len(beyond) and not series.join(self._read(beyond[:taken]), list(SERIES), "left_anti").isEmpty():
+            taken *= 8
+        self._days += beyond[:taken]
+        own = self._read(self._days).join(broadcast_if_small(series), list(SERIES), "left_semi")
+        return own.withColumn("next_folder", F.lead("folder").over(Window.partitionBy(*SERIES).orderBy("window_start")))
+
+
 def _update_alert_log(store: SignalStore, regraded: list[str], min_snr_db: float) -> None:
     """Rewrite the log in the ``regraded`` folders, and in each folder in which a series goes on from one of them.
 
     The closing windows of other folders lead into these, so that each window still follows its true predecessor.
     """
-    closing, folder = _closing_windows(store), store.metrics.partition_of_row()
+    closing = _closing_windows(store)
     per_folder = store.metrics.scan(regraded).groupBy(*closing.partition_columns, *SERIES)
-    newest = F.max(F.struct("window_start", "snr_db")).alias("last")
-    last = materialize(per_folder.agg(newest).select(*SERIES, "last.*"))
+    last = per_folder.agg(F.max(F.struct("window_start", "snr_db")).alias("last")).select(*SERIES, "last.*")
     closing.replace_partitions(last, [])
-    buckets = sorted({name.rpartition("/")[2] for name in regraded}) if store.layout.buckets else None
-    history = closing.scan(buckets).select(*closing.schema.names, folder.alias("folder"))
-
-    def linked(windows: DataFrame) -> DataFrame:
-        """The closing windows of those series, each with the ``next_folder`` in which its series goes on."""
-        own = history.join(broadcast_if_small(windows.select(*SERIES).distinct()), list(SERIES), "left_semi")
-        return own.withColumn("next_folder", F.lead("folder").over(Window.partitionBy(*SERIES).orderBy("window_start")))
 
-    own_folder, next_folder = F.col("folder"), F.col("next_folder")
-    following = linked(last).where(own_folder.isin(regraded)).select(next_folder).dropna().distinct()
-    stale = sorted({*regraded, *(row.next_folder for row in following.collect())})
-    lead_in = linked(history.where(own_folder.isin(stale))).where(next_folder.isin(stale) & ~own_folder.isin(stale))
-    windows = store.metrics.read(stale).select(*closing.schema.names).unionByName(lead_in.select(*closing.schema.names))
+    history, folder, next_folder = _ClosingHistory(store, regraded), F.col("folder"), F.col("next_folder")
+    following = history.linked(regraded, history.later).where(folder.isin(regraded)).select(next_folder)
+    stale = sorted({*regraded, *(row.next_folder for row in following.dropna().distinct().collect())})
+    lead_in = history.linked(stale, history.earlier).where(next_folder.isin(stale) & ~folder.isin(stale))
+    windows = store.metrics.read(stale).select(*closing.schema.names).union(lead_in.select(*closing.schema.names))
     changes = alert_log(store).placed(alert_changes(windows, min_snr_db))
-    alert_log(store).replace_partitions(changes.where(folder.isin(stale)), stale)
+    alert_log(store).replace_partitions(changes.where(store.metrics.partition_of_row().isin(stale)), stale)
 
 
 def punctual_metrics(
