@@ -77,3 +77,10 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(frame(spark, [])).count() == 0
+
+
+def test_a_text_of_very_many_lines_is_split_only_a_few_times_even_under_a_filter(spark):
+    documents = frame(spark, [(1, "\n".join(f"{number % 60_000}" for number in range(100_000)))])
+    found = dedup_lines(documents).where((F.length("text") > 0) & (F.col("n_removed") > 0)).first()
+    assert (found.n_lines, found.n_removed) == (100_000, 40_000)
+    assert drop_repeated_lines(documents).first().text == found.text == "\n".join(map(str, range(60_000)))

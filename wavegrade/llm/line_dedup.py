@@ -131,8 +131,8 @@ def _near_copies(documents: DataFrame, firsts: DataFrame, max_edits: int) -> Dat
     return pairs.where(same_ends & (F.levenshtein(*middles, max_edits) >= 0)).select("place.*")
 
 
-def _deduplicated(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Each document as a struct ``row`` with its new text, and ``n_lines`` and ``n_removed`` beside it."""
+def _with_staying_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Each document as a struct ``row``, with the numbers of those of its lines that have content and stay."""
     if max_edits < 0 or min_chars < 1:
         raise ValueError("max_edits must be at least 0 and min_chars at least 1")
     firsts = stored(_first_copies(documents, min_chars), "first-lines")
@@ -142,17 +142,27 @@ def _deduplicated(documents: DataFrame, max_edits: int, min_chars: int) -> DataF
     staying = decisions.groupBy(*IDENTITY).agg(
         F.array_except(F.collect_list("first"), F.collect_list("near")).alias("staying")
     )
-    text, lines = F.col("row.text"), F.col("lines")
     rows = identified_rows(documents).dropDuplicates(IDENTITY).join(staying, list(IDENTITY), "left")
-    split = rows.withColumns({"staying": F.coalesce("staying", F.array()), "lines": F.split(whole_text(text), "\n")})
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda no: ~_has_content(F.get(lines, no)))
-    kept = F.transform(F.sort_array(F.concat("staying", "blank")), lambda no: F.get(lines, no))
-    n_lines = F.size(lines) - F.size("blank")
-    n_removed = n_lines - F.size("staying")
-    return split.withColumn("blank", blank).select(
+    return rows.select("row", F.coalesce("staying", F.array()).alias("staying"))
+
+
+def _rewritten(rows: DataFrame) -> DataFrame:
+    """Each ``row`` with its new text, and ``n_lines`` and ``n_removed`` beside it."""
+    text = F.col("row.text")
+
+    def rewrite(lines: Column) -> Column:
+        blank = F.array_compact(F.transform(lines, lambda line, no: F.when(~_has_content(line), no)))
+        kept = F.transform(F.sort_array(F.concat("staying", blank)), lambda no: F.get(lines, no))
+        return F.struct(F.size(lines).alias("before"), kept.alias("kept"))
+
+    # As the argument of a lambda the text is split once, even if a later filter makes Spark inline the expression.
+    split = F.transform(F.array(F.split(whole_text(text), "\n")), rewrite)[0]
+    kept = F.col("split.kept")
+    n_removed = (F.col("split.before") - F.size(kept)).cast("long")
+    return rows.withColumn("split", split).select(
         F.col("row").withField("text", F.when(n_removed > 0, F.array_join(kept, "\n")).otherwise(text)).alias("row"),
-        n_lines.cast("long").alias("n_lines"),
-        n_removed.cast("long").alias("n_removed"),
+        (F.size("staying") + n_removed).alias("n_lines"),
+        n_removed.alias("n_removed"),
     )
 
 
@@ -170,10 +180,11 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 10) -
     """
     counts = ("n_lines", "n_removed")
     passed = F.col("row").dropFields(*counts).alias("row")
-    return _deduplicated(documents, max_edits, min_chars).select(passed, *counts).select("row.*", *counts)
+    rewritten = _rewritten(_with_staying_lines(documents, max_edits, min_chars))
+    return rewritten.select(passed, *counts).select("row.*", *counts)
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
     """As ``dedup_lines``, but with the input's columns only, and without the documents that lost every line."""
-    deduplicated = _deduplicated(documents, max_edits, min_chars)
-    return deduplicated.where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0)).select("row.*")
+    lost_all = (F.size("staying") == 0) & _has_content(whole_text(F.col("row.text")))
+    return _rewritten(_with_staying_lines(documents, max_edits, min_chars).where(~lost_all)).select("row.*")
