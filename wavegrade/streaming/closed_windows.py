@@ -3,7 +3,8 @@
 This is the job for short intervals on a large fleet. A window is held open until its own device has sent a sample
 a set delay past its end, and is then appended to the table once. Each device has its own watermark, so a clock
 that runs ahead cannot close another device's windows. Nothing is dropped: a sample that comes after its window
-has closed is set aside for a backfill, and so is one dated in the future, which moves no watermark.
+has closed is set aside for a backfill, and so is one dated in the future, which moves no watermark. The
+last windows of a device that has fallen silent stay in ``still_open`` until it sends again.
 """
 
 from datetime import timedelta
