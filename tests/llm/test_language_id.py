@@ -70,3 +70,10 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert identify_languages(frame(spark, [], PAGES), model).count() == 0
     untrained = train_language_model(frame(spark, [], LABELLED))
     assert {row.lang for row in identify_languages(pages, untrained).collect()} == {"und"}
+
+
+def test_the_training_sample_takes_its_share_of_each_group_of_copies(spark):
+    languages = ("de", "en", "es", "fr", "it")
+    rows = [(place, f"the one text in {language}", language) for place, language in enumerate(languages * 100)]
+    labelled = frame(spark, rows, "doc_id long, text string, lang string")
+    assert train_language_model(labelled, max_documents=100).languages == languages

@@ -55,12 +55,12 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, max_documents: int = 20_000, max_languages: int = 200) -> LanguageModel:
-    """From about ``max_documents`` whole texts of ``labelled`` (``text``, ``lang``), chosen by a hash of the text.
+    """From about ``max_documents`` whole texts of ``labelled`` (``text``, ``lang``, and ``doc_id`` if it has one).
 
+    Rows are chosen by a hash of id and text, so a large group of copies gives its share instead of all or nothing.
     Spark counts the trigrams; at most one row per language and feature is collected. Rows without a
     language are skipped. If there is no text to learn from, the only language is ``und``, undetermined.
     """
-    rows = labelled.where(F.col("lang").isNotNull()).select(F.lower("lang").alias("lang"), whole_text().alias("text"))
     schema = arrow_schema(_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,9 @@ def train_language_model(labelled: DataFrame, max_documents: int = 20_000, max_l
                 seen = np.flatnonzero(counts)
                 yield record_batch([[language] * len(seen), seen, counts[seen]], schema)
 
-    sample = hashed_sample(rows, F.col("text"), max_documents)
+    key = F.struct(*(name for name in ("doc_id", "text") if name in labelled.columns))
+    chosen = hashed_sample(labelled.where(F.col("lang").isNotNull()), key, max_documents)
+    sample = chosen.select(F.lower("lang").alias("lang"), whole_text().alias("text"))
     summed = sample.mapInArrow(count, _COUNTS).groupBy("lang", "feature").agg(F.sum("count").alias("count"))
     table = summed.limit(max_languages * _FEATURES + 1).toArrow()
     languages, row = np.unique(table["lang"].to_numpy(), return_inverse=True)
