@@ -17,7 +17,7 @@ from wavegrade.settings import TimeRange
 from wavegrade.sources import exports, files
 from wavegrade.sources.dataset import Dataset
 from wavegrade.sources.store import Layout, SignalStore
-from wavegrade.sources.table import Table
+from wavegrade.sources.table import ROWS_PER_FILE, Table
 
 DAY = 86400
 
@@ -64,6 +64,23 @@ def test_an_hourly_store_keeps_its_layout_and_a_daily_one_cannot_change(spark, s
         SignalStore(spark, store.location, layout=Layout(updatable=True, hourly=True))
 
 
+def test_a_live_layout_has_hours_only_where_a_day_of_one_bucket_overflows_a_file():
+    assert Layout.live(1000) == Layout(updatable=True, hourly=True, buckets=4)
+    assert Layout.live(1000, 4 * ROWS_PER_FILE + 1) == Layout(updatable=True, hourly=True, buckets=4)
+    assert Layout.live(1000, 4 * ROWS_PER_FILE) == Layout(updatable=True, hourly=False, buckets=4)
+    assert Layout.live(0, 0) == Layout(updatable=True, hourly=False, buckets=1)
+
+
+def test_gathered_rows_make_one_file_in_each_small_folder(spark, live_store, several_tasks):
+    rows = [sample(at(3600 * hour + second), device_id=f"dev{second}") for hour in range(3) for second in range(40)]
+    scattered = frame(spark, rows).repartition(8).withColumn("delivery_id", F.lit("late"))
+    table = live_store.samples
+    folders = table.partitions_of(scattered)
+    table.update_once("late", folders, lambda stored: stored.unionByName(table.gathered(scattered)))
+    assert table.read().count() == len(rows)
+    assert len(table.read().inputFiles()) == len(folders) == 12
+
+
 def test_the_newest_rows_are_looked_for_in_the_newest_days_only(spark, store):
     append_samples(store, frame(spark, [sample(at(day * DAY)) for day in (0, 30, 30, 400)]))
     assert [store.samples.read_newest(rows).count() for rows in (1, 2, 3, 9)] == [1, 3, 3, 4]

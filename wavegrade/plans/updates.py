@@ -31,10 +31,9 @@ def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Gradi
     touched = broadcast_if_small(arrived.select(*WINDOW_KEY))
 
     def fold(stored: DataFrame) -> DataFrame:
-        stored = stored.select(*METRICS.names)
-        parts = stored.join(touched, list(WINDOW_KEY), "left_semi").unionByName(arrived)
+        parts = stored.join(touched, list(WINDOW_KEY), "left_semi").select(*METRICS.names).unionByName(arrived)
         merged = grade(combine(parts, WINDOW_KEY), grading)
-        return stored.join(touched, list(WINDOW_KEY), "left_anti").unionByName(merged)
+        return stored.join(touched, list(WINDOW_KEY), "left_anti").unionByName(metrics.gathered(merged))
 
     metrics.update_once(change_id, folders, fold)
     return folders
@@ -45,7 +44,7 @@ def replace_windows(metrics: Table, windows: DataFrame, regraded: DataFrame, cha
     folders, keys = metrics.partitions_of(windows), broadcast_if_small(windows.select(*WINDOW_KEY))
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stored.join(keys, list(WINDOW_KEY), "left_anti").select(*METRICS.names).unionByName(regraded)
+        return stored.join(keys, list(WINDOW_KEY), "left_anti").unionByName(metrics.gathered(regraded))
 
     metrics.update_once(change_id, folders, swap)
     return folders
@@ -166,7 +165,7 @@ def apply_corrections(
     copies = table.scan(shelves).groupBy(*key, *table.partition_columns).count()
     displaced = materialize(copies.join(corrected, key, "left_semi"))
     own_folders = [f"{shelf}/{BY_DELIVERY.name}={delivery_id}" for shelf in shelves]
-    filed = table.placed(winners).withColumn(BY_DELIVERY.name, F.lit(delivery_id))
+    filed = table.gathered(winners.withColumn(BY_DELIVERY.name, F.lit(delivery_id)))
     table.update_once(
         delivery_id,
         sorted({*own_folders, *table.partitions_of(displaced)}),

@@ -4,8 +4,10 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavegrade.errors import EmptyInputError
+from wavegrade.functions.clock import day_of
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.plans.intake import append_samples
 from wavegrade.plans.publishing import process
@@ -55,5 +57,8 @@ def published_store(spark: SparkSession, folder: str) -> SignalStore:
 
 
 def live_layout(samples: DataFrame) -> Layout:
-    """The layout for frequent updates, sized to the fleet that sent ``samples``."""
-    return Layout.live(samples.select(*SERIES).distinct().count())
+    """The layout for frequent updates, sized to the busiest day of the fleet that sent ``samples``."""
+    per_series = samples.groupBy(day_of("event_time").alias("day"), *SERIES).count()
+    per_day = per_series.groupBy("day").agg(F.count("*").alias("series"), F.sum("count").alias("samples"))
+    series_count, samples_per_day = per_day.agg(F.max("series"), F.max("samples")).first()
+    return Layout.live(series_count or 0, samples_per_day or 0)

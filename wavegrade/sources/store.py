@@ -39,9 +39,13 @@ class Layout:
             raise ValueError(f"there must be at least one bucket, not {self.buckets}")
 
     @classmethod
-    def live(cls, series_count: int) -> "Layout":
-        """For streams and corrections: a folder holds one hour of a few hundred series, however large the fleet."""
-        return cls(True, True, max(1, math.ceil(series_count / SERIES_PER_BUCKET)))
+    def live(cls, series_count: int, samples_per_day: float = math.inf) -> "Layout":
+        """For streams and corrections: a folder holds one hour of a few hundred series, however large the fleet.
+
+        If the fleet's ``samples_per_day`` are so few that a whole day of those series fits in one file, it holds that.
+        """
+        buckets = max(1, math.ceil(series_count / SERIES_PER_BUCKET))
+        return cls(updatable=True, hourly=samples_per_day > buckets * ROWS_PER_FILE, buckets=buckets)
 
     @property
     def by_series(self) -> tuple[Partitioning, ...]:

@@ -132,6 +132,13 @@ class Table:
         missing = [part for part in self.partitioning if part.name not in rows.columns and part.derive]
         return rows.withColumns({part.name: part.derive() for part in missing})
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``placed``, with each folder's rows brought together, so that not every task writes a file in every folder.
+
+        A folder with much data is still split between tasks.
+        """
+        return self.placed(rows).hint("rebalance", *self.partition_columns)
+
     def partition_of_row(self) -> Column:
         """The folder of a row that has the partition columns."""
         return _folder(self.partition_columns)
@@ -156,7 +163,9 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Make ``rows`` the content of the folders they fall in, and empty the rest of ``partitions``."""
         self.finish_update()
-        return self._replace_partitions(self._in_ranges(rows), partitions)
+        # Many small folders cost by their number, so their tasks must not be merged by size.
+        tasks = shuffle_partitions(self.spark)
+        return self._replace_partitions(self._in_ranges(rows, tasks if len(partitions) > tasks else None), partitions)
 
     def append(self, rows: DataFrame, delivery_id: str) -> int:
         """Add ``rows`` in folders of their own, so that a second attempt at a delivery replaces the first.
@@ -169,7 +178,7 @@ class Table:
         placed, shelves = placed.select(*self.stored_schema.names), self.partition_columns[:-1]
         if taken_over := files.child_names(self.spark, self._compacted_notes(delivery_id)):
             placed = placed.where(~_folder(shelves).isin([name.replace("+", "/") for name in taken_over]))
-        return self._write_partitions(placed.hint("rebalance", *shelves) if len(shelves) > 1 else placed)["rows"]
+        return self._write_partitions(self.gathered(placed) if len(shelves) > 1 else placed)["rows"]
 
     def update_once(
         self, change_id: str, partitions: Sequence[str] | None, change: Callable[[DataFrame], DataFrame]
