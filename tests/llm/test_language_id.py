@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import frame
-from wavegrade.llm.language_id import identify_languages
+from wavegrade.llm.language_id import identify_document_languages, identify_languages
 from wavegrade.llm.language_model import train_language_model
 
 PAGES, LABELLED = "page_id long, url string, html string", "text string, lang string"
@@ -72,6 +72,16 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert {row.lang for row in identify_languages(pages, untrained).collect()} == {"und"}
 
 
+def test_a_document_is_judged_by_its_text_and_without_letters_by_its_source(spark, model):
+    rows = [(100 + n, TEXTS["en"], "news") for n in range(60)] + [(200 + n, TEXTS["fr"], "forum") for n in range(30)]
+    cases = [(1, f"<{TEXTS['de']}>", "forum"), (2, "42", "forum"), (3, None, None), (3, None, None), (None, "", "news")]
+    schema = "doc_id long, text string, source string"
+    documents = frame(spark, rows + cases, schema).withColumns({"lang": F.lit("xx"), "host": F.lit("clash")})
+    found = identify_document_languages(documents, model).where("coalesce(doc_id, 0) < 100").orderBy("doc_id").collect()
+    assert [row[:2] for row in found] == [(None, "en"), (1, "de"), (2, "fr"), (3, "en"), (3, "en")]
+    assert identify_document_languages(frame(spark, [], schema), model).count() == 0
+
+
 def test_the_training_sample_takes_its_share_of_each_group_of_copies(spark):
     languages = ("de", "en", "es", "fr", "it")
     rows = [(place, f"the one text in {language}", language) for place, language in enumerate(languages * 100)]

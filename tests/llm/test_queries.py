@@ -40,6 +40,14 @@ def test_languages_against_the_section_of_the_address_which_no_score_reads(spark
     assert found.agg(F.avg((F.col("lang") == section).cast("int"))).first()[0] >= 0.98
 
 
+def test_languages_cover_both_tables_and_match_the_held_out_documents(spark, fleet_folder):
+    corpus, found = Corpus(spark, fleet_folder), queries.corpus_languages(spark, fleet_folder)
+    counts = found.agg(F.count("doc_id"), F.count("page_id"), F.count("lang")).first()
+    assert counts[:2] == (corpus.documents().count(), corpus.pages().count()) and counts[2] == sum(counts[:2])
+    known = corpus.documents().where(queries.held_out(F.col("doc_id"))).select("doc_id", F.col("lang").alias("known"))
+    assert found.join(known, "doc_id").agg(F.avg((F.col("lang") == F.col("known")).cast("int"))).first()[0] >= 0.95
+
+
 def test_line_deduplication_runs_no_python(spark, fleet_folder):
     executions = spark._jsparkSession.sharedState().statusStore()
     before = executions.executionsCount()

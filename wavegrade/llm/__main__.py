@@ -11,6 +11,7 @@ from wavegrade.session import build_session
 _QUERIES = (
     queries.benchmark_contamination,
     queries.byte_bpe_round_trip,
+    queries.corpus_languages,
     queries.deduplicated_lines,
     queries.document_token_counts,
     queries.near_duplicate_classes,

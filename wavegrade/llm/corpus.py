@@ -24,7 +24,7 @@ class Corpus:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def documents(self) -> DataFrame:
-        """``doc_id``, ``text``, and the ``lang`` that the text is known to be in."""
+        """``doc_id``, ``text``, its ``source``, and the ``lang`` that the text is known to be in."""
         return self._read("documents")
 
     def labels(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The language of each web page, by Bayes' rule over four kinds of evidence.
+"""The language of each web page or plain document, by Bayes' rule over four kinds of evidence.
 
     P(language | page)  ~  P(text | language) * P(declared language | language) * P(language | host)
 
@@ -46,8 +46,8 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(html, _UNSEEN, " "), _MARKUP, " ")
 
 
-def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """What each page says on its own. One without letters has no ``votes``."""
+def _evidence(parts: DataFrame, key: str, model: LanguageModel) -> DataFrame:
+    """What each row of ``key``, ``host``, ``declared`` and ``text`` says alone. One without letters has no votes."""
     width = len(model.languages)
 
     def describe(texts: pa.Array) -> list[pa.Array | np.ndarray]:
@@ -57,15 +57,8 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         offsets = np.arange(len(texts) + 1) * width
         return [letters, list_array(likelihoods.ravel(), offsets), list_array(votes.ravel(), offsets)]
 
-    html = whole_text("html")
-    parts = pages.select(
-        "page_id",
-        host_of(F.col("url")).alias("host"),
-        F.nullif(F.lower(F.regexp_extract(html, _DECLARED, 1)), F.lit("")).alias("declared"),
-        visible_text(html).alias("text"),
-    )
     fields = "letters long, likelihoods array<double>, votes array<double>"
-    return describe_texts(parts, lambda: describe, fields, ["page_id", "host", "declared"])
+    return describe_texts(parts, lambda: describe, fields, [key, "host", "declared"])
 
 
 def _summed(frame: DataFrame, keys: Sequence[str | Column], width: int, name: str = "votes") -> DataFrame:
@@ -131,10 +124,40 @@ def identify_languages(
     corpus's shares, and a declared language that the model lacks is ignored. Every row, repeated or without an id,
     votes and gives one row; an empty table gives none. Other columns are ignored.
     """
+    html = whole_text("html")
+    parts = pages.select(
+        "page_id",
+        host_of(F.col("url")).alias("host"),
+        F.nullif(F.lower(F.regexp_extract(html, _DECLARED, 1)), F.lit("")).alias("declared"),
+        visible_text(html).alias("text"),
+    )
+    return _fused(parts, "page_id", model, strength, suffix_languages)
+
+
+def identify_document_languages(
+    documents: DataFrame,
+    model: LanguageModel,
+    strength: float = 10.0,
+    suffix_languages: Mapping[str, str] = SUFFIX_LANGUAGES,
+) -> DataFrame:
+    """``identify_languages`` for plain texts (``doc_id``, ``text``, ``source``), with the same defined cases.
+
+    The ``source``, a name or an address, serves as the host. Nothing is stripped from a text, and ``declared`` is
+    null. A ``lang`` that the documents bring along is ignored.
+    """
+    parts = documents.select(
+        "doc_id", host_of(F.col("source")).alias("host"), F.lit(None).cast("string").alias("declared"), "text"
+    )
+    return _fused(parts, "doc_id", model, strength, suffix_languages)
+
+
+def _fused(
+    parts: DataFrame, key: str, model: LanguageModel, strength: float, suffix_languages: Mapping[str, str]
+) -> DataFrame:
     if strength <= 0:
         raise ValueError("strength must be positive")
     languages, width = list(model.languages), len(model.languages)
-    evidence = stored(_evidence(pages, model), "language-evidence")
+    evidence = stored(_evidence(parts, key, model), "language-evidence")
     shares, declarations = _corpus_rates(evidence, languages, strength)
     guesses = {
         suffix: (1 - _SUFFIX_TRUST) * shares + _SUFFIX_TRUST * np.eye(width)[languages.index(language)]
@@ -152,7 +175,7 @@ def identify_languages(
 
     fused = evidence.join(hosts, "host", "left").withColumn("prior", prior).withColumn("posterior", posterior)
     return fused.select(
-        "page_id",
+        key,
         best("posterior").alias("lang"),
         F.array_max("posterior").alias("confidence"),
         F.when(F.col("letters") > 0, best("likelihoods")).alias("text_lang"),

@@ -123,3 +123,15 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """What language is each page in? The text model is learnt from the documents, whose languages are known."""
     corpus = Corpus(spark, folder)
     return language_id.identify_languages(corpus.pages(), train_language_model(corpus.documents()))
+
+
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """What language is each document and each page in? A row has either a ``doc_id`` or a ``page_id``.
+
+    The text model learns from a sample of the documents outside the held-out fifth.
+    """
+    corpus = Corpus(spark, folder)
+    model = train_language_model(corpus.documents().where(~held_out(F.col("doc_id"))))
+    documents = language_id.identify_document_languages(corpus.documents(), model)
+    both = documents.unionByName(language_id.identify_languages(corpus.pages(), model), allowMissingColumns=True)
+    return both.select("doc_id", "page_id", *documents.columns[1:])
