@@ -17,10 +17,12 @@ from wavegrade.llm.decontamination import benchmark_overlaps
 from wavegrade.llm.near_duplicates import near_duplicate_classes
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "nearest_embeddings"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_contamination", "nearest_embeddings", "filter_interactions", "source_divergences"]
+)
 def test_a_query_returns_what_its_sql_does(spark, fleet_folder, name):
     connection = duckdb.connect()
-    for table in ("documents", "benchmark", "embeddings"):
+    for table in ("documents", "benchmark", "embeddings", "labels"):
         connection.register(table, pq.read_table(f"{fleet_folder}/{table}.parquet"))
     expected, found = connection.sql(getattr(queries_sql, name.upper())), getattr(queries, name)(spark, fleet_folder)
     assert found.columns == expected.columns

@@ -14,11 +14,14 @@ _QUERIES = (
     queries.corpus_languages,
     queries.deduplicated_lines,
     queries.document_token_counts,
+    queries.filter_interactions,
     queries.near_duplicate_classes,
     queries.nearest_embeddings,
+    queries.packed_pieces,
     queries.page_languages,
     queries.quality_scores,
     queries.secret_spans,
+    queries.source_divergences,
 )
 
 

@@ -28,7 +28,7 @@ class Corpus:
         return self._read("documents")
 
     def labels(self) -> DataFrame:
-        """``doc_id`` and ``quality``, 0 or 1, for some of the documents."""
+        """``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents."""
         return self._read("labels")
 
     def benchmark(self) -> DataFrame:
@@ -49,13 +49,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def order_id(doc_id: str = "doc_id") -> Column:
+    """The id by which documents are ordered, with null last."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("order_id")
+
+
 def identity(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
     """What tells documents apart and orders them: the id, with null last, then a hash of the text.
 
     So repeated rows are one document, while different texts under one id are different documents.
     """
-    order_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID))
-    return [order_id.alias("order_id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key")]
+    return [order_id(doc_id), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key")]
 
 
 def identified_rows(documents: DataFrame) -> DataFrame:

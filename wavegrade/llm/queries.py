@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from wavegrade.llm import (
     byte_bpe,
     decontamination,
+    filter_audit,
+    filter_rules,
     language_id,
     line_dedup,
     near_duplicates,
+    packing,
+    pieces,
     quality,
     secret_scan,
+    source_divergence,
     token_counts,
     top_k,
 )
@@ -18,6 +23,7 @@ from wavegrade.llm.corpus import Corpus, tokenizer_file
 from wavegrade.llm.language_model import train_language_model
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 2048, 0
 CONTEXT_TOKENS = 4096
 MIN_QUALITY = 0.3
 
@@ -135,3 +141,42 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = language_id.identify_document_languages(corpus.documents(), model)
     both = documents.unionByName(language_id.identify_languages(corpus.pages(), model), allowMissingColumns=True)
     return both.select("doc_id", "page_id", *documents.columns[1:])
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where does each piece of each document go, if the corpus is to fill as few sequences of 2048 tokens as it can?"""
+    tokenizer = pieces.read_tokenizer(tokenizer_file(PACKING_TOKENIZER))
+    cut = pieces.cut_into_pieces(Corpus(spark, folder).documents(), tokenizer, SEQUENCE_TOKENS, END_ID)
+    return packing.place_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what do five filters remove in each of their orders, and how many good or toxic documents with it?
+
+    A drops short texts, B repetitive ones, C those in capitals, D those with symbols, and E later exact copies.
+    """
+    corpus, words = Corpus(spark, folder), F.col("words")
+    judged = corpus.documents().select("doc_id", "source", "text", filter_rules.words_of().alias("words"))
+    judged = judged.select(
+        "doc_id",
+        "source",
+        filter_rules.is_short(words).alias("A"),
+        filter_rules.is_repetitive(words).alias("B"),
+        filter_rules.is_shouted().alias("C"),
+        filter_rules.has_symbols().alias("D"),
+        filter_rules.text_digest().alias("digest"),
+    )
+    marks = F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    labels = corpus.labels().groupBy("doc_id").agg(*marks)
+    return filter_audit.audit_filters(
+        filter_rules.with_later_copies(judged, F.col("digest"), "E").join(labels, "doc_id", "left"),
+        {name: F.col(name) for name in "ABCDE"},
+        part=F.col("source"),
+        labels={name: F.col(name) for name in ("good", "toxic")},
+        separator="",
+    )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Within each language, how far is each source from every other, and which ten terms most set it apart?"""
+    return source_divergence.audit_sources(Corpus(spark, folder).documents())
