@@ -1,5 +1,6 @@
 """Packing, against the tokenizer library, brute-force combinations and lower bounds."""
 
+import json
 import math
 import random
 import zlib
@@ -19,7 +20,8 @@ from wavegrade.llm import queries
 from wavegrade.llm.bin_slack import fullest_combination, minimum_slack_patterns
 from wavegrade.llm.corpus import tokenizer_file
 from wavegrade.llm.packing import pack_documents, place_pieces
-from wavegrade.llm.pieces import ID, cut_into_pieces, read_tokenizer
+from wavegrade.llm.pieces import ID, cut_into_pieces
+from wavegrade.llm.tokenizer_json import TextEncoder, read_tokenizer
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(0, 5), max_size=5)
 
@@ -86,8 +88,8 @@ def test_a_hundred_billion_pieces_need_few_patterns_and_almost_no_padding():
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_are_the_library_s_ids_with_the_short_one_first(spark, name):
     draw = random.Random(1)
-    alphabet = [*"   aZ1'.\n\té\x85\xa0\u1680\u2003\u2028\u3000漢ж\x1f", "'s", "<|endoftext|>"]
-    rows = ODD_ROWS + [(200 + n, "".join(draw.choices(alphabet, k=60))) for n in range(400)]
+    alphabet = [*"   aZ1'.\n\té\x85\xa0\u1680\u2003\u2028\u3000漢ж\x1f", "'s", "<|endoftext|>", "\U00031350"]
+    rows = ODD_ROWS + [(200 + n, "".join(draw.choices(alphabet, k=n % 60))) for n in range(600)]
     rows += [(1000 + n, "word" + " word" * n) for n in (61, 62, 63, 126)]
     documents = frame(spark, rows).select("*", *(F.lit("x").alias(clash) for clash in ("piece", "ids", "length")))
     expected = Counter()
@@ -99,6 +101,27 @@ def test_pieces_are_the_library_s_ids_with_the_short_one_first(spark, name):
     assert Counter((*row[:4], bytes(row.ids)) for row in found) == expected
 
 
+def test_ranks_and_the_library_agree_on_every_character_that_ranks_are_used_for():
+    file = read_tokenizer(tokenizer_file(queries.PACKING_TOKENIZER))
+    settled = np.setdiff1d(np.r_[:0xD800, 0xE000:0x20000], file.unsettled)
+    texts = ["".join(f"{chr(point)}'s 1{chr(point)}  " for point in some) for some in np.array_split(settled, 200)]
+    encode = TextEncoder(file)
+    assert all(map(encode.ranks_suffice, texts)) and not encode.ranks_suffice("\U00031350")
+    assert [[*encode(text).tolist(), 0] for text in texts] == _library_ids(queries.PACKING_TOKENIZER, texts)
+
+
+def test_a_run_of_a_million_spaces_is_encoded():
+    text, encode = " " * 1_200_000 + "x", TextEncoder(read_tokenizer(tokenizer_file(queries.PACKING_TOKENIZER)))
+    assert [[*encode(text).tolist(), 0]] == _library_ids(queries.PACKING_TOKENIZER, [text])
+
+
+def test_merges_in_another_order_than_the_ids_are_left_to_the_library(tmp_path):
+    settings = json.loads(read_tokenizer(tokenizer_file(queries.PACKING_TOKENIZER)).description)
+    settings["model"]["merges"][:50] = reversed(settings["model"]["merges"][:50])
+    (tmp_path / "reordered.json").write_text(json.dumps(settings))
+    assert read_tokenizer(str(tmp_path / "reordered.json")).ranks is None
+
+
 def test_sequences_give_every_document_back(spark):
     rows = [(n, prose(n, n * 7 % 90)) for n in range(120)] + [(120, None)]
     tokenizer = read_tokenizer(tokenizer_file(queries.PACKING_TOKENIZER))

@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data: filters, deduplication, tokens and search.
 
-Their task code is pickled by value, so executors need NumPy, PyArrow, ``regex`` and ``tokenizers`` but not this
-package.
+Their task code is pickled by value, so executors need NumPy, PyArrow, ``regex``, ``tiktoken`` and ``tokenizers``
+but not this package.
 """
 
 import sys

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wavegrade.llm.batches import arrow_schema, named
 from wavegrade.llm.bin_slack import Pattern, minimum_slack_patterns
 from wavegrade.llm.corpus import stored
-from wavegrade.llm.pieces import TokenizerFile, cut_into_pieces
+from wavegrade.llm.pieces import cut_into_pieces
+from wavegrade.llm.tokenizer_json import TokenizerFile
 
 # Pieces are numbered in about so many shards of equal size, plus one for each length, however uneven the lengths are.
 _SHARDS = 1 << 16

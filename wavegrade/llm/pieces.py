@@ -1,96 +1,27 @@
-"""Documents as token ids, cut into pieces that fit a training sequence. This is a map without a shuffle.
+"""Documents as token ids, cut into pieces that fit a training sequence. This is a map without a shuffle."""
 
-The ids are those of the ``tokenizers`` library. It spends most of its time on words that it has met before, so a
-task gives it each distinct word once, wherever the tokenizer's description shows that no token can span two words.
-"""
-
-import json
-import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wavegrade.llm.batches import (
     arrow_schema,
     binary_array,
-    bytes_of,
     offsets_of,
     positions_in,
     record_batch,
     text_chunks,
     whole_text,
 )
+from wavegrade.llm.tokenizer_json import TextEncoder, TokenizerFile
 
 # Ids travel as bytes in this form, which a data loader can map as an array without parsing it.
 ID = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# A task remembers the ids of so many words, of at most so many characters each.
-_REMEMBERED, _REMEMBERED_CHARS = 400_000, 64
-
-
-@dataclass(frozen=True)
-class TokenizerFile:
-    """The JSON description of a tokenizer, and whether its tokens all end where a word is followed by a space."""
-
-    description: str
-    breaks_after_words: bool
-
-
-def read_tokenizer(path: str) -> TokenizerFile:
-    """From a file of the ``tokenizers`` library. Any truncation or padding that it asks for is left out."""
-    with open(path, encoding="utf-8") as file:
-        settings = json.load(file) | {"truncation": None, "padding": None}
-    splitter = settings["pre_tokenizer"] or {}
-    plain_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
-    takes_spaces = any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
-    return TokenizerFile(json.dumps(settings), plain_bytes and not settings["normalizer"] and not takes_spaces)
-
-
-def _ends_of_words(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces that follow a character which cannot be white space.
-
-    In UTF-8, all white space beyond ASCII has the lead byte C2, E1, E2 or E3.
-    """
-    places = np.flatnonzero((data[3:] == 0x20) & (data[2:-1] > 0x20)) + 3
-    return places[(data[places - 2] != 0xC2) & ~np.isin(data[places - 3], (0xE1, 0xE2, 0xE3))]
-
-
-class _Encoder:
-    """One task's tokenizer, with its memory of words."""
-
-    def __init__(self, file: TokenizerFile):
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._by_word = Tokenizer.from_str(file.description), file.breaks_after_words
-        self._known: dict[str, bytes] = {}
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[place] for place in new], add_special_tokens=False)
-        for place, encoding in zip(new, encodings, strict=True):
-            found[place] = np.array(encoding.ids, ID).tobytes()
-            if len(words[place]) <= _REMEMBERED_CHARS:
-                self._known[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets that separate them."""
-        data, text_offsets = bytes_of(texts)
-        cuts = np.union1d(text_offsets, _ends_of_words(data)) if self._by_word else np.unique(text_offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_pylist()
-        ids, word_offsets = bytes_of(self._ids_of(distinct).take(words.indices))
-        return ids.view(ID), word_offsets[np.searchsorted(cuts, text_offsets)] // ID.itemsize
-
 
 def cut_into_pieces(documents: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids, followed by ``end_id``, in as few pieces of at most ``capacity`` ids as will hold them.
@@ -108,10 +39,11 @@ def cut_into_pieces(documents: DataFrame, tokenizer: TokenizerFile, capacity: in
     schema = arrow_schema(PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Encoder(tokenizer)
+        encode = TextEncoder(tokenizer)
         for chunk in text_chunks(batches):
-            ids, offsets = encode(chunk["text"])
-            ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+            encoded = [encode(text) for text in chunk["text"].to_pylist()]
+            offsets = offsets_of([len(own) for own in encoded])
+            ids, sizes = np.insert(np.concatenate(encoded, dtype=ID), offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             owner, piece = np.repeat(np.arange(len(sizes)), counts), positions_in(np.zeros_like(counts), counts)
             ends = sizes[owner] - (counts[owner] - 1 - piece) * capacity

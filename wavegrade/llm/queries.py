@@ -21,6 +21,7 @@ from wavegrade.llm import (
 )
 from wavegrade.llm.corpus import Corpus, tokenizer_file
 from wavegrade.llm.language_model import train_language_model
+from wavegrade.llm.tokenizer_json import read_tokenizer
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 2048, 0
@@ -145,7 +146,7 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where does each piece of each document go, if the corpus is to fill as few sequences of 2048 tokens as it can?"""
-    tokenizer = pieces.read_tokenizer(tokenizer_file(PACKING_TOKENIZER))
+    tokenizer = read_tokenizer(tokenizer_file(PACKING_TOKENIZER))
     cut = pieces.cut_into_pieces(Corpus(spark, folder).documents(), tokenizer, SEQUENCE_TOKENS, END_ID)
     return packing.place_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
