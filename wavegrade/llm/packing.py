@@ -17,9 +17,10 @@ from wavegrade.llm.bin_slack import Pattern, minimum_slack_patterns
 from wavegrade.llm.corpus import stored
 from wavegrade.llm.pieces import cut_into_pieces
 from wavegrade.llm.tokenizer_json import TokenizerFile
+from wavegrade.session import shuffle_partitions
 
-# Pieces are numbered in about so many shards of equal size, plus one for each length, however uneven the lengths are.
-_SHARDS = 1 << 16
+# Pieces are numbered in so many equal shards per task, plus one for each length, however uneven the lengths are.
+_SHARDS_PER_TASK = 16
 _PLACE = ("sequence_id", "offset")
 _SLOTS = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
 
@@ -56,8 +57,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(numbered.groupBy("length").count().collect())
     slots = _small_table(pieces, list(_slot_runs(minimum_slack_patterns(histogram, capacity))), _SLOTS)
 
-    total = sum(histogram.values())
-    shares = [(length, -(-count * _SHARDS // total)) for length, count in histogram.items()]
+    total, all_shards = sum(histogram.values()), _SHARDS_PER_TASK * shuffle_partitions(pieces.sparkSession)
+    shares = [(length, -(-count * all_shards // total)) for length, count in histogram.items()]
     sharded = numbered.join(_small_table(pieces, shares, "length long, shards long"), "length")
     sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("serial"), F.col("shards")))
     size, before = F.col("count"), F.col("ranks_before")
