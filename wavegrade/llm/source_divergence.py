@@ -64,7 +64,8 @@ def _typical_terms(counts: DataFrame, lang_counts: DataFrame, groups: DataFrame,
     """Each group's terms whose share most exceeds that in their language."""
     p, q = F.col("p"), F.col("q")
     shares = {"p": how.share(F.col("count"), "total"), "q": how.share(F.col("lang_count"), "lang_total")}
-    compared = counts.join(lang_counts, ["lang", "term"]).join(groups, list(GROUP)).withColumns(shares).where(p > q)
+    # The term is the first key of the join because Spark sorts by the first bytes of that one.
+    compared = counts.join(lang_counts, ["term", "lang"]).join(groups, list(GROUP)).withColumns(shares).where(p > q)
     value = F.call_function("div", (p - q) * (p - q), p + q)
     scored = compared.select(*GROUP, F.col("term").alias("item"), value.alias("value"))
     return top_per_group(scored, GROUP, [F.desc("value"), "item"], how.top_terms).withColumnRenamed("position", "rank")

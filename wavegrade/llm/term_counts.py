@@ -16,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavegrade.llm.batches import (
@@ -93,7 +93,7 @@ def frequent_terms(texts: DataFrame, min_documents: int) -> DataFrame:
 
 def _most_frequent(vocabulary: DataFrame, max_bytes: int) -> DataFrame:
     """The terms whose frequency reaches the lowest power of two at which they still fit in ``max_bytes``."""
-    level: Column = F.length(F.bin("documents"))
+    level = F.length(F.bin("documents"))
     size = F.sum(F.octet_length("term") + F.octet_length("lang") + _TERM_BYTES)
     for lowest, level_bytes in sorted(vocabulary.groupBy(level).agg(size).collect(), reverse=True):
         max_bytes -= level_bytes
@@ -207,7 +207,10 @@ def count_terms(
     vocabulary = stored(frequent_terms(texts, min_documents), "vocabulary")
     shards = _hashed_shards(_most_frequent(vocabulary, max_broadcast_bytes), shard_terms)
     some_left_over = (pc.sum(pc.list_value_length(shards["terms"])).as_py() or 0) < vocabulary.count()
-    counts = _recount(texts, shards, some_left_over).groupBy(*GROUP, "term").agg(F.sum("count").alias("count"))
+    partial = _recount(texts, shards, some_left_over)
+    # The slots are a task's partial sums already, so Spark is kept from building those again before the shuffle.
+    spread = partial if some_left_over else partial.repartition(*GROUP, "term")
+    counts = spread.groupBy(*GROUP, "term").agg(F.sum("count").alias("count"))
     if some_left_over:
-        counts = counts.join(vocabulary, ["lang", "term"], "left_semi")
+        counts = counts.join(vocabulary, ["term", "lang"], "left_semi")
     return stored(counts.select(*GROUP, "term", "count"), "term-counts")
