@@ -7,14 +7,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wavegrade import schemas
+from wavegrade.sources.table import Table
 
 T0 = datetime(2025, 3, 5, 12)
 NAN, INF = math.nan, math.inf
+# In seconds, as ``at`` takes them.
+HOUR, DAY = 3600, 86400
 
 
 def at(seconds: float, start: datetime = T0) -> datetime:
@@ -84,6 +88,29 @@ def rows_of(result: DataFrame, *names: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def data_files(location: str) -> set[Path]:
-    """The Parquet files of a table. Every write names its files anew, so one that is still there is untouched."""
-    return set(Path(location.removeprefix("file:")).rglob("*.parquet"))
+    """All Parquet files under a folder, whether anything reads them or not."""
+    return set(local_path(location).rglob("*.parquet"))
+
+
+def files_of(table: Table) -> set[Path]:
+    """The files that make up a table now. Every write names its files anew, so one that is still there is untouched."""
+    return {path for part in table.parts() for path in data_files(f"{table.location}/{part}")}
+
+
+def keys_by_file(paths: Iterable[Path], key: Sequence[str]) -> dict[Path, list[tuple]]:
+    return {path: list(zip(*pq.ParquetFile(path).read(columns=list(key)).to_pydict().values())) for path in paths}
+
+
+def destroy(paths: Iterable[Path]) -> None:
+    """Make files unreadable, to show that they are not read."""
+    for path in paths:
+        path.write_bytes(b"made up for the test: no longer a Parquet file")
+
+
+def delivery_of(spark: SparkSession, rows: Iterable[dict], batch_id: int = 1) -> DataFrame:
+    return frame(spark, delivered(rows, batch_id), schemas.DELIVERY)

@@ -54,6 +54,14 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def several_tasks(spark: SparkSession) -> Iterator[None]:
+    """Shuffles keep their tasks, however few rows they have."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> SignalStore:
     return SignalStore(spark, str(tmp_path / "store")).create()

@@ -4,7 +4,8 @@ import pytest
 
 from tests.builders import at, delivered, frame, rows_of, sample, window
 from wavegrade import schemas
-from wavegrade.cli import QUERIES, main
+from wavegrade.cli import QUERIES, STORE_BUSY, main
+from wavegrade.sources.database import Database
 from wavegrade.sources.store import SignalStore
 
 
@@ -46,8 +47,16 @@ def test_deliveries_updates_and_streams(spark, wavegrade, tmp_path):
     assert SignalStore(spark, str(tmp_path / "store")).samples.read().count() == 5
     assert "missing" in wavegrade("reconcile") and "missing" not in wavegrade("reconcile", "--dry-run")
     assert "compacted 1 folders" in wavegrade("compact")
+    assert "'raw_adc_samples': 5" in wavegrade("relayout", "--hours", 6, "--buckets", 2)
+    assert "expired 2 samples" in wavegrade("expire", at(1))
+    assert "expired_rows" in wavegrade("deliveries")
+    assert wavegrade("unused").count("write_id") == 0 < wavegrade("unused", "--grace", 0).count("write_id")
+    with SignalStore(spark, str(tmp_path / "store")).lock():
+        assert "another writer" in wavegrade("process", status=STORE_BUSY)
     database = "jdbc:derby:memory:cli;create=true"
-    assert "metrics_rows=1, anomaly_rows=1" in wavegrade("database", database, "--delivery", first)
+    for _ in range(2):
+        assert "metrics_rows=1, anomaly_rows=1" in wavegrade("database", database, "--delivery", first, "--id", "a")
+    assert Database(spark, database).count(schemas.SAMPLES_TABLE) == 2
     assert "metrics_rows=6" in wavegrade("database", database, "--generate")
 
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark import TaskContext
 
-from tests.builders import NAN, T0, at, capture, data_files, delivered, frame, rows_of, sample, window
+from tests.builders import DAY, NAN, T0, at, capture, delivered, delivery_of, files_of, frame, rows_of, sample, window
 from tests.comparison import assert_same_rows, assert_same_table
 from wavegrade import schemas
 from wavegrade.errors import EmptyInputError, TooFewRowsError
@@ -20,17 +20,11 @@ from wavegrade.plans.runs import Run
 from wavegrade.plans.updates import apply_corrections, backfill, merge_late_samples, process_range
 from wavegrade.settings import Grading, TimeRange
 from wavegrade.sources.dataset import Dataset
-from wavegrade.sources.table import Table
 
-DAY = 86400
-STEPS = ["start", "append", "check_samples", "publish_metrics", "publish_anomalies", "check_metrics"]
+STEPS = ["start", "append", "check_samples", "write_metrics", "write_anomalies", "publish", "check_metrics"]
 FIRST_RUN, SECOND_RUN = at(10 * DAY), at(11 * DAY)
 
 
-def _delivery(spark, rows):
-    return frame(spark, delivered(rows), schemas.DELIVERY)
-
-
 def _published(spark, store, rows):
     append_samples(store, frame(spark, rows))
     process(store, store.samples.read(), detected_at=FIRST_RUN)
@@ -68,7 +62,7 @@ def test_a_run_on_the_standard_rig(spark, store):
 
 
 def test_a_run_stopped_after_every_step_ends_like_an_undisturbed_one(spark, store):
-    delivery = _delivery(spark, window("noisy") * 2 + window("normal", at(DAY)) + [sample(adc_value=-1)])
+    delivery = delivery_of(spark, window("noisy") * 2 + window("normal", at(DAY)) + [sample(adc_value=-1)])
     finished = []
 
     def stop(step):
@@ -94,7 +88,7 @@ def test_a_step_that_fails_after_its_write_is_retried_without_doubling(spark, st
         return attempts[-1]
 
     monkeypatch.setattr(runs, "take_in", fail_once_written)
-    Run.new(store, retries=2, retry_delay=timedelta(0)).of_delivery(_delivery(spark, window("noisy")))
+    Run.new(store, retries=2, retry_delay=timedelta(0)).of_delivery(delivery_of(spark, window("noisy")))
     assert len(attempts) == 3
     assert store.samples.read().count() == 2
 
@@ -117,7 +111,7 @@ def test_a_run_stops_at_a_failed_gate_without_retrying(spark, store):
     steps = []
     job = Run.new(store, retries=5, retry_delay=timedelta(hours=1), after_step=steps.append)
     with pytest.raises(TooFewRowsError, match=schemas.SAMPLES_TABLE):
-        job.of_delivery(_delivery(spark, [sample(device_id=None)]))
+        job.of_delivery(delivery_of(spark, [sample(device_id=None)]))
     assert steps == STEPS[:2]
 
 
@@ -127,7 +121,7 @@ def test_a_late_delivery_adds_changes_and_removes_only_its_own_anomalies(spark,
     stored += window("clipping", at(2)) + window("clipping", at(3))
     _published(spark, store, stored)
     late = [sample(at(0.5), 1.75), sample(at(1.5), 3.5), sample(at(3.5), 3.5), sample(at(4)), sample(at(DAY), 1.75)]
-    touched = merge_late_samples(store, _delivery(spark, late), detected_at=SECOND_RUN)
+    touched = merge_late_samples(store, delivery_of(spark, late), detected_at=SECOND_RUN)
     assert rows_of(touched, "window_start", "previous_label", "quality_label") == [
         (at(0), "noisy", "normal"),
         (at(1), "normal", "clipping"),
@@ -164,23 +158,20 @@ def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, any_store)
         assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,)] * 2
 
 
-def test_a_correction_first_finishes_the_one_that_crashed_before_it(spark, store, monkeypatch):
-    def crash(*_):
-        raise OSError("stopped before publishing")
-
-    append_samples(store, frame(spark, [sample(voltage=1.0)]))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="before publishing"):
-        patch.setattr(Table, "_replace_partitions", crash)
-        apply_corrections(store, _delivery(spark, [sample(voltage=2.0), sample(at(1), 2.0)]), "crashed")
-    apply_corrections(store, _delivery(spark, [sample(voltage=3.0)]), "next")
-    assert rows_of(store.samples.read(), "event_time", "voltage") == [(T0, 3.0), (at(1), 2.0)]
+def test_a_correction_regrades_a_long_window_from_all_the_hours_that_it_spans(spark, live_store):
+    grading = Grading(window=timedelta(minutes=150))
+    append_samples(live_store, frame(spark, [sample(at(600 * step), 1 + step / 100) for step in range(40)]))
+    process(live_store, grading=grading)
+    apply_corrections(live_store, delivery_of(spark, [sample(at(600 * 20), 3.0)]), grading=grading)
+    assert_same_rows(live_store.metrics.read(), window_metrics(live_store.samples.read(), grading))
 
 
 def test_corrections_replace_all_rows_of_their_key_and_no_others(spark, store):
     append_samples(store, frame(spark, [sample(voltage=1.0), sample(at(1), NAN), sample(at(1), NAN)]), "first")
     append_samples(store, frame(spark, [sample(voltage=1.1)]), "emptied")
+    touched_files = files_of(store.samples)
     append_samples(store, frame(spark, [sample(at(2))]), "untouched")
-    untouched_files = store.samples.scan(["event_date=2025-03-05/delivery_id=untouched"]).inputFiles()
+    untouched_files = files_of(store.samples) - touched_files
     rows = delivered([sample(voltage=2.9)], delay=1) + delivered([sample(voltage=2.0), sample(at(DAY))], delay=9)
     corrections = frame(spark, rows + delivered([sample(at(2), NAN)]), schemas.DELIVERY)
     expected = frame(spark, [sample(voltage=2.0), *[sample(at(1), NAN)] * 2, sample(at(2)), sample(at(DAY))])
@@ -190,14 +181,14 @@ def test_corrections_replace_all_rows_of_their_key_and_no_others(spark, store):
     assert_same_rows(store.samples.read(), expected)
     apply_corrections(store, corrections)
     assert_same_rows(store.samples.read(), expected)
-    assert set(untouched_files) < set(store.samples.read().inputFiles())
+    assert untouched_files and untouched_files < files_of(store.samples)
 
 
 def test_a_correction_and_then_a_late_merge_equal_a_full_regrading(spark, any_store):
     store = any_store
     _published(spark, store, window("clipping") + window("noisy", at(1)) + window("noisy", at(DAY)))
-    apply_corrections(store, _delivery(spark, [*window("normal"), sample(at(7200))]), detected_at=SECOND_RUN)
-    merge_late_samples(store, _delivery(spark, [sample(at(0.5), 1.6), sample(at(7200.5), 1.75)]))
+    apply_corrections(store, delivery_of(spark, [*window("normal"), sample(at(7200))]), detected_at=SECOND_RUN)
+    merge_late_samples(store, delivery_of(spark, [sample(at(0.5), 1.6), sample(at(7200.5), 1.75)]))
     _assert_as_if_regraded(store)
     assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,)] * 2
 
@@ -205,10 +196,10 @@ def test_a_correction_and_then_a_late_merge_equal_a_full_regrading(spark, any_st
 def test_one_corrected_row_rewrites_one_small_folder_of_each_table(spark, live_store):
     store = live_store
     _published(spark, store, [sample(at(hour * 3600), device_id=f"dev-{n}") for hour in range(3) for n in range(16)])
-    before = {name: data_files(table.location) for name, table in store.main_tables.items()}
-    apply_corrections(store, _delivery(spark, [sample(voltage=3.4, device_id="dev-0")]))
+    before = {name: files_of(table) for name, table in store.main_tables.items()}
+    apply_corrections(store, delivery_of(spark, [sample(voltage=3.4, device_id="dev-0")]))
     for name, table in store.main_tables.items():
-        assert len(before[name]) >= 9 and len(before[name] - data_files(table.location)) == 1
+        assert len(before[name]) >= 9 and len(before[name] - files_of(table)) == 1
     _assert_as_if_regraded(store)
 
 
@@ -226,7 +217,7 @@ def test_an_audit_finds_and_repairs_what_changed_behind_the_results(spark, any_s
     _published(spark, store, [row for seconds in (0, 1, 2, DAY) for row in window("noisy", at(seconds))])
     store.samples.update_once("deleted", None, lambda stored: stored.where("event_date = '2025-03-05'"))
     changes = window("normal", at(1)) + window("noisy", at(2)) + window("clipping", at(3))
-    apply_corrections(store, _delivery(spark, changes), grading=None)
+    apply_corrections(store, delivery_of(spark, changes), grading=None)
     findings = reconcile(store, detected_at=SECOND_RUN)
     assert rows_of(findings, "window_start", "finding") == [(at(1), "stale"), (at(3), "missing"), (at(DAY), "orphaned")]
     assert audit(store).isEmpty()

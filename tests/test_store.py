@@ -1,39 +1,44 @@
-"""The store's tables: creating, appending, replacing, and how the files are laid out."""
+"""The store's tables: creating them, what a read touches, and how their files are laid out and merged."""
 
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 from itertools import pairwise
-from pathlib import Path
+from math import ceil
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_files, frame, rows_of, sample, window
+from tests.builders import DAY, HOUR, NAN, T0, at, destroy, files_of, frame, keys_by_file, rows_of, sample, window
 from tests.comparison import assert_same_rows
 from wavegrade import schemas
+from wavegrade.functions.clock import MILLISECOND, timestamp
 from wavegrade.plans.intake import append_samples
 from wavegrade.plans.publishing import process
 from wavegrade.settings import TimeRange
-from wavegrade.sources import exports, files
+from wavegrade.sources import files
 from wavegrade.sources.dataset import Dataset
 from wavegrade.sources.store import Layout, SignalStore
-from wavegrade.sources.table import ROWS_PER_FILE, Table
 
-DAY = 86400
 
+def _rows_scanned(rows: DataFrame) -> int:
+    """What the Parquet reader hands to Spark, before any filter."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
-def _keys_by_file(location: str, key: tuple[str, ...]) -> dict[Path, list[tuple]]:
-    return {
-        path: list(zip(*pq.ParquetFile(path).read(columns=list(key)).to_pydict().values()))
-        for path in data_files(location)
-    }
 
+def _jobs_of(spark, action) -> int:
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
 
-@pytest.fixture
-def several_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+def _steady_samples(spark, count: int, step: timedelta, tasks: int) -> DataFrame:
+    values = {name: F.lit(value).cast(schemas.SAMPLES[name].dataType) for name, value in sample().items()}
+    values["event_time"] = timestamp(T0) + F.col("id") * F.lit(step)
+    return spark.range(0, count, 1, tasks).withColumns(values).drop("id")
 
 
 def test_new_tables_are_empty_and_have_their_schemas(spark, store):
@@ -45,7 +50,7 @@ def test_new_tables_are_empty_and_have_their_schemas(spark, store):
 def test_the_catalog_follows_every_write_and_finds_an_existing_store(spark, tmp_path):
     store = SignalStore(spark, str(tmp_path / "it's here"), "first_name").create()
     append_samples(store, frame(spark, window("noisy") + window("clipping", at(DAY))))
-    process(store, store.samples.read())
+    process(store)
     assert spark.sql("SELECT count(*) FROM first_name.signal_anomalies").first()[0] == 2
     process(store, frame(spark, window("normal")))
     SignalStore(spark, str(tmp_path / "it's here"), "second_name").create()
@@ -55,220 +60,174 @@ def test_the_catalog_follows_every_write_and_finds_an_existing_store(spark, tmp_
             assert spark.table(f"{database}.{name}").columns == table.schema.names
 
 
-def test_an_hourly_store_keeps_its_layout_and_a_daily_one_cannot_change(spark, store, tmp_path):
-    SignalStore(spark, str(tmp_path / "hourly"), layout=Layout(updatable=True, hourly=True)).create()
+def test_a_store_keeps_its_layout_and_is_not_opened_with_another(spark, store, tmp_path):
+    SignalStore(spark, str(tmp_path / "hourly"), layout=Layout(updatable=True, hours=1)).create()
     reopened = SignalStore(spark, str(tmp_path / "hourly"))
     process(reopened, frame(spark, window("noisy", datetime(2025, 3, 9, 2, 30))))
-    assert reopened.anomalies.partitions_of(reopened.anomalies.scan()) == ["window_date=2025-03-09/window_hour=2"]
+    assert reopened.anomalies.folders() == ["window_date=2025-03-09/window_hour=2"]
     with pytest.raises(ValueError, match="another layout"):
-        SignalStore(spark, store.location, layout=Layout(updatable=True, hourly=True))
-
-
-def test_a_live_layout_has_hours_only_where_a_day_of_one_bucket_overflows_a_file():
-    assert Layout.live(1000) == Layout(updatable=True, hourly=True, buckets=4)
-    assert Layout.live(1000, 4 * ROWS_PER_FILE + 1) == Layout(updatable=True, hourly=True, buckets=4)
-    assert Layout.live(1000, 4 * ROWS_PER_FILE) == Layout(updatable=True, hourly=False, buckets=4)
-    assert Layout.live(0, 0) == Layout(updatable=True, hourly=False, buckets=1)
+        SignalStore(spark, store.location, layout=Layout(updatable=True, hours=1))
 
 
-def test_gathered_rows_make_one_file_in_each_small_folder(spark, live_store, several_tasks):
-    rows = [sample(at(3600 * hour + second), device_id=f"dev{second}") for hour in range(3) for second in range(40)]
-    scattered = frame(spark, rows).repartition(8).withColumn("delivery_id", F.lit("late"))
-    table = live_store.samples
-    folders = table.partitions_of(scattered)
-    table.update_once("late", folders, lambda stored: stored.unionByName(table.gathered(scattered)))
-    assert table.read().count() == len(rows)
-    assert len(table.read().inputFiles()) == len(folders) == 12
+def test_a_live_layout_follows_from_the_size_of_the_fleet_that_is_named():
+    assert Layout.live(1000) == Layout(updatable=True, hours=1, buckets=4)
+    assert Layout.live(0) == Layout(updatable=True, hours=1, buckets=1)
 
 
-def test_the_newest_rows_are_looked_for_in_the_newest_days_only(spark, store):
-    append_samples(store, frame(spark, [sample(at(day * DAY)) for day in (0, 30, 30, 400)]))
-    assert [store.samples.read_newest(rows).count() for rows in (1, 2, 3, 9)] == [1, 3, 3, 4]
+@pytest.mark.parametrize("settings", [{"hours": 5}, {"hours": 0}, {"hours": 48}, {"buckets": 0}])
+def test_a_layout_that_cannot_be_filed_is_refused(settings):
+    with pytest.raises(ValueError):
+        Layout(**settings)
 
 
-def test_a_batch_appended_twice_doubles_unless_it_is_the_same_delivery(spark, store):
-    batch = frame(spark, window("normal") + window("noisy", at(DAY)))
-    assert append_samples(store, batch, "007") == 4
-    earlier_files = data_files(store.samples.location)
-    append_samples(store, batch, "again")
-    append_samples(store, batch, "again")
-    assert rows_of(store.samples.scan().groupBy("delivery_id").count()) == [("007", 4), ("again", 4)]
-    assert earlier_files < data_files(store.samples.location)
+def test_a_store_of_the_first_release_is_refused_rather_than_shown_empty(spark, tmp_path):
+    (tmp_path / "layout.json").write_text("{}")
+    with pytest.raises(ValueError, match="wavegrade 0.1"):
+        SignalStore(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("name", ["", "../elsewhere", "a b", "_hidden"])
-def test_an_id_that_is_no_plain_name_is_refused(spark, store, name):
-    with pytest.raises(ValueError, match="must start with"):
-        store.samples.append(frame(spark, [sample()]), name)
+def test_gathered_rows_make_one_file_in_each_small_folder(spark, live_store, several_tasks):
+    rows = [sample(at(HOUR * hour + second), device_id=f"dev{second}") for hour in range(3) for second in range(40)]
+    table = live_store.samples
+    table.append(frame(spark, rows).repartition(8), "scattered")
+    assert table.read().count() == len(rows)
+    assert len(files_of(table)) == len(table.folders()) == 12
 
 
 def test_every_file_of_the_store_is_in_key_order(spark, store, awkward_folder, several_tasks):
     append_samples(store, Dataset(spark, awkward_folder).samples())
-    process(store, store.samples.read())
+    process(store)
     for table in store.main_tables.values():
-        keys_by_file = _keys_by_file(table.location, table.order_by)
-        assert len(keys_by_file) > 1
-        assert all(keys == sorted(keys) for keys in keys_by_file.values())
+        by_file = keys_by_file(files_of(table), table.filing.order_by)
+        assert len(by_file) > 1
+        assert all(keys == sorted(keys) for keys in by_file.values())
 
 
-def test_replacing_partitions_clears_those_without_rows_and_keeps_the_rest(spark, tmp_path):
-    table = exports.export_by_day(frame(spark, [sample(at(day * DAY)) for day in range(3)]), str(tmp_path / "days"))
-    days = ["event_date=2025-03-05", "event_date=2025-03-06", "event_date=2031-01-01"]
-    assert table.replace_partitions(frame(spark, [sample(at(1), 2.0)]), days) == 1
-    assert rows_of(table.read(), "event_time", "voltage") == [(at(1), 2.0), (at(2 * DAY), 1.5)]
-
-
-def _two_days_of_zeros(spark, tmp_path) -> Table:
-    rows = frame(spark, [sample(adc_value=0), sample(at(DAY), adc_value=0)])
-    return exports.export_by_day(rows, str(tmp_path / "days"))
-
-
-def _add_one(stored):
-    return stored.withColumn("adc_value", F.col("adc_value") + 1)
+def test_the_anomaly_table_is_in_key_order_across_its_files(spark, store, awkward_folder, several_tasks):
+    process(store, Dataset(spark, awkward_folder).samples())
+    by_file = keys_by_file(files_of(store.anomalies), ("detected_at", *schemas.SERIES))
+    keys = [key for path in sorted(by_file) for key in by_file[path]]
+    assert len(by_file) > 1 and keys == sorted(keys)
 
 
-def test_an_update_is_made_once(spark, tmp_path):
-    table = _two_days_of_zeros(spark, tmp_path)
-    for change_id in ("first", "second", "first", "second"):
-        table.update_once(change_id, ["event_date=2025-03-05"], _add_one)
-    assert rows_of(table.read(), "event_time", "adc_value") == [(at(0), 2), (at(DAY), 0)]
+def test_the_newest_rows_are_looked_for_in_the_newest_folders_only(spark, any_store):
+    append_samples(any_store, frame(spark, [sample(at(day * DAY)) for day in (0, 30, 30, 400, 400.25)]))
+    newest_alone = 1 if any_store.layout.hours == 1 else 2
+    assert [any_store.samples.read_newest(rows).count() for rows in (1, 2, 3, 9)] == [newest_alone, 2, 4, 5]
 
 
-def test_an_update_that_crashed_while_publishing_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    table = _two_days_of_zeros(spark, tmp_path)
-    days, publish = table.partitions_of(table.read()), Table._replace_partitions
+def test_a_read_of_one_minute_lists_only_its_hour(spark, live_store):
+    times = [at(hour * HOUR + seconds) for hour in range(-13, 3) for seconds in (0, 59.999, 60, HOUR - 0.001)]
+    append_samples(live_store, frame(spark, [sample(time) for time in times]))
+    process(live_store)
+    for table, hour in ((live_store.samples, "event_hour=13"), (live_store.metrics, "window_hour=13")):
+        minute = table.read_between(TimeRange(at(HOUR), at(HOUR + 60)))
+        assert all(f"=2025-03-05/{hour}/" in path for path in minute.inputFiles()) and minute.count() == 2
+        assert len(table.read_between(TimeRange(at(HOUR), at(2 * HOUR))).inputFiles()) == 1
 
-    def lose_a_day(self, rows, partitions):
-        publish(self, rows.where("event_date = '2025-03-05'"), partitions)
-        raise OSError("stopped halfway")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="halfway"):
-        patch.setattr(Table, "_replace_partitions", lose_a_day)
-        table.update_once("first", days, _add_one)
-    assert table.read().count() == 1
-    table.update_once("second", days, _add_one)
-    table.update_once("first", days, _add_one)
-    assert rows_of(table.read(), "event_time", "adc_value") == [(at(0), 2), (at(DAY), 2)]
+def test_a_range_has_exactly_its_rows_wherever_it_starts(spark, any_store):
+    before_1970 = datetime(1969, 12, 31, 23, 59, 58, 500_000)
+    times = [None, before_1970, at(1, before_1970), T0, at(0.5), at(HOUR), at(DAY), datetime(9999, 12, 31, 23)]
+    append_samples(any_store, frame(spark, [sample(time) for time in times]))
+    for start, end in [(1, 2), (2, 4), (4, 5), (0, 5), (5, 0), (7, 0), (4, 4), (6, 3)]:
+        found = any_store.samples.read_between(TimeRange(times[start], times[end]))
+        assert [time for (time,) in rows_of(found, "event_time")] == times[max(start, 1) : end or None]
+    assert any_store.samples.read_between(TimeRange()).count() == len(times)
 
 
-def test_an_export_by_day_has_ordered_files_whose_ranges_do_not_overlap(spark, awkward_folder, tmp_path, several_tasks):
-    samples = Dataset(spark, awkward_folder).samples()
-    table = exports.export_by_day(samples, str(tmp_path / "days"))
-    assert_same_rows(table.read(), samples)
-    keys_by_file = _keys_by_file(table.location, schemas.SAMPLE_KEY)
-    for path, keys in keys_by_file.items():
-        assert keys == sorted(keys)
-        assert {f"event_date={key[0].date()}" for key in keys} == {path.parent.name}
-    ranges = sorted((keys[0], keys[-1]) for keys in keys_by_file.values())
-    assert all(earlier[1] < later[0] or earlier[1][1] == later[0][1] == "copies" for earlier, later in pairwise(ranges))
-    assert sum(any(key[1] == "copies" for key in keys) for keys in keys_by_file.values()) > 1
+def test_time_bounds_skip_the_other_pages_of_a_file(spark, store):
+    append_samples(store, _steady_samples(spark, 600_000, MILLISECOND, tasks=1))
+    one_second = store.samples.read_between(TimeRange(at(300), at(301)))
+    near_two_rows = store.samples.scan_near(frame(spark, [sample(at(300.5)), sample(at(301.5))]))
+    assert (one_second.count(), near_two_rows.count()) == (1000, 2000)
+    assert _rows_scanned(one_second) < 60_000 and _rows_scanned(near_two_rows) < 60_000
 
 
-def test_a_scan_of_a_time_range_reads_only_its_days(spark, tmp_path):
-    table = exports.export_by_day(frame(spark, [sample(at(day * DAY)) for day in range(4)]), str(tmp_path / "days"))
-    for path in data_files(table.location):
-        if path.parent.name != "event_date=2025-03-06":
-            path.write_bytes(b"made up for the test: no longer a Parquet file")
-    one_day = table.read_between("event_time", TimeRange(datetime(2025, 3, 6), datetime(2025, 3, 7)))
-    assert rows_of(one_day, "event_time") == [(at(DAY),)]
+def test_a_batch_in_very_many_folders_still_finds_all_rows_near_it(spark, live_store):
+    batch = [sample(at(hour * HOUR + hour)) for hour in range(50)]
+    append_samples(live_store, frame(spark, batch + [sample(at(hour * HOUR + 1800)) for hour in range(50)]))
+    found = rows_of(live_store.samples.scan_near(frame(spark, batch)), "event_time")
+    assert {(row["event_time"],) for row in batch} <= set(found) and len(found) < 70
+    assert live_store.samples.scan_near(frame(spark, [])).isEmpty()
 
 
-def test_the_audit_counts_rows_that_are_out_of_order(spark, tmp_path):
-    table = exports.export_by_day(frame(spark, []), str(tmp_path / "days"))
-    unsorted = frame(spark, [sample(at(seconds)) for seconds in (1, 3, 2, 4, 0)]).coalesce(1)
-    unsorted.write.parquet(f"{table.location}/event_date=2025-03-05")
-    assert rows_of(exports.audit_days(table), "row_count", "out_of_order_rows") == [(5, 2)]
+def test_replacing_folders_clears_those_without_rows_and_keeps_the_rest(spark, store):
+    append_samples(store, frame(spark, [sample(at(day * DAY)) for day in range(3)]))
+    days = ["event_date=2025-03-05", "event_date=2025-03-06", "event_date=2031-01-01"]
+    assert store.samples.replace_folders(frame(spark, [sample(at(1), 2.0)]), days) == 1
+    assert rows_of(store.samples.read(), "event_time", "voltage") == [(at(1), 2.0), (at(2 * DAY), 1.5)]
 
 
-def test_an_export_by_series_splits_no_series(spark, awkward_folder, tmp_path, several_tasks):
-    samples = Dataset(spark, awkward_folder).samples()
-    assert_same_rows(exports.export_by_series(samples, str(tmp_path / "series")), samples)
-    series_by_file = [set(keys) for keys in _keys_by_file(str(tmp_path / "series"), schemas.SERIES).values()]
-    assert len(series_by_file) > 1
-    assert sum(map(len, series_by_file)) == len(set().union(*series_by_file))
+def test_replacing_a_range_reads_only_the_folders_on_its_edges(spark, store):
+    append_samples(store, frame(spark, [sample(at(seconds)) for seconds in (0, 1, DAY, 2 * DAY, 2 * DAY + 1)]))
+    destroy(path for path in files_of(store.samples) if "2025-03-06" in str(path))
+    assert store.samples.replace(frame(spark, [sample(at(5))]), TimeRange(at(1), at(2 * DAY + 1))) == 1
+    assert rows_of(store.samples.read(), "event_time") == [(T0,), (at(5),), (at(2 * DAY + 1),)]
 
 
-def test_an_export_never_overwrites_a_folder(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        exports.export_by_day(frame(spark, [sample()]), str(tmp_path))
+def test_an_update_is_made_once(spark, store):
+    append_samples(store, frame(spark, [sample(adc_value=0), sample(at(DAY), adc_value=0)]))
+    for change_id in ("first", "second", "first", "second"):
+        store.samples.update_once(
+            change_id, ["event_date=2025-03-05"], lambda stored: stored.withColumn("adc_value", F.col("adc_value") + 1)
+        )
+    assert rows_of(store.samples.read(), "event_time", "adc_value") == [(at(0), 2), (at(DAY), 0)]
 
 
-def test_a_note_is_read_back_as_written(spark, tmp_path):
+def test_a_note_is_read_back_as_written_and_never_replaced(spark, tmp_path):
     location = str(tmp_path / "new" / "note.json")
     assert files.read_note(spark, location) is None
     files.write_note(spark, location, {"gerät": [1, None]})
+    with pytest.raises(FileExistsError):
+        files.write_note(spark, location, "another")
     assert files.read_note(spark, location) == {"gerät": [1, None]}
-
-
-def test_scattered_copies_share_no_file_boundary_but_a_huge_key_is_split(spark, tmp_path, several_tasks):
-    twice = [sample(at(number / 1000)) for number in range(3000)] * 2
-    rows = frame(spark, twice + [sample(at(1.5005), device_id="huge")] * 3000).repartition(8)
-    spark.conf.set("spark.sql.shuffle.partitions", "200")
-    try:
-        table = exports.export_by_day(rows, str(tmp_path / "days"))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-    ranges = sorted((keys[0], keys[-1]) for keys in _keys_by_file(table.location, schemas.SAMPLE_KEY).values())
-    shared = {earlier[1][1] for earlier, later in pairwise(ranges) if not earlier[1] < later[0]}
-    assert len(ranges) > 100 and shared == {"huge"}
-
-
-def test_the_anomaly_table_is_in_key_order_across_its_files(spark, store, awkward_folder, several_tasks):
-    process(store, Dataset(spark, awkward_folder).samples())
-    by_file = _keys_by_file(store.anomalies.location, ("detected_at", *schemas.SERIES))
-    keys = [key for path in sorted(by_file) for key in by_file[path]]
-    assert len(by_file) > 1 and keys == sorted(keys)
-
-
-@pytest.mark.parametrize("while_publishing", [False, True])
-def test_a_replacement_that_fails_loses_no_published_rows(spark, store, monkeypatch, while_publishing):
-    process(store, frame(spark, window("noisy") + window("noisy", at(DAY))))
-    new_rows = store.metrics.read().withColumn("samples_count", F.lit(7).cast("long"))
-    write = Table._write
-
-    def fail_in_the_tasks(self, rows, *arguments):
-        return write(self, rows.where(F.assert_true(F.col("samples_count") < 0, "disk full").isNull()), *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(Table, "_write", fail_in_the_tasks)
-        broken = new_rows.where(F.assert_true(F.col("snr_db") > 999, "disk full").isNull())
-        store.metrics.replace(new_rows if while_publishing else broken)
-    store.metrics.finish_update()
-    assert rows_of(store.metrics.read(), "samples_count") == [(7 if while_publishing else 2,)] * 2
-
-
-def _many_deliveries(spark, store) -> None:
-    append_samples(store, frame(spark, [sample(at(DAY))]).coalesce(1), "alone")
-    for number in range(4):
-        append_samples(store, frame(spark, [sample(at(9 - number)), sample(at(1))] * 2), f"part-{number}")
+    assert files.names_under(spark, str(tmp_path), 2) == ["new/note.json"]
 
 
 def test_compaction_leaves_few_ordered_files_and_still_knows_its_deliveries(spark, tmp_path):
     store = SignalStore(spark, str(tmp_path / "store"), "compacted").create()
-    _many_deliveries(spark, store)
-    rows, other_day = rows_of(store.samples.read()), data_files(f"{store.samples.location}/event_date=2025-03-06")
-    assert store.compact_samples(rows_per_file=10) == ["event_date=2025-03-05"]
-    compacted = _keys_by_file(store.samples.location, schemas.SAMPLE_KEY)
+    append_samples(store, frame(spark, [sample(at(DAY))]).coalesce(1), "alone")
+    other_day = files_of(store.samples)
+    for number in range(4):
+        append_samples(store, frame(spark, [sample(at(9 - number), NAN), sample(at(1))] * 2), f"part-{number}")
+    before = store.samples.scan()
+    assert store.samples.compact(rows_per_file=10) == ["event_date=2025-03-05"]
+    compacted = keys_by_file(files_of(store.samples), schemas.SAMPLE_KEY)
     assert len(compacted) == 3 and other_day < set(compacted)
     assert all(keys == sorted(keys) for keys in compacted.values())
-    assert len({path.parent for path in compacted}) == 2
-    append_samples(store, frame(spark, [sample(at(9)), sample(at(1))] * 2), "part-0")
-    assert store.compact_samples(rows_per_file=10) == []
-    assert data_files(store.samples.location) == set(compacted)
-    assert rows_of(spark.table("compacted.raw_adc_samples")) == rows
-
-
-def test_a_compaction_that_stopped_midway_is_finished_by_the_next_write(spark, any_store, monkeypatch):
-    store, write = any_store, Table._write
-    _many_deliveries(spark, store)
-    rows = rows_of(store.samples.read())
-
-    def lose_half(self, merged, *arguments):
-        write(self, merged.limit(8), *arguments)
-        raise OSError("stopped halfway")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="halfway"):
-        patch.setattr(Table, "_write", lose_half)
-        store.compact_samples()
-    append_samples(store, frame(spark, [sample(at(8)), sample(at(1))] * 2), "part-1")
-    assert rows_of(store.samples.read()) == rows
+    append_samples(store, frame(spark, [sample(at(9), NAN), sample(at(1))] * 2), "part-0")
+    assert store.samples.compact(rows_per_file=10) == []
+    assert files_of(store.samples) == set(compacted)
+    assert_same_rows(store.samples.scan(), before)
+    assert_same_rows(spark.table("compacted.raw_adc_samples"), before.select(schemas.SAMPLES.names))
+
+
+def test_each_folder_gets_its_own_number_of_even_files_with_ranges_that_do_not_overlap(spark, store):
+    # Half a day, a whole one and a few rows of a third, each dealt over many files.
+    append_samples(store, _steady_samples(spark, 13_000, timedelta(seconds=10), tasks=2).repartition(12))
+    sizes = {row.folder: row.rows for row in store.samples.folder_sizes().collect()}
+    store.samples.compact(rows_per_file=1000)
+    by_file = keys_by_file(files_of(store.samples), schemas.SAMPLE_KEY)
+    assert Counter(path.parent.name for path in by_file) == {day: ceil(rows / 1000) for day, rows in sizes.items()}
+    assert sum(map(len, by_file.values())) == 13_000 and max(map(len, by_file.values())) < 1400
+    ranges = sorted((keys[0], keys[-1]) for keys in by_file.values())
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+def test_compaction_spreads_the_copies_of_one_row_over_its_files(spark, store):
+    append_samples(store, _steady_samples(spark, 4000, timedelta(0), tasks=16))
+    store.samples.compact(rows_per_file=1000)
+    sizes = [len(keys) for keys in keys_by_file(files_of(store.samples), schemas.SAMPLE_KEY).values()]
+    assert sum(sizes) == 4000 and len(sizes) == 4 and max(sizes) <= 1500
+
+
+def test_compaction_takes_as_many_jobs_for_many_folders_as_for_few(spark, tmp_path):
+    jobs = []
+    for hours in (17, 70):
+        store = SignalStore(spark, str(tmp_path / str(hours)), layout=Layout(hours=1))
+        for _ in range(3):
+            append_samples(store, frame(spark, [sample(at(hour * HOUR + n)) for hour in range(hours) for n in (0, 1)]))
+        jobs.append(_jobs_of(spark, lambda: store.samples.compact(rows_per_file=3)))
+        assert len(files_of(store.samples)) == 2 * hours
+    assert jobs[0] == jobs[1]

@@ -6,16 +6,33 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NAN, T0, arrow_table, at, capture, data_files, delivered, frame, rows_of, sample, window
+from tests.builders import (
+    DAY,
+    NAN,
+    T0,
+    arrow_table,
+    at,
+    capture,
+    data_files,
+    delivered,
+    destroy,
+    files_of,
+    frame,
+    rows_of,
+    sample,
+    window,
+)
 from tests.comparison import assert_same_rows
 from wavegrade import schemas
 from wavegrade.operators.history import alert_changes
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.operators.sessions import recording_sessions
-from wavegrade.streaming import activity, closed_windows, grading, intake
+from wavegrade.plans.relayout import change_layout
+from wavegrade.plans.retention import expire_samples
+from wavegrade.sources.store import Layout, SignalStore
+from wavegrade.streaming import activity, closed_windows, grading, intake, runner
 from wavegrade.streaming.runner import read_stream
 
-DAY = 86400
 MIDNIGHT = datetime(2025, 3, 6)
 
 
@@ -122,14 +139,14 @@ def test_a_batch_of_one_window_reads_and_rewrites_only_its_own_folder(live_store
     fleet = [sample(at(hour * 3600), device_id=f"dev-{number}") for hour in (-99, 0, 1, 30) for number in range(16)]
     feed.send(delivered(fleet))
     late = delivered([sample(at(30 * 3600 + 0.5), 3.4, device_id="dev-0")])
-    (own,) = live_store.metrics.partitions_of(window_metrics(frame(live_store.spark, late)))
-    before = {path for path in data_files(live_store.location) if ".changes" not in str(path)}
+    (own,) = live_store.metrics.filing.folders_of(window_metrics(frame(live_store.spark, late)))
+    before = data_files(live_store.location)
     in_bucket = {path for path in before if own.rpartition("/")[2] in path.parts}
     near = {path for path in in_bucket if "2025-03-06" in str(path) or "_date=" not in str(path)}
     needed = near | {path for path in in_bucket if "closing_windows" in path.parts and "2025-03-05" in str(path)}
-    for path in before - needed:
-        path.write_bytes(b"made up for the test: no longer a Parquet file")
+    destroy(before - needed)
     feed.send(late)
+    live_store.free_storage(timedelta(0))
     after = data_files(live_store.location)
     assert before - near <= after and after - before
     assert len({path.parent for path in near}) <= len({path.parent for path in before}) / 4
@@ -192,3 +209,53 @@ def test_a_late_sample_counts_but_does_not_set_the_status_back(store):
     status = activity.status_table(store).read()
     assert status.count() == 21
     assert rows_of(status.where("device_id = 'dev'")) == [("dev", "ch", 4, 1, at(9), 2.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (grading.live_alerts, grading.alert_log),
+        (grading.live_anomalies, grading.current_anomalies),
+        (activity.live_status, activity.status_table),
+        (closed_windows.start, closed_windows.still_open),
+    ],
+)
+def test_a_running_job_follows_a_change_of_layout(spark, store, tmp_path, job, table):
+    undisturbed = Feed(SignalStore(spark, str(tmp_path / "other" / "store")).create(), job, schemas.DELIVERY)
+    feed = Feed(store, job, schemas.DELIVERY)
+    first = [row for n in range(6) for hour in (0, 2) for row in window("noisy", at(hour * 3600), device_id=f"d{n}")]
+    second = window("noisy", at(3600), device_id="d0") + window("normal", at(3600), device_id="d1")
+    second += window("normal", at(2 * 3600 + 1), device_id="d2")
+    query = feed.start(every=timedelta(milliseconds=100))
+    try:
+        for portion in (first, second):
+            undisturbed.send(delivered(portion))
+            feed.drop(delivered(portion))
+            query.processAllAvailable()
+            change_layout(store, Layout(updatable=True, hours=1, buckets=3))
+    finally:
+        query.stop()
+    assert_same_rows(table(store).read(), table(undisturbed.store).read())
+
+
+def test_two_jobs_share_a_store_by_taking_turns(store):
+    feed = Feed(store, intake.ingest, schemas.DELIVERY)
+    for second in range(3):
+        feed.drop(delivered(window("noisy", at(second))))
+    arriving = read_stream(store.spark, str(feed.inbox), schemas.DELIVERY, files_per_batch=1)
+    for query in [job(arriving, store) for job in (intake.ingest, grading.live_metrics)]:
+        query.awaitTermination()
+    assert store.samples.read().count() == 6
+    assert_same_rows(store.metrics.read(), window_metrics(store.samples.read()))
+
+
+def test_a_stream_leaves_expired_windows_alone_and_frees_what_it_has_replaced(store, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES_PER_CLEAN_UP", 2)
+    monkeypatch.setattr(runner, "READERS_GRACE", timedelta(0))
+    feed = Feed(store, grading.live_metrics, schemas.SAMPLES)
+    feed.send([sample(), sample(at(1))])
+    expire_samples(store, at(1))
+    feed.send([sample(at(0.5)), sample(at(1.5))])
+    assert rows_of(store.metrics.read(), "window_start", "samples_count") == [(T0, 1), (at(1), 2)]
+    assert rows_of(store.too_old.read(), "event_time") == [(at(0.5),)]
+    assert data_files(store.metrics.location) == files_of(store.metrics)

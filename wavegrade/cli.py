@@ -12,25 +12,29 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wavegrade import schemas
-from wavegrade.errors import DataQualityError
-from wavegrade.functions.clock import MILLISECOND, now
+from wavegrade.errors import DataQualityError, StoreBusyError
+from wavegrade.functions.clock import MILLISECOND, MINUTE, now
 from wavegrade.operators import gates, monitoring, synthesis
 from wavegrade.operators.selection import LATEST_BATCH_ROWS
-from wavegrade.plans import audits, database_runs, intake, publishing, updates
+from wavegrade.plans import audits, intake, ledger, publishing, retention, updates
+from wavegrade.plans.database_runs import DatabaseRun
+from wavegrade.plans.relayout import change_layout
 from wavegrade.plans.runs import Run
 from wavegrade.queries import dashboards, grades, jobs, learning, samples, signals, steps
 from wavegrade.session import build_session
 from wavegrade.settings import ALL_TIME, DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources import files
-from wavegrade.sources.database import Database
-from wavegrade.sources.store import Layout, SignalStore
-from wavegrade.sources.table import ROWS_PER_FILE
+from wavegrade.sources.database import ID_LENGTH, Database
+from wavegrade.sources.filing import ROWS_PER_FILE
+from wavegrade.sources.store import READERS_GRACE, Layout, SignalStore
 from wavegrade.sources.text_files import PARSERS
 from wavegrade.streaming import activity, closed_windows, grading
 from wavegrade.streaming import intake as stream_intake
 from wavegrade.streaming.runner import read_stream
 
 PASSWORD_VARIABLE = "WAVEGRADE_DATABASE_PASSWORD"
+# Exit statuses; the second is the conventional one for "try again later".
+BAD_DATA, STORE_BUSY = 1, 75
 
 # Each streaming job with the schema of the files that it reads.
 STREAMS = {
@@ -64,6 +68,20 @@ def _grading(args: Arguments) -> Grading:
     return Grading(args.window_ms * MILLISECOND, args.min_snr_db, args.min_peak_to_peak, max_code)
 
 
+def _layout(args: Arguments) -> Layout | None:
+    if args.live_series is not None:
+        return Layout.live(args.live_series)
+    named = {name: value for name in ("updatable", "hours", "buckets") if (value := getattr(args, name)) is not None}
+    return Layout(**named) if named else None
+
+
+def _run_settings(args: Arguments) -> dict:
+    run_id = args.id or intake.new_delivery_id()
+    print(f"run {run_id}")
+    retrying = {"retries": args.retries, "retry_delay": timedelta(seconds=args.retry_delay)}
+    return {"run_id": run_id, "grading": _grading(args), "latest": args.latest, **retrying}
+
+
 def _series(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.parquet(args.register) if args.register else synthesis.bench_rig(spark)
 
@@ -77,11 +95,7 @@ def _emit(rows: DataFrame, args: Arguments) -> None:
 
 def create(spark: SparkSession, args: Arguments) -> None:
     """Create the store's tables where they are absent, and list what exists."""
-    if args.live_series is not None:
-        layout = Layout.live(args.live_series)
-    else:
-        layout = Layout(True, args.hourly) if args.updatable or args.hourly else None
-    store = SignalStore(spark, args.store, args.database, layout).create()
+    store = SignalStore(spark, args.store, args.database, _layout(args)).create()
     (store.listing() if args.database else store.row_counts()).show(100, truncate=False)
 
 
@@ -111,18 +125,13 @@ def process(spark: SparkSession, args: Arguments) -> None:
     store, during = _store(spark, args), TimeRange(args.since, args.until)
     if during != ALL_TIME:
         print(updates.process_range(store, during, latest=args.latest, grading=_grading(args)))
-        return
-    store.samples.finish_update()
-    stored = store.samples.read() if args.latest is None else store.samples.read_newest(args.latest)
-    print(publishing.process(store, stored, latest=args.latest, grading=_grading(args)))
+    else:
+        print(publishing.process(store, latest=args.latest, grading=_grading(args)))
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Append a delivery or a test batch, check, grade, publish and check again; the same --id resumes."""
-    run_id = args.id or intake.new_delivery_id()
-    print(f"run {run_id}")
-    retry_delay = timedelta(seconds=args.retry_delay)
-    job = Run(_store(spark, args), run_id, _grading(args), args.latest, args.retries, retry_delay)
+    job = Run(_store(spark, args), **_run_settings(args))
     if args.delivery:
         print(job.of_delivery(spark.read.parquet(args.delivery)))
     else:
@@ -149,7 +158,29 @@ def reconcile(spark: SparkSession, args: Arguments) -> None:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the small files that deliveries leave in the sample table into few ordered ones."""
-    print(f"compacted {len(_store(spark, args).compact_samples(args.rows_per_file))} folders")
+    print(f"compacted {len(_store(spark, args).samples.compact(args.rows_per_file))} folders")
+
+
+def relayout(spark: SparkSession, args: Arguments) -> None:
+    """Move the store to another layout, keeping every row, result and completed delivery."""
+    print(f"filed anew: {change_layout(_store(spark, args), _layout(args) or Layout(), args.rows_per_file)}")
+
+
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Take the samples before a cutoff out of the store, after making sure of their results, which then stay."""
+    expiry = retention.expire_samples(_store(spark, args), args.cutoff, grading=_grading(args))
+    print(f"expired {expiry.expired_rows} samples; the command unused lists {len(expiry.to_remove)} of their folders")
+
+
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List, one on each line, the store's folders and files that nothing reads any more and that may be removed."""
+    for location in SignalStore(spark, args.store).versions.unused(timedelta(minutes=args.grace)):
+        print(location)
+
+
+def deliveries(spark: SparkSession, args: Arguments) -> None:
+    """Show, per delivery and device, the rows written and how many are still stored, corrected or expired."""
+    _emit(ledger.delivery_report(SignalStore(spark, args.store)), args)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -159,11 +190,11 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def panel(spark: SparkSession, args: Arguments) -> None:
     """Compute a dashboard panel or the low-quality alert from the store."""
-    store, during = SignalStore(spark, args.store), TimeRange(args.since, args.until)
-    metrics = store.metrics.read_between("window_start", during)
+    store, during = SignalStore(spark, args.store).snapshot(), TimeRange(args.since, args.until)
+    metrics = store.metrics.read_between(during)
     panels = {
         "snr": lambda: monitoring.snr_panel(metrics),
-        "rms": lambda: monitoring.rms_panel(store.samples.read_between("event_time", during)),
+        "rms": lambda: monitoring.rms_panel(store.samples.read_between(during)),
         "noise": lambda: monitoring.noise_panel(metrics),
         "anomalies": lambda: monitoring.anomaly_panel(metrics),
         "alert": lambda: monitoring.evaluate_low_snr_alert(metrics, args.min_snr_db).breaches,
@@ -181,18 +212,18 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def database(spark: SparkSession, args: Arguments) -> None:
-    """In an SQL database: create the tables, append, check, grade, replace the result tables and check again."""
+    """In an SQL database: create, append, check, grade, publish and check again; the same --id resumes."""
     options = dict(option.split("=", 1) for option in args.option)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    target = database_runs.create_tables(Database(spark, args.url, options, args.connections, args.text_length))
+    target = Database(spark, args.url, options, args.connections, args.text_length, args.id_length)
+    job = DatabaseRun(target, **_run_settings(args))
     if args.delivery:
-        print(f"appended {intake.append_to_database(target, spark.read.parquet(args.delivery))} samples")
-    how = {"latest": args.latest, "grading": _grading(args)}
-    if args.generate:
-        print(database_runs.run_generated_batch(target, _series(spark, args), args.seed, moment=args.start, **how))
+        print(job.of_delivery(spark.read.parquet(args.delivery)))
+    elif args.generate:
+        print(job.of_generated_batch(_series(spark, args), args.seed, args.start))
     else:
-        print(database_runs.check_and_process(target, **how))
+        print(job.of_stored_samples())
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -213,6 +244,31 @@ def _id_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--id", help="names this piece of work, so that repeating it does not double it")
 
 
+def _run_options(parser: argparse.ArgumentParser) -> None:
+    for add_options in (_id_option, _grading_options, _latest_option, _batch_options):
+        add_options(parser)
+    parser.add_argument("--retries", type=int, default=Run.retries, help="further attempts at a step that fails")
+    parser.add_argument("--retry-delay", type=float, default=Run.retry_delay.total_seconds(), metavar="SECONDS")
+
+
+def _database_input_options(parser: argparse.ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--delivery", help="a Parquet table whose valid rows are appended first")
+    either.add_argument("--generate", action="store_true", help="append a test batch and, by default, grade just that")
+
+
+def _layout_options(parser: argparse.ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--updatable", action="store_true", default=None, help="file anomalies by window, for merges and backfills")
+    option("--hours", type=int, help="how many hours a folder of samples or results holds, instead of a day")
+    option("--buckets", type=int, help="deal the series into so many folders")
+    option("--live-series", type=int, metavar="COUNT", help="sets those three for the streams of such a fleet")
+
+
+def _file_size_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
+
 def _grading_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--window-ms", type=int, default=DEFAULT_GRADING.window // MILLISECOND)
     parser.add_argument("--min-snr-db", type=float, default=DEFAULT_GRADING.min_snr_db)
@@ -258,11 +314,7 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    option = command(create, _store_options)
-    option("--updatable", action="store_true", help="file the anomalies by window, for merges and backfills")
-    option("--hourly", action="store_true", help="that, and file results by hour instead of by day")
-    option("--live-series", type=int, metavar="COUNT", help="for streams: folders by hour and series, for such a fleet")
-
+    command(create, _store_options, _layout_options)
     command(generate, _store_options, _id_option, _batch_options)
 
     option = command(append, _store_options, _id_option)
@@ -276,15 +328,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(process, _store_options, _grading_options, _latest_option, _range_options)
 
-    option = command(run, _store_options, _id_option, _grading_options, _latest_option, _batch_options)
-    option("--delivery", help="a Parquet table of samples; else a test batch is generated")
-    option("--retries", type=int, default=1)
-    option("--retry-delay", type=float, default=15, metavar="SECONDS")
-
+    command(run, _store_options, _run_options)("--delivery", help="a Parquet table; else a test batch is generated")
     command(merge, _store_options, _id_option, _grading_options, _output_option)("source", help="a Parquet table")
     command(correct, _store_options, _id_option, _grading_options, _output_option)("source", help="a Parquet table")
     command(reconcile, _store_options, _grading_options, _output_option)("--dry-run", action="store_true")
-    command(compact, _store_options)("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    command(compact, _store_options, _file_size_option)
+    command(relayout, _store_options, _layout_options, _file_size_option)
+    command(expire, _store_options, _grading_options)("cutoff", type=datetime.fromisoformat, help="the first time kept")
+    command(deliveries, _location_option, _output_option)
+
+    option = command(unused, _location_option)
+    option("--grace", type=float, default=READERS_GRACE / MINUTE, metavar="MINUTES", help="how long a query may run")
 
     option = command(backfill, _store_options, _grading_options)
     option("first_day", type=date.fromisoformat)
@@ -301,13 +355,12 @@ def build_parser() -> argparse.ArgumentParser:
     option("--files-per-batch", type=int)
     option("--live-series", type=int, default=2048, metavar="COUNT", help="the fleet that a new store is laid out for")
 
-    option = command(database, _grading_options, _latest_option, _batch_options)
+    option = command(database, _run_options, _database_input_options)
     option("url", help=f"a JDBC address; the password is read from {PASSWORD_VARIABLE}")
     option("--option", action="append", default=[], metavar="KEY=VALUE", help="for the JDBC source, such as user=...")
     option("--connections", type=int, default=8)
-    option("--text-length", type=int, help="give new tables VARCHAR columns, so that the series can be indexed too")
-    option("--delivery", help="a Parquet table whose valid rows are appended first")
-    option("--generate", action="store_true", help="append a test batch and, unless --latest is given, grade just that")
+    option("--id-length", type=int, default=ID_LENGTH, help="the longest device or channel id that new tables take")
+    option("--text-length", type=int, help="bound their other text too, which is faster in some databases")
 
     option = command(query, _output_option)
     option("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
@@ -316,13 +369,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data failed a check, so that a scheduler stops there."""
+    """Run one command. The exit status tells a scheduler whether the data failed a check or the store was busy."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wavegrade").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except DataQualityError as error:
+    except (DataQualityError, StoreBusyError) as error:
         print(f"failed: {error}", file=sys.stderr)
-        return 1
+        return STORE_BUSY if isinstance(error, StoreBusyError) else BAD_DATA
     return 0

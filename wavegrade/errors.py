@@ -1,4 +1,4 @@
-"""Errors that stop a job because of what is in the data."""
+"""Errors that stop a job."""
 
 
 class DataQualityError(Exception):
@@ -19,3 +19,7 @@ class EmptyInputError(DataQualityError):
 
 class TooFewRowsError(DataQualityError):
     """A table holds fewer rows than a gate requires."""
+
+
+class StoreBusyError(Exception):
+    """Another writer is at work on the store, so this one has changed nothing. Trying again later can succeed."""

@@ -12,18 +12,24 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _SLOT_BYTES = 8
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a flat ``frame`` for broadcast if its rows measure at most ``limit_bytes``; else leave it to a shuffle.
+def fits_broadcast(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the rows of a flat ``frame`` measure at most ``limit_bytes``.
 
-    Adaptive execution also finds small sides, but only once it has shuffled the large one. Measuring runs
-    the frame, so it should be stored, cached or materialised.
+    Measuring runs the frame, so it should be stored, cached or materialised.
     """
     texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
     row_bytes = sum(
         (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(_SLOT_BYTES * (len(frame.columns) + 1))
     )
-    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(frame) if size <= limit_bytes else frame
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+
+
+def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark ``frame`` for broadcast if it ``fits_broadcast``; else leave it to a shuffle.
+
+    Adaptive execution also finds small sides, but only once it has shuffled the large one.
+    """
+    return F.broadcast(frame) if fits_broadcast(frame, limit_bytes) else frame
 
 
 def split_by_size(

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from wavegrade.session import materialize
 
 _RANK_SHARDS = 64
+_ROWS_FOR_ONE_TASK = 100_000
 
 
-def with_position(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort ``frame`` by ``order`` and number its rows from 1 in a leading ``position`` column.
+def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Sort ``frame`` by ``order`` and number its rows from 1 in a leading column of that ``name``.
 
     The sort is range partitioned and each range numbers its own rows; only the size of each range is
     collected, to shift those numbers. The sorted rows are materialised first, because Spark samples the
@@ -28,7 +29,19 @@ def with_position(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         shifts[index] = next_position - first_row
         next_position += size
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col("_range"))
-    return ranges.select((F.col("_row") + shift).alias("position"), *frame.columns)
+    return ranges.select((F.col("_row") + shift).alias(name), *frame.columns)
+
+
+def first_rows(frame: DataFrame, order: Sequence[Column | str], limit: int, row_count: int) -> DataFrame:
+    """The first ``limit`` by ``order`` of the ``row_count`` rows of ``frame``.
+
+    Unless they are few enough for one task, they are numbered range by range. The task that read a row then breaks
+    the last ties, so that even the copies of a single row are spread over the ranges.
+    """
+    if row_count <= _ROWS_FOR_ONE_TASK:
+        return frame.orderBy(*order).limit(limit)
+    numbered = with_position(frame.withColumn("_source", F.spark_partition_id()), [*order, "_source"], "_position")
+    return numbered.where(F.col("_position") <= limit).drop("_position", "_source")
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import SECOND, day_of, period_start
+from wavegrade.functions.clock import DAY, EPOCH, MICROSECOND, SECOND, day_of, period_start, to_micros
 from wavegrade.functions.draws import uniform
 from wavegrade.functions.numeric import is_finite
-from wavegrade.operators.ordering import top_per_group
-from wavegrade.schemas import SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
+from wavegrade.operators.ordering import first_rows, top_per_group
+from wavegrade.schemas import DELIVERY, SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
+from wavegrade.session import cached
+from wavegrade.settings import ALL_TIME, TimeRange
 
 # Six channels with a thousand samples each make up one batch of the standard test rig.
 LATEST_BATCH_ROWS = 6000
@@ -18,21 +20,43 @@ def _newest_first(*fixed: str) -> list[Column]:
     return [F.desc("event_time"), *(F.asc(name) for name in SAMPLES.names if name not in ("event_time", *fixed))]
 
 
+def _boundary(samples: DataFrame, limit: int) -> tuple[TimeRange | None, int, int]:
+    """The second that holds the last of the ``limit`` newest rows, how many of its rows are among them, and its rows.
+
+    If the rows with a time are too few, those without take the second's place, as ``None``. Only the time column is
+    read, once, and no more counts are collected than there are days, and seconds in one day.
+    """
+    with cached(samples.groupBy(period_start("event_time", SECOND).alias("second")).count()) as per_second:
+        period = ALL_TIME
+        for length in (DAY, SECOND):
+            counts = per_second.where(period.contains("second")).groupBy(to_micros(period_start("second", length)))
+            for start, row_count in sorted(counts.sum("count").collect(), reverse=True):
+                if row_count >= limit:
+                    period = TimeRange(EPOCH + start * MICROSECOND, EPOCH + start * MICROSECOND + length)
+                    break
+                limit -= row_count
+            else:
+                return None, limit, samples.where(F.col("event_time").isNull()).count()
+    return period, limit, row_count
+
+
 def latest_samples(samples: DataFrame, limit: int = LATEST_BATCH_ROWS) -> DataFrame:
-    """The ``limit`` newest rows of the whole table, or all if it has fewer.
+    """The ``limit`` newest rows of the whole table, or all if it has fewer, in no particular order.
 
-    A plain top-k would take ``limit`` full rows from every task into one. Counting rows per second first,
-    from the time column alone, gives a cut-off that leaves almost every task with nothing to send.
+    A plain top-k would bring them all into one task. Here counts show in which second the cut falls. The rows after
+    it stay in the tasks that read them, without a shuffle, and only those of that second are ranked. Rows without a
+    time count as the oldest.
     """
-    per_second = samples.groupBy(period_start("event_time", SECOND).alias("second")).count()
-    newest_seconds = per_second.orderBy(F.desc("second")).limit(limit).select(F.col("second").cast("string"), "count")
-    rows_seen = 0
-    for second, row_count in newest_seconds.collect():
-        rows_seen += row_count
-        if rows_seen >= limit:
-            samples = samples.where(F.col("event_time") >= F.lit(second).cast("timestamp_ntz"))
-            break
-    return samples.orderBy(*_newest_first()).limit(limit)
+    if limit < 0:
+        raise ValueError(f"cannot select {limit} rows")
+    second, wanted, tied_rows = _boundary(samples, limit)
+    if second is None:
+        is_newer, is_tied = F.col("event_time").isNotNull(), F.col("event_time").isNull()
+    else:
+        is_newer, is_tied = TimeRange(second.end).contains("event_time"), second.contains("event_time")
+    if wanted >= tied_rows:
+        return samples.where(is_newer | is_tied)
+    return samples.where(is_newer).unionByName(first_rows(samples.where(is_tied), _newest_first(), wanted, tied_rows))
 
 
 def latest_per_series(samples: DataFrame, limit: int = 1000) -> DataFrame:
@@ -62,7 +86,7 @@ def latest_versions(delivery: DataFrame) -> DataFrame:
         "received_at", "batch_id", "voltage", "adc_value", "adc_resolution", "reference_voltage", "signal_mode"
     )
     winners = delivery.groupBy(*SAMPLE_KEY).agg(F.max(version).alias("version"))
-    return winners.select(*SAMPLE_KEY, "version.*").select(*SAMPLES.names)
+    return winners.select(*SAMPLE_KEY, "version.*").select(*DELIVERY.names)
 
 
 def stratified_sample(metrics: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:

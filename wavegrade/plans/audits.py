@@ -1,5 +1,6 @@
 """Checking a store's published results against its samples, and repairing what has drifted."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -9,15 +10,15 @@ from pyspark.sql import functions as F
 
 from wavegrade.functions.clock import now
 from wavegrade.operators.anomalies import FINDING, window_anomalies
-from wavegrade.operators.metrics import window_metrics
-from wavegrade.plans.intake import new_delivery_id
+from wavegrade.operators.metrics import MEASURES, window_metrics
 from wavegrade.plans.updates import refresh_anomalies, replace_windows
 from wavegrade.schemas import DOUBLE, METRICS, WINDOW_KEY
 from wavegrade.session import materialize
-from wavegrade.settings import DEFAULT_GRADING, Grading
+from wavegrade.settings import ALL_TIME, DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.store import SignalStore
 
-_MEASURES = [name for name in METRICS.names if name not in WINDOW_KEY]
+# The measures that depend on a window's samples alone, and on none of the limits that it was graded by.
+SAMPLE_MEASURES = tuple(name for name in MEASURES if name not in ("clipping_count", "quality_label"))
 
 
 def _differs(name: str, tolerance: float) -> Column:
@@ -28,38 +29,47 @@ def _differs(name: str, tolerance: float) -> Column:
     return ~published.eqNullSafe(actual) & ~(F.abs(published - actual) <= allowed).eqNullSafe(True)
 
 
-def audit(store: SignalStore, grading: Grading = DEFAULT_GRADING, tolerance: float = 1e-6) -> DataFrame:
-    """The windows whose published metrics are not those of the stored samples, found from the tables alone.
+def audit(
+    store: SignalStore,
+    grading: Grading = DEFAULT_GRADING,
+    tolerance: float = 1e-6,
+    during: TimeRange = ALL_TIME,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """The windows whose published ``measures`` are not those of the stored samples, found from the tables alone.
 
     A ``finding`` is ``missing``, ``orphaned`` or ``stale``; the structs ``published`` and ``actual`` hold both
-    sides. A measure may be off by ``tolerance``, absolutely or relatively; counts and labels must be equal.
+    sides. A measure may be off by ``tolerance``, absolutely or relatively; counts and labels must be equal. Only
+    windows that start ``during`` the range are looked at, and none whose samples have expired.
     """
-    store.samples.finish_update()
-    store.metrics.finish_update()
-    published = store.metrics.read().select(*WINDOW_KEY, F.struct(*_MEASURES).alias("published"))
-    actual = window_metrics(store.samples.read(), grading).select(*WINDOW_KEY, F.struct(*_MEASURES).alias("actual"))
+    store = store.snapshot()
+    during &= store.retained
+    samples = store.samples.read_between(during.of_whole_windows(grading.window))
+    published = store.metrics.read_between(during).select(*WINDOW_KEY, F.struct(*MEASURES).alias("published"))
+    actual = window_metrics(samples, grading).select(*WINDOW_KEY, F.struct(*MEASURES).alias("actual"))
     finding = (
         F.when(F.col("published").isNull(), "missing")
         .when(F.col("actual").isNull(), "orphaned")
-        .when(reduce(or_, (_differs(name, tolerance) for name in _MEASURES)), "stale")
+        .when(reduce(or_, (_differs(name, tolerance) for name in measures)), "stale")
     )
     compared = published.join(actual, list(WINDOW_KEY), "full").withColumn("finding", finding)
     return compared.where(F.col("finding").isNotNull())
 
 
-def reconcile(store: SignalStore, grading: Grading = DEFAULT_GRADING, detected_at: datetime | None = None) -> DataFrame:
-    """Repair the windows that ``audit`` finds, and return its findings. The results of other windows stay.
+def repair(store: SignalStore, findings: DataFrame, detected_at: datetime, during: TimeRange = ALL_TIME) -> None:
+    """Publish the actual side of materialised ``findings``, and make the range's anomalies match the metrics."""
+    record, regraded = [*WINDOW_KEY, *FINDING], findings.where("actual IS NOT NULL").select(*WINDOW_KEY, "actual.*")
+    with store.change():
+        replace_windows(store.metrics, findings, regraded)
+        due = window_anomalies(store.metrics.read_between(during)).select(*record, F.lit(1).alias("copies"))
+        held = store.anomalies.scan_between(during).select(*record, F.lit(-1).alias("copies"))
+        out_of_line = due.union(held).groupBy(*record).agg(F.sum("copies").alias("lacking")).where("lacking != 0")
+        refresh_anomalies(store, store.metrics.filing.folders_of(out_of_line), detected_at)
 
-    The anomalies are compared with the repaired metrics as a whole, so a run that stopped between the two tables
-    is completed by the next.
-    """
-    findings = materialize(audit(store, grading))
-    regraded = findings.where(F.col("actual").isNotNull()).select(*WINDOW_KEY, "actual.*")
-    replace_windows(store.metrics, findings, regraded, new_delivery_id())
-    store.anomalies.finish_update()
-    record = [*WINDOW_KEY, *FINDING]
-    due = window_anomalies(store.metrics.read()).select(*record, F.lit(1).alias("copies"))
-    held = store.anomalies.scan().select(*record, F.lit(-1).alias("copies"))
-    out_of_line = due.union(held).groupBy(*record).agg(F.sum("copies").alias("lacking")).where("lacking != 0")
-    refresh_anomalies(store, store.metrics.partitions_of(out_of_line), detected_at or now())
+
+def reconcile(store: SignalStore, grading: Grading = DEFAULT_GRADING, detected_at: datetime | None = None) -> DataFrame:
+    """Repair the windows that ``audit`` finds, and return its findings. The results of other windows stay."""
+    with store.change():
+        findings = materialize(audit(store, grading))
+        repair(store, findings, detected_at or now())
     return findings

@@ -1,7 +1,8 @@
 """Getting samples into the store.
 
-Every job here files its rows under a delivery id. Repeating a job with the same id replaces what the first
-attempt wrote; with another id, or none, the rows are appended again.
+Every job here runs under a delivery id, which the store notes in the same switch that shows the rows. A delivery that
+has been completed is skipped when it is sent again, even if its rows have been corrected, compacted or expired since,
+and reports what it wrote then. With another id, or none, the rows are appended again.
 """
 
 import logging
@@ -14,9 +15,8 @@ from pyspark.sql import DataFrame
 from wavegrade.functions.validity import is_valid_sample
 from wavegrade.operators.synthesis import generate_samples
 from wavegrade.operators.validation import refused_rows, require_valid, valid_rows
-from wavegrade.schemas import SAMPLES, SAMPLES_TABLE
 from wavegrade.session import materialize
-from wavegrade.sources.database import Database
+from wavegrade.settings import ALL_TIME
 from wavegrade.sources.store import SignalStore
 from wavegrade.sources.text_files import read_sample_files
 
@@ -42,10 +42,27 @@ def new_delivery_id() -> str:
     return uuid.uuid4().hex
 
 
+def without_expired(store: SignalStore, samples: DataFrame, delivery_id: str) -> DataFrame:
+    """Those of ``samples`` whose time the store retains. The others are set aside in ``too_old``."""
+    if store.retained == ALL_TIME:
+        return samples
+    is_too_old = store.retained.contains("event_time").eqNullSafe(False)
+    row_count = store.too_old.append(samples.where(is_too_old).hint("rebalance"), delivery_id)
+    log.info("set %d rows of delivery %s aside as too old", row_count, delivery_id)
+    return samples.where(~is_too_old)
+
+
 def append_samples(store: SignalStore, samples: DataFrame, delivery_id: str | None = None) -> int:
-    """Append rows that already have the sample schema, as they are. Returns their number."""
-    row_count = store.samples.append(samples, delivery_id or new_delivery_id())
-    log.info("appended %d samples to %s", row_count, store.samples.location)
+    """Append rows that already have the sample schema, as they are, unless they are too old. Returns their number."""
+    delivery_id = delivery_id or new_delivery_id()
+    with store.change():
+        table = store.samples
+        if table.has_completed(delivery_id):
+            log.info("delivery %s was completed before", delivery_id)
+        else:
+            samples = without_expired(store, samples, delivery_id)
+        row_count = table.append(samples, delivery_id)
+    log.info("delivery %s added %d samples to %s", delivery_id, row_count, table.location)
     return row_count
 
 
@@ -62,10 +79,11 @@ def take_in(store: SignalStore, delivery: DataFrame, delivery_id: str | None = N
     With ``strict``, one invalid value stops the job before anything is written.
     """
     delivery_id = delivery_id or new_delivery_id()
-    if strict:
-        return Intake(append_samples(store, require_valid(delivery), delivery_id), 0)
-    refused = quarantine(store, delivery, delivery_id)
-    return Intake(append_samples(store, valid_rows(delivery), delivery_id), refused)
+    with store.change():
+        if strict:
+            require_valid(delivery)
+        refused = quarantine(store, delivery, delivery_id)
+        return Intake(append_samples(store, valid_rows(delivery), delivery_id), refused)
 
 
 def load_files(
@@ -79,15 +97,11 @@ def load_files(
     lines = materialize(read_sample_files(store.spark, folder, extension))
     if strict:
         require_valid(lines)
-    refused = store.refused_lines.append(lines.where(~is_valid_sample()).hint("rebalance"), delivery_id)
-    log.info("refused %d lines in %s", refused, folder)
     accepted = lines.where(is_valid_sample()).drop("line")
-    return FileLoad(Intake(append_samples(store, accepted, delivery_id), refused), accepted)
-
-
-def append_to_database(database: Database, delivery: DataFrame) -> int:
-    """Append the delivery's valid rows to the sample table of an SQL database. Returns their number."""
-    return database.append(SAMPLES_TABLE, valid_rows(delivery).select(*SAMPLES.names))
+    with store.change():
+        refused = store.refused_lines.append(lines.where(~is_valid_sample()).hint("rebalance"), delivery_id)
+        log.info("refused %d lines in %s", refused, folder)
+        return FileLoad(Intake(append_samples(store, accepted, delivery_id), refused), accepted)
 
 
 def append_generated(

@@ -16,6 +16,7 @@ from wavegrade.session import materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading
 from wavegrade.sources.database import Database
 from wavegrade.sources.store import SignalStore
+from wavegrade.sources.table import Replacement
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,11 @@ class Published(NamedTuple):
     anomaly_rows: int
 
 
+def stored_samples(store: SignalStore, latest: int | None = None) -> DataFrame:
+    """All samples of the store, or only the newest folders that the ``latest`` so many can be in."""
+    return store.samples.read() if latest is None else store.samples.read_newest(latest)
+
+
 def graded(samples: DataFrame, grading: Grading, latest: int | None) -> DataFrame:
     """The metrics of ``samples``, or of only the ``latest`` so many; an error if there is no window."""
     if latest is not None:
@@ -34,39 +40,66 @@ def graded(samples: DataFrame, grading: Grading, latest: int | None) -> DataFram
     return window_metrics(require_gradable(samples), grading)
 
 
-def publish_metrics(
+def write_metrics(
     store: SignalStore, samples: DataFrame, grading: Grading = DEFAULT_GRADING, latest: int | None = None
-) -> int:
-    """Replace the metrics table by the grades of ``samples``, or of only the ``latest`` so many.
+) -> Replacement:
+    """Write the grades of ``samples``, or of the ``latest`` so many, as the next metrics table. Nobody reads it yet.
 
-    Input without a single window is an error, and changes nothing.
+    The results of expired windows are not replaced. Input without a single other window is an error.
     """
-    row_count = store.metrics.replace(graded(samples, grading, latest))
-    log.info("published %d windows to %s", row_count, store.metrics.location)
+    current = samples.where(store.retained.of_whole_windows(grading.window).contains("event_time"))
+    return store.metrics.prepare(graded(current, grading, latest), store.retained)
+
+
+def write_anomalies(store: SignalStore, metrics: DataFrame, detected_at: datetime) -> Replacement:
+    """The same for the anomalies in ``metrics``, even if there are none."""
+    current = metrics.where(store.retained.contains("window_start"))
+    return store.anomalies.prepare(anomaly_records(current, detected_at, keep=["window_start"]), store.retained)
+
+
+def switch_results(store: SignalStore, metrics: Replacement, anomalies: Replacement) -> Published:
+    """Show both new tables to readers in the same instant."""
+    with store.change():
+        published = Published(store.metrics.switch(metrics), store.anomalies.switch(anomalies))
+    log.info("published %d windows and %d anomalies in %s", *published, store.location)
+    return published
+
+
+def publish_metrics(
+    store: SignalStore, samples: DataFrame, grading: Grading = DEFAULT_GRADING, latest: int | None = None
+) -> int:
+    """Replace the metrics table alone. Returns the rows written."""
+    with store.change():
+        row_count = store.metrics.switch(write_metrics(store, samples, grading, latest))
+    log.info("published %d windows in %s", row_count, store.location)
     return row_count
 
 
 def publish_anomalies(store: SignalStore, metrics: DataFrame, detected_at: datetime) -> int:
-    """Replace the anomaly table by the anomalies in ``metrics``; if there are none, it is left empty."""
-    row_count = store.anomalies.replace(anomaly_records(metrics, detected_at, keep=["window_start"]))
-    log.info("published %d anomalies to %s", row_count, store.anomalies.location)
+    """Replace the anomaly table alone. Returns the rows written."""
+    with store.change():
+        row_count = store.anomalies.switch(write_anomalies(store, metrics, detected_at))
+    log.info("published %d anomalies in %s", row_count, store.location)
     return row_count
 
 
 def process(
     store: SignalStore,
-    samples: DataFrame,
+    samples: DataFrame | None = None,
     *,
     latest: int | None = None,
     grading: Grading = DEFAULT_GRADING,
     detected_at: datetime | None = None,
 ) -> Published:
-    """Grade ``samples``, or only the ``latest`` so many, and replace both result tables.
+    """Grade ``samples``, by default the store's own, or only the ``latest`` so many, and replace both result tables.
 
-    The anomalies come from the metrics as published, so the samples are read once and the two tables agree.
+    The anomalies come from the metrics as written, so the samples are read once and the two tables agree. A failure
+    at any point leaves both as they were.
     """
-    metrics_rows = publish_metrics(store, samples, grading, latest)
-    return Published(metrics_rows, publish_anomalies(store, store.metrics.read(), detected_at or now()))
+    with store.change():
+        metrics = write_metrics(store, stored_samples(store, latest) if samples is None else samples, grading, latest)
+        anomalies = write_anomalies(store, store.metrics.scan_parts(metrics.new), detected_at or now())
+        return switch_results(store, metrics, anomalies)
 
 
 def process_database(
@@ -76,10 +109,10 @@ def process_database(
     grading: Grading = DEFAULT_GRADING,
     detected_at: datetime | None = None,
 ) -> Published:
-    """``process`` for samples and results that live in an SQL database.
+    """Grade the samples in an SQL database, then empty and refill its result tables. It creates no other table.
 
     The database selects the ``latest`` rows, and the grades are complete in the shared folder before either table
-    is emptied.
+    is emptied. A ``DatabaseRun`` also switches both tables at once, and can be resumed.
     """
     samples = database.read(schemas.SAMPLES_TABLE, schemas.SAMPLES, "event_time", newest=latest)
     metrics = materialize(graded(samples, grading, latest))

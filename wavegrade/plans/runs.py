@@ -1,53 +1,41 @@
 """The whole job, from a delivery to published and checked results, in steps that can be resumed."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from typing import Any, NamedTuple
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from wavegrade import schemas
-from wavegrade.errors import DataQualityError
 from wavegrade.functions.clock import now
 from wavegrade.operators.gates import require_min_rows
 from wavegrade.plans.intake import Intake, append_generated, new_delivery_id, take_in
-from wavegrade.plans.publishing import publish_anomalies, publish_metrics
+from wavegrade.plans.publishing import Published, stored_samples, switch_results, write_anomalies, write_metrics
+from wavegrade.plans.steps import Resumable, RunSummary
 from wavegrade.settings import DEFAULT_GRADING, Grading
 from wavegrade.sources import files
 from wavegrade.sources.store import SignalStore
-from wavegrade.sources.table import checked_name
+from wavegrade.sources.table import Replacement
+from wavegrade.sources.versions import checked_name
 
 log = logging.getLogger(__name__)
 
 
-class RunSummary(NamedTuple):
-    """The rows that a run wrote to each table."""
-
-    appended_rows: int
-    refused_rows: int
-    metrics_rows: int
-    anomaly_rows: int
-
-
 @dataclass(frozen=True)
-class Run:
+class Run(Resumable):
     """One run on ``store``, whose finished steps are noted in the store under ``run_id``.
 
-    Starting it again with the same id skips those steps. It grades all stored samples, or the ``latest`` so
-    many. A step that fails is tried ``retries`` more times, unless the data is at fault. ``after_step`` is
-    told the name of each step as it finishes.
+    Starting it again with the same id skips those steps. It grades all stored samples, or the ``latest`` so many.
+    It holds the store's lock from its first step to its last, so a second writer is refused before it changes
+    anything, and readers get the earlier results until both new tables are complete.
     """
 
     store: SignalStore
     run_id: str
     grading: Grading = DEFAULT_GRADING
     latest: int | None = None
-    retries: int = 0
-    retry_delay: timedelta = timedelta(seconds=15)
-    after_step: Callable[[str], None] | None = None
 
     @classmethod
     def new(cls, store: SignalStore, **options: Any) -> "Run":
@@ -66,46 +54,42 @@ class Run:
             lambda: Intake(append_generated(self.store, series, start, seed, self.run_id), 0), detected_at
         )
 
+    def of_stored_samples(self, detected_at: datetime | None = None) -> RunSummary:
+        """The same without taking anything in."""
+        return self._complete(lambda: Intake(0, 0), detected_at)
+
+    def read_note(self, step: str) -> dict | None:
+        return files.read_note(self.store.spark, self._note(step))
+
+    def write_note(self, step: str, note: dict) -> None:
+        files.write_note(self.store.spark, self._note(step), note)
+
+    def _note(self, step: str) -> str:
+        return f"{self.store.location}/runs/{self.run_id}/{step}.json"
+
     def _complete(self, append: Callable[[], Intake], detected_at: datetime | None) -> RunSummary:
-        store = self.store.create()
-        log.info("run %s on %d task slots", self.run_id, store.spark.sparkContext.defaultParallelism)
-        started = datetime.fromisoformat(self.step("start", (detected_at or now()).isoformat))
-        intake = self.step("append", append)
-        # One row decides either gate, so no table is counted.
-        self.step("check_samples", lambda: require_min_rows(schemas.SAMPLES_TABLE, store.samples.read().limit(1)))
-        metrics_rows = self.step("publish_metrics", self._publish_metrics)
-        anomaly_rows = self.step("publish_anomalies", lambda: publish_anomalies(store, store.metrics.read(), started))
-        self.step("check_metrics", lambda: require_min_rows(schemas.METRICS_TABLE, store.metrics.read().limit(1)))
-        return RunSummary(*intake, metrics_rows, anomaly_rows)
-
-    def _publish_metrics(self) -> int:
-        stored = self.store.samples
-        samples = stored.read() if self.latest is None else stored.read_newest(self.latest)
-        return publish_metrics(self.store, samples, self.grading, self.latest)
-
-    def step(self, name: str, action: Callable[[], Any]) -> Any:
-        """The result of ``action``, which must fit in JSON, from this or an earlier attempt at the run.
-
-        The note is written after the step, so a crash in between repeats it. Every step can bear that.
-        """
-        note = f"{self.store.location}/runs/{checked_name(self.run_id)}/{name}.json"
-        finished = files.read_note(self.store.spark, note)
-        if finished:
-            log.info("run %s: %s was already done", self.run_id, name)
-            return finished["result"]
-        result = self._with_retries(name, action)
-        files.write_note(self.store.spark, note, {"result": result})
-        if self.after_step:
-            self.after_step(name)
-        return result
-
-    def _with_retries(self, name: str, action: Callable[[], Any]) -> Any:
-        for _ in range(self.retries):
-            try:
-                return action()
-            except DataQualityError:
-                raise
-            except Exception:
-                log.warning("run %s: %s failed; trying again in %s", self.run_id, name, self.retry_delay, exc_info=True)
-                time.sleep(self.retry_delay.total_seconds())
-        return action()
+        store = self.store
+        log.info("run %s on %d task slots", checked_name(self.run_id), store.spark.sparkContext.defaultParallelism)
+        with store.lock():
+            store.create()
+            started = datetime.fromisoformat(self.step("start", (detected_at or now()).isoformat))
+            intake = self.step("append", append)
+            # One row decides either gate, so no table is counted.
+            self.step("check_samples", lambda: require_min_rows(schemas.SAMPLES_TABLE, store.samples.read().limit(1)))
+            published = note["result"] if (note := self.read_note("publish")) else self._publish(started)
+            self.step("check_metrics", lambda: require_min_rows(schemas.METRICS_TABLE, store.metrics.read().limit(1)))
+        return RunSummary(*intake, *published)
+
+    def _publish(self, detected_at: datetime) -> Published:
+        """A table that an earlier attempt finished writing is used, unless someone has changed the store since."""
+        store, version = self.store, self.store.versions.current().number
+
+        def grade() -> Replacement:
+            return write_metrics(store, stored_samples(store, self.latest), self.grading, self.latest)
+
+        def explain() -> Replacement:
+            return write_anomalies(store, store.metrics.scan_parts(metrics.new), detected_at)
+
+        metrics = Replacement(*self.step("write_metrics", grade, version))
+        anomalies = Replacement(*self.step("write_anomalies", explain, version))
+        return self.step("publish", lambda: switch_results(store, metrics, anomalies))

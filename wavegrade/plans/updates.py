@@ -1,4 +1,7 @@
-"""Changing part of a store without regrading all of it: late samples, backfills and corrections."""
+"""Changing part of a store without regrading all of it: late samples, backfills and corrections.
+
+Each job changes its samples, metrics and anomalies in one switch, and leaves the results of expired windows alone.
+"""
 
 from datetime import date, datetime, time
 from functools import reduce
@@ -12,13 +15,15 @@ from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import combine, grade, in_windows, window_metrics
 from wavegrade.operators.selection import latest_versions
 from wavegrade.operators.validation import valid_rows
-from wavegrade.plans.intake import new_delivery_id, quarantine, take_in
+from wavegrade.plans.intake import new_delivery_id, quarantine, take_in, without_expired
+from wavegrade.plans.ledger import CORRECTED, note_removal
 from wavegrade.plans.publishing import Published, graded
-from wavegrade.schemas import METRICS, SAMPLE_KEY, SERIES, WINDOW_KEY
+from wavegrade.schemas import DELIVERY_ID, METRICS, SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
 from wavegrade.session import materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.store import SignalStore
-from wavegrade.sources.table import BY_DELIVERY, Table
+from wavegrade.sources.table import Table
+from wavegrade.sources.versions import WRITE_ID
 
 
 def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Grading = DEFAULT_GRADING) -> list[str]:
@@ -27,44 +32,41 @@ def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Gradi
     A metrics row is a complete summary of its window, so the stored samples are not read. Other windows of
     those folders are copied as they are, and the rest is left alone. ``arrived`` is used several times.
     """
-    folders = metrics.partitions_of(arrived)
+    folders = metrics.filing.folders_of(arrived)
     touched = broadcast_if_small(arrived.select(*WINDOW_KEY))
 
     def fold(stored: DataFrame) -> DataFrame:
         parts = stored.join(touched, list(WINDOW_KEY), "left_semi").select(*METRICS.names).unionByName(arrived)
         merged = grade(combine(parts, WINDOW_KEY), grading)
-        return stored.join(touched, list(WINDOW_KEY), "left_anti").unionByName(metrics.gathered(merged))
+        return stored.join(touched, list(WINDOW_KEY), "left_anti").unionByName(metrics.filing.gathered(merged))
 
     metrics.update_once(change_id, folders, fold)
     return folders
 
 
-def replace_windows(metrics: Table, windows: DataFrame, regraded: DataFrame, change_id: str) -> list[str]:
-    """Put ``regraded`` in the place of ``windows``, once; one that it lacks is removed. Returns the folders touched."""
-    folders, keys = metrics.partitions_of(windows), broadcast_if_small(windows.select(*WINDOW_KEY))
+def replace_windows(metrics: Table, windows: DataFrame, regraded: DataFrame) -> list[str]:
+    """Put ``regraded`` in the place of ``windows``; one that it lacks is removed. Returns the folders touched."""
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stored.join(keys, list(WINDOW_KEY), "left_anti").unionByName(metrics.gathered(regraded))
+        others = stored.join(broadcast_if_small(windows.select(*WINDOW_KEY)), list(WINDOW_KEY), "left_anti")
+        return others.unionByName(metrics.filing.gathered(regraded))
 
-    metrics.update_once(change_id, folders, swap)
+    if folders := metrics.filing.folders_of(windows):
+        metrics.rewrite(metrics.parts(folders), swap)
     return folders
 
 
-def refresh_anomalies(store: SignalStore, folders: list[str], detected_at: datetime) -> int:
+def refresh_anomalies(store: SignalStore, folders: list[str], detected_at: datetime) -> None:
     """Bring the anomalies of those ``folders`` of metrics in line with them; those that still hold keep their time."""
-    anomalies, metrics = store.anomalies, store.metrics.read(folders)
-    anomalies.finish_update()
+    if not folders:
+        return
+    anomalies, metrics, filing = store.anomalies, store.metrics.read(folders), store.metrics.filing
     if store.layout.updatable:
-        return anomalies.replace_partitions(refreshed_records(metrics, anomalies.scan(folders), detected_at), folders)
-
-    def refresh(stored: DataFrame) -> DataFrame:
-        placed, due = store.metrics.placed(stored), store.metrics.partition_of_row().isin(folders)
-        records = refreshed_records(metrics, placed.where(due), detected_at)
-        return placed.where(~due).select(*records.columns).unionByName(records)
-
-    if folders:
-        anomalies.update_once(new_delivery_id(), None, refresh)
-    return anomalous_windows(metrics).count()
+        anomalies.replace_folders(refreshed_records(metrics, anomalies.scan(folders), detected_at), folders)
+        return
+    stored, due = filing.placed(anomalies.scan()), filing.folder().isin(folders)
+    records = refreshed_records(metrics, stored.where(due), detected_at)
+    anomalies.replace(stored.where(~due).select(*records.columns).unionByName(records))
 
 
 def merge_late_samples(
@@ -78,17 +80,20 @@ def merge_late_samples(
     """Take in a delivery and update the results of just the windows it touches, as a full regrading would.
 
     The store's results must be current for the samples it already holds. Returns the touched metrics rows as
-    stored now, each with its ``previous_label``, which is null for a new window.
+    stored now, each with its ``previous_label``, which is null for a new window. A completed delivery changes nothing.
     """
     delivery_id = delivery_id or new_delivery_id()
-    arrived = materialize(window_metrics(valid_rows(delivery), grading))
+    with store.change():
+        arrived = materialize(window_metrics(valid_rows(delivery), grading, store.retained))
+        folders = store.metrics.filing.folders_of(arrived)
+        before = store.metrics.read(folders)
+        if not store.samples.has_completed(delivery_id):
+            take_in(store, delivery, delivery_id)
+            refresh_anomalies(store, fold_into(store.metrics, arrived, delivery_id, grading), detected_at or now())
+        after = store.metrics.read(folders)
     touched = broadcast_if_small(arrived.select(*WINDOW_KEY))
-    before = store.metrics.read(store.metrics.partitions_of(arrived)).join(touched, list(WINDOW_KEY), "left_semi")
-    previous = materialize(before.select(*WINDOW_KEY, F.col("quality_label").alias("previous_label")))
-    take_in(store, delivery, delivery_id)
-    folders = fold_into(store.metrics, arrived, delivery_id, grading)
-    refresh_anomalies(store, folders, detected_at or now())
-    after = store.metrics.read(folders).join(touched, list(WINDOW_KEY), "left_semi")
+    before, after = (metrics.join(touched, list(WINDOW_KEY), "left_semi") for metrics in (before, after))
+    previous = before.select(*WINDOW_KEY, F.col("quality_label").alias("previous_label"))
     return after.join(previous, list(WINDOW_KEY), "left")
 
 
@@ -96,10 +101,10 @@ def backfill(
     store: SignalStore, first_day: date, end_day: date, grading: Grading, detected_at: datetime | None = None
 ) -> Published:
     """Regrade the days from ``first_day`` up to, not including, ``end_day``, and replace only their results."""
-    store.samples.finish_update()
-    during = TimeRange(datetime.combine(first_day, time()), datetime.combine(end_day, time()))
-    samples = store.samples.read_between("event_time", during.of_whole_windows(grading.window))
-    return _replace_range(store, during, window_metrics(samples, grading), detected_at)
+    with store.change():
+        during = store.retained & TimeRange(datetime.combine(first_day, time()), datetime.combine(end_day, time()))
+        samples = store.samples.read_between(during.of_whole_windows(grading.window))
+        return _replace_range(store, during, window_metrics(samples, grading), detected_at)
 
 
 def process_range(
@@ -111,34 +116,44 @@ def process_range(
     detected_at: datetime | None = None,
 ) -> Published:
     """``process`` for the windows that start ``during`` a range; the results of all other windows stay."""
-    store.samples.finish_update()
-    samples = store.samples.read_between("event_time", during.of_whole_windows(grading.window))
-    return _replace_range(store, during, graded(samples, grading, latest), detected_at)
+    with store.change():
+        during &= store.retained
+        samples = store.samples.read_between(during.of_whole_windows(grading.window))
+        return _replace_range(store, during, graded(samples, grading, latest), detected_at)
 
 
 def _replace_range(
     store: SignalStore, during: TimeRange, metrics: DataFrame, detected_at: datetime | None
 ) -> Published:
-    table, metrics = store.metrics, materialize(metrics)
-    table.finish_update()
-    store.anomalies.finish_update()
-    within = during.contains("window_start")
-    earlier = [results.scan_days(during).where(within).select(*WINDOW_KEY) for results in (table, store.anomalies)]
-    folders = table.partitions_of(reduce(DataFrame.union, earlier, metrics.select(*WINDOW_KEY)))
-    table.update_once(new_delivery_id(), folders, lambda old: old.where(~within).select(*METRICS.names).union(metrics))
+    table, metrics, outside = store.metrics, materialize(metrics), ~during.contains("window_start")
+    earlier = [results.scan_between(during).select(*WINDOW_KEY) for results in (table, store.anomalies)]
+    folders = table.filing.folders_of(reduce(DataFrame.union, earlier, metrics.select(*WINDOW_KEY)))
+    table.rewrite(table.parts(folders), lambda old: old.where(outside).unionByName(table.filing.gathered(metrics)))
     refresh_anomalies(store, folders, detected_at or now())
     return Published(metrics.count(), anomalous_windows(metrics).count())
 
 
-def regrade_windows(
-    store: SignalStore, windows: DataFrame, change_id: str, grading: Grading, detected_at: datetime
-) -> None:
-    """Grade ``windows`` anew from the stored samples, of which only the folders that can hold theirs are read."""
+def regrade_windows(store: SignalStore, windows: DataFrame, grading: Grading, detected_at: datetime) -> None:
+    """Grade ``windows`` anew from the stored samples, of which only their folders and times are read."""
     first, last = F.col("window_start"), F.col("window_start") + (grading.window - MICROSECOND)
     instants = F.explode(F.array_append(F.sequence(first, last, F.lit(HOUR)), last)).alias("event_time")
-    nearby = store.samples.read(store.samples.partitions_of(windows.select(*SERIES, instants)))
-    regraded = window_metrics(nearby, grading).join(broadcast_if_small(windows), list(WINDOW_KEY), "left_semi")
-    refresh_anomalies(store, replace_windows(store.metrics, windows, regraded, change_id), detected_at)
+    with store.change():
+        nearby = store.samples.scan_near(windows.select(*SERIES, instants), reach=grading.window)
+        regraded = window_metrics(nearby, grading).join(broadcast_if_small(windows), list(WINDOW_KEY), "left_semi")
+        refresh_anomalies(store, replace_windows(store.metrics, windows, regraded), detected_at)
+
+
+def _displace(store: SignalStore, winners: DataFrame, delivery_id: str) -> DataFrame:
+    """Take the stored rows with the keys of ``winners`` out of the table. Returns their ``count`` per key."""
+    table, key = store.samples, list(SAMPLE_KEY)
+    corrected = broadcast_if_small(winners.select(*key))
+    # Counting comes first, so that copies are merged before any shuffle. Spark moves a broadcast join ahead of it.
+    copies = table.scan_near(winners).groupBy(*key, DELIVERY_ID, WRITE_ID, *table.filing.columns).count()
+    displaced = materialize(copies.join(corrected, key, "left_semi"))
+    if parts := table.parts_holding(displaced):
+        table.rewrite(parts, lambda stored: stored.join(corrected, key, "left_anti"))
+        note_removal(store, displaced, F.col("count"), CORRECTED, delivery_id)
+    return displaced.groupBy(*key).agg(F.sum("count").alias("count"))
 
 
 def apply_corrections(
@@ -151,33 +166,26 @@ def apply_corrections(
 ) -> DataFrame:
     """Merge a delivery by time, series and index: its latest version of a sample replaces all stored rows of it.
 
-    Only the folders that hold a displaced row are rewritten. The windows touched are graded anew, unless
-    ``grading`` is ``None``. Returns each merged sample as stored now, with its ``replaced_rows`` and its ``action``.
+    Only the parts of the table that hold a displaced row are rewritten, and their other rows keep their delivery and
+    transmission. The windows touched are graded anew, unless ``grading`` is ``None``. Returns each merged sample as
+    stored now, with its ``replaced_rows`` and its ``action``. A completed delivery changes nothing and returns none.
     """
     delivery_id = delivery_id or new_delivery_id()
-    table, key = store.samples, list(SAMPLE_KEY)
-    table.finish_update()
-    quarantine(store, delivery, delivery_id)
-    winners = materialize(latest_versions(valid_rows(delivery)))
-    corrected = broadcast_if_small(winners.select(*key))
-    shelves = table.partitions_of(winners)
-    # Counting comes first, so that copies are merged before any shuffle. Spark moves a broadcast join ahead of it.
-    copies = table.scan(shelves).groupBy(*key, *table.partition_columns).count()
-    displaced = materialize(copies.join(corrected, key, "left_semi"))
-    own_folders = [f"{shelf}/{BY_DELIVERY.name}={delivery_id}" for shelf in shelves]
-    filed = table.gathered(winners.withColumn(BY_DELIVERY.name, F.lit(delivery_id)))
-    table.update_once(
-        delivery_id,
-        sorted({*own_folders, *table.partitions_of(displaced)}),
-        lambda stored: stored.join(corrected, key, "left_anti").unionByName(filed),
-    )
-    if grading:
-        windows = materialize(in_windows(winners, grading.window).select(*WINDOW_KEY).distinct())
-        regrade_windows(store, windows, delivery_id, grading, detected_at or now())
-    replaced = displaced.groupBy(*key).agg(F.sum("count").alias("replaced_rows"))
-    return (
-        table.read(own_folders)
-        .join(replaced, key, "left")
-        .fillna({"replaced_rows": 0})
-        .withColumn("action", F.when(F.col("replaced_rows") == 0, "insert").otherwise("update"))
+    with store.change():
+        table = store.samples
+        if table.has_completed(delivery_id):
+            nothing = table.read([])
+            return nothing.withColumns({"replaced_rows": F.lit(0).cast("long"), "action": F.lit("insert")})
+        quarantine(store, delivery, delivery_id)
+        winners = materialize(latest_versions(without_expired(store, valid_rows(delivery), delivery_id)))
+        displaced, earlier_parts = _displace(store, winners, delivery_id), table.parts()
+        table.append(winners, delivery_id)
+        merged = table.scan_parts(sorted(set(table.parts()).difference(earlier_parts)))
+        if grading:
+            windows = in_windows(winners, grading.window).where(store.retained.contains("window_start"))
+            regrade_windows(store, materialize(windows.select(*WINDOW_KEY).distinct()), grading, detected_at or now())
+    return merged.join(displaced, list(SAMPLE_KEY), "left").select(
+        *SAMPLES.names,
+        F.coalesce("count", F.lit(0)).alias("replaced_rows"),
+        F.when(F.col("count").isNull(), "insert").otherwise("update").alias("action"),
     )

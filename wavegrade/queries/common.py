@@ -4,14 +4,11 @@ from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wavegrade.errors import EmptyInputError
-from wavegrade.functions.clock import day_of
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.plans.intake import append_samples
 from wavegrade.plans.publishing import process
-from wavegrade.schemas import SERIES
 from wavegrade.session import new_location
 from wavegrade.settings import ALL_TIME, TimeRange
 from wavegrade.sources.dataset import Dataset
@@ -22,6 +19,8 @@ RUN_TIME = datetime(2025, 3, 11)
 DASHBOARD_RANGE = TimeRange(datetime(2025, 3, 4), datetime(2025, 3, 9))
 TRAINING_CUTOFF = datetime(2025, 3, 8)
 SEED = 42
+# The layout of the queries that update a store often, however much data they are given.
+LIVE_LAYOUT = Layout(updatable=True, hours=1, buckets=2)
 
 
 def samples_in(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,13 +51,5 @@ def published_store(spark: SparkSession, folder: str) -> SignalStore:
     """An updatable store of the folder's samples with their results, which are empty if there is nothing to grade."""
     store = loaded_store(spark, folder, layout=Layout(updatable=True))
     with suppress(EmptyInputError):
-        process(store, store.samples.read(), detected_at=RUN_TIME)
+        process(store, detected_at=RUN_TIME)
     return store
-
-
-def live_layout(samples: DataFrame) -> Layout:
-    """The layout for frequent updates, sized to the busiest day of the fleet that sent ``samples``."""
-    per_series = samples.groupBy(day_of("event_time").alias("day"), *SERIES).count()
-    per_day = per_series.groupBy("day").agg(F.count("*").alias("series"), F.sum("count").alias("samples"))
-    series_count, samples_per_day = per_day.agg(F.max("series"), F.max("samples")).first()
-    return Layout.live(series_count or 0, samples_per_day or 0)

@@ -1,22 +1,25 @@
 """The grading job and its variations, each on a store of its own."""
 
 import uuid
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavegrade import schemas
-from wavegrade.functions.clock import day_of
+from wavegrade.errors import EmptyInputError
+from wavegrade.functions.clock import HOUR, day_of, period_start
 from wavegrade.operators import gates
 from wavegrade.operators.metrics import window_metrics
 from wavegrade.operators.selection import LATEST_BATCH_ROWS
-from wavegrade.plans import publishing, updates
+from wavegrade.plans import intake, publishing, relayout, retention, updates
 from wavegrade.plans.runs import Run
-from wavegrade.queries.common import RUN_TIME, SEED, live_layout, loaded_store, new_store, published_store, samples_in
+from wavegrade.queries.common import LIVE_LAYOUT, RUN_TIME, SEED, loaded_store, new_store, published_store, samples_in
 from wavegrade.schemas import SAMPLE_KEY, SERIES, WINDOW_KEY
 from wavegrade.settings import Grading
 from wavegrade.sources.dataset import Dataset
+from wavegrade.sources.store import Layout, SignalStore
 
 
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +101,34 @@ def backfill_days(
     return by_day.agg(F.count("*").alias("window_count"), F.sum("samples_count").alias("samples_count"))
 
 
-def upsert_corrected_samples(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_corrected_samples(spark: SparkSession, folder: str, layout: Layout = LIVE_LAYOUT) -> DataFrame:
     """Each sample that the next delivery inserts or corrects, as stored afterwards, with the rows it displaced."""
-    store = loaded_store(spark, folder, layout=live_layout(samples_in(spark, folder)))
+    store = loaded_store(spark, folder, layout=layout)
     merged = updates.apply_corrections(store, Dataset(spark, folder).delivery(), detected_at=RUN_TIME)
     return merged.select(*SAMPLE_KEY, "adc_value", "voltage", "replaced_rows", "action")
+
+
+def expire_old_samples(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 3, 6)) -> DataFrame:
+    """What a store holds per device after its samples before ``cutoff`` expire and the next delivery is published."""
+    store = published_store(spark, folder)
+    retention.expire_samples(store, cutoff, detected_at=RUN_TIME)
+    intake.take_in(store, Dataset(spark, folder).delivery())
+    with suppress(EmptyInputError):
+        publishing.process(store, detected_at=RUN_TIME)
+    return retention.retention_report(store)
+
+
+def change_store_layout(spark: SparkSession, folder: str, hours: int = 1, series_groups: int = 4) -> DataFrame:
+    """Each series' rows per hour, and the group they are filed under, after a store kept by day is cut more finely.
+
+    The next delivery is sent both before the change and after it, and must be stored once.
+    """
+    store, delivery, delivery_id = loaded_store(spark, folder), Dataset(spark, folder).delivery(), "next"
+    intake.take_in(store, delivery, delivery_id)
+    relayout.change_layout(store, Layout(updatable=True, hours=hours, buckets=series_groups))
+    reopened = SignalStore(spark, store.location)
+    intake.take_in(reopened, delivery, delivery_id)
+    hour, group = period_start("event_time", HOUR).alias("hour_start"), F.col("bucket").alias("series_group")
+    totals = F.count("*").alias("row_count"), F.sum("adc_value").alias("code_sum")
+    per_hour = reopened.samples.scan().groupBy(hour, *SERIES, group).agg(*totals)
+    return per_hour.select("hour_start", *SERIES, "row_count", "code_sum", "series_group")

@@ -67,3 +67,23 @@ stored AS (SELECT event_time, device_id, channel_id, sample_index, count(*) AS c
 SELECT event_time, device_id, channel_id, sample_index, adc_value, voltage, coalesce(copies, 0) AS replaced_rows,
     CASE WHEN copies IS NULL THEN 'insert' ELSE 'update' END AS action
 FROM winners LEFT JOIN stored USING (event_time, device_id, channel_id, sample_index)"""
+
+EXPIRE_OLD_SAMPLES = f"""
+WITH sorted AS (
+    SELECT *, if(event_time < '2025-03-06', 'expired', 'stored') AS fate FROM raw_adc_samples
+    UNION ALL BY NAME SELECT *, if(event_time < '2025-03-06', 'too old', 'stored') AS fate FROM {VALID}),
+graded AS (SELECT * FROM sorted WHERE fate <> 'too old'),
+counted AS (
+    SELECT device_id, count(*) FILTER (fate = 'expired') AS expired_rows,
+        count(*) FILTER (fate = 'too old') AS too_old_rows, count(*) FILTER (fate = 'stored') AS sample_rows
+    FROM sorted GROUP BY 1)
+SELECT device_id, expired_rows, too_old_rows, sample_rows, count(window_start) AS metrics_rows,
+    coalesce(sum(samples_count), 0)::BIGINT AS graded_samples,
+    count(*) FILTER (quality_label <> 'normal') AS anomaly_rows
+FROM counted LEFT JOIN {WINDOWS_OF.format("graded")} USING (device_id) GROUP BY 1, 2, 3, 4"""
+
+# What change_store_layout returns but for the group, which is a hash of Spark's.
+SERIES_HOURS = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, device_id, channel_id, count(*) AS row_count,
+    sum(adc_value)::BIGINT AS code_sum
+FROM {STORED_AND_VALID} GROUP BY 1, 2, 3"""

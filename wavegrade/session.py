@@ -1,8 +1,10 @@
 """Session set-up, and the shared folder that holds intermediate results."""
 
+import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing = threading.Lock()
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wavegrade-")
     if context.getCheckpointDir() is None:
@@ -74,6 +78,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
 
 
+def read_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet files in some ``folders`` of ``root``, with the partition values in their paths as columns.
+
+    Spark would start a task for each folder to list it, which takes longer than the listing. Here it gets one per core.
+    """
+    with _listing:
+        usual = spark.conf.get(_LISTING_TASKS_SETTING)
+        spark.conf.set(_LISTING_TASKS_SETTING, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            return spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{name}" for name in folders))
+        finally:
+            spark.conf.set(_LISTING_TASKS_SETTING, usual)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that multiply their rows and must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -43,6 +43,21 @@ class TimeRange:
             inside &= F.col(time) < timestamp(self.end)
         return inside
 
+    def __and__(self, other: "TimeRange") -> "TimeRange":
+        """The times that are in both ranges."""
+        starts, ends = filter(None, (self.start, other.start)), filter(None, (self.end, other.end))
+        return TimeRange(max(starts, default=None), min(ends, default=None))
+
+    @property
+    def is_empty(self) -> bool:
+        return None not in (self.start, self.end) and self.start >= self.end
+
+    def meets(self, other: "TimeRange") -> bool:
+        return not (self & other).is_empty
+
+    def covers(self, other: "TimeRange") -> bool:
+        return self & other == other
+
     def of_whole_windows(self, length: timedelta) -> "TimeRange":
         """The sample times that make up exactly the windows which start in this range."""
         return TimeRange(*(bound and next_boundary(bound, length) for bound in (self.start, self.end)))

@@ -1,14 +1,17 @@
 """Tables written for other readers, some in a layout that suits them. An export never overwrites a folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavegrade.functions.clock import MICROSECOND
 from wavegrade.operators.timelines import over_neighbours
-from wavegrade.schemas import SAMPLE_KEY, SAMPLES, SERIES
+from wavegrade.schemas import SAMPLE_KEY, SAMPLES, SERIES, columns
+from wavegrade.settings import ALL_TIME, TimeRange
 from wavegrade.sources import files
+from wavegrade.sources.filing import Filing
 from wavegrade.sources.store import BY_EVENT_DAY
-from wavegrade.sources.table import Table
 
+_BY_DAY = Filing((BY_EVENT_DAY,), SAMPLE_KEY, keys_repeat=True)
 _AUDIT_BLOCK_ROWS = 2**18
 
 
@@ -18,24 +21,33 @@ def export_rows(rows: DataFrame, location: str, *partition_by: str) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def export_by_day(samples: DataFrame, location: str) -> Table:
+def export_by_day(samples: DataFrame, location: str) -> DataFrame:
     """Write ``samples`` into one folder per day, in files that each hold one range of time, series and index.
 
-    A scan of a time range then skips the other days by their folders. The ranges of two files do not meet,
-    unless one key has more copies than a task's share of the rows; those are split.
+    The ranges of two files do not meet, unless one key has more copies than a task's share of the rows; those are
+    split. Returns the samples as ``read_days`` does.
     """
     spark = samples.sparkSession
     if files.exists(spark, location):
         raise FileExistsError(location)
-    table = Table(spark, location, SAMPLES, (BY_EVENT_DAY,), SAMPLE_KEY, keys_repeat=True)
-    table.replace(samples)
-    return table
+    _BY_DAY.write(_BY_DAY.in_ranges(samples.select(*SAMPLES.names)), location)
+    return read_days(spark, location)
 
 
-def audit_days(table: Table) -> DataFrame:
+def read_days(spark: SparkSession, location: str, during: TimeRange = ALL_TIME) -> DataFrame:
+    """The samples of an export by day in a range of time, with their ``event_date``. Other days are skipped."""
+    rows, day = spark.read.schema(columns(SAMPLES, _BY_DAY.schema)).parquet(location), F.col(BY_EVENT_DAY.name)
+    if during.start is not None:
+        rows = rows.where(day >= during.start.date())
+    if during.end is not None:
+        rows = rows.where(day <= (during.end - MICROSECOND).date())
+    return rows.where(during.contains("event_time"))
+
+
+def audit_days(written: DataFrame) -> DataFrame:
     """Per day of an export: its rows, time span and code sum, and the rows out of key order within their file."""
     key = F.struct(*SAMPLE_KEY)
-    located = table.scan().select(
+    located = written.select(
         "event_date",
         *SAMPLE_KEY,
         "adc_value",

@@ -2,15 +2,23 @@
 
 import json
 import uuid
+from itertools import accumulate
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# The only places that the library ever removes are these, and what lies in them.
+_made_by_this_process: set[str] = set()
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -20,16 +28,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def existing_children(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
-    """The locations of those relative ``names`` that exist in ``folder``."""
-    system, parent = hadoop_path(spark, folder)
-    return [f"{folder}/{name}" for name in names if system.exists(parent.suffix(f"/{name}"))]
+def names_under(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The relative paths of everything exactly ``depth`` levels below ``folder``; none if it does not exist."""
+    system, paths = hadoop_path(spark, folder)
+    if not system.exists(paths):
+        return []
+    root = system.makeQualified(paths).toString()
+    for _ in range(depth):
+        paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(paths))
+    # As one string, a long listing crosses from the JVM in one call.
+    listed = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+    names = (path.removeprefix(f"{root}/") for path in listed if path)
+    return sorted(name for name in names if name.count("/") == depth - 1)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of everything directly in ``folder``; none if it does not exist."""
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each file in ``folder`` was last written, in seconds since 1970 by the file system's clock."""
     system, path = hadoop_path(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    return {status.getPath().getName(): status.getModificationTime() / 1000 for status in system.listStatus(path)}
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -44,8 +60,21 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def new_name(folder: str, prefix: str) -> str:
+    """A name that nothing in ``folder`` has had, for a file or folder that the caller is about to make there."""
+    name = f"{prefix}{uuid.uuid4().hex[:16]}"
+    _made_by_this_process.add(f"{folder}/{name}")
+    return name
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Write an empty file, or write it anew."""
+    system, path = hadoop_path(spark, location)
+    system.create(path, True).close()
+
+
 def write_note(spark: SparkSession, location: str, content: Any) -> None:
-    """Write ``content`` as a new JSON file, which appears whole or not at all."""
+    """Write ``content`` as a new JSON file, which appears whole or not at all and never in the place of another."""
     system, path = hadoop_path(spark, location)
     draft = path.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
@@ -53,8 +82,10 @@ def write_note(spark: SparkSession, location: str, content: Any) -> None:
         stream.write(bytearray(json.dumps(content), "utf-8"))
     finally:
         stream.close()
-    if not system.rename(draft, path):
-        raise OSError(f"could not write {location}")
+    if system.exists(path) or not system.rename(draft, path):
+        system.delete(draft, False)
+        raise FileExistsError(location)
+    _made_by_this_process.add(location)
 
 
 def read_note(spark: SparkSession, location: str) -> Any:
@@ -64,6 +95,17 @@ def read_note(spark: SparkSession, location: str) -> Any:
         return None
     stream = system.open(path)
     try:
-        return json.loads(bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)))
+        return json.loads(bytes(_java(spark, "org.apache.commons.io.IOUtils").toByteArray(stream)))
     finally:
         stream.close()
+
+
+def remove_if_own(spark: SparkSession, location: str) -> bool:
+    """Remove a file or folder if this very process made it, and say whether it did. Anything else is left alone."""
+    levels = location.split("/")
+    if ".." in levels or _made_by_this_process.isdisjoint(accumulate(levels, "{}/{}".format)):
+        return False
+    system, path = hadoop_path(spark, location)
+    system.delete(path, True)
+    _made_by_this_process.discard(location)
+    return True

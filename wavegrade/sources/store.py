@@ -1,7 +1,10 @@
-"""The signal store: the sample table, the two result tables and the quarantines, under one folder."""
+"""The signal store: the sample table, the two result tables and the side tables, under one folder."""
 
+import copy
 import math
-from dataclasses import asdict, dataclass, replace
+from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,191 +12,202 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wavegrade import schemas
+from wavegrade.functions.clock import HOUR
 from wavegrade.operators.gates import row_counts
+from wavegrade.settings import TimeRange
 from wavegrade.sources import files
-from wavegrade.sources.table import BY_DELIVERY, ROWS_PER_FILE, Partitioning, Table, by_bucket, by_day, by_hour
+from wavegrade.sources.catalog import Views
+from wavegrade.sources.filing import ByBucket, ByDay, ByHours, Filing, Level
+from wavegrade.sources.table import Table
+from wavegrade.sources.versions import Versions
 
-BY_EVENT_DAY = by_day("event_date", "event_time")
-BY_EVENT_HOUR = by_hour("event_hour", "event_time")
-BY_WINDOW_DAY = by_day("window_date", "window_start")
-BY_WINDOW_HOUR = by_hour("window_hour", "window_start")
+BY_EVENT_DAY = ByDay("event_date", "event_time")
+BY_WINDOW_DAY = ByDay("window_date", "window_start")
 SERIES_PER_BUCKET = 256
+# Files that a version has retired are kept for so long, for the queries that began before it.
+READERS_GRACE = HOUR
 _STATE_BUCKETS = 8
+_HOURS_A_DAY = 24
 
 
 @dataclass(frozen=True)
 class Layout:
     """How finely a store's tables are cut into folders. An update costs what the folders that it touches hold.
 
-    By default samples and metrics are filed by day, and the anomaly table lies in the order of its own key, so
-    updating it means rewriting it. ``updatable`` files the anomalies like the metrics instead. ``hourly`` cuts the
-    days of results into hours. ``buckets`` deals the series into so many folders, and cuts the samples likewise.
+    A folder of samples or metrics holds so many ``hours``, by default a day, and with ``buckets`` only that share of
+    the series. The anomaly table lies in the order of its own key, so updating it means rewriting it, unless
+    ``updatable`` files it like the metrics.
     """
 
     updatable: bool = False
-    hourly: bool = False
+    hours: int = _HOURS_A_DAY
     buckets: int | None = None
 
     def __post_init__(self) -> None:
+        if self.hours < 1 or _HOURS_A_DAY % self.hours:
+            raise ValueError(f"a day cannot be cut into folders of {self.hours} hours")
         if self.buckets is not None and self.buckets < 1:
             raise ValueError(f"there must be at least one bucket, not {self.buckets}")
 
     @classmethod
-    def live(cls, series_count: int, samples_per_day: float = math.inf) -> "Layout":
-        """For streams and corrections: a folder holds one hour of a few hundred series, however large the fleet.
+    def live(cls, series_count: int) -> "Layout":
+        """For streams and corrections: a folder holds one hour of a few hundred series, however large the fleet."""
+        return cls(updatable=True, hours=1, buckets=max(1, math.ceil(series_count / SERIES_PER_BUCKET)))
 
-        If the fleet's ``samples_per_day`` are so few that a whole day of those series fits in one file, it holds that.
-        """
-        buckets = max(1, math.ceil(series_count / SERIES_PER_BUCKET))
-        return cls(updatable=True, hourly=samples_per_day > buckets * ROWS_PER_FILE, buckets=buckets)
-
-    @property
-    def by_series(self) -> tuple[Partitioning, ...]:
-        return (by_bucket(schemas.SERIES, self.buckets),) if self.buckets else ()
-
-    def of_state(self, keys: tuple[str, ...]) -> Partitioning:
+    def of_state(self, keys: tuple[str, ...]) -> tuple[Level, ...]:
         """For the tables of a stream's state, which are always dealt into buckets."""
-        return by_bucket(keys, self.buckets or _STATE_BUCKETS)
+        return (ByBucket(keys, self.buckets or _STATE_BUCKETS),)
 
     @property
-    def by_window(self) -> tuple[Partitioning, ...]:
-        return (BY_WINDOW_DAY, BY_WINDOW_HOUR) if self.hourly else (BY_WINDOW_DAY,)
+    def of_samples(self) -> tuple[Level, ...]:
+        return self._levels(BY_EVENT_DAY, "event_hour")
 
     @property
-    def of_samples(self) -> tuple[Partitioning, ...]:
-        hours = (BY_EVENT_HOUR,) if self.hourly and self.buckets else ()
-        return (BY_EVENT_DAY, *hours, *self.by_series, BY_DELIVERY)
+    def of_windows(self) -> tuple[Level, ...]:
+        return self._levels(BY_WINDOW_DAY, "window_hour")
+
+    def _levels(self, day: ByDay, hour: str) -> tuple[Level, ...]:
+        hours = (ByHours(hour, day.time, self.hours),) if self.hours < _HOURS_A_DAY else ()
+        return (day, *hours, *((ByBucket(schemas.SERIES, self.buckets),) if self.buckets else ()))
 
 
 class SignalStore:
     """The tables at ``location``, a local path or any address that Spark can write to.
 
-    The ``layout`` is chosen once; whoever opens the store later gets the one it was created with. With a
-    ``database`` name, the three main tables are also kept in the session's catalog, for dashboards and anyone
-    else who speaks SQL.
+    ``layout`` is that of a new store; one that exists has its own, which ``change_layout`` can change. With a
+    ``database`` name, the three main tables are also kept in the session's catalog.
+
+    Any number of readers may use a store while one writer changes it. Each table that they ask for is as last
+    published; a ``snapshot`` has all tables of one moment.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, database: str | None = None, layout: Layout | None = None
     ) -> None:
-        if database is not None and not database.isidentifier():
-            raise ValueError(f"{database!r} is not a usable database name")
-        self.spark = spark
-        self.location = files.qualified(spark, location)
-        self.database = database
-        noted = files.read_note(spark, self._layout_note)
-        # Stores from before the choice existed have their anomalies filed by window.
-        self.layout = Layout(**{"updatable": True, **noted}) if noted else layout or Layout()
-        if layout not in (None, self.layout):
-            raise ValueError(f"the store at {location} was created with another layout, {self.layout}")
-        self.samples = replace(
-            self.table(schemas.SAMPLES_TABLE, schemas.SAMPLES, self.layout.of_samples, schemas.SAMPLE_KEY),
-            keys_repeat=True,
-        )
-        self.metrics = self.result_table(schemas.METRICS_TABLE, schemas.METRICS)
-        self.anomalies = replace(
-            self.table(
-                schemas.ANOMALIES_TABLE,
-                schemas.ANOMALIES,
-                self.metrics.partitioning if self.layout.updatable else (),
-                ("detected_at", *schemas.SERIES, "window_start"),
-            ),
-            bookkeeping=schemas.columns(window_start=schemas.TIME),
-        )
-        self.quarantine = self.table("quarantined_samples", schemas.QUARANTINE, (BY_DELIVERY,))
-        self.refused_lines = self.table("refused_lines", schemas.REFUSED_LINES, (BY_DELIVERY,))
+        self.spark, self.location = spark, files.qualified(spark, location)
+        self._views = None if database is None else Views(spark, database)
+        self.versions = Versions(spark, self.location, {"layout": asdict(layout or Layout())}, self._tell_catalog)
+        if files.exists(spark, f"{self.location}/layout.json"):
+            raise ValueError(f"{location} was written by wavegrade 0.1; append its sample table to a new store")
+        if layout is not None and layout != self.layout:
+            raise ValueError(f"the store at {location} has another layout, {self.layout}")
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(**self.versions.current().settings["layout"])
 
     @property
-    def _layout_note(self) -> str:
-        return f"{self.location}/layout.json"
+    def retained(self) -> TimeRange:
+        """The times whose samples are kept. Earlier samples have expired, and their results are final."""
+        start = self.versions.current().settings.get("expired_before")
+        return TimeRange(start and datetime.fromisoformat(start))
 
     @property
-    def samples_as_received(self) -> Table:
-        """The sample table, with a note of the transmission that each streamed row came in."""
-        return replace(self.samples, bookkeeping=schemas.TRANSMISSION)
+    def samples(self) -> Table:
+        """Each row also remembers its delivery, and the transmission that it came in if that is known."""
+        filing = Filing(self.layout.of_samples, schemas.SAMPLE_KEY, keys_repeat=True)
+        origin = schemas.columns(schemas.DELIVERED_IN, schemas.TRANSMISSION)
+        return self.table(schemas.SAMPLES_TABLE, schemas.SAMPLES, filing, "event_time", origin)
+
+    @property
+    def metrics(self) -> Table:
+        return self.result_table(schemas.METRICS_TABLE, schemas.METRICS)
+
+    @property
+    def anomalies(self) -> Table:
+        layout, window = self.layout, schemas.columns(window_start=schemas.TIME)
+        filing = Filing(layout.of_windows if layout.updatable else (), ("detected_at", *schemas.SERIES, "window_start"))
+        return self.table(schemas.ANOMALIES_TABLE, schemas.ANOMALIES, filing, "window_start", window)
+
+    @property
+    def quarantine(self) -> Table:
+        return self.table("quarantined_samples", schemas.QUARANTINE, bookkeeping=schemas.DELIVERED_IN)
+
+    @property
+    def refused_lines(self) -> Table:
+        return self.table("refused_lines", schemas.REFUSED_LINES, bookkeeping=schemas.DELIVERED_IN)
+
+    @property
+    def too_old(self) -> Table:
+        """The valid samples that arrived when their time had expired."""
+        return self.table("too_old_samples", schemas.SAMPLES, bookkeeping=self.samples.bookkeeping)
+
+    @property
+    def removals(self) -> Table:
+        """How many rows of which delivery and device each correction or expiry took out of the sample table."""
+        return self.table("removed_samples", schemas.REMOVALS)
+
+    @property
+    def main_tables(self) -> dict[str, Table]:
+        return {table.name: table for table in (self.samples, self.metrics, self.anomalies)}
 
     def result_table(self, name: str, schema: StructType, order_by: tuple[str, ...] = schemas.WINDOW_KEY) -> Table:
         """A table of rows that belong to windows. All of these have the same folders, and are updated in step."""
-        return self.table(name, schema, (*self.layout.by_window, *self.layout.by_series), order_by)
+        return self.table(name, schema, Filing(self.layout.of_windows, order_by), "window_start")
 
     def table(
-        self, name: str, schema: StructType, partitioning: tuple[Partitioning, ...], order_by: tuple[str, ...] = ()
+        self,
+        name: str,
+        schema: StructType,
+        filing: Filing = Filing(),
+        time: str | None = None,
+        bookkeeping: StructType | None = None,
     ) -> Table:
         """The table called ``name`` in this store."""
-        catalog_name = self.database and f"{self.database}_files.{name}"
-        return Table(self.spark, f"{self.location}/{name}", schema, partitioning, order_by, catalog_name)
-
-    @property
-    def main_tables(self) -> dict[str, Table]:
-        return {
-            schemas.SAMPLES_TABLE: self.samples,
-            schemas.METRICS_TABLE: self.metrics,
-            schemas.ANOMALIES_TABLE: self.anomalies,
-        }
+        return Table(self.versions, asdict(self.layout), name, schema, filing, time, bookkeeping or StructType())
 
     def create(self) -> "SignalStore":
-        """Create the database and the three main tables where they are absent. Existing rows are kept."""
-        if not files.exists(self.spark, self._layout_note):
-            files.write_note(self.spark, self._layout_note, asdict(self.layout))
-        for table in self.main_tables.values():
-            files.make_folder(self.spark, table.location)
-        if self.database:
-            for database in (self.database, f"{self.database}_files"):
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
-            for name, table in self.main_tables.items():
-                self._register(name, table)
+        """Create the store, and its database, where they are absent. Existing rows are kept."""
+        if not self.versions.current().number:
+            self.versions.amend()
+        if self._views:
+            self._views.create(f"{self.location}/catalog", *self._published())
         return self
 
-    def _register(self, name: str, table: Table) -> None:
-        """The files with their folder columns go in a database of their own, and a view shows the table's columns."""
-        if not self.spark.catalog.tableExists(table.catalog_name):
-            listed = schemas.columns(table.schema, table.partition_schema)
-            folders = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partitioning else ""
-            self.spark.sql(
-                f"CREATE TABLE {table.catalog_name} ({listed.toDDL()}) USING parquet"
-                f" {folders} LOCATION {_quoted(table.location)}"
-            )
-        if table.partitioning:
-            self.spark.catalog.recoverPartitions(table.catalog_name)
-        shown = f"SELECT {', '.join(table.schema.names)} FROM {table.catalog_name}"
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{name} AS {shown}")
-
-    def compact_samples(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-        """Merge the small files that deliveries leave into few ordered ones. Returns the folders rewritten."""
-        return self.samples_as_received.compact(rows_per_file)
+    def lock(self, patience: timedelta = timedelta(0)) -> AbstractContextManager[None]:
+        """Keep other writers out for the block. If one is at work for longer than ``patience``, that is an error."""
+        return self.versions.lock.held(patience)
+
+    def change(self) -> AbstractContextManager[None]:
+        """Lock the store, and publish all that the block writes to any table at once, or nothing if it fails."""
+        return self.versions.change()
+
+    def snapshot(self) -> "SignalStore":
+        """The store as it is now, for reading several tables that must belong together."""
+        frozen = copy.copy(self)
+        frozen.versions = Versions(self.spark, self.location, {}, pinned=self.versions.current())
+        return frozen
+
+    def free_storage(self, grace: timedelta = READERS_GRACE, table: Table | None = None) -> list[str]:
+        """Remove the files, of one ``table`` or all, that this process wrote and no version has used within ``grace``.
+
+        Returns the unused folders and files that other processes wrote. Removing those is left to the store's owner.
+        """
+        within = f"{(table or self).location}/"
+        unused = [location for location in self.versions.unused(grace) if location.startswith(within)]
+        return [location for location in unused if not files.remove_if_own(self.spark, location)]
 
     def row_counts(self) -> DataFrame:
         """The number of rows in each main table."""
-        return row_counts({name: table.read() for name, table in self.main_tables.items()})
+        return row_counts({name: table.read() for name, table in self.snapshot().main_tables.items()})
 
     def rows_per_device(self) -> DataFrame:
         """Each device's rows in the three main tables, for checking that they belong together."""
-        tables = {"sample_rows": self.samples, "metrics_rows": self.metrics, "anomaly_rows": self.anomalies}
+        tables = dict(zip(("sample_rows", "metrics_rows", "anomaly_rows"), self.snapshot().main_tables.values()))
         rows = (table.read().select("device_id", F.lit(name).alias("counted_as")) for name, table in tables.items())
         counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in tables)
         return reduce(DataFrame.unionByName, rows).groupBy("device_id").agg(*counts)
 
     def listing(self) -> DataFrame:
         """What the catalog holds for this store: one row per table and column, with the table's rows."""
-        if not self.database:
+        if not self._views:
             raise ValueError("only a store with a database name is listed in the catalog")
-        described = []
-        for entry in self.spark.sql(f"SHOW TABLES IN {self.database}").where("NOT isTemporary").collect():
-            name = f"{self.database}.{entry.tableName}"
-            details = [
-                F.struct(
-                    F.lit(ordinal).alias("ordinal"),
-                    F.lit(column.name).alias("column_name"),
-                    F.lit(column.dataType).alias("data_type"),
-                )
-                for ordinal, column in enumerate(self.spark.catalog.listColumns(name), start=1)
-            ]
-            counted = row_counts({entry.tableName: self.spark.table(name)})
-            described.append(
-                counted.select("table_name", F.inline(F.array(*details)), F.col("row_count").alias("table_rows"))
-            )
-        return reduce(DataFrame.unionByName, described)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return self._views.listing()
+
+    def _published(self) -> tuple[list[Table], str]:
+        now = self.snapshot()
+        return list(now.main_tables.values()), now.versions.note_of(now.versions.current().number)
+
+    def _tell_catalog(self) -> None:
+        if self._views:
+            self._views.show(*self._published())

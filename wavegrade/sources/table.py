@@ -1,336 +1,270 @@
-"""Partitioned Parquet tables whose writes can all be repeated safely.
-
-Plain Parquet has no transactions, so each write is shaped to give the same table when it runs twice: it
-replaces whole partitions. A partition is named by its folder, such as ``event_date=2025-03-04``. A table
-takes one writer at a time.
-"""
+"""A table of the store: reading no more of it than is needed, and changing it by switching to finished files."""
 
 import math
-import re
-import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType
+from pyspark.sql.types import StructType
 
-from wavegrade.functions.clock import MICROSECOND, day_of
-from wavegrade.schemas import INT, TEXT, columns
-from wavegrade.session import no_rows, shuffle_partitions
-from wavegrade.settings import TimeRange
+from wavegrade.functions.clock import EPOCH, SECOND, micros, to_micros
+from wavegrade.functions.numeric import floor_div
+from wavegrade.schemas import BIGINT, DELIVERY_ID, TEXT, columns
+from wavegrade.session import no_rows, read_folders, shuffle_partitions
+from wavegrade.settings import ALL_TIME, TimeRange
 from wavegrade.sources import files
+from wavegrade.sources.filing import ROWS_PER_FILE, Filing
+from wavegrade.sources.versions import WRITE_ID, Versions, checked_name
 
-ROWS_PER_FILE = 250_000
-# Copies of a key are split between files only if there are more than this, and more than a task's share.
-_LEAST_SPLIT_ROWS = 1000
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
-
-
-def checked_name(name: str) -> str:
-    """``name`` if it can serve as a file name on any file system, else an error."""
-    if not _PLAIN_NAME.fullmatch(name):
-        raise ValueError(f"{name!r} must start with a letter or digit and hold only those, '.', '_' and '-'")
-    return name
-
-
-class Partitioning(NamedTuple):
-    """A partition column, and how to derive it for rows that do not bring it along."""
-
-    name: str
-    data_type: DataType
-    derive: Callable[[], Column] | None = None
-
+# Spark skips row groups and pages by Parquet's statistics on integers, but not on zone-less times.
+# So the files also hold each row's time in whole seconds.
+_SECOND = "epoch_second"
+_MAX_PUSHED_SPANS = 32
 
-def by_day(name: str, time: str) -> Partitioning:
-    """One folder per calendar day of the column ``time``."""
-    return Partitioning(name, DateType(), lambda: day_of(time))
 
+class Replacement(NamedTuple):
+    """Finished files that nobody reads yet: so many ``rows`` in the ``new`` parts, to take the place of ``retired``.
 
-def by_hour(name: str, time: str) -> Partitioning:
-    """One folder per hour of the day, to go under ``by_day``."""
-    return Partitioning(name, INT, lambda: F.hour(time))
-
-
-def by_bucket(keys: Sequence[str], buckets: int) -> Partitioning:
-    """A fixed number of folders, by a hash of ``keys``."""
-    return Partitioning("bucket", INT, lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast(INT))
-
+    The ``carried`` parts hold those rows of the retired ones that are to stay.
+    """
 
-BY_DELIVERY = Partitioning("delivery_id", TEXT)
+    rows: int
+    new: Sequence[str]
+    carried: Sequence[str] = ()
+    retired: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location`` with a fixed schema, whose files are sorted by ``order_by``.
+    """The table ``name`` of a store, with a fixed schema and the ``filing`` that the store's ``layout`` gives it.
 
-    The files also hold the ``bookkeeping`` columns, which the jobs need and the table's readers do not see.
-    ``keys_repeat`` says that any number of rows may share their values of ``order_by``.
+    Ranges of time refer to the column ``time``. The files also hold the ``bookkeeping`` columns, which the jobs need
+    and the table's readers do not see. A frame that has been read stays as it is when the table changes.
     """
 
-    spark: SparkSession
-    location: str
+    versions: Versions
+    layout: Mapping[str, Any]
+    name: str
     schema: StructType
-    partitioning: tuple[Partitioning, ...]
-    order_by: tuple[str, ...] = ()
-    catalog_name: str | None = None
+    filing: Filing = Filing()
+    time: str | None = None
     bookkeeping: StructType = field(default_factory=StructType)
-    keys_repeat: bool = False
 
     @property
-    def partition_columns(self) -> list[str]:
-        return [part.name for part in self.partitioning]
+    def spark(self) -> SparkSession:
+        return self.versions.spark
 
     @property
-    def partition_schema(self) -> StructType:
-        return columns(**{part.name: part.data_type for part in self.partitioning})
+    def location(self) -> str:
+        return f"{self.versions.location}/{self.name}"
 
     @property
     def stored_schema(self) -> StructType:
-        return columns(self.schema, self.bookkeeping, self.partition_schema)
+        return columns(self.schema, self.bookkeeping, self.filing.schema)
+
+    def parts(self, folders: Iterable[str] | None = None) -> list[str]:
+        """The paths, from the table's location, that hold its rows or those of ``folders``."""
+        version, wanted = self.versions.current(), None if folders is None else set(folders)
+        if version.settings["layout"] != self.layout:
+            raise RuntimeError(f"the layout of {self.location} has changed; ask the store for the table again")
+        return [part for part in version.parts.get(self.name, ()) if wanted is None or _folder(part) in wanted]
+
+    def folders(self, during: TimeRange = ALL_TIME) -> list[str]:
+        """The folders that have rows, but for those whose name shows that none is in the range."""
+        return sorted(name for name in set(map(_folder, self.parts())) if during.meets(self.filing.period_of(name)))
 
-    def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of ``partitions``, with all stored columns. Other folders are not even listed."""
-        paths = files.existing_children(self.spark, self.location, [""] if partitions is None else list(partitions))
-        if not paths:
-            return no_rows(self.spark, self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).option("basePath", self.location).parquet(*paths)
+    def scan_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of ``parts``, published or not, with all stored columns. No other folder is even listed."""
+        return self._files(parts).select(self.stored_schema.names)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def scan(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of ``folders``, with all stored columns."""
+        return self.scan_parts(self.parts(folders))
+
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Like ``scan``, with only the table's own columns. A table that was never written is empty."""
-        return self.scan(partitions).select(*self.schema.names)
-
-    def scan_days(self, during: TimeRange) -> DataFrame:
-        """Like ``scan``, but skipping the days outside the range if the table is kept by day."""
-        rows = self.scan()
-        for day in (F.col(part.name) for part in self.partitioning if part.data_type == DateType()):
-            if during.start is not None:
-                rows = rows.where(day >= during.start.date())
-            if during.end is not None:
-                rows = rows.where(day <= (during.end - MICROSECOND).date())
-        return rows
-
-    def read_between(self, time: str, during: TimeRange) -> DataFrame:
-        """The rows whose ``time`` is in the range, from a table kept by its day; other days are skipped."""
-        return self.scan_days(during).where(during.contains(time)).select(*self.schema.names)
+        return self._files(self.parts(folders)).select(self.schema.names)
 
-    def read_newest(self, min_rows: int) -> DataFrame:
-        """The newest days of a table kept by day, as many as it takes to have ``min_rows``; older ones are not read."""
-        prefix = f"{self.partition_columns[0]}="
-        days = [name for name in files.child_names(self.spark, self.location) if name.startswith(prefix)]
-        newest, row_count = [], 0
-        for day in sorted(days, reverse=True):
-            if row_count >= min_rows:
-                break
-            newest.append(day)
-            row_count += self.read([day]).count()
-        return self.read(newest)
+    def scan_between(self, during: TimeRange) -> DataFrame:
+        """``scan`` for a range of time. Other days and hours are not listed, and other pages of a file not read."""
+        first, last = (_epoch_second(bound) for bound in (during.start or datetime.min, during.end or datetime.max))
+        parts = [part for part in self.parts() if during.meets(self.filing.period_of(_folder(part)))]
+        rows = self._files(parts) if during == ALL_TIME else self._files(parts).where(_in_spans([(first, last)]))
+        return rows.where(during.contains(self.time)).select(self.stored_schema.names)
 
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with those partition columns added that they lack and that can be derived."""
-        missing = [part for part in self.partitioning if part.name not in rows.columns and part.derive]
-        return rows.withColumns({part.name: part.derive() for part in missing})
+    def read_between(self, during: TimeRange) -> DataFrame:
+        """Like ``scan_between``, with only the table's own columns."""
+        return self.scan_between(during).select(self.schema.names)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """``placed``, with each folder's rows brought together, so that not every task writes a file in every folder.
+    def scan_near(self, rows: DataFrame, reach: timedelta = timedelta(0)) -> DataFrame:
+        """The stored rows that lie in the folders of ``rows``, from their times there to ``reach`` after them.
 
-        A folder with much data is still split between tasks.
+        It may have others too. Each has the ``write_id`` that ``parts_holding`` needs.
         """
-        return self.placed(rows).hint("rebalance", *self.partition_columns)
+        ends = F.min(self.time).alias("first"), F.max(self.time).alias("last")
+        times = self.filing.placed(rows).groupBy(self.filing.columns).agg(*ends).dropna(subset="first")
+        bounds = times.select(self.filing.folder(), _seconds("first"), _seconds("last")).collect()
+        extra = math.ceil(reach / SECOND)
+        near = self._files(self.parts(folder for folder, _, _ in bounds))
+        return near.where(_in_spans([(first, last + extra) for _, first, last in bounds])).drop(_SECOND)
+
+    def parts_holding(self, rows: DataFrame) -> list[str]:
+        """The parts in which some rows from ``scan_near`` are stored."""
+        found = rows.select(WRITE_ID, *self.filing.columns).distinct().select(WRITE_ID, self.filing.folder())
+        return sorted(f"{WRITE_ID}={write}/{folder}".rstrip("/") for write, folder in found.collect())
 
-    def partition_of_row(self) -> Column:
-        """The folder of a row that has the partition columns."""
-        return _folder(self.partition_columns)
+    def read_newest(self, min_rows: int) -> DataFrame:
+        """The newest days or hours, as many as it takes to have ``min_rows``; older ones are not read."""
+        by_start, newest, row_count = defaultdict(list), [], 0
+        for part in self.parts():
+            by_start[self.filing.period_of(_folder(part)).start].append(part)
+        undated = by_start.pop(None, [])
+        for start in sorted(by_start, reverse=True):
+            if row_count >= min_rows:
+                break
+            newest += by_start[start]
+            row_count += self._files(by_start[start]).count()
+        return self._files(newest + undated).select(self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders that ``rows`` belong in, down to the last partition column that they determine."""
-        placed = self.placed(rows)
-        known = [name for name in self.partition_columns if name in placed.columns]
-        return sorted(row[0] for row in placed.select(*known).distinct().select(_folder(known)).collect())
+    def folder_sizes(self) -> DataFrame:
+        """Each ``folder`` with its partition columns, and its numbers of ``rows`` and ``files``."""
+        per_file = self._files(self.parts()).groupBy(*self.filing.columns, F.input_file_name().alias("path")).count()
+        sizes = per_file.groupBy(self.filing.columns).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+        return sizes.withColumn("folder", self.filing.folder())
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, also if there are none. Returns how many were written.
+    def prepare(self, rows: DataFrame | None, during: TimeRange = ALL_TIME) -> Replacement:
+        """Write ``rows``, or none, to take the place of the table's rows in a range of time once ``switch`` is called.
 
-        Earlier rows stay until the new ones are complete beside the table.
+        Folders that lie wholly in the range are not read. The caller holds the lock from here until the switch.
         """
-        self.finish_update()
-        if not files.child_names(self.spark, self.location):
-            return self._replace_all(rows)
-        self._stage(rows, id=uuid.uuid4().hex, partitions=None)
-        return self.finish_update()
-
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
-        """Make ``rows`` the content of the folders they fall in, and empty the rest of ``partitions``."""
-        self.finish_update()
+        retired = self.parts(self.folders(during))
+        on_the_edge = [part for part in retired if not during.covers(self.filing.period_of(_folder(part)))]
+        is_outside = ~during.contains(self.time).eqNullSafe(True)
+        carried = self._write(self.scan_parts(on_the_edge).where(is_outside)).new if on_the_edge else []
+        written = Replacement(0, []) if rows is None else self._write(self.filing.in_ranges(self._complete(rows)))
+        return written._replace(carried=carried, retired=retired)
+
+    def switch(self, replacement: Replacement, change_id: str | None = None) -> int:
+        """Show the prepared rows, and note that the work ``change_id`` is complete. Returns their number."""
+        with self.versions.change():
+            staying = set(self.parts()).difference(replacement.retired)
+            completed = {self._work(change_id): replacement.rows} if change_id else {}
+            parts = {self.name: sorted(staying.union(replacement.new, replacement.carried))}
+            self.versions.amend(parts=parts, completed=completed)
+        return replacement.rows
+
+    def replace(self, rows: DataFrame | None, during: TimeRange = ALL_TIME) -> int:
+        """Make ``rows``, or none, the whole table or all of it in a range of time. Returns how many were written."""
+        with self.versions.change():
+            return self.switch(self.prepare(rows, during))
+
+    def replace_folders(self, rows: DataFrame, folders: Sequence[str]) -> int:
+        """Make ``rows`` the content of ``folders``, in which they all belong; a folder that gets none is emptied."""
         # Many small folders cost by their number, so their tasks must not be merged by size.
         tasks = shuffle_partitions(self.spark)
-        return self._replace_partitions(self._in_ranges(rows, tasks if len(partitions) > tasks else None), partitions)
+        with self.versions.change():
+            written = self._write(self.filing.in_ranges(self._complete(rows), tasks if len(folders) > tasks else None))
+            return self.switch(written._replace(retired=self.parts(folders)))
 
     def append(self, rows: DataFrame, delivery_id: str) -> int:
-        """Add ``rows`` in folders of their own, so that a second attempt at a delivery replaces the first.
+        """Add ``rows``, unless this delivery has been completed before. Returns the rows that it added, now or then.
 
-        Earlier files are not touched, and rows that a compaction has already taken over are left out. A table kept
-        by day is written without a shuffle; a finer one gathers each folder's rows first, to have few files.
+        It stays completed whatever becomes of its rows. A table kept by day is written without a shuffle; a finer
+        one gathers each folder's rows first, to have few files.
         """
-        self.finish_update()
-        placed = self.placed(rows.withColumn(BY_DELIVERY.name, F.lit(checked_name(delivery_id))))
-        placed, shelves = placed.select(*self.stored_schema.names), self.partition_columns[:-1]
-        if taken_over := files.child_names(self.spark, self._compacted_notes(delivery_id)):
-            placed = placed.where(~_folder(shelves).isin([name.replace("+", "/") for name in taken_over]))
-        return self._write_partitions(self.gathered(placed) if len(shelves) > 1 else placed)["rows"]
+        with self.versions.change():
+            if (row_count := self.versions.completed_rows(self._work(delivery_id))) is not None:
+                return row_count
+            placed = self._complete(rows.withColumn(DELIVERY_ID, F.lit(delivery_id)))
+            written = self._write(self.filing.gathered(placed) if len(self.filing.levels) > 1 else placed)
+            return self.switch(written, delivery_id)
+
+    def has_completed(self, change_id: str) -> bool:
+        """Whether a delivery or an update of this name has been made."""
+        return self.versions.completed_rows(self._work(change_id)) is not None
+
+    def rewrite(
+        self, parts: Sequence[str], change: Callable[[DataFrame], DataFrame], change_id: str | None = None
+    ) -> None:
+        """Replace ``parts`` by ``change`` of their rows. Rows that it leaves alone are copied without a shuffle."""
+        with self.versions.change():
+            written = self._write(self._complete(change(self.scan_parts(parts))))
+            self.switch(written._replace(retired=parts), change_id)
 
     def update_once(
-        self, change_id: str, partitions: Sequence[str] | None, change: Callable[[DataFrame], DataFrame]
+        self, change_id: str, folders: Sequence[str] | None, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace ``partitions``, or all, by ``change`` of their rows, unless this change has been made before.
+        """``rewrite`` some ``folders``, or all, unless this change has been made before, as adding to a count needs."""
+        with self.versions.change():
+            if (folders is None or folders) and not self.has_completed(change_id):
+                self.rewrite(self.parts(folders), change, change_id)
 
-        Adding to a count must not happen twice, and a crash while folders are swapped must lose nothing. So
-        the new rows are first staged beside the table, and whichever write comes next finishes publishing them.
-        Rows that the change leaves alone are copied without a shuffle.
-        """
-        if (partitions is None or partitions) and not self.has_applied(change_id):
-            self._stage(change(self.scan(partitions)), id=change_id, partitions=partitions and list(partitions))
-            self.finish_update()
-
-    def has_applied(self, change_id: str) -> bool:
-        """Whether ``update_once`` has made this change; one that a crash left staged is finished first."""
-        self.finish_update()
-        return files.exists(self.spark, self._applied_note(change_id))
-
-    def shelves(self) -> DataFrame:
-        """For each folder that holds the folders of deliveries: its ``rows``, ``files`` and ``deliveries``."""
-        shelf = _folder(self.partition_columns[:-1]).alias("shelf")
-        paths = self.scan().groupBy(shelf, BY_DELIVERY.name, F.input_file_name().alias("path")).count()
-        counts = F.sum("count").alias("rows"), F.count("*").alias("files")
-        return paths.groupBy("shelf").agg(*counts, F.collect_set(BY_DELIVERY.name).alias("deliveries"))
+    def refile(self, rows: DataFrame, parts: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Put ``rows`` in the place of ``parts``, in as few ordered files as each folder needs."""
+        with self.versions.change():
+            written = self._write(self.filing.in_files(self._complete(rows), rows_per_file))
+            return self.switch(written._replace(retired=parts))
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-        """Merge the deliveries of each day, or finer folder, that has more files than it needs. Returns those.
-
-        Each is staged and published on its own, like an update, so a stop loses nothing and keeps what is done.
-        """
-        self.finish_update()
-        needed = F.ceil(F.col("rows") / rows_per_file)
-        scattered = self.shelves().where(F.col("files") > needed).orderBy("shelf").collect()
-        for shelf, row_count, _, deliveries in scattered:
-            change_id = f"compacted-{uuid.uuid4().hex}"
-            merged = self.scan([shelf]).withColumn(BY_DELIVERY.name, F.lit(change_id))
-            file_count = math.ceil(row_count / rows_per_file)
-            self._stage(merged, id=change_id, shelf=shelf, files=file_count, deliveries=deliveries)
-            self.finish_update()
-        return [row.shelf for row in scattered]
-
-    def finish_update(self) -> int:
-        """Publish the change that is staged, if any, and return its rows. Every write does this first."""
-        staged = files.read_note(self.spark, self._staged_note)
-        if not staged or files.exists(self.spark, self._applied_note(staged["id"])):
-            return 0
-        rows = self.spark.read.schema(self.stored_schema).parquet(self._staging)
-        if "shelf" in staged:
-            row_count = self._replace_shelf(rows, staged["shelf"], staged["files"], staged["deliveries"])
-        elif staged["partitions"] is None:
-            row_count = self._replace_all(rows)
-        else:
-            row_count = self._replace_partitions(rows, staged["partitions"])
-        files.write_note(self.spark, self._applied_note(staged["id"]), row_count)
-        return row_count
-
-    def _stage(self, rows: DataFrame, **note: object) -> None:
-        self.placed(rows).select(*self.stored_schema.names).write.mode("overwrite").parquet(self._staging)
-        files.write_note(self.spark, self._staged_note, note)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.location}.changes/staged"
-
-    @property
-    def _staged_note(self) -> str:
-        return f"{self._staging}/_change.json"
-
-    def _applied_note(self, change_id: str) -> str:
-        return f"{self.location}.changes/applied/{checked_name(change_id)}"
-
-    def _compacted_notes(self, delivery_id: str) -> str:
-        return f"{self.location}.changes/compacted/{delivery_id}"
-
-    def _in_ranges(self, rows: DataFrame, ranges: int | None = None) -> DataFrame:
-        """Give each task one range of the sort key. Only a key with more rows than a task's share is split."""
-        placed = self.placed(rows).select(*self.stored_schema.names)
-        key, count = [*self.partition_columns, *self.order_by], [ranges] if ranges else []
-        hashed, tasks = F.xxhash64(*key), ranges or shuffle_partitions(self.spark)
-        huge = _huge_values(placed, hashed, tasks) if self.keys_repeat and tasks > 1 else []
-        if not huge:
-            return placed.repartitionByRange(*count, *key)
-        marked = placed.withColumn("_source", F.when(hashed.isin(huge), F.spark_partition_id()))
-        return marked.repartitionByRange(*count, *key, "_source").drop("_source")
-
-    def _replace_all(self, rows: DataFrame) -> int:
-        written = self._write(self._in_ranges(rows), self.location, self.partition_columns, "static")
-        self._tell_catalog(None)
-        return written["rows"]
-
-    def _replace_shelf(self, rows: DataFrame, shelf: str, file_count: int, deliveries: Sequence[str]) -> int:
-        for delivery_id in deliveries:
-            note = f"{self._compacted_notes(delivery_id)}/{shelf.replace('/', '+')}"
-            if not files.exists(self.spark, note):
-                files.write_note(self.spark, note, shelf)
-        merged = self._in_ranges(rows, file_count).drop(*self.partition_columns[:-1])
-        written = self._write(merged, f"{self.location}/{shelf}", [BY_DELIVERY.name], "static")
-        self._tell_catalog(None)
-        return written["rows"]
-
-    def _replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
-        written = self._write_partitions(rows)
-        # A dynamic overwrite passes over the folders that get no rows.
-        emptied = sorted(set(partitions) - set(written["partitions"]))
-        for folder in files.existing_children(self.spark, self.location, emptied):
-            no_rows(self.spark, columns(self.schema, self.bookkeeping)).write.mode("overwrite").parquet(folder)
-        if emptied:
-            self._tell_catalog([])
-        return written["rows"]
-
-    def _write_partitions(self, rows: DataFrame) -> dict:
-        filled = F.collect_set(self.partition_of_row()).alias("partitions")
-        written = self._write(rows, self.location, self.partition_columns, "dynamic", filled)
-        self._tell_catalog(written["partitions"])
-        return written
-
-    def _write(
-        self, rows: DataFrame, location: str, partition_by: Sequence[str], overwrite_mode: str, *also_observed: Column
-    ) -> dict:
-        written = Observation()
-        (
-            rows.observe(written, F.count("*").alias("rows"), *also_observed)
-            .sortWithinPartitions(*partition_by, *self.order_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(*partition_by)
-            .parquet(location)
-        )
-        return written.get
-
-    def _tell_catalog(self, added: Sequence[str] | None) -> None:
-        """Register the folders just ``added``. Only a write that may have removed some has the table listed anew."""
-        if not (self.catalog_name and self.spark.catalog.tableExists(self.catalog_name)):
-            return
-        if added is None and self.partitioning:
-            self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
-        elif added:
-            values = (re.sub("=([^/]*)", r"='\1'", folder).replace("/", ", ") for folder in added)
-            listed = " ".join(f"PARTITION ({each})" for each in values)
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {listed}")
-        self.spark.catalog.refreshTable(self.catalog_name)
-
-
-def _huge_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that more rows have than a task's share: a sketch of bounded size proposes, and a count decides."""
-    values = rows.select(value.alias("value"))
-    proposed = values.stat.freqItems(["value"], max(1 / (tasks + 1), 1e-4)).first()[0]
-    counts = dict(values.groupBy(F.when(F.col("value").isin(proposed), F.col("value"))).count().collect())
-    share = max(sum(counts.values()) / tasks, _LEAST_SPLIT_ROWS)
-    return [found for found, count in counts.items() if found is not None and count > share]
-
-
-def _folder(partition_columns: Sequence[str]) -> Column:
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast(TEXT)) for name in partition_columns))
+        """Merge the files of every folder that has more than it needs, all in one write. Returns those folders."""
+        with self.versions.change():
+            surplus = self.folder_sizes().where((F.col("files") - 1) * rows_per_file >= F.col("rows"))
+            scattered = sorted(row.folder for row in surplus.select("folder").collect())
+            if scattered:
+                self.refile(self.scan(scattered), self.parts(scattered), rows_per_file)
+        return scattered
+
+    def _work(self, change_id: str) -> str:
+        return f"{self.name}/{checked_name(change_id)}"
+
+    def _files(self, parts: Sequence[str]) -> DataFrame:
+        schema = columns(self.stored_schema, **{_SECOND: BIGINT, WRITE_ID: TEXT})
+        return read_folders(self.spark, self.location, parts, schema) if parts else no_rows(self.spark, schema)
+
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        """Exactly the stored columns; bookkeeping that the rows do not bring along is null."""
+        absent = [column for column in self.bookkeeping if column.name not in rows.columns]
+        filled = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+        return self.filing.placed(filled).select(self.stored_schema.names)
+
+    def _write(self, rows: DataFrame) -> Replacement:
+        write, depth = self.versions.new_write(self.name), len(self.filing.levels)
+        timed = rows.withColumn(_SECOND, _seconds(self.time)) if self.time else rows
+        row_count = self.filing.write(timed, f"{self.location}/{write}")
+        if not row_count:
+            files.remove_if_own(self.spark, f"{self.location}/{write}")
+            return Replacement(0, [])
+        if not depth:
+            return Replacement(row_count, [write])
+        folders = files.names_under(self.spark, f"{self.location}/{write}", depth)
+        return Replacement(row_count, [f"{write}/{folder}" for folder in folders if "=" in folder])
+
+
+def _folder(part: str) -> str:
+    return part.partition("/")[2]
+
+
+def _seconds(time: str) -> Column:
+    return floor_div(to_micros(time), micros(SECOND))
+
+
+def _epoch_second(moment: datetime) -> int:
+    return (moment - EPOCH) // SECOND
+
+
+def _in_spans(spans: Iterable[tuple[int, int]]) -> Column:
+    """Whether a row's second may be in one of ``spans``. Only the widest gaps between them are kept, to stay short."""
+    if not (spans := sorted(spans)):
+        return F.lit(False)
+    reached = list(accumulate((last for _, last in spans), max))
+    gaps = sorted(((spans[place][0] - reached[place - 1], place) for place in range(1, len(spans))), reverse=True)
+    breaks = sorted(place for width, place in gaps[: _MAX_PUSHED_SPANS - 1] if width > 1)
+    merged = ((spans[start][0], reached[end - 1]) for start, end in pairwise([0, *breaks, len(spans)]))
+    return reduce(or_, (F.col(_SECOND).between(first, last) for first, last in merged))

@@ -5,6 +5,7 @@ would grow for ever. Most jobs therefore keep their state in the tables they wri
 aggregated on its own and merged into the partitions it touches. The channel status, whose state is bounded by
 the fleet, is a stateful aggregation, and ``closed_windows`` trades late samples for a watermark.
 
-Spark replays the last micro-batch after a crash. Every write is filed under the job's name and the batch's
-number, so a replay changes nothing. Only one job at a time may write a given table.
+All that a micro-batch writes appears in one switch, under the store's lock, so several jobs can share a store by
+taking turns. Spark replays the last micro-batch after a crash. The store knows it as completed by the job's name and
+the batch's number, so a replay changes nothing.
 """

@@ -12,8 +12,9 @@ from wavegrade.operators.sessions import LONGEST_PAUSE, SESSIONS, join_sessions,
 from wavegrade.operators.validation import valid_rows
 from wavegrade.schemas import BIGINT, DOUBLE, SERIES, TEXT, TIME, columns
 from wavegrade.session import cached
+from wavegrade.sources.filing import ByDay, Filing
 from wavegrade.sources.store import SignalStore
-from wavegrade.sources.table import Table, by_day
+from wavegrade.sources.table import Table
 from wavegrade.streaming.runner import start_job
 
 STATUS = columns(
@@ -23,12 +24,13 @@ STATUS = columns(
 
 def session_table(store: SignalStore) -> Table:
     """One row per recording session, filed by the day it ends, so that those still going on are in the newest."""
-    return store.table("recording_sessions", SESSIONS, (by_day("last_date", "last_time"),), ("device_id", "first_time"))
+    filing = Filing((ByDay("last_date", "last_time"),), ("device_id", "first_time"))
+    return store.table("recording_sessions", SESSIONS, filing)
 
 
 def status_table(store: SignalStore) -> Table:
     """One row per channel with its running totals and its latest reading, in the store's buckets."""
-    return store.table("channel_status", STATUS, (store.layout.of_state(SERIES),), SERIES)
+    return store.table("channel_status", STATUS, Filing(store.layout.of_state(SERIES), SERIES))
 
 
 def live_sessions(
@@ -53,7 +55,8 @@ def live_sessions(
                 return far.unionByName(join_sessions(near.unionByName(arrived), longest_pause))
 
             near = table.scan().where(F.col("last_date") >= first_day).join(reach, "device_id").where(in_reach)
-            table.update_once(batch_id, table.partitions_of(near.select(*SESSIONS.names).unionByName(arrived)), merge)
+            folders = table.filing.folders_of(near.select(*SESSIONS.names).unionByName(arrived))
+            table.update_once(batch_id, folders, merge)
 
     return start_job("live_sessions", samples, store, update, every)
 
@@ -63,7 +66,6 @@ def live_status(deliveries: DataFrame, store: SignalStore, every: timedelta | No
 
     Spark keeps one row of state per channel and emits the channels that a batch changed, which replace theirs.
     """
-    table = status_table(store)
     totals = (
         valid_rows(deliveries)
         .groupBy(*SERIES)
@@ -77,11 +79,12 @@ def live_status(deliveries: DataFrame, store: SignalStore, every: timedelta | No
     )
 
     def upsert(batch: DataFrame, batch_id: str) -> None:
+        table = status_table(store)
         # Spark cannot cache the batch as it comes, with the sort order that the aggregation left on it.
         with cached(batch.repartition(*SERIES)) as changed:
             table.update_once(
                 batch_id,
-                table.partitions_of(changed),
+                table.filing.folders_of(changed),
                 lambda stored: stored.drop("bucket").join(changed, list(SERIES), "left_anti").unionByName(changed),
             )
 

@@ -20,24 +20,26 @@ from wavegrade.operators.metrics import combine, grade, in_windows, window_metri
 from wavegrade.schemas import METRICS, SAMPLE_KEY, SAMPLES, TEXT, WINDOW_KEY, columns
 from wavegrade.session import cached
 from wavegrade.settings import DEFAULT_GRADING, Grading
+from wavegrade.sources.filing import Filing
 from wavegrade.sources.store import BY_EVENT_DAY, BY_WINDOW_DAY, SignalStore
-from wavegrade.sources.table import BY_DELIVERY, Table
+from wavegrade.sources.table import Table
 from wavegrade.streaming.runner import start_job
 
 
 def closed(store: SignalStore) -> Table:
     """The windows closed so far."""
-    return store.table("closed_window_metrics", METRICS, (BY_WINDOW_DAY, BY_DELIVERY), WINDOW_KEY)
+    return store.table("closed_window_metrics", METRICS, Filing((BY_WINDOW_DAY,), WINDOW_KEY), "window_start")
 
 
 def still_open(store: SignalStore) -> Table:
     """The last windows of each device, graded by the samples so far. The newest of them is its watermark."""
-    return store.table("open_window_metrics", METRICS, (store.layout.of_state(("device_id",)),), WINDOW_KEY)
+    return store.table("open_window_metrics", METRICS, Filing(store.layout.of_state(("device_id",)), WINDOW_KEY))
 
 
 def set_aside(store: SignalStore) -> Table:
     """The samples in neither, with the ``reason``: ``behind`` their device's watermark, or ``ahead`` of the clock."""
-    return store.table("set_aside_samples", columns(SAMPLES, reason=TEXT), (BY_EVENT_DAY, BY_DELIVERY), SAMPLE_KEY)
+    filing = Filing((BY_EVENT_DAY,), SAMPLE_KEY)
+    return store.table("set_aside_samples", columns(SAMPLES, reason=TEXT), filing, "event_time")
 
 
 def account(store: SignalStore, grading: Grading = DEFAULT_GRADING) -> DataFrame:
@@ -62,7 +64,6 @@ def start(
 
     A sample is in the future if it is more than ``ahead_by`` past the session's wall clock.
     """
-    state = still_open(store)
     is_over = (F.col("window_start") + (grading.window + delay) <= F.col("newest")).eqNullSafe(True)
 
     def with_watermarks(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -70,10 +71,10 @@ def start(
         return rows.join(broadcast_if_small(newest), "device_id", "left")
 
     def advance(batch: DataFrame, batch_id: str) -> None:
-        # The state is written last, so a batch that is replayed before that finds it as it was.
-        if state.has_applied(batch_id):
+        state = still_open(store)
+        if state.has_completed(batch_id):
             return
-        buckets = state.partitions_of(batch.select("device_id"))
+        buckets = state.filing.folders_of(batch.select("device_id"))
         held = state.read(buckets)
         reason = F.when(F.col("is_ahead"), "ahead").when(is_over, "behind")
         judged = with_watermarks(in_windows(batch, grading.window), held).withColumn("reason", reason)

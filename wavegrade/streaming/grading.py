@@ -13,13 +13,14 @@ from wavegrade.operators.history import alert_changes
 from wavegrade.operators.joins import broadcast_if_small
 from wavegrade.operators.metrics import in_windows, window_metrics
 from wavegrade.operators.validation import valid_rows
+from wavegrade.plans.intake import without_expired
 from wavegrade.plans.updates import fold_into
 from wavegrade.schemas import DOUBLE, SERIES, TEXT, TIME, WINDOW_KEY, columns
 from wavegrade.session import cached, materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading
-from wavegrade.sources import files
-from wavegrade.sources.store import BY_EVENT_DAY, BY_WINDOW_DAY, SignalStore
-from wavegrade.sources.table import BY_DELIVERY, Table
+from wavegrade.sources.filing import Filing
+from wavegrade.sources.store import BY_EVENT_DAY, SignalStore
+from wavegrade.sources.table import Table
 from wavegrade.streaming.runner import start_job
 
 _WINDOW = columns(window_start=TIME, device_id=TEXT, channel_id=TEXT)
@@ -38,20 +39,22 @@ def alert_log(store: SignalStore) -> Table:
 
 def late_samples(store: SignalStore) -> Table:
     """The rows that came too late for the live metrics, kept for a backfill."""
-    return store.table("late_samples", schemas.DELIVERY, (BY_EVENT_DAY, BY_DELIVERY), schemas.SAMPLE_KEY)
+    return store.table("late_samples", schemas.DELIVERY, Filing((BY_EVENT_DAY,), schemas.SAMPLE_KEY), "event_time")
 
 
-def _closing_windows(store: SignalStore) -> Table:
-    """Each series' last window in each folder of metrics, which is all that the next folder needs to know.
+def closing_windows(store: SignalStore) -> Table:
+    """The ``last_windows`` of the metrics, which are all that the alert log of a later folder needs to know of them."""
+    return store.result_table("closing_windows", columns(_WINDOW, snr_db=DOUBLE), SERIES)
 
-    The bucket comes first in its folders, so that the history of one is found without listing the others.
-    """
-    by_series_first = (*store.layout.by_series, *store.layout.by_window)
-    return store.table("closing_windows", columns(_WINDOW, snr_db=DOUBLE), by_series_first, SERIES)
+
+def last_windows(store: SignalStore, folders: list[str] | None = None) -> DataFrame:
+    """Each series' last window in each of those ``folders`` of metrics, or in all."""
+    per_folder = store.metrics.scan(folders).groupBy(*store.metrics.filing.columns, *SERIES)
+    return per_folder.agg(F.max(F.struct("window_start", "snr_db")).alias("last")).select(*SERIES, "last.*")
 
 
 def _update_metrics(store: SignalStore, samples: DataFrame, batch_id: str, grading: Grading) -> list[str]:
-    with cached(window_metrics(samples, grading)) as arrived:
+    with cached(window_metrics(without_expired(store, samples, batch_id), grading)) as arrived:
         return fold_into(store.metrics, arrived, batch_id, grading)
 
 
@@ -72,8 +75,8 @@ def live_anomalies(
     """Keep the metrics and ``current_anomalies``, where rows change or vanish as late samples change a grade."""
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        folders = _update_metrics(store, batch, batch_id, grading)
-        current_anomalies(store).replace_partitions(window_anomalies(store.metrics.read(folders)), folders)
+        if folders := _update_metrics(store, batch, batch_id, grading):
+            current_anomalies(store).replace_folders(window_anomalies(store.metrics.read(folders)), folders)
 
     return start_job("live_anomalies", samples, store, update, every)
 
@@ -84,8 +87,7 @@ def live_alerts(
     """Keep the metrics and the ``alert_log``, in the order of event time whatever the order of arrival."""
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        folders = _update_metrics(store, batch, batch_id, grading)
-        if folders:
+        if folders := _update_metrics(store, batch, batch_id, grading):
             _update_alert_log(store, folders, grading.min_snr_db)
 
     return start_job("live_alerts", samples, store, update, every)
@@ -95,18 +97,20 @@ class _ClosingHistory:
     """The closing windows in the buckets of some folders, of which only the days around those folders are read."""
 
     def __init__(self, store: SignalStore, folders: list[str]) -> None:
-        self._table, self._folder = _closing_windows(store), store.metrics.partition_of_row()
-        self._buckets = sorted({name.rpartition("/")[2] + "/" for name in folders}) if store.layout.buckets else [""]
-        listed = (files.child_names(store.spark, f"{self._table.location}/{bucket}") for bucket in self._buckets)
-        days = sorted({name for names in listed for name in names if name.startswith(f"{BY_WINDOW_DAY.name}=")})
-        own = [name.partition("/")[0] for name in folders]
+        def bucket_of(folder: str) -> str:
+            return folder.rpartition("/")[2] if store_has_buckets else ""
+
+        self._table, store_has_buckets = closing_windows(store), bool(store.layout.buckets)
+        buckets = set(map(bucket_of, folders))
+        self._day_of = {name: name.partition("/")[0] for name in self._table.folders() if bucket_of(name) in buckets}
+        days, own = sorted(set(self._day_of.values())), [name.partition("/")[0] for name in folders]
         self._days = [day for day in days if min(own) <= day <= max(own)]
         self.earlier = [day for day in reversed(days) if day < min(own)]
         self.later = [day for day in days if day > max(own)]
 
     def _read(self, days: list[str]) -> DataFrame:
-        rows = self._table.scan([bucket + day for bucket in self._buckets for day in days])
-        return rows.select(*self._table.schema.names, self._folder.alias("folder"))
+        rows = self._table.scan(name for name, day in self._day_of.items() if day in days)
+        return rows.select(*self._table.schema.names, self._table.filing.folder().alias("folder"))
 
     def linked(self, folders: list[str], beyond: list[str]) -> DataFrame:
         """The closing windows of the series in ``folders``, each with the ``next_folder`` in which its series goes on.
@@ -127,18 +131,15 @@ def _update_alert_log(store: SignalStore, regraded: list[str], min_snr_db: float
 
     The closing windows of other folders lead into these, so that each window still follows its true predecessor.
     """
-    closing = _closing_windows(store)
-    per_folder = store.metrics.scan(regraded).groupBy(*closing.partition_columns, *SERIES)
-    last = per_folder.agg(F.max(F.struct("window_start", "snr_db")).alias("last")).select(*SERIES, "last.*")
-    closing.replace_partitions(last, [])
-
+    closing, log = closing_windows(store), alert_log(store)
+    closing.replace_folders(last_windows(store, regraded), regraded)
     history, folder, next_folder = _ClosingHistory(store, regraded), F.col("folder"), F.col("next_folder")
     following = history.linked(regraded, history.later).where(folder.isin(regraded)).select(next_folder)
     stale = sorted({*regraded, *(row.next_folder for row in following.dropna().distinct().collect())})
     lead_in = history.linked(stale, history.earlier).where(next_folder.isin(stale) & ~folder.isin(stale))
     windows = store.metrics.read(stale).select(*closing.schema.names).union(lead_in.select(*closing.schema.names))
-    changes = alert_log(store).placed(alert_changes(windows, min_snr_db))
-    alert_log(store).replace_partitions(changes.where(store.metrics.partition_of_row().isin(stale)), stale)
+    changes = log.filing.placed(alert_changes(windows, min_snr_db))
+    log.replace_folders(changes.where(log.filing.folder().isin(stale)), stale)
 
 
 def punctual_metrics(

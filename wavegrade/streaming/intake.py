@@ -13,7 +13,6 @@ from wavegrade.plans.intake import append_samples, quarantine
 from wavegrade.schemas import SAMPLES, WINDOW_KEY
 from wavegrade.session import cached
 from wavegrade.sources.store import SignalStore
-from wavegrade.sources.table import BY_DELIVERY
 from wavegrade.streaming.runner import start_job
 
 
@@ -22,14 +21,15 @@ def ingest(deliveries: DataFrame, store: SignalStore, every: timedelta | None =
 
     def append(batch: DataFrame, batch_id: str) -> None:
         quarantine(store, batch, batch_id)
-        store.samples_as_received.append(valid_rows(batch), batch_id)
+        append_samples(store, valid_rows(batch), batch_id)
 
     return start_job("ingest", deliveries, store, append, every)
 
 
 def transmission_report(store: SignalStore) -> DataFrame:
     """Per transmission that ``ingest`` took in: its stored and quarantined rows, and the sum of the stored codes."""
-    stored = store.samples_as_received.scan().select("batch_id", F.col("adc_value").alias("stored_code"))
+    store = store.snapshot()
+    stored = store.samples.scan().select("batch_id", F.col("adc_value").alias("stored_code"))
     rows = stored.unionByName(store.quarantine.read().select("batch_id"), allowMissingColumns=True)
     return rows.groupBy("batch_id").agg(
         F.count("stored_code").alias("accepted_count"),
@@ -41,14 +41,14 @@ def transmission_report(store: SignalStore) -> DataFrame:
 def ingest_distinct(deliveries: DataFrame, store: SignalStore, every: timedelta | None = None) -> StreamingQuery:
     """Append the valid samples that the table does not hold yet, however long ago their copies came.
 
-    The table is the memory. Only the folders that a batch touches are read, in a live layout an hour of a
-    few hundred series each, and only the stored rows in the same seconds of the same series are shuffled.
+    The table is the memory. Only the folders that a batch touches are read, and in them only the pages between
+    its first and last time. Of those rows, only the ones in the same seconds of the same series are shuffled.
     """
 
     def append_new(batch: DataFrame, batch_id: str) -> None:
         with cached(batch.select(*SAMPLES.names).distinct()) as arrived:
             seconds = broadcast_if_small(in_windows(arrived).select(*WINDOW_KEY).distinct())
-            stored = store.samples.scan(store.samples.partitions_of(arrived)).where(F.col(BY_DELIVERY.name) != batch_id)
+            stored = store.samples.scan_near(arrived)
             nearby = in_windows(stored).join(seconds, list(WINDOW_KEY), "left_semi").select(*SAMPLES.names).distinct()
             append_samples(store, arrived.join(nearby, SAMPLES.names, "left_anti"), batch_id)
 

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from wavegrade.sources.store import SignalStore
+from wavegrade.functions.clock import DAY
+from wavegrade.sources.store import READERS_GRACE, SignalStore
+
+# A micro-batch waits so long for another writer, such as a compaction, to finish.
+_PATIENCE = DAY
+_BATCHES_PER_CLEAN_UP = 100
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -33,9 +38,15 @@ def start_job(
     every: timedelta | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and an id that is the same when the batch is replayed."""
+    """Call ``handle`` with each micro-batch, as one change of the store, and an id that a replay has too.
+
+    Now and then the job frees the files that it wrote and has since replaced.
+    """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        handle(batch, f"{name}-{number}")
+        with store.lock(_PATIENCE), store.change():
+            handle(batch, f"{name}-{number}")
+        if (number + 1) % _BATCHES_PER_CLEAN_UP == 0:
+            store.free_storage(READERS_GRACE)
 
     return checkpointed(name, stream, store, every).outputMode(output_mode).foreachBatch(handle_batch).start()
