@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,8 @@ from pyspark.sql import functions as F
 from tests.llm.texts import frame, prose
 from wavegrade.llm.line_dedup import dedup_lines, drop_repeated_lines
 
+VARIED = "ab é🧬"
+
 
 def within(one: str, other: str, edits: int) -> bool:
     if abs(len(one) - len(other)) > edits:
@@ -18,22 +21,22 @@ def within(one: str, other: str, edits: int) -> bool:
     return edits > 0 and any(within(*rest, edits - 1) for rest in rests)
 
 
-def brute_force(rows: list[tuple], edits: int, min_chars: int) -> dict[int, str]:
+def brute_force(rows: list[tuple], edits: int) -> dict[int, str]:
     seen, texts = [], {}
     for doc_id, text in sorted(rows):
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" ")
-            bounds = (edits if min(len(line), len(other)) >= min_chars else 0 for other in seen)
-            if not raw.strip() or not any(map(within, [line] * len(seen), seen, bounds)):
+            if not raw.strip() or not any(within(line, other, edits) for other in seen):
                 kept.append(raw)
-            seen.append(line)
+            if raw.strip():
+                seen.append(line)
         texts[doc_id] = "\n".join(kept)
     return texts
 
 
-def edited_lines(count: int, longest: int) -> list[tuple]:
-    draw, letters = random.Random(longest), "ab é🧬"
+def edited_lines(count: int, longest: int, letters: str) -> list[tuple]:
+    draw = random.Random(longest)
     lines = ["".join(draw.choices(letters, k=length)) for length in range(1, longest)] + ["", "  ", "\r", "a" * 16]
     while len(lines) < count:
         line = draw.choice(lines)
@@ -45,11 +48,14 @@ def edited_lines(count: int, longest: int) -> list[tuple]:
     return [(n - 5, "\n".join(lines[n * 6 : n * 6 + 6])) for n in range(count // 6)]
 
 
-@pytest.mark.parametrize(("edits", "min_chars", "longest"), [(1, 10, 70), (1, 1, 12), (2, 6, 18), (0, 10, 30)])
-def test_the_lines_that_stay_are_those_of_a_brute_force_search(spark, edits, min_chars, longest):
-    rows = edited_lines(600, longest)
-    found = dedup_lines(frame(spark, rows), edits, min_chars).collect()
-    assert {row.doc_id: row.text for row in found} == brute_force(rows, edits, min_chars)
+@pytest.mark.parametrize(
+    ("edits", "longest", "letters"),
+    [(1, 70, VARIED), (1, 12, VARIED), (1, 90, "=" * 20 + "-"), (2, 18, VARIED), (0, 30, VARIED)],
+)
+def test_the_lines_that_stay_are_those_of_a_brute_force_search(spark, edits, longest, letters):
+    rows = edited_lines(600, longest, letters)
+    found = dedup_lines(frame(spark, rows), edits).collect()
+    assert {row.doc_id: row.text for row in found} == brute_force(rows, edits)
     assert all(row.n_lines - row.n_removed == sum(bool(line.strip()) for line in row.text.split("\n")) for row in found)
 
 
@@ -80,7 +86,22 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_a_text_of_very_many_lines_is_split_only_a_few_times_even_under_a_filter(spark):
-    documents = frame(spark, [(1, "\n".join(f"{number % 60_000}" for number in range(100_000)))])
+    lines = [f"{number} {number}" for number in range(60_000)]
+    documents = frame(spark, [(1, "\n".join(lines + lines[:40_000]))])
     found = dedup_lines(documents).where((F.length("text") > 0) & (F.col("n_removed") > 0)).first()
     assert (found.n_lines, found.n_removed) == (100_000, 40_000)
-    assert drop_repeated_lines(documents).first().text == found.text == "\n".join(map(str, range(60_000)))
+    assert drop_repeated_lines(documents).first().text == found.text == "\n".join(lines)
+
+
+def test_the_bound_is_the_same_for_the_shortest_lines_and_for_runs_of_a_million_characters(spark):
+    rule = "=" * 1_000_000
+    rows = [(1, f"Read more\n{rule}\nx"), (2, f"Read more!\n{rule[1:]}\ny\n{rule[:500]}-{rule[501:]}\n{rule[3:]}")]
+    started = time.monotonic()
+    found = dedup_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [rows[0][1], rule[3:]] and time.monotonic() - started < 90
+
+
+def test_of_two_texts_under_one_id_exactly_one_keeps_the_line_that_they_share(spark):
+    rows = [(1, "shared line\nfirst text"), (1, "shared line\nanother")]
+    found = [sorted(row.text for row in dedup_lines(frame(spark, some)).collect()) for some in (rows, rows[::-1])]
+    assert found[0] == found[1] and sum("shared" in text for text in found[0]) == 1 and len(found[0]) == 2

@@ -5,7 +5,8 @@ are within the bound exactly if they have an equal variant. As the holes keep th
 are within the bound of each other, so each is compared with the earliest only and no group is expanded into pairs.
 
 A line has two variants per character. For one edit, two lossless screens first find where a partner can differ at
-all: it must share a half of the line, and then all but one block. Only variants that could match are emitted.
+all: it must share a half of the line, and then all but one block. Only the variants of such a block are emitted, keyed
+by their own characters and the hashes of the other blocks, so that the work on a line is linear in its length.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,17 +38,16 @@ def _half_keys(line: Column, length: Column) -> Column:
     return F.when(length % 8 == 0, F.concat(ends(length), ends(length - 1))).otherwise(ends(length))
 
 
-def _first_copies(documents: DataFrame, min_chars: int) -> DataFrame:
-    """The earliest place of each distinct line, with its half keys if it is long enough to have near copies."""
+def _first_copies(documents: DataFrame) -> DataFrame:
+    """The earliest place of each distinct line, with its half keys."""
     split = documents.select(*identity(), F.split(whole_text(), "\n").alias("lines"))
     lines = split.select(*IDENTITY, F.posexplode("lines").alias("line_no", "raw")).where(_has_content(F.col("raw")))
     line = F.col("line")
     measured = lines.select(*_PLACE, F.trim("raw").alias("line")).withColumn("length", F.length(line))
-    halves = F.when(F.col("length") >= min_chars, _half_keys(line, F.col("length")))
     keyed = measured.select(
         F.xxhash64(line).alias("fingerprint"),
         F.xxhash64(F.lit("again"), line).alias("second_fingerprint"),
-        F.struct(*_PLACE, halves.alias("halves")).alias("copy"),
+        F.struct(*_PLACE, _half_keys(line, F.col("length")).alias("halves")).alias("copy"),
     )
     return keyed.groupBy("fingerprint", "second_fingerprint").agg(F.min("copy").alias("copy")).select("copy.*")
 
@@ -66,46 +66,46 @@ def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
     return split.select(*IDENTITY, F.inline(picked))
 
 
-def _widened(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("wide", F.encode("line", "UTF-32")).drop("line")
-
-
-def _characters(wide: str) -> Column:
-    return (F.octet_length(wide) / _WIDE).cast("int")
-
-
-def _open_positions(lines: DataFrame) -> DataFrame:
-    """For each line, the positions in those of its blocks outside which some other line equals it."""
-    length, shorter, block, start = _characters("wide"), F.col("shorter"), F.col("block"), F.col("start")
+def _open_blocks(lines: DataFrame) -> DataFrame:
+    """Each ``block`` outside which some other line equals its line, with a ``key`` of all that is outside it."""
+    line, length, shorter, size = F.col("line"), F.col("length"), F.col("shorter"), F.col("size")
     # A line is the shorter or the longer of a pair, and both cut their blocks by the length of the shorter.
-    cases = _widened(lines).select("*", F.explode(F.array(length, length - 1)).alias("shorter"))
-    sized = cases.withColumn("block", F.greatest(F.ceil(F.sqrt(shorter)).cast("int"), F.lit(1)))
-    blocks = sized.select("*", F.explode(F.sequence(F.lit(0), F.greatest(shorter - 1, F.lit(0)), block)).alias("start"))
-    after = F.greatest(shorter - start - block, F.lit(0))
-    head = F.substring("wide", 1, start * _WIDE)
-    tail = F.substring("wide", (length - after) * _WIDE + 1, after * _WIDE)
-    keyed = blocks.select(
-        *_PLACE, F.xxhash64(shorter, start, head, tail).alias("key"), start, F.least(start + block, length).alias("end")
+    cases = lines.withColumn("length", F.length(line)).withColumn("shorter", F.explode(F.array(length, length - 1)))
+    sized = cases.where(shorter > 0).withColumn("size", F.ceil(F.sqrt(shorter)).cast("int"))
+    # Before the edit, the blocks of a pair line up from the left, and after it from the right.
+    ends, form = {"left": F.left, "right": F.right}, F.format_string("(?s).{1,%d}", size)
+    cut = sized.withColumns({side: F.regexp_extract_all(end(line, shorter), form, 0) for side, end in ends.items()})
+    hashed = cut.withColumns({f"{side}_hashes": F.transform(side, lambda block: F.xxhash64(block)) for side in ends})
+    blocks = hashed.select("*", F.posexplode(F.arrays_zip(*ends)).alias("number", "own"))
+    number, left, right, is_longer = F.col("number"), F.col("own.left"), F.col("own.right"), length > shorter
+    outside = F.slice("left_hashes", 1, number), F.slice("right_hashes", number + 2, F.size("right_hashes"))
+    # Deleting any character of a run is deleting its first, so the longer line's blocks deep in a run are not needed.
+    follows_a_run = F.get("left_hashes", number - 1) == F.get("right_hashes", number - 1)
+    keyed = blocks.where(~(is_longer & (left == right) & follows_a_run).eqNullSafe(True)).select(
+        *_PLACE,
+        F.xxhash64(shorter, number, *outside).alias("key"),
+        F.when(is_longer, F.concat(F.left(left, F.lit(1)), right)).otherwise(left).alias("block"),
+        (number * size).alias("before"),
+        F.greatest(shorter - (number + 1) * size, F.lit(0)).alias("after"),
     )
-    positions = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end"))))
-    return _sharing_a_key(keyed).groupBy(*_PLACE).agg(positions.alias("positions"))
+    return _sharing_a_key(keyed)
 
 
-def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """A hashed ``key`` for each variant whose first hole is at one of ``positions``, and what its holes spare."""
-    variants = _widened(lines)
+def _variants(blocks: DataFrame, max_edits: int) -> DataFrame:
+    """A hashed ``key`` for each variant whose holes all lie in the block, and the ends of the line that they spare."""
+    variants = blocks.withColumns({"wide": F.encode("block", "UTF-32"), "tail": F.length("block")})
     for edit in range(max_edits):
-        length, at, deleted = _characters("wide"), F.col("at"), F.col("deleted")
-        places = F.sequence(length - F.col("tail"), length) if edit else F.filter("positions", lambda p: p <= length)
-        holes = variants.select("*", F.explode(places).alias("at"))
+        length, at, deleted = (F.octet_length("wide") / _WIDE).cast("int"), F.col("at"), F.col("deleted")
+        holes = variants.select("*", F.explode(F.sequence(length - F.col("tail"), length)).alias("at"))
         punched = holes.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("deleted"))
         variants = punched.where(at + deleted <= length).select(
-            *_PLACE,
-            (F.col("head") if edit else at).alias("head"),
+            *(*_PLACE, "key", "after"),
+            (F.col("head") if edit else F.col("before") + at).alias("head"),
             (length - at - deleted).alias("tail"),
             F.overlay("wide", F.lit(_HOLE), at * _WIDE + 1, deleted * _WIDE).alias("wide"),
         )
-    return variants.select(F.xxhash64("wide").alias("key"), F.struct(*_PLACE).alias("place"), "head", "tail")
+    tail = (F.col("tail") + F.col("after")).alias("tail")
+    return variants.select(F.xxhash64("key", "wide").alias("key"), F.struct(*_PLACE).alias("place"), "head", tail)
 
 
 def _near_copies(documents: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
@@ -113,11 +113,10 @@ def _near_copies(documents: DataFrame, firsts: DataFrame, max_edits: int) -> Dat
     if max_edits == 1:
         suspects = _sharing_a_key(firsts.select(*_PLACE, F.explode("halves").alias("key")))
         lines = stored(_lines_at(documents, suspects), "suspect-lines")
-        positions = stored(_open_positions(lines), "open-positions")
-        opened = likely_among(lines, positions, *_PLACE).join(positions, list(_PLACE))
+        opened = _open_blocks(lines)
     else:
-        lines = stored(_lines_at(documents, firsts.where(F.col("halves").isNotNull())), "suspect-lines")
-        opened = lines.withColumn("positions", F.sequence(F.lit(0), F.length("line")))
+        lines = stored(_lines_at(documents, firsts), "suspect-lines")
+        opened = lines.withColumns({"block": F.col("line"), **dict.fromkeys(("key", "before", "after"), F.lit(0))})
     # The lines of one variant differ in its holes only, so the alphabet bounds their number.
     joined = _variants(opened, max_edits).withColumn("earlier", F.min("place").over(Window.partitionBy("key")))
     proposed = joined.where(F.col("earlier") < F.col("place")).groupBy("place", "earlier")
@@ -131,11 +130,11 @@ def _near_copies(documents: DataFrame, firsts: DataFrame, max_edits: int) -> Dat
     return pairs.where(same_ends & (F.levenshtein(*middles, max_edits) >= 0)).select("place.*")
 
 
-def _with_staying_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _with_staying_lines(documents: DataFrame, max_edits: int) -> DataFrame:
     """Each document as a struct ``row``, with the numbers of those of its lines that have content and stay."""
-    if max_edits < 0 or min_chars < 1:
-        raise ValueError("max_edits must be at least 0 and min_chars at least 1")
-    firsts = stored(_first_copies(documents, min_chars), "first-lines")
+    if max_edits < 0:
+        raise ValueError("max_edits must be at least 0")
+    firsts = stored(_first_copies(documents), "first-lines")
     decisions = firsts.select(*IDENTITY, F.col("line_no").alias("first"))
     near = _near_copies(documents, firsts, max_edits) if max_edits else firsts.limit(0)
     decisions = decisions.unionByName(near.select(*IDENTITY, F.col("line_no").alias("near")), allowMissingColumns=True)
@@ -166,12 +165,12 @@ def _rewritten(rows: DataFrame) -> DataFrame:
     )
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
+def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """The documents with their repeated lines removed from ``text``, and with ``n_lines`` and ``n_removed``.
 
     A line goes if any earlier line, whether that stays or not, equals it or is within ``max_edits`` characters
-    inserted, deleted or replaced. Earlier means by ``doc_id``, null last, and then by place in the text. Spaces
-    around a line do not count, lines under ``min_chars`` characters match only exact copies, and blank lines stay
+    inserted, deleted or replaced. Earlier means by ``doc_id``, null last, and then by place in the text. The bound
+    is the same for lines of one character and of millions. Spaces around a line do not count, and blank lines stay
     and are not counted. Bounds above 1 emit all of about ``(2 * length) ** max_edits`` variants, and suit short lines.
 
     A null or empty text is returned as it is. Rows with the same id and text are one document and come out once;
@@ -180,11 +179,11 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 10) -
     """
     counts = ("n_lines", "n_removed")
     passed = F.col("row").dropFields(*counts).alias("row")
-    rewritten = _rewritten(_with_staying_lines(documents, max_edits, min_chars))
+    rewritten = _rewritten(_with_staying_lines(documents, max_edits))
     return rewritten.select(passed, *counts).select("row.*", *counts)
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """As ``dedup_lines``, but with the input's columns only, and without the documents that lost every line."""
     lost_all = (F.size("staying") == 0) & _has_content(whole_text(F.col("row.text")))
-    return _rewritten(_with_staying_lines(documents, max_edits, min_chars).where(~lost_all)).select("row.*")
+    return _rewritten(_with_staying_lines(documents, max_edits).where(~lost_all)).select("row.*")
