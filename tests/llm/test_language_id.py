@@ -1,7 +1,10 @@
 """The pages and addresses here are made up for the test."""
 
+import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,8 +64,8 @@ def test_a_page_does_not_vote_for_its_own_prior(spark, model):
 
 
 def test_odd_rows_and_empty_tables(spark, model):
-    rows = [(None, None, None), (1, "", "<" * 50_000), (2, "x", "<script>" * 20_000)]
-    rows += [(3, "y", page(TEXTS["de"] * 9_000))]
+    rows = [(None, None, None), (1, "", "<" * 50_000), (2, "x", "<nav><a>" * 30_000 + "<script>" * 20_000)]
+    rows += [(3, "y", page(f"<nav>{'<a>' * 50_000}</nav>&#{'9' * 5000};{TEXTS['de'] * 9_000}"))]
     pages = frame(spark, rows + rows[:2], PAGES).withColumns({"lang": F.lit("clash"), "text": F.lit("clash")})
     found = identify_languages(pages, model).collect()
     assert Counter(row.page_id for row in found) == Counter([None, None, 1, 1, 2, 3])
@@ -87,3 +90,51 @@ def test_the_training_sample_takes_its_share_of_each_group_of_copies(spark):
     rows = [(place, f"the one text in {language}", language) for place, language in enumerate(languages * 100)]
     labelled = frame(spark, rows, "doc_id long, text string, lang string")
     assert train_language_model(labelled, max_documents=100).languages == languages
+
+
+def test_no_text_is_lost_to_custom_elements_open_menus_or_entities(spark, model):
+    german = TEXTS["de"]
+    bodies = [
+        f"<nav-bar>x</nav-bar><style-guide><p>{german}</p>",
+        f"<script src='a.js'/><footer><p>{german}",
+        f"<NAV class=top>{TEXTS['en'] * 5}</nav >1 < {german} > 0",
+        "".join(f"&#{ord(letter)};" for letter in german),
+        "&uuml;ber B&auml;umen",
+    ]
+    found = identify_languages(frame(spark, [(n, None, body) for n, body in enumerate(bodies)], PAGES), model)
+    assert [row.text_lang for row in found.collect()] == ["de"] * len(bodies)
+
+
+def test_a_tie_goes_to_the_language_that_is_first_by_name(spark, model):
+    found = identify_languages(frame(spark, [(1, None, "42")], PAGES), model).first()
+    assert (found.lang, found.confidence) == ("de", pytest.approx(1 / 3))
+
+
+def test_the_posterior_equals_bayes_rule_worked_out_page_by_page(spark, model):
+    draw, languages, strength = random.Random(4), list(model.languages), 3.0
+    hosts = [(draw.choice("ab"), draw.choice(["one", "two"]), draw.choice(["de", "com"])) for _ in range(60)]
+    texts = [draw.choice([*" ".join(TEXTS.values()).split(), "42"]) for _ in hosts]
+    declared = [draw.choice([*languages, None]) for _ in hosts]
+    log_likelihoods, letters = model.log_likelihoods(pa.array(texts))
+
+    def shares(weights: np.ndarray) -> np.ndarray:
+        return weights / weights.sum(axis=0)
+
+    votes = shares(np.exp(log_likelihoods).T).T * (letters > 0)[:, None]
+    said = [votes[[own == language for own in declared]].sum(axis=0) for language in languages]
+    markup, expected = shares(np.array(said) + strength * np.where(np.eye(3), 0.9, 0.05)), []
+    for own, host in enumerate(hosts):
+        prior = shares(votes.sum(axis=0) + 1)
+        if host[2] == "de":
+            prior = 0.3 * prior + 0.7 * np.eye(3)[languages.index("de")]
+        # The page itself is the narrowest level; each level hears only the pages outside the next narrower one.
+        names = [(number, *labels) for number, labels in enumerate(hosts)]
+        for level in (3, 2, 1):
+            heard = [name[level:] == names[own][level:] and name[level - 1] != names[own][level - 1] for name in names]
+            prior = shares(votes[heard].sum(axis=0) + strength * prior)
+        by_markup = markup[languages.index(declared[own])] if declared[own] else 1
+        posterior = shares(np.exp(log_likelihoods[own]) * by_markup * prior)
+        expected.append((own, languages[posterior.argmax()], pytest.approx(posterior.max(), rel=1e-5)))
+    rows = [(n, f"http://{'.'.join(host)}/", page(texts[n], declared[n])) for n, host in enumerate(hosts)]
+    found = identify_languages(frame(spark, rows, PAGES), model, strength).orderBy("page_id").collect()
+    assert [row[:3] for row in found] == expected

@@ -8,6 +8,7 @@ suffix's other domains, and those towards the corpus. How far markup can be trus
 """
 
 from collections.abc import Mapping, Sequence
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -36,21 +37,28 @@ SUFFIX_LANGUAGES = {
 # Before any vote, a suffix's language and a declared language are taken to be right this often.
 _SUFFIX_TRUST, _MARKUP_TRUST = 0.7, 0.9
 
-_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
-_MARKUP = r"<[^<>]*>|&#?\w{1,8};"
+# As in a browser, a comment, script or style that is never closed hides the rest; a menu or footer does not.
+_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\z))"
+_FURNITURE = r"(?i)<(nav|footer)(?=[\s>])(?:[^<]++|<(?!/?\1[\s>]))*+</\1\s*>"
+# Tags, and character references with more digits than any character has.
+_MARKUP = r"<[/!?]?[A-Za-z][^<>]*>|&#[0-9]{16,};?"
 _DECLARED = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 
 
 def visible_text(html: Column) -> Column:
-    """A page without comments, scripts, styles, menus, footers, tags and entities."""
-    return F.regexp_replace(F.regexp_replace(html, _UNSEEN, " "), _MARKUP, " ")
+    """A page without comments, scripts, styles, menus, footers and tags. Its entities are still to be decoded."""
+    for hidden in (_UNSEEN, _FURNITURE, _MARKUP):
+        html = F.regexp_replace(html, hidden, " ")
+    return html
 
 
-def _evidence(parts: DataFrame, key: str, model: LanguageModel) -> DataFrame:
+def _evidence(parts: DataFrame, key: str, model: LanguageModel, has_entities: bool) -> DataFrame:
     """What each row of ``key``, ``host``, ``declared`` and ``text`` says alone. One without letters has no votes."""
     width = len(model.languages)
 
     def describe(texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        if has_entities:
+            texts = pa.array(map(unescape, texts.to_pylist()), pa.string())
         log_likelihoods, letters = model.log_likelihoods(texts)
         likelihoods = np.exp(log_likelihoods)
         votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * (letters > 0)[:, None]
@@ -122,7 +130,7 @@ def identify_languages(
 
     Missing evidence is left out: a null or empty page is judged by its address, a page without a host by the
     corpus's shares, and a declared language that the model lacks is ignored. Every row, repeated or without an id,
-    votes and gives one row; an empty table gives none. Other columns are ignored.
+    votes and gives one row; an empty table gives none. A page of any length is read whole. Other columns are ignored.
     """
     html = whole_text("html")
     parts = pages.select(
@@ -131,7 +139,7 @@ def identify_languages(
         F.nullif(F.lower(F.regexp_extract(html, _DECLARED, 1)), F.lit("")).alias("declared"),
         visible_text(html).alias("text"),
     )
-    return _fused(parts, "page_id", model, strength, suffix_languages)
+    return _fused(_evidence(parts, "page_id", model, has_entities=True), model, strength, suffix_languages)
 
 
 def identify_document_languages(
@@ -148,16 +156,16 @@ def identify_document_languages(
     parts = documents.select(
         "doc_id", host_of(F.col("source")).alias("host"), F.lit(None).cast("string").alias("declared"), "text"
     )
-    return _fused(parts, "doc_id", model, strength, suffix_languages)
+    return _fused(_evidence(parts, "doc_id", model, has_entities=False), model, strength, suffix_languages)
 
 
 def _fused(
-    parts: DataFrame, key: str, model: LanguageModel, strength: float, suffix_languages: Mapping[str, str]
+    evidence: DataFrame, model: LanguageModel, strength: float, suffix_languages: Mapping[str, str]
 ) -> DataFrame:
     if strength <= 0:
         raise ValueError("strength must be positive")
     languages, width = list(model.languages), len(model.languages)
-    evidence = stored(_evidence(parts, key, model), "language-evidence")
+    evidence = stored(evidence, "language-evidence")
     shares, declarations = _corpus_rates(evidence, languages, strength)
     guesses = {
         suffix: (1 - _SUFFIX_TRUST) * shares + _SUFFIX_TRUST * np.eye(width)[languages.index(language)]
@@ -175,7 +183,7 @@ def _fused(
 
     fused = evidence.join(hosts, "host", "left").withColumn("prior", prior).withColumn("posterior", posterior)
     return fused.select(
-        key,
+        evidence.columns[0],
         best("posterior").alias("lang"),
         F.array_max("posterior").alias("confidence"),
         F.when(F.col("letters") > 0, best("likelihoods")).alias("text_lang"),
