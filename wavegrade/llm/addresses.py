@@ -1,22 +1,42 @@
-"""The parts of a web address, as column expressions. A part that an address lacks is the empty string."""
+"""The parts of a web address, as column expressions. A part that an address lacks is the empty string.
+
+Spellings that a browser takes for the same address give the same parts, so none of them slips past a list.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scheme and credentials, then the host (group 1), the port, and the path (group 2).
-_ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*)?"
+_SCHEME = r"(?:(?i:https?):/*|[A-Za-z][A-Za-z0-9+.-]*://|//)?"
+_ADDRESS = rf"^\s*{_SCHEME}(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*)?"
+# A percent sign that starts no escape, or that of a slash, which would make two segments of one.
+_LITERAL_PERCENT = "%(?![0-9A-Fa-f]{2})|%(?=2[Ff])"
 # Second labels under which countries register names, as in co.uk.
 _REGISTRIES = "ac|co|com|edu|gov|net|org"
 
 
+def _part(url: Column, group: int) -> Column:
+    """With its escapes decoded. A backslash counts as a slash, and tabs and line breaks count for nothing."""
+    part = F.rtrim(F.regexp_extract(F.translate(url, "\\\t\r\n", "/"), _ADDRESS, group))
+    escaped = F.replace(F.regexp_replace(part, _LITERAL_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.url_decode(escaped), F.lit(""))
+
+
 def host_of(url: Column) -> Column:
     """In lower case, without port, credentials or a closing dot."""
-    return F.coalesce(F.btrim(F.lower(F.regexp_extract(url, _ADDRESS, 1)), F.lit(".")), F.lit(""))
+    return F.btrim(F.lower(_part(url, 1)), F.lit("."))
 
 
 def path_segments(url: Column) -> Column:
-    """The parts of the path that are not empty, without query and fragment; their case is kept."""
-    return F.array_remove(F.split(F.coalesce(F.rtrim(F.regexp_extract(url, _ADDRESS, 2)), F.lit("")), "/"), "")
+    """The parts of the path that are not empty once ``.`` and ``..`` are resolved; their case is kept."""
+
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    segments = F.array_remove(F.split(_part(url, 2), "/"), ".")
+    followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.array_remove(F.when(F.array_contains(segments, ".."), followed).otherwise(segments), "")
 
 
 def suffix_of(host: Column) -> Column:

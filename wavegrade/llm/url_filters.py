@@ -88,6 +88,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame, eras: int = 16) -> Data
     Of the intervals in force at ``fetched_at`` (see ``validity_intervals``) the one with the longest host decides,
     then the longest path, then ``block`` over ``allow``, then the last list by name. ``n_matches`` counts them all.
 
+    Addresses of any length are compared as a browser reads them, with escapes decoded and dot segments resolved.
     A capture without a host or a time matches nothing and is not blocked, nor is any if there are no entries.
     Repeated captures give one row, no captures give none, and other columns are ignored. Times are compared as the
     session's wall clock shows them. ``eras`` spreads the work and does not change the result.
