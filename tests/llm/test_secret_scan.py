@@ -1,16 +1,20 @@
 """All keys, tokens and passwords here are made up for the test."""
 
+import math
 import random
 import re
 import string
 from collections import Counter
+from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_ROWS, frame, prose
 from wavegrade.llm.secret_scan import RULE_KINDS, find_secrets, labelled_samples, redact, train_randomness_model
 
+SAMPLES = "token string, is_random boolean"
 RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
@@ -67,8 +71,43 @@ def test_a_span_of_the_rules_is_not_listed_again_and_can_be_redacted(spark, mode
 
 
 def test_without_samples_only_the_rules_apply(spark):
-    untrained = train_randomness_model(labelled_samples(frame(spark, [])))
+    untrained = train_randomness_model(frame(spark, [], SAMPLES))
     assert untrained.log_ratio("Zq8Xk2Lw9Rv4Tn7Bm1Yc5Hd3") == 0
-    odd = frame(spark, [(None, True), ("abc", None), ("é", False), ("x9Q", True)], "token string, is_random boolean")
+    odd = frame(spark, [(None, True), ("abc", None), ("é", False), ("x9Q", True)], SAMPLES)
     assert not train_randomness_model(odd).log_ratios.any()
     assert find_secrets(frame(spark, []), untrained).count() == 0
+
+
+def test_the_names_and_paths_of_a_program_that_it_has_not_seen_are_left_alone(spark, model):
+    root = Path(pyspark.__file__).parent
+    sources = sorted(root.rglob("*.py"))
+    names = {name for path in sources for name in re.findall(r"(?:def|class) (\w{16,})", path.read_text("utf-8"))}
+    paths = {path.relative_to(root.parent).with_suffix("").as_posix() for path in sources}
+    for tokens in (names, paths):
+        found = find_secrets(frame(spark, list(enumerate(sorted(tokens)))), model).where(F.size("spans") > 0)
+        assert len(tokens) > 300 and found.count() < 0.02 * len(tokens)
+
+
+def test_the_ratio_is_that_of_two_plainly_counted_markov_models(spark):
+    draw, alphabet = random.Random(1), "^" + string.ascii_letters + string.digits + "+/_-"
+    keys = ["".join(draw.choices(alphabet[1:], k=20)) for _ in range(200)]
+    names = [prose(seed, 3).replace(" ", "_").replace("é", "e") for seed in range(200)]
+
+    def trigrams(token: str) -> list[str]:
+        return [f"^^{token}"[at : at + 3] for at in range(len(token))]
+
+    def log_likelihood(token: str, samples: list[str]) -> float:
+        seen, total = [trigram for sample in samples for trigram in trigrams(sample)], 0.0
+        for trigram in trigrams(token):
+            estimate = 1 / len(alphabet)
+            for start in (2, 1, 0):
+                following = [other[2] for other in seen if other[start:2] == trigram[start:2]]
+                estimate = (following.count(trigram[2]) + 30 * estimate) / (len(following) + 30)
+            total += math.log(estimate)
+        return total
+
+    rows = [(key, True) for key in keys] + [(name, False) for name in names]
+    trained = train_randomness_model(frame(spark, rows, SAMPLES))
+    for token in (keys[0], names[0], "Zq8Xk2Lw9Rv4Tn7B", "kalo_miter-Sun/42"):
+        expected = log_likelihood(token, keys) - log_likelihood(token, names)
+        assert trained.log_ratio(token) == pytest.approx(expected, abs=1e-3)

@@ -6,8 +6,10 @@ ordinary identifiers. A long run of key characters is a secret if it is far like
 
 import re
 import string
+import sysconfig
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ _KEY_RUN = re.compile(f"[{_KEY_CHARACTERS}]{{16,}}")
 # Each match of these lies within a run of key characters.
 _WITHIN_RUNS = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 
+_NAME, _WORD_IN_NAME = re.compile(r"\b[A-Za-z_]{3,}\b"), re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
 _START = "^"
 _ALPHABET = _START + string.ascii_letters + string.digits + "+/_-"
 _SYMBOLS = bytes(max(_ALPHABET.find(chr(byte)), 0) for byte in range(256))
@@ -81,19 +85,34 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel((ratios * (counts[0].any() and counts[1].any())).astype(np.float32))
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 1000, per_document: int = 24) -> DataFrame:
-    """Training strings for a corpus that has no labelled ones, from about ``max_documents`` of its texts.
-
-    Ordinary identifiers are neighbouring words of a text in the usual naming styles. Random strings are digests of
-    those words in the usual encodings of keys. A text gives at most ``per_document`` places for both.
-    """
+def _prose_phrases(documents: DataFrame, max_documents: int, per_document: int) -> DataFrame:
     chosen = hashed_sample(documents, F.struct("doc_id"), max_documents)
-    lowered = F.lower(whole_text())
-    texts = chosen.select(F.regexp_extract_all(lowered, F.lit("[a-z]{2,24}"), 0).alias("words"))
+    texts = chosen.select(F.regexp_extract_all(F.lower(whole_text()), F.lit("[a-z]{2,24}"), 0).alias("words"))
     size = F.size("words")
     starts = F.sequence(F.lit(1), size - 2, F.ceil((size - 2) / per_document).cast("int"))
-    phrases = texts.where(size > 2).select(F.explode(F.transform(starts, lambda at: F.slice("words", at, 3))))
-    words = F.col("col")
+    phrases = F.transform(starts, lambda at: F.slice("words", at, 3))
+    return texts.where(size > 2).select(F.explode(phrases).alias("words"))
+
+
+def _program_phrases() -> pa.Table:
+    """The words of the distinct names in the top modules of Python's own library, three at a time."""
+    modules = sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))
+    names = dict.fromkeys(name for path in modules for name in _NAME.findall(path.read_text("utf-8", "ignore")))
+    words = [word.lower() for name in names for word in _WORD_IN_NAME.findall(name)]
+    phrases = [words[start : start + 3] for start in range(0, len(words) - 2, 3)]
+    return pa.table({"words": pa.array(phrases, pa.list_(pa.string()))})
+
+
+def labelled_samples(documents: DataFrame, max_documents: int = 1000, per_document: int = 24) -> DataFrame:
+    """Training strings for a corpus that has no labelled ones.
+
+    Ordinary identifiers are three words in the usual styles of names and paths. The words are neighbours at up to
+    ``per_document`` places of about ``max_documents`` texts, and, since prose does not show how programmers name
+    things, in the names of the installed Python's standard library. Random strings are digests of the same words in
+    the usual encodings of keys.
+    """
+    programs = documents.sparkSession.createDataFrame(_program_phrases())
+    phrases, words = _prose_phrases(documents, max_documents, per_document).union(programs), F.col("words")
     spaced = F.array_join(words, " ")
     capitalised, number = F.replace(F.initcap(spaced), F.lit(" ")), F.pmod(F.xxhash64(spaced), F.lit(2100))
     identifiers = [
