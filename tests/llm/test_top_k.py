@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.texts import frame
-from wavegrade.llm.top_k import quantize, threshold_search, top_k
+from wavegrade.llm import top_k as search
+from wavegrade.llm.top_k import SortedLists, quantize, top_k
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -32,7 +33,7 @@ def test_blocks_of_any_size_give_the_brute_force_answer_with_ties(spark):
 def test_the_threshold_stops_the_search_early():
     draw = np.random.default_rng(2)
     rows, queries = draw.normal(0, 1000, (20_000, 3)).astype(np.int64), draw.integers(-9, 10, (30, 3))
-    best, _, computed = threshold_search(queries, rows, 5, np.full(30, -1))
+    best, _, computed = SortedLists(rows).search(queries, 5, np.full(30, -1), np.full(30, -np.inf))
     assert (best == np.argsort(-(queries @ rows.T), axis=1, kind="stable")[:, :5]).all()
     assert computed < 0.15 * len(queries) * len(rows)
 
@@ -52,3 +53,19 @@ def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = frame(spark, rows, "vec_id long, embedding array<float>")
     found = dict(vectors.select("vec_id", quantize(F.col("embedding"))).collect())
     assert found == {0: [32, -1], 1: None, 2: None, 3: None, 4: None, 5: [2**63 - 1]}
+
+
+def test_a_query_visits_only_the_blocks_whose_vectors_are_long_enough(spark, monkeypatch):
+    draw, route, visits = np.random.default_rng(3), search._routed, []
+
+    def counted(*arguments):
+        visits.append(route(*arguments).count())
+        return route(*arguments)
+
+    monkeypatch.setattr(search, "_routed", counted)
+    values = draw.normal(0, 50, (3000, 6)) * draw.lognormal(0, 1, (3000, 1))
+    rows = list(enumerate(values.astype(np.int64).tolist()))
+    vectors = frame(spark, rows, VECTORS)
+    found = top_k(vectors.where("vec_id % 20 = 0"), vectors, 5, candidate_block=150).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, list(range(0, 3000, 20)), 5)
+    assert visits[0] < 0.2 * 150 * 20

@@ -1,26 +1,33 @@
 """Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor (2003).
 
-Queries and candidates are dealt into blocks by a hash of their ids, so copies of one vector spread like any
-others. Each pair of blocks is one task of bounded size, which reads the candidates' sorted per-dimension lists
-from the ends and stops for a query once no unread row can reach its k-th score. Spark merges the blocks' answers.
+Candidates are stored once, in blocks from the longest vectors to the shortest. The very longest give every query a
+floor that its k-th score cannot be under, and the query goes only to the blocks whose vectors are long enough to reach
+it. A task sorts one block's per-dimension lists and streams the queries past them. It reads the lists from their ends
+and stops for a query once no unread row can reach its floor or its k-th score. Spark merges the blocks' answers.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wavegrade.llm.batches import arrow_schema, lists_of, record_batch
-from wavegrade.session import materialize
+from wavegrade.llm.batches import arrow_schema, list_array, lists_of, offsets_of, positions_in, record_batch
+from wavegrade.session import materialize, no_rows
 
 _MATCH = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLE = 2**53
 # Rows read between two looks at the threshold; the step doubles from the first to the second.
 _FIRST_STEP, _LONGEST_STEP = 32, 1024
+# So many of the longest candidates, beyond ``k``, are handed to every task to find the floors.
+_SEEDS = 1024
+# Floors and lengths are doubles, and are widened by this share so that rounding never rules out a match.
+_SLACK = 1e-9
 
 
 def quantize(vector: Column, scale: int = 64) -> Column:
@@ -49,52 +56,59 @@ def _sorted_access(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray |
     yield order[start:], None, None
 
 
-def threshold_search(
-    queries: np.ndarray, rows: np.ndarray, k: int, barred: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each query's ``k`` best rows, ties to the lower row; their scores; and how many scores were computed.
-
-    Query ``i`` never gets row ``barred[i]``. Places that no row fills hold ``len(rows)``.
-    """
-    largest = [max(int(side.max()), -int(side.min())) for side in (queries, rows)]
-    reach = largest[0] * largest[1] * rows.shape[1]
-    exact_type = np.float64 if reach < _EXACT_IN_DOUBLE else object
-    queries, rows = queries.astype(exact_type), rows.astype(exact_type)
-    best_rows = np.full((len(queries), k), len(rows))
-    best_scores = np.full((len(queries), k), -reach - 1, exact_type)
-    active, computed = np.arange(len(queries)), 0
-    for portion, least, greatest in _sorted_access(rows):
-        scores = queries[active] @ rows[portion].T
-        computed += scores.size
-        kth_score, kth_row = best_scores[active, -1], best_rows[active, -1]
-        who, which = np.nonzero(scores >= kth_score[:, None])
-        found, score = portion[which], scores[who, which]
-        enters = ((score > kth_score[who]) | (found < kth_row[who])) & (found != barred[active[who]])
-        who = np.concatenate((np.repeat(np.arange(len(active)), k), who[enters]))
-        found = np.concatenate((best_rows[active].ravel(), found[enters]))
-        score = np.concatenate((best_scores[active].ravel(), score[enters]))
-        order = np.lexsort((found, -score, who))
-        top = order[np.searchsorted(who[order], np.arange(len(active)))[:, None] + np.arange(k)]
-        best_rows[active], best_scores[active] = found[top], score[top]
-        if least is None:
-            break
-        weights = queries[active]
-        threshold = np.maximum(weights, 0) @ greatest + np.minimum(weights, 0) @ least
-        # An unread row that only equals the k-th score could still win the tie.
-        active = active[threshold >= best_scores[active, -1]]
-        if not len(active):
-            break
-    return best_rows, best_scores, computed
-
-
-def _matrices(*blocks: pa.Table) -> list[np.ndarray]:
-    """The blocks' vectors, padded with zeros to one width."""
-    lists = [lists_of(block["vector"].combine_chunks()) for block in blocks]
-    width = max(1, *(np.diff(offsets).max() for _, offsets in lists))
-    matrices = [np.zeros((len(block), width), np.int64) for block in blocks]
-    for matrix, (values, offsets) in zip(matrices, lists, strict=True):
-        matrix[np.arange(width) < np.diff(offsets)[:, None]] = values.to_numpy()
-    return matrices
+class SortedLists:
+    """The rows of one block, and the order in which sorted access meets them, which is the same for all queries."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows, self._portions = rows, list(_sorted_access(rows))
+
+    def search(
+        self, queries: np.ndarray, k: int, barred: np.ndarray, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each query's ``k`` best rows, ties to the lower row; their scores; and how many scores were computed.
+
+        Query ``i`` gets neither row ``barred[i]`` nor one that scores under ``floors[i]``. Places that no row fills
+        hold the number of rows.
+        """
+        largest = [max(int(side.max()), -int(side.min())) for side in (queries, self.rows)]
+        reach = largest[0] * largest[1] * self.rows.shape[1]
+        exact_type = np.float64 if reach < _EXACT_IN_DOUBLE else object
+        queries = queries.astype(exact_type)
+        best_rows = np.full((len(queries), k), len(self.rows))
+        best_scores = np.repeat(floors[:, None], k, axis=1).astype(exact_type)
+        active, computed = np.arange(len(queries)), 0
+        for portion, least, greatest in self._portions:
+            scores = queries[active] @ self.rows[portion].astype(exact_type).T
+            computed += scores.size
+            kth_score, kth_row = best_scores[active, -1], best_rows[active, -1]
+            who, which = np.nonzero(scores >= kth_score[:, None])
+            found, score = portion[which], scores[who, which]
+            enters = ((score > kth_score[who]) | (found < kth_row[who])) & (found != barred[active[who]])
+            who = np.concatenate((np.repeat(np.arange(len(active)), k), who[enters]))
+            found = np.concatenate((best_rows[active].ravel(), found[enters]))
+            score = np.concatenate((best_scores[active].ravel(), score[enters]))
+            order = np.lexsort((found, -score, who))
+            top = order[np.searchsorted(who[order], np.arange(len(active)))[:, None] + np.arange(k)]
+            best_rows[active], best_scores[active] = found[top], score[top]
+            if least is None:
+                break
+            weights = queries[active]
+            threshold = np.maximum(weights, 0) @ greatest.astype(exact_type)
+            threshold += np.minimum(weights, 0) @ least.astype(exact_type)
+            # An unread row that only equals the k-th score could still win the tie.
+            active = active[threshold >= best_scores[active, -1]]
+            if not len(active):
+                break
+        return best_rows, best_scores, computed
+
+
+def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+    """The vectors padded with zeros to the longest, or cut or padded to ``width``."""
+    values, offsets = lists_of(vectors)
+    sizes = np.diff(offsets)
+    matrix = np.zeros((len(sizes), max(sizes.max(initial=1), width or 0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values.to_numpy()
+    return matrix[:, :width]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -103,13 +117,62 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialize(whole.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
+def _routed(queries: DataFrame, seeds: np.ndarray, blocks: np.ndarray, longest: np.ndarray, k: int) -> DataFrame:
+    """Each query with its ``floor``, once for each of ``blocks`` whose ``longest`` vector can reach that."""
+    fields = "id long, vector array<long>, floor double, blocks array<int>"
+    schema, seeds = arrow_schema(fields), seeds.astype(np.float64)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches, _LONGEST_STEP):
+            lengths = np.linalg.norm(_matrix(batch["vector"]).astype(np.float64), axis=1)
+            floors = np.full(len(batch), -np.inf)
+            if len(seeds) > k:
+                # One of the best seeds may be the query itself, so the floor is the score after the k-th.
+                scores = np.partition(_matrix(batch["vector"], seeds.shape[1]) @ seeds.T, -k - 1, axis=1)
+                floors = scores[:, -k - 1] - lengths * longest[0] * _SLACK
+            needed_length = np.divide(floors, lengths, out=np.zeros(len(batch)), where=lengths > 0)
+            counts = np.searchsorted(-longest, -needed_length, side="right")
+            visited = list_array(blocks[positions_in(np.zeros_like(counts), counts)], offsets_of(counts))
+            yield record_batch([batch["id"], batch["vector"], floors, visited], schema)
+
+    return queries.mapInArrow(route, fields).select("id", "vector", "floor", F.explode("blocks").alias("block"))
+
+
+def _in_steps(batches: Iterable[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+
+
+def _search_block(
+    batches: Iterator[pa.RecordBatch], k: int, exclude_own_id: bool, query_block: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """One task's matches. Its candidates come first, by id and without a floor, and only they are held."""
+    offered, first_queries = [], []
+    for batch in batches:
+        offered.append(batch.slice(0, batch["floor"].null_count))
+        if len(offered[-1]) < len(batch):
+            first_queries.append(batch.slice(len(offered[-1])))
+            break
+    if not first_queries:
+        return
+    block = pa.Table.from_batches(offered)
+    ids, lists = block["id"].to_numpy(), SortedLists(_matrix(block["vector"].combine_chunks()))
+    for asking in _in_steps(chain(first_queries, batches), query_block):
+        query_ids, vectors = asking["id"].to_numpy(), _matrix(asking["vector"], lists.rows.shape[1])
+        place = np.searchsorted(ids, query_ids).clip(max=len(ids) - 1)
+        barred = np.where((ids[place] == query_ids) & exclude_own_id, place, -1)
+        rows, scores, _ = lists.search(vectors, min(k, len(ids)), barred, asking["floor"].to_numpy())
+        who, rank = np.nonzero(rows < len(ids))
+        fitted = scores[who, rank].clip(_LONG.min, _LONG.max).astype(np.int64)
+        yield record_batch([query_ids[who], ids[rows[who, rank]], fitted], schema)
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 20,
     exclude_own_id: bool = True,
     query_block: int = 2048,
-    candidate_block: int = 16384,
+    candidate_block: int = 65536,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products, or all if fewer.
 
@@ -120,31 +183,21 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks = max(1, math.ceil(queries.count() / query_block))
-    candidate_blocks = max(1, math.ceil(candidates.count() / candidate_block))
+    spark, queries, candidates = queries.sparkSession, _usable(queries), _usable(candidates)
+    candidate_count = candidates.count()
+    if not candidate_count:
+        return no_rows(spark, StructType.fromDDL(_MATCH))
+    # Cores would be idle with fewer blocks, and queries are copied more often with more.
+    count = max(math.ceil(candidate_count / candidate_block), spark.sparkContext.defaultParallelism)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    measured, longest_first = candidates.withColumn("length", length), (F.desc("length"), "id")
+    placed = materialize(measured.repartitionByRange(count, *longest_first).withColumn("block", F.spark_partition_id()))
+    blocks, longest = map(np.array, zip(*sorted(placed.groupBy("block").agg(F.max("length")).collect())))
+    seeds = _matrix(placed.orderBy(*longest_first).limit(k + _SEEDS).toArrow()["vector"].combine_chunks())
+
+    both = placed.drop("length").unionByName(_routed(queries, seeds, blocks, longest, k), allowMissingColumns=True)
+    met = both.repartitionById(int(blocks[-1]) + 1, "block").sortWithinPartitions("floor", "id")
     schema = arrow_schema(_MATCH)
-
-    def dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        home = F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int")
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        return vectors.select("*", home.alias(own), everywhere.alias(other))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(asking) or not len(offered):
-            return schema.empty_table()
-        offered = offered.sort_by("id")
-        query_ids, ids = asking["id"].to_numpy(), offered["id"].to_numpy()
-        place = np.searchsorted(ids, query_ids).clip(max=len(ids) - 1)
-        barred = np.where((ids[place] == query_ids) & exclude_own_id, place, -1)
-        rows, scores, _ = threshold_search(*_matrices(asking, offered), min(k, len(ids)), barred)
-        who, rank = np.nonzero(rows < len(ids))
-        fitted = scores[who, rank].clip(_LONG.min, _LONG.max).astype(np.int64)
-        return pa.Table.from_batches([record_batch([query_ids[who], ids[rows[who, rank]], fitted], schema)])
-
-    cell = ("query_block", "candidate_block")
-    asking = dealt(queries, cell[0], query_blocks, cell[1], candidate_blocks).groupBy(*cell)
-    offered = dealt(candidates, cell[1], candidate_blocks, cell[0], query_blocks).groupBy(*cell)
+    matches = met.mapInArrow(lambda batches: _search_block(batches, k, exclude_own_id, query_block, schema), _MATCH)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    matches = asking.cogroup(offered).applyInArrow(search, _MATCH)
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
