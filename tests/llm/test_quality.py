@@ -1,14 +1,18 @@
 """The spoilt texts here are made up for the test."""
 
+import math
+import re
+import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import ODD_ROWS, frame, prose
+from tests.llm.texts import ODD_ROWS, ODD_TEXTS, frame, prose
 from wavegrade.llm import quality
-from wavegrade.llm.passages import FEATURES
+from wavegrade.llm.passages import FEATURES, passage_features
 
 LABELS = "doc_id long, label int"
 
@@ -72,3 +76,47 @@ def test_without_a_sample_within_the_bounds_every_text_is_undecided(spark):
     for labels, bounds in (([], {}), ([(1, 0)], {"max_passages": 5})):
         untrained = quality.train_quality_model(documents, frame(spark, labels, LABELS), **bounds)
         assert quality.score_quality(documents, untrained).first().score == 0.5
+
+
+def plain_features(text: str, passage_words: int) -> list[list[float]]:
+    data = text.encode()
+    found = list(re.finditer(rb"[^\x00-\x20]+", data))
+    words, count = [word[0].lower() for word in found], max(math.ceil(len(found) / passage_words), 1)
+    passages = [[at for at in range(len(words)) if at * count // len(words) == own] for own in range(count)]
+    edges = [0, *(found[places[0]].start() for places in passages[1:]), len(data)]
+    kinds = ["aeiouy", "bcdfghjklmnpqrstvwxz", string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
+
+    def shares(counts: list[int]) -> list[float]:
+        return [math.sqrt(each / max(sum(counts), 1)) for each in counts]
+
+    def repeated(places: list[int], width: int, since: int) -> float:
+        runs = [words[at : at + width] for at in range(len(words))]
+        return sum(runs[at] in runs[since:at] for at in places) / max(len(places), 1)
+
+    features = []
+    for places, start, end in zip(passages, edges, edges[1:]):
+        by_kind = [sum(chr(byte) in kind for byte in data[start:end]) for kind in kinds]
+        by_length = [sum(min(len(words[at]), 16) == length for at in places) for length in range(1, 17)]
+        first = min(places, default=0)
+        rates = [repeated(places, 1, first), repeated(places, 2, first), repeated(places, 4, 0)]
+        sizes = [math.log1p(len(places)) / 4, math.log1p(len(words)) / 8]
+        features.append([*shares([*by_kind, end - start - sum(by_kind)]), *shares(by_length), *rates, *sizes])
+    return features
+
+
+def test_features_attention_and_scores_equal_those_worked_out_passage_by_passage(spark, model):
+    texts = [*(text or "" for text in ODD_TEXTS[:-1]), with_junk(1), f"{prose(7, 9)} " * 20, prose(8, 65)]
+    expected = [plain_features(text, model.passage_words) for text in texts]
+    features, _ = passage_features(pa.array(texts), model.passage_words)
+    assert features == pytest.approx(np.concatenate(expected), abs=1e-6)
+    weights = model.weights
+    for row in quality.score_quality(frame(spark, list(enumerate(texts))), model).collect():
+        encoded, raised = [], []
+        for passage in expected[row.doc_id]:
+            hidden = np.tanh((passage - model.centre) / model.spread @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(hidden @ weights["content"]) / (1 + np.exp(-hidden @ weights["gate"]))
+            encoded.append(hidden)
+            raised.append(math.exp(gated @ weights["attention"]))
+        attention = [each / sum(raised) for each in raised]
+        logit = np.dot(attention, encoded) @ weights["output"] + weights["output_bias"][0]
+        assert [row.score, *row.attention] == pytest.approx([1 / (1 + math.exp(-logit)), *attention], abs=1e-4)

@@ -150,8 +150,8 @@ def benchmark_overlaps(
     end; the item ids are distinct strings in order.
 
     A null or empty text has no words, and such an item no window. An item without an id hits but is not listed.
-    Rows with the same id, null included, and the same text are one document. Other columns are ignored. An empty
-    benchmark hits nothing, and no documents give no rows.
+    Rows with the same id, null included, and the same text are one document. Texts of any length are read whole.
+    Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
     sizes, found, items = _matches(documents, benchmark, window_words, shingle_words, min_containment)
     stretch = F.struct("start", (F.col("start") + F.col("size") - 1).alias("last")).alias("stretch")
