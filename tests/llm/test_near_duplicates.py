@@ -63,7 +63,18 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, tile_seats):
     assert all(row.is_kept == (row.doc_id == row.class_id) for row in found)
 
 
-def test_a_bucket_that_only_boilerplate_fills_is_not_compared_tile_against_tile(spark, monkeypatch):
+def test_the_odds_of_two_texts_bound_their_similarity():
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices("abcdefg", k=draw.randint(1, 30)) + [f"own{n // 2}"] * (n % 7)) for n in range(40)]
+    bags = Bags.of(pa.array([*texts, "nothing shared"]), 1)
+    odds = bags.odds_of_own(np.arange(41) // 2)
+    assert odds[0] == 0 and odds[3] == 3 / (len(texts[3].split()) - 3) and odds[40] == np.inf
+    for one, other in combinations(range(0, 41, 2), 2):
+        assert bags.similarity(one, other) <= 1 / (1 + odds[one] + odds[other]) + 1e-12
+
+
+@pytest.mark.parametrize(("template_words", "own_words"), [(60, 20), (200, 35)])
+def test_a_bucket_that_only_a_template_fills_costs_linear_work(spark, monkeypatch, template_words, own_words):
     seats, links = [], near_duplicates._links
 
     def counting(seated, *others):
@@ -71,10 +82,10 @@ def test_a_bucket_that_only_boilerplate_fills_is_not_compared_tile_against_tile(
         return links(seated, *others)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
-    texts = [f"{prose(5, 60)} {prose(seed, 20)}" for seed in range(100, 700)]
-    texts.append(f"{texts[0]} and more")
+    texts = [f"{prose(5, template_words)} {prose(seed, own_words)}" for seed in range(100, 700)]
+    texts += [f"{text} and more" for text in texts[:60]]
     found = near_duplicate_classes(frame(spark, list(enumerate(texts))), Similarity(tile_seats=8)).collect()
-    assert [row[:2] for row in found if not row.is_kept] == [(600, 0)]
+    assert sorted(row[:2] for row in found if not row.is_kept) == [(600 + number, number) for number in range(60)]
     assert sum(seats[1:]) < seats[0] / 10
 
 

@@ -15,6 +15,7 @@ from wavegrade.llm.__main__ import main
 from wavegrade.llm.corpus import Corpus, stored
 from wavegrade.llm.decontamination import benchmark_overlaps
 from wavegrade.llm.near_duplicates import near_duplicate_classes
+from wavegrade.llm.quality import score_quality
 
 
 @pytest.mark.parametrize(
@@ -83,6 +84,17 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, fleet_folder
     assert len(encoded) == docs.count() and all(row.round_trips and row.n_tokens == len(row.ids) for row in encoded)
 
 
+def test_each_stage_gives_odd_rows_a_defined_fate(spark, fleet_folder):
+    page = "\n".join(prose(seed, 30) for seed in range(10, 30))
+    rows = [(1, None), (2, ""), (3, page), (4, reworded(page, 6, 0)), (5, prose(1, 60_000)), (None, prose(2, 80))]
+    docs, stages = frame(spark, rows), corpus_pipeline.STAGES
+    kept = {name: {row.doc_id for row in stage(spark, docs, fleet_folder).collect()} for name, stage in stages}
+    scores = score_quality(docs, queries.quality_model(Corpus(spark, fleet_folder)))
+    assert kept.pop("quality") == {row.doc_id for row in scores.collect() if row.score >= queries.MIN_QUALITY}
+    assert kept.pop("near_dedup") == {1, 3, 5, None}
+    assert all(ids == {1, 2, 3, 4, 5, None} for ids in kept.values())
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, fleet_folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{fleet_folder}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")

@@ -3,8 +3,11 @@
 Exact copies collapse into one node first. Nodes that agree in a band share a bucket, and a bucket is worked on in
 cells of bounded size that emit a spanning forest, never their pairs. A bucket too large for one cell is cut into
 tiles, each with one common member, so a crowd of copies costs linear work. If that leaves it in several classes,
-members with too many shingles of their own to be like any other are ruled out, which empties a bucket that only
-boilerplate filled, and the rest are compared tile against tile. No candidate is dropped without proof.
+members that cannot be like any of another class are ruled out, and the rest are compared tile against tile.
+
+No candidate is dropped without proof. Call a text's weight in shingles that the other cannot have, divided by its
+remaining weight, its odds. The similarity of two texts is at most ``1 / (1 + odds + odds)``. That empties a bucket
+which only a template filled, and spares the pairs of a cell their verification.
 """
 
 import math
@@ -15,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavegrade.llm.batches import arrow_schema, describe_texts, list_array, lists_of, record_batch, whole_text
@@ -26,7 +29,8 @@ from wavegrade.llm.probminhash import Bags, pack_bands, unpack_bands
 from wavegrade.session import shuffle_partitions
 
 _CELL = ("bucket", "band", "low_tile", "high_tile")
-_SEAT = "bucket long, band int, low_tile long, high_tile long, tile long, node long, label long"
+_MEMBER = ("tile", "node", "label", "tiled_bands")
+_SEAT = "bucket long, band int, low_tile long, high_tile long, tile long, node long, label long, tiled_bands array<int>"
 _LINK = "one long, other long"
 # A text takes one seat of a tile for every so many bytes, begun ones included.
 _SEAT_BYTES = 8192
@@ -61,6 +65,11 @@ class Similarity:
     def registers(self) -> int:
         return self.bands * self.rows_per_band
 
+    @property
+    def most_odds(self) -> float:
+        """What the odds of two linked texts can add up to."""
+        return 1 / (self.threshold - 2 * _ROUNDING) - 1
+
     @property
     def least_agreement(self) -> float:
         deviation = math.sqrt(self.registers * self.threshold * (1 - self.threshold))
@@ -70,22 +79,26 @@ class Similarity:
 def _open_pairs(cells: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, slice, np.ndarray]]:
     """For each cell that has any: its row, its members' places, and its pairs to verify, the most alike first.
 
-    A pair that agrees in several bands belongs to the first of them, so it is verified once.
+    A pair that agrees in several bands belongs to the first of them, so it is verified once. Bands whose bucket is
+    cut into tiles come last, so that a pair which meets in a small bucket too is linked before tiles face each other.
     """
     members, offsets = lists_of(cells["members"])
     labels, tiles = members.field("label").to_numpy(), members.field("tile").to_numpy()
     bands = members.field("signature").flatten().to_numpy().reshape(-1, similarity.bands)
+    tiled, ends = lists_of(members.field("tiled_bands"))
+    turns = np.tile(np.arange(similarity.bands, dtype=np.int32), (len(bands), 1))
+    turns[np.repeat(np.arange(len(bands)), np.diff(ends)), tiled.to_numpy()] += similarity.bands
     band_of, one_tile = cells["band"].to_pylist(), pc.equal(cells["low_tile"], cells["high_tile"]).to_pylist()
     for cell, (start, end) in enumerate(pairwise(offsets.tolist())):
         own = slice(start, end)
         due = (labels[own, None] < labels[own]) & (one_tile[cell] | (tiles[own, None] != tiles[own]))
-        earlier, pairs, found = bands[own, : band_of[cell]], np.argwhere(due), []
-        registers = None
+        is_earlier, pairs, found = turns[own] < turns[own, band_of[cell], None], np.argwhere(due), []
+        values, registers = bands[own], None
         for first in range(0, len(pairs), _PAIRS_AT_ONCE):
             some = pairs[first : first + _PAIRS_AT_ONCE]
-            some = some[(earlier[some[:, 0]] != earlier[some[:, 1]]).all(axis=1)]
+            some = some[~((values[some[:, 0]] == values[some[:, 1]]) & is_earlier[some[:, 0]]).any(axis=1)]
             if len(some):
-                registers = unpack_bands(bands[own], similarity.rows_per_band) if registers is None else registers
+                registers = unpack_bands(values, similarity.rows_per_band) if registers is None else registers
                 agreement = (registers[some[:, 0]] == registers[some[:, 1]]).sum(axis=1)
                 found.append(np.column_stack((some, agreement))[agreement >= similarity.least_agreement])
         if found and len(alike := np.concatenate(found)):
@@ -103,7 +116,7 @@ def _screen(cells: DataFrame, similarity: Similarity) -> DataFrame:
                 rows = np.repeat([cell for cell, _ in needed], [len(places) for _, places in needed])
                 members = batch["members"].flatten().take(np.concatenate([places for _, places in needed]))
                 columns = [batch[name].take(rows) for name in _CELL]
-                yield record_batch([*columns, *(members.field(name) for name in ("tile", "node", "label"))], schema)
+                yield record_batch([*columns, *(members.field(name) for name in _MEMBER)], schema)
 
     return cells.mapInArrow(screen, _SEAT)
 
@@ -118,6 +131,8 @@ def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
             texts, labels = members.field("text"), members.field("label").to_numpy()
             for _, own, pairs in _open_pairs(batch, similarity):
                 bags, classes = Bags.of(texts[own], similarity.shingle_words), labels[own].tolist()
+                if len(pairs) > len(classes):
+                    pairs = pairs[bags.odds_of_own(labels[own])[pairs].sum(axis=1) <= similarity.most_odds]
                 for first, second in pairs.tolist():
                     one, other = classes[first], classes[second]
                     if one != other and bags.similarity(first, second) >= similarity.threshold - _ROUNDING:
@@ -131,7 +146,7 @@ def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     texts = likely_among(documents.select(*identity(), whole_text().alias("text")), nodes, "order_id")
-    return texts.dropDuplicates(IDENTITY).join(nodes, list(IDENTITY)).select("node", "signature", "text")
+    return texts.dropDuplicates(IDENTITY).join(nodes, list(IDENTITY))
 
 
 def _links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,7 +154,7 @@ def _links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, similarity:
 
     def cells(seated: DataFrame, *columns: str) -> DataFrame:
         spread = seated.repartition(shuffle_partitions(seated.sparkSession), *_CELL)
-        members = F.collect_list(F.struct("tile", "node", "label", "signature", *columns))
+        members = F.collect_list(F.struct(*_MEMBER, "signature", *columns))
         return spread.groupBy(*_CELL).agg(members.alias("members"))
 
     signatures = likely_among(nodes.select("node", "signature"), seats, "node")
@@ -148,19 +163,29 @@ def _links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, similarity:
     return stored(_verify(cells(needed.join(readable, "node"), "text"), similarity), "links")
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that are like none of the other ``texts``: a similarity is at most the weight that is shared."""
+def _odds_of_own(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``Bags.odds_of_own`` for any number of labelled ``texts``; one that shares nothing has no row."""
 
     def describe(chunk: pa.Array) -> list[pa.Array]:
         bags = Bags.of(chunk, similarity.shingle_words)
         totals = np.repeat(np.add.reduceat(bags.weights, bags.offsets[:-1]), np.diff(bags.offsets))
         return [list_array(values, bags.offsets) for values in (bags.elements.view(np.int64), bags.weights / totals)]
 
-    bags = describe_texts(texts, lambda: describe, "shingle array<long>, share array<double>", ["node"])
-    shingles = bags.select("node", F.inline(F.arrays_zip("shingle", "share"))).groupBy("shingle")
-    counted = shingles.agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("share").alias("share"))
-    own = counted.where(F.col("texts") == 1).groupBy("node").agg(F.sum("share").alias("own"))
-    return own.where(F.col("own") > 1 - similarity.threshold + _ROUNDING).select("node")
+    bags = describe_texts(texts, lambda: describe, "shingle array<long>, share array<double>", ["node", "label"])
+    shingles = stored(bags, "bags").select("node", "label", F.inline(F.arrays_zip("shingle", "share")))
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("in_several_classes"))
+    shared = stored(spread.where("in_several_classes").select("shingle"), "shared-shingles")
+    odds = shingles.join(shared, "shingle", "left_semi").groupBy("node").agg((1 / F.sum("share") - 1).alias("odds"))
+    return stored(odds, "odds")
+
+
+def _linkable(members: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those labelled ``members`` whose odds leave room for the least odds in their bucket."""
+    labelled = stored(nodes.join(members.select("node", "label").distinct(), "node"), "nodes")
+    with_odds = members.join(_odds_of_own(_with_texts(labelled, documents), similarity), "node")
+    least = stored(with_odds.groupBy("bucket").agg(F.min("odds").alias("least_odds")), "least-odds")
+    within_reach = with_odds.join(least, "bucket").where(F.col("odds") + F.col("least_odds") <= similarity.most_odds)
+    return within_reach.select(*members.columns)
 
 
 def _tiles(seats: Column, similarity: Similarity) -> Column:
@@ -172,21 +197,25 @@ def _tile(tiles: Column) -> Column:
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each bucket that has several, with its number of ``tiles`` and their common member."""
+    """The members of each bucket that has several, with its number of ``tiles`` and their common member.
+
+    ``tiled_bands`` are all those of a member in which its bucket has several tiles.
+    """
     banded = nodes.select("node", "seats", F.posexplode("signature").alias("band", "value"))
     keyed = banded.select("node", "seats", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = keyed.groupBy("bucket").agg(
         F.count("*").alias("size"), _tiles(F.sum("seats"), similarity).alias("tiles"), F.min("node").alias("pivot")
     )
     buckets = stored(sizes.where(F.col("size") > 1).drop("size"), "buckets")
-    return likely_among(keyed, buckets, "bucket").join(buckets, "bucket")
+    tiled_bands = F.collect_list(F.when(F.col("tiles") > 1, F.col("band"))).over(Window.partitionBy("node"))
+    return likely_among(keyed, buckets, "bucket").join(buckets, "bucket").withColumn("tiled_bands", tiled_bands)
 
 
 def _seats_within_tiles(members: DataFrame) -> DataFrame:
     tiles = F.col("tiles")
     taken = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(_tile(tiles)))
     tile = F.col("tile")
-    return members.select("bucket", "band", "node", F.explode(taken).alias("tile")).select(
+    return members.select("bucket", "band", "node", "tiled_bands", F.explode(taken).alias("tile")).select(
         "*", tile.alias("low_tile"), tile.alias("high_tile"), F.col("node").alias("label")
     )
 
@@ -210,7 +239,7 @@ def _seats_across_tiles(labelled: DataFrame, divided: DataFrame) -> DataFrame:
     main, other, in_main = F.col("main_tiles"), F.col("other_tiles"), F.col("label") == F.col("main_label")
     facing = F.sequence(F.lit(0), F.when(in_main, other).otherwise(other + main) - 1)
     seated = labelled.join(divided, "bucket").select(
-        *("bucket", "band", "node", "label"),
+        *("bucket", "band", "node", "label", "tiled_bands"),
         F.when(in_main, other + _tile(main)).otherwise(_tile(other)).alias("tile"),
         F.explode(facing).alias("facing"),
     )
@@ -229,10 +258,8 @@ def _roots(members: DataFrame, nodes: DataFrame, documents: DataFrame, similarit
     # With a single tile outside the largest class, the work is linear as it is.
     wide = divided.where(F.col("other_tiles") > 1).select("bucket")
     if not wide.isEmpty():
-        in_wide = labelled.join(wide, "bucket", "left_semi")
-        loners = _loners(_with_texts(stored(nodes.join(in_wide, "node", "left_semi"), "nodes"), documents), similarity)
-        remaining = labelled.join(wide, "bucket", "left_anti").unionByName(in_wide.join(loners, "node", "left_anti"))
-        labelled = stored(remaining, "bucket-members")
+        linkable = _linkable(labelled.join(wide, "bucket", "left_semi"), nodes, documents, similarity)
+        labelled = stored(labelled.join(wide, "bucket", "left_anti").unionByName(linkable), "bucket-members")
         divided = _divided_buckets(labelled, similarity)
     if divided.isEmpty():
         return roots
@@ -269,8 +296,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     occur, reaches the threshold. A class is a connected component of those links, and its first document is kept.
 
     Texts without words, null being empty, match only the same text. Rows with the same id and text are one
-    document. A null id comes last, and different texts under one id are ordered by their hashes. Other columns are
-    ignored, and an empty table gives no rows.
+    document. A null id comes last, and different texts under one id are ordered by their hashes. Texts of any
+    length are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     signed, rooted = _classes(documents, similarity)
     heads = stored(rooted.groupBy("root").agg(F.min("first").alias("head")), "class-heads")

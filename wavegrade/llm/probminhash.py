@@ -59,6 +59,15 @@ class Bags:
         y_up_to = self.weights[other].sum() - y.sum() + np.cumsum(y)
         return float((1 / (x_after / x + y_up_to / y)).sum())
 
+    def odds_of_own(self, classes: np.ndarray) -> np.ndarray:
+        """For each text, its weight in shingles that no text of another class has, divided by its other weight."""
+        _, shingle = np.unique(self.elements, return_inverse=True)
+        of_element, of_some_holder = np.repeat(classes, np.diff(self.offsets)), np.empty(len(shingle), classes.dtype)
+        of_some_holder[shingle] = of_element
+        is_shared = np.bincount(shingle, of_element != of_some_holder[shingle])[shingle] > 0
+        shared, own = (np.add.reduceat(self.weights * side, self.offsets[:-1]) for side in (is_shared, ~is_shared))
+        return np.divide(own, shared, out=np.full(len(own), np.inf), where=shared > 0)
+
     def signatures(self, registers: int) -> np.ndarray:
         """For each text and register, a hash of the shingle that arrives there first.
 
