@@ -26,6 +26,7 @@ def test_generate_check_process_and_chart(wavegrade):
     assert "appended 6000 samples" in wavegrade("generate", "--start", "2025-03-11 08:00:00", "--seed", 1)
     assert "metrics_rows=12, anomaly_rows=12" in wavegrade("run", "--start", "2025-03-12", "--seed", 2, "--id", "next")
     assert "has 12000 rows" in wavegrade("check", "--table", schemas.SAMPLES_TABLE, "--min-rows", 12000)
+    assert "metrics_rows=0" in wavegrade("process", "--only-new")
     assert "metrics_rows=6" in wavegrade("process", "--latest")
     assert "metrics_rows=60" in wavegrade("process", "--until", "2025-03-12", "--window-ms", 100)
     assert "has 66 rows" in wavegrade("check", "--table", schemas.METRICS_TABLE)

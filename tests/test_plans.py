@@ -5,7 +5,21 @@ from datetime import date, timedelta
 import pytest
 from pyspark import TaskContext
 
-from tests.builders import DAY, NAN, T0, at, capture, delivered, delivery_of, files_of, frame, rows_of, sample, window
+from tests.builders import (
+    DAY,
+    NAN,
+    T0,
+    at,
+    capture,
+    delivered,
+    delivery_of,
+    destroy,
+    files_of,
+    frame,
+    rows_of,
+    sample,
+    window,
+)
 from tests.comparison import assert_same_rows, assert_same_table
 from wavegrade import schemas
 from wavegrade.errors import EmptyInputError, TooFewRowsError
@@ -17,7 +31,7 @@ from wavegrade.plans.audits import audit, reconcile
 from wavegrade.plans.intake import append_samples
 from wavegrade.plans.publishing import process
 from wavegrade.plans.runs import Run
-from wavegrade.plans.updates import apply_corrections, backfill, merge_late_samples, process_range
+from wavegrade.plans.updates import apply_corrections, backfill, catch_up, merge_late_samples, process_range
 from wavegrade.settings import Grading, TimeRange
 from wavegrade.sources.dataset import Dataset
 
@@ -225,3 +239,23 @@ def test_an_audit_finds_and_repairs_what_changed_behind_the_results(spark, any_s
     store.anomalies.replace(store.anomalies.scan().limit(1))
     assert reconcile(store).isEmpty()
     _assert_as_if_regraded(store)
+
+
+def test_catching_up_reads_only_where_samples_are_new_and_equals_a_full_regrading(spark, any_store):
+    store, old_day = any_store, window("noisy", at(-DAY))
+    append_samples(store, frame(spark, old_day + window("noisy") + window("noisy", at(1))))
+    assert catch_up(store, detected_at=FIRST_RUN) == (3, 3)
+    destroy(path for path in files_of(store.samples) if "2025-03-04" in str(path))
+    append_samples(store, frame(spark, [sample(at(0.5), 3.4), sample(at(DAY))]))
+    apply_corrections(store, delivery_of(spark, window("normal", at(1))), grading=None)
+    assert [catch_up(store, detected_at=SECOND_RUN) for _ in range(2)] == [(3, 2), (0, 0)]
+    samples = store.samples.read_between(TimeRange(T0)).union(frame(spark, old_day))
+    assert_same_rows(store.metrics.read(), window_metrics(samples))
+    assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,), (SECOND_RUN,), (SECOND_RUN,)]
+
+
+def test_results_that_cover_less_or_follow_other_limits_are_caught_up_as_a_whole(spark, store):
+    append_samples(store, frame(spark, window("noisy") + window("noisy", at(1))))
+    assert Run.new(store).of_stored_samples()[2:] == (2, 2) and catch_up(store) == (0, 0)
+    assert process(store, latest=2) == (1, 1) and catch_up(store) == (2, 2)
+    assert catch_up(store, Grading(min_snr_db=5)) == (2, 0)

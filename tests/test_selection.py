@@ -1,6 +1,7 @@
 """The newest rows of a table: the same as a full sort gives, without bringing them into one task."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def _rows_per_task(rows) -> list[int]:
 def test_every_cut_equals_that_of_a_full_sort(spark, monkeypatch, rows_for_one_task):
     monkeypatch.setattr(ordering, "_ROWS_FOR_ONE_TASK", rows_for_one_task)
     draw = random.Random(2)
-    times = [at(2 * DAY)] * 4 + [at(1.5), at(1.5), at(1)] * 6 + [T0, at(-60 * 365 * DAY - 0.5), None] * 4
+    times = [datetime.max] * 4 + [at(1.5), at(1.5), at(1)] * 6 + [T0, at(-60 * 365 * DAY - 0.5), None] * 4
     rows = [sample(time, draw.choice([1.0, 2.0, NAN]), device_id=draw.choice(["a", "B", "é"])) for time in times]
     samples = frame(spark, rows).withColumn("position", F.lit(0))
     for limit in (0, 1, 4, 5, 17, 22, 28, 30, 32, 99):

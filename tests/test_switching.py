@@ -93,13 +93,14 @@ def test_a_job_that_fails_in_any_of_its_writes_has_changed_nothing(spark, publis
 
 
 def test_readers_and_the_alert_get_the_old_results_until_both_new_tables_are_complete(spark, published):
-    store, seen = SignalStore(spark, published.location, "watched").create(), {}
+    SignalStore(spark, published.location, "watched").create()
+    store, dashboard, seen = published, spark.newSession(), {}
 
     def read(step: str) -> None:
         reader = SignalStore(spark, store.location)
         results = reader.metrics, reader.anomalies
         counts = [table.read().count() for table in results]
-        assert counts == [spark.table(f"watched.{table.name}").count() for table in results]
+        assert counts == [dashboard.table(f"watched.{table.name}").count() for table in results]
         seen[step] = (*counts, evaluate_low_snr_alert(reader.metrics.read()).is_firing)
 
     Run(store, "healthy", latest=2, after_step=read).of_delivery(delivery_of(spark, window("normal", at(2 * DAY))))
@@ -110,7 +111,7 @@ def test_sql_readers_keep_both_old_tables_if_the_catalog_is_lost_before_its_swit
     store, sql = SignalStore(spark, published.location, "cut_off").create(), spark.sql
 
     def fail_to_switch(statement):
-        if "SET LOCATION" in statement:
+        if "ALTER VIEW" in statement:
             raise InterruptedError(statement)
         return sql(statement)
 
@@ -241,3 +242,12 @@ def test_files_that_another_process_wrote_are_listed_but_never_removed(spark, pu
     assert set(local_path(published.location).rglob("*")) == on_disk
     assert {path for location in listed for path in data_files(location)} == retired
     assert not files.remove_if_own(spark, published.location)
+
+
+def test_the_catalog_forgets_retired_parts_only_when_they_are_freed(spark, published):
+    store = SignalStore(spark, published.location, "tidied").create()
+    process(store, frame(spark, window("clipping")))
+    partitions = f"SHOW PARTITIONS tidied_files.{store.metrics.name}"
+    assert spark.sql(partitions).count() == 3
+    store.free_storage(NOW)
+    assert spark.sql(partitions).count() == spark.table(f"tidied.{store.metrics.name}").count() == 1

@@ -124,14 +124,18 @@ def process(spark: SparkSession, args: Arguments) -> None:
     """Grade the stored samples, or only the newest, and replace both result tables, or only a range of them."""
     store, during = _store(spark, args), TimeRange(args.since, args.until)
     if during != ALL_TIME:
+        if args.only_new:
+            raise SystemExit("--only-new cannot be combined with a range")
         print(updates.process_range(store, during, latest=args.latest, grading=_grading(args)))
+    elif args.only_new:
+        print(updates.catch_up(store, _grading(args)))
     else:
         print(publishing.process(store, latest=args.latest, grading=_grading(args)))
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Append a delivery or a test batch, check, grade, publish and check again; the same --id resumes."""
-    job = Run(_store(spark, args), **_run_settings(args))
+    job = Run(_store(spark, args), only_new=args.only_new, **_run_settings(args))
     if args.delivery:
         print(job.of_delivery(spark.read.parquet(args.delivery)))
     else:
@@ -245,7 +249,7 @@ def _id_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _run_options(parser: argparse.ArgumentParser) -> None:
-    for add_options in (_id_option, _grading_options, _latest_option, _batch_options):
+    for add_options in (_id_option, _grading_options, _batch_options):
         add_options(parser)
     parser.add_argument("--retries", type=int, default=Run.retries, help="further attempts at a step that fails")
     parser.add_argument("--retry-delay", type=float, default=Run.retry_delay.total_seconds(), metavar="SECONDS")
@@ -276,6 +280,12 @@ def _grading_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--own-rails", action="store_true", help="take the upper rail from each sample's resolution")
 
 
+def _scope_options(parser: argparse.ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
+    _latest_option(either)
+    either.add_argument("--only-new", action="store_true", help="grade only the windows with samples not yet graded")
+
+
 def _latest_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--latest",
@@ -326,9 +336,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--table", required=True, choices=[schemas.SAMPLES_TABLE, schemas.METRICS_TABLE, schemas.ANOMALIES_TABLE])
     option("--min-rows", type=int, default=1)
 
-    command(process, _store_options, _grading_options, _latest_option, _range_options)
+    command(process, _store_options, _grading_options, _scope_options, _range_options)
+
+    option = command(run, _store_options, _run_options, _scope_options)
+    option("--delivery", help="a Parquet table of samples; else a test batch is generated")
 
-    command(run, _store_options, _run_options)("--delivery", help="a Parquet table; else a test batch is generated")
     command(merge, _store_options, _id_option, _grading_options, _output_option)("source", help="a Parquet table")
     command(correct, _store_options, _id_option, _grading_options, _output_option)("source", help="a Parquet table")
     command(reconcile, _store_options, _grading_options, _output_option)("--dry-run", action="store_true")
@@ -355,7 +367,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--files-per-batch", type=int)
     option("--live-series", type=int, default=2048, metavar="COUNT", help="the fleet that a new store is laid out for")
 
-    option = command(database, _run_options, _database_input_options)
+    option = command(database, _run_options, _latest_option, _database_input_options)
     option("url", help=f"a JDBC address; the password is read from {PASSWORD_VARIABLE}")
     option("--option", action="append", default=[], metavar="KEY=VALUE", help="for the JDBC source, such as user=...")
     option("--connections", type=int, default=8)

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavegrade.functions.clock import DAY, EPOCH, MICROSECOND, SECOND, day_of, period_start, to_micros
+from wavegrade.functions.clock import DAY, SECOND, day_of, from_micros, micros, period_start, to_micros
 from wavegrade.functions.draws import uniform
-from wavegrade.functions.numeric import is_finite
+from wavegrade.functions.numeric import floor_to, is_finite
 from wavegrade.operators.ordering import first_rows, top_per_group
 from wavegrade.schemas import DELIVERY, SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
 from wavegrade.session import cached
-from wavegrade.settings import ALL_TIME, TimeRange
 
 # Six channels with a thousand samples each make up one batch of the standard test rig.
 LATEST_BATCH_ROWS = 6000
@@ -20,24 +19,23 @@ def _newest_first(*fixed: str) -> list[Column]:
     return [F.desc("event_time"), *(F.asc(name) for name in SAMPLES.names if name not in ("event_time", *fixed))]
 
 
-def _boundary(samples: DataFrame, limit: int) -> tuple[TimeRange | None, int, int]:
+def _boundary(samples: DataFrame, limit: int) -> tuple[Column | None, int, int]:
     """The second that holds the last of the ``limit`` newest rows, how many of its rows are among them, and its rows.
 
     If the rows with a time are too few, those without take the second's place, as ``None``. Only the time column is
     read, once, and no more counts are collected than there are days, and seconds in one day.
     """
-    with cached(samples.groupBy(period_start("event_time", SECOND).alias("second")).count()) as per_second:
-        period = ALL_TIME
+    with cached(samples.groupBy(period_start("event_time", SECOND).alias("second")).count()) as seconds:
         for length in (DAY, SECOND):
-            counts = per_second.where(period.contains("second")).groupBy(to_micros(period_start("second", length)))
-            for start, row_count in sorted(counts.sum("count").collect(), reverse=True):
+            periods = seconds.withColumn("start", floor_to(to_micros("second"), micros(length)))
+            for start, row_count in sorted(periods.groupBy("start").sum("count").collect(), reverse=True):
                 if row_count >= limit:
-                    period = TimeRange(EPOCH + start * MICROSECOND, EPOCH + start * MICROSECOND + length)
+                    seconds = periods.where(F.col("start") == start)
                     break
                 limit -= row_count
             else:
                 return None, limit, samples.where(F.col("event_time").isNull()).count()
-    return period, limit, row_count
+    return from_micros(F.lit(start)), limit, row_count
 
 
 def latest_samples(samples: DataFrame, limit: int = LATEST_BATCH_ROWS) -> DataFrame:
@@ -49,11 +47,11 @@ def latest_samples(samples: DataFrame, limit: int = LATEST_BATCH_ROWS) -> DataFr
     """
     if limit < 0:
         raise ValueError(f"cannot select {limit} rows")
-    second, wanted, tied_rows = _boundary(samples, limit)
+    time, (second, wanted, tied_rows) = F.col("event_time"), _boundary(samples, limit)
     if second is None:
-        is_newer, is_tied = F.col("event_time").isNotNull(), F.col("event_time").isNull()
+        is_newer, is_tied = time.isNotNull(), time.isNull()
     else:
-        is_newer, is_tied = TimeRange(second.end).contains("event_time"), second.contains("event_time")
+        is_newer, is_tied = time >= second + SECOND, (time >= second) & (time < second + SECOND)
     if wanted >= tied_rows:
         return samples.where(is_newer | is_tied)
     return samples.where(is_newer).unionByName(first_rows(samples.where(is_tied), _newest_first(), wanted, tied_rows))

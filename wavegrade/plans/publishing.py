@@ -57,10 +57,27 @@ def write_anomalies(store: SignalStore, metrics: DataFrame, detected_at: datetim
     return store.anomalies.prepare(anomaly_records(current, detected_at, keep=["window_start"]), store.retained)
 
 
-def switch_results(store: SignalStore, metrics: Replacement, anomalies: Replacement) -> Published:
-    """Show both new tables to readers in the same instant."""
+def note_graded(store: SignalStore, grading: Grading | None) -> None:
+    """Note that the results now describe all stored samples by ``grading``, or with ``None`` that they may not."""
+    with store.change():
+        # More samples may yet join the version being drafted, so only the one before it is vouched for.
+        note = grading and {"grading": repr(grading), "version": store.versions.current().number - 1}
+        store.versions.amend(settings={"graded": note})
+
+
+def graded_through(store: SignalStore, grading: Grading) -> int | None:
+    """The last version of the store whose samples the results are known to describe by ``grading``."""
+    note = store.versions.current().settings.get("graded")
+    return note["version"] if note and note["grading"] == repr(grading) else None
+
+
+def switch_results(
+    store: SignalStore, metrics: Replacement, anomalies: Replacement, all_graded_by: Grading | None
+) -> Published:
+    """Show both new tables to readers in the same instant, and note whether they cover all stored samples."""
     with store.change():
         published = Published(store.metrics.switch(metrics), store.anomalies.switch(anomalies))
+        note_graded(store, all_graded_by)
     log.info("published %d windows and %d anomalies in %s", *published, store.location)
     return published
 
@@ -71,6 +88,7 @@ def publish_metrics(
     """Replace the metrics table alone. Returns the rows written."""
     with store.change():
         row_count = store.metrics.switch(write_metrics(store, samples, grading, latest))
+        note_graded(store, None)
     log.info("published %d windows in %s", row_count, store.location)
     return row_count
 
@@ -79,6 +97,7 @@ def publish_anomalies(store: SignalStore, metrics: DataFrame, detected_at: datet
     """Replace the anomaly table alone. Returns the rows written."""
     with store.change():
         row_count = store.anomalies.switch(write_anomalies(store, metrics, detected_at))
+        note_graded(store, None)
     log.info("published %d anomalies in %s", row_count, store.location)
     return row_count
 
@@ -99,7 +118,7 @@ def process(
     with store.change():
         metrics = write_metrics(store, stored_samples(store, latest) if samples is None else samples, grading, latest)
         anomalies = write_anomalies(store, store.metrics.scan_parts(metrics.new), detected_at or now())
-        return switch_results(store, metrics, anomalies)
+        return switch_results(store, metrics, anomalies, grading if samples is None and latest is None else None)
 
 
 def process_database(

@@ -14,6 +14,7 @@ from wavegrade.operators.gates import require_min_rows
 from wavegrade.plans.intake import Intake, append_generated, new_delivery_id, take_in
 from wavegrade.plans.publishing import Published, stored_samples, switch_results, write_anomalies, write_metrics
 from wavegrade.plans.steps import Resumable, RunSummary
+from wavegrade.plans.updates import catch_up
 from wavegrade.settings import DEFAULT_GRADING, Grading
 from wavegrade.sources import files
 from wavegrade.sources.store import SignalStore
@@ -27,15 +28,20 @@ log = logging.getLogger(__name__)
 class Run(Resumable):
     """One run on ``store``, whose finished steps are noted in the store under ``run_id``.
 
-    Starting it again with the same id skips those steps. It grades all stored samples, or the ``latest`` so many.
-    It holds the store's lock from its first step to its last, so a second writer is refused before it changes
-    anything, and readers get the earlier results until both new tables are complete.
+    Starting it again with the same id skips those steps. It grades all stored samples, or the ``latest`` so many,
+    or with ``only_new`` does as ``catch_up``. It holds the store's lock from its first step to its last, so a second
+    writer is refused before it changes anything, and readers get the earlier results until both tables are complete.
     """
 
     store: SignalStore
     run_id: str
     grading: Grading = DEFAULT_GRADING
     latest: int | None = None
+    only_new: bool = False
+
+    def __post_init__(self) -> None:
+        if self.only_new and self.latest is not None:
+            raise ValueError("a run grades either the latest samples or the new ones")
 
     @classmethod
     def new(cls, store: SignalStore, **options: Any) -> "Run":
@@ -83,6 +89,8 @@ class Run(Resumable):
     def _publish(self, detected_at: datetime) -> Published:
         """A table that an earlier attempt finished writing is used, unless someone has changed the store since."""
         store, version = self.store, self.store.versions.current().number
+        if self.only_new:
+            return self.step("publish", lambda: catch_up(store, self.grading, detected_at))
 
         def grade() -> Replacement:
             return write_metrics(store, stored_samples(store, self.latest), self.grading, self.latest)
@@ -92,4 +100,5 @@ class Run(Resumable):
 
         metrics = Replacement(*self.step("write_metrics", grade, version))
         anomalies = Replacement(*self.step("write_anomalies", explain, version))
-        return self.step("publish", lambda: switch_results(store, metrics, anomalies))
+        all_graded_by = self.grading if self.latest is None else None
+        return self.step("publish", lambda: switch_results(store, metrics, anomalies, all_graded_by))

@@ -17,13 +17,13 @@ from wavegrade.operators.selection import latest_versions
 from wavegrade.operators.validation import valid_rows
 from wavegrade.plans.intake import new_delivery_id, quarantine, take_in, without_expired
 from wavegrade.plans.ledger import CORRECTED, note_removal
-from wavegrade.plans.publishing import Published, graded
+from wavegrade.plans.publishing import Published, graded, graded_through, note_graded, process
 from wavegrade.schemas import DELIVERY_ID, METRICS, SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
 from wavegrade.session import materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.store import SignalStore
 from wavegrade.sources.table import Table
-from wavegrade.sources.versions import WRITE_ID
+from wavegrade.sources.versions import WRITE_ID, version_of
 
 
 def fold_into(metrics: Table, arrived: DataFrame, change_id: str, grading: Grading = DEFAULT_GRADING) -> list[str]:
@@ -133,14 +133,40 @@ def _replace_range(
     return Published(metrics.count(), anomalous_windows(metrics).count())
 
 
-def regrade_windows(store: SignalStore, windows: DataFrame, grading: Grading, detected_at: datetime) -> None:
-    """Grade ``windows`` anew from the stored samples, of which only their folders and times are read."""
+def regrade_windows_of(store: SignalStore, samples: DataFrame, grading: Grading, detected_at: datetime) -> DataFrame:
+    """Grade the windows of ``samples`` anew from the stored ones, and return their metrics.
+
+    Of the stored samples, only the folders and times of those windows are read.
+    """
     first, last = F.col("window_start"), F.col("window_start") + (grading.window - MICROSECOND)
     instants = F.explode(F.array_append(F.sequence(first, last, F.lit(HOUR)), last)).alias("event_time")
     with store.change():
+        windows = in_windows(samples, grading.window).where(store.retained.contains("window_start"))
+        windows = materialize(windows.select(*WINDOW_KEY).distinct())
         nearby = store.samples.scan_near(windows.select(*SERIES, instants), reach=grading.window)
         regraded = window_metrics(nearby, grading).join(broadcast_if_small(windows), list(WINDOW_KEY), "left_semi")
+        regraded = materialize(regraded)
         refresh_anomalies(store, replace_windows(store.metrics, windows, regraded), detected_at)
+    return regraded
+
+
+def catch_up(store: SignalStore, grading: Grading = DEFAULT_GRADING, detected_at: datetime | None = None) -> Published:
+    """Bring the results up to date, at the cost of the samples stored since they last were. Returns what was graded.
+
+    The metrics come out as a full regrading gives them, except that windows without new samples keep what a backfill
+    gave them, and anomalies that still hold keep their time. Folders that were compacted meanwhile count as new.
+    Results that never covered all samples by this ``grading`` are replaced as a whole.
+    """
+    with store.change():
+        version = graded_through(store, grading)
+        if version is None:
+            return process(store, grading=grading, detected_at=detected_at)
+        new = [part for part in store.samples.parts() if version_of(part) > version]
+        if not new:
+            return Published(0, 0)
+        regraded = regrade_windows_of(store, store.samples.scan_parts(new), grading, detected_at or now())
+        note_graded(store, grading)
+    return Published(regraded.count(), anomalous_windows(regraded).count())
 
 
 def _displace(store: SignalStore, winners: DataFrame, delivery_id: str) -> DataFrame:
@@ -182,8 +208,7 @@ def apply_corrections(
         table.append(winners, delivery_id)
         merged = table.scan_parts(sorted(set(table.parts()).difference(earlier_parts)))
         if grading:
-            windows = in_windows(winners, grading.window).where(store.retained.contains("window_start"))
-            regrade_windows(store, materialize(windows.select(*WINDOW_KEY).distinct()), grading, detected_at or now())
+            regrade_windows_of(store, winners, grading, detected_at or now())
     return merged.join(displaced, list(SAMPLE_KEY), "left").select(
         *SAMPLES.names,
         F.coalesce("count", F.lit(0)).alias("replaced_rows"),

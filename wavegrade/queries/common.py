@@ -47,9 +47,9 @@ def loaded_store(
     return store
 
 
-def published_store(spark: SparkSession, folder: str) -> SignalStore:
-    """An updatable store of the folder's samples with their results, which are empty if there is nothing to grade."""
-    store = loaded_store(spark, folder, layout=Layout(updatable=True))
+def published_store(spark: SparkSession, folder: str, layout: Layout = Layout(updatable=True)) -> SignalStore:
+    """A store of the folder's samples with their results, which are empty if there is nothing to grade."""
+    store = loaded_store(spark, folder, layout=layout)
     with suppress(EmptyInputError):
         process(store, detected_at=RUN_TIME)
     return store

@@ -17,7 +17,7 @@ from wavegrade.plans import intake, publishing, relayout, retention, updates
 from wavegrade.plans.runs import Run
 from wavegrade.queries.common import LIVE_LAYOUT, RUN_TIME, SEED, loaded_store, new_store, published_store, samples_in
 from wavegrade.schemas import SAMPLE_KEY, SERIES, WINDOW_KEY
-from wavegrade.settings import Grading
+from wavegrade.settings import Grading, TimeRange
 from wavegrade.sources.dataset import Dataset
 from wavegrade.sources.store import Layout, SignalStore
 
@@ -64,6 +64,12 @@ def process_latest_batch(spark: SparkSession, folder: str, limit: int = LATEST_B
     return store.metrics.read()
 
 
+def process_latest_fleet_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """``process_latest_batch`` for the whole fleet: as many samples as one full capture of each registered channel."""
+    channels = Dataset(spark, folder).register().groupBy(*SERIES).agg(F.max("samples_per_batch").alias("samples"))
+    return process_latest_batch(spark, folder, channels.agg(F.sum("samples")).first()[0] or LATEST_BATCH_ROWS)
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The rows written to each result table, as the writes themselves counted them."""
     written = publishing.process(new_store(spark), samples_in(spark, folder), detected_at=RUN_TIME)
@@ -101,6 +107,27 @@ def backfill_days(
     return by_day.agg(F.count("*").alias("window_count"), F.sum("samples_count").alias("samples_count"))
 
 
+def regrade_time_range(
+    spark: SparkSession,
+    folder: str,
+    during: TimeRange = TimeRange(datetime(2025, 3, 5, 9, 30), datetime(2025, 3, 6, 16, 15)),
+    min_snr_db: float = 7.5,
+) -> DataFrame:
+    """The windows per hour and label of an hourly store, after a stretch of time is regraded with another limit."""
+    store = published_store(spark, folder, Layout(updatable=True, hours=1))
+    with suppress(EmptyInputError):
+        updates.process_range(store, during, grading=Grading(min_snr_db=min_snr_db), detected_at=RUN_TIME)
+    by_hour = store.metrics.read().groupBy(period_start("window_start", HOUR).alias("hour_start"), "quality_label")
+    return by_hour.agg(F.count("*").alias("window_count"), F.sum("samples_count").alias("samples_count"))
+
+
+def catch_up_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table after a run takes in the next delivery and grades only the windows that have new samples."""
+    store = published_store(spark, folder)
+    Run.new(store, only_new=True).of_delivery(Dataset(spark, folder).delivery(), RUN_TIME)
+    return store.metrics.read()
+
+
 def upsert_corrected_samples(spark: SparkSession, folder: str, layout: Layout = LIVE_LAYOUT) -> DataFrame:
     """Each sample that the next delivery inserts or corrects, as stored afterwards, with the rows it displaced."""
     store = loaded_store(spark, folder, layout=layout)

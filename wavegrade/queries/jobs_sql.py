@@ -1,6 +1,15 @@
 """What the job queries return, in SQL."""
 
-from wavegrade.queries.common_sql import ANOMALIES, LATEST_BATCH, RUN_TIME, STORED_AND_VALID, VALID, WINDOWS, WINDOWS_OF
+from wavegrade.queries.common_sql import (
+    ANOMALIES,
+    LATEST_BATCH,
+    NEWEST_FIRST,
+    RUN_TIME,
+    STORED_AND_VALID,
+    VALID,
+    WINDOWS,
+    WINDOWS_OF,
+)
 
 CREATE_TABLES = """
 WITH tables(table_name, table_rows, columns) AS (VALUES
@@ -30,6 +39,13 @@ PUBLISH_ANOMALIES = f"SELECT {RUN_TIME} AS detected_at, * EXCLUDE (window_start)
 
 PROCESS_LATEST_BATCH = f"SELECT * FROM {WINDOWS_OF.format(LATEST_BATCH)}"
 
+PROCESS_LATEST_FLEET_BATCH = f"""
+WITH batch AS (
+    SELECT * FROM raw_adc_samples QUALIFY row_number() OVER (ORDER BY {NEWEST_FIRST}) <= (
+        SELECT coalesce(sum(samples_per_batch), 6000)
+        FROM (SELECT DISTINCT device_id, channel_id, samples_per_batch FROM adc_channels)))
+SELECT * FROM {WINDOWS_OF.format("batch")}"""
+
 RUN_SUMMARY = f"""
 SELECT 'signal_window_metrics' AS table_name, count(*) AS rows_written FROM {WINDOWS}
 UNION ALL SELECT 'signal_anomalies', count(*) FROM {ANOMALIES}"""
@@ -57,6 +73,16 @@ SELECT window_start::DATE AS window_date,
     count(*) AS window_count, sum(samples_count)::BIGINT AS samples_count
 FROM {WINDOWS} GROUP BY 1, 2"""
 
+REGRADE_TIME_RANGE = f"""
+SELECT date_trunc('hour', window_start) AS hour_start,
+    CASE WHEN window_start < '2025-03-05 09:30:00' OR window_start >= '2025-03-06 16:15:00' THEN quality_label
+         WHEN clipping_count > 0 THEN 'clipping' WHEN snr_db < 7.5 THEN 'noisy'
+         WHEN peak_to_peak < 0.1 THEN 'signal_loss' ELSE 'normal' END AS quality_label,
+    count(*) AS window_count, sum(samples_count)::BIGINT AS samples_count
+FROM {WINDOWS} GROUP BY 1, 2"""
+
+CATCH_UP_RESULTS = f"SELECT * FROM {WINDOWS_OF.format(STORED_AND_VALID)}"
+
 UPSERT_CORRECTED_SAMPLES = f"""
 WITH winners AS (
     SELECT * FROM {VALID}

@@ -1,11 +1,11 @@
 """A store's tables as views in the session's catalog, for dashboards and anyone else who speaks SQL.
 
-A second database, ``<name>_files``, has each table's parts as partitions, and the note of one version as the table
-``published``. Every view shows just the parts that this note lists, so pointing it at the next note switches all views
-with one statement. All of these tables are external: dropping a partition removes no file.
+A second database, ``<name>_files``, has each table's parts as partitions, and the note of one version as the view
+``published``. Every table's view shows just the parts that this note lists, so one statement switches them all, for
+every session and without a refresh. The tables are external: dropping a partition removes no file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -37,10 +37,7 @@ class Views:
                 f"CREATE TABLE IF NOT EXISTS {self._files}.{table.name} ({table.schema.toDDL()}, part STRING)"
                 f" USING parquet PARTITIONED BY (part) LOCATION {_quoted(f'{folder}/{table.name}')}"
             )
-        sql(
-            f"CREATE TABLE IF NOT EXISTS {self._published} (number BIGINT, parts MAP<STRING, ARRAY<STRING>>)"
-            f" USING json LOCATION {_quoted(note)}"
-        )
+        sql(f"CREATE VIEW IF NOT EXISTS {self._published} AS {_parts_in(note)}")
         self.show(tables, note)
         for table in tables:
             sql(
@@ -49,22 +46,26 @@ class Views:
                 f" WHERE array_contains((SELECT try_element_at(parts, '{table.name}') FROM {self._published}), part)"
             )
 
+    def exist(self) -> bool:
+        return self._spark.catalog.tableExists(self._published)
+
     def show(self, tables: Sequence[Table], note: str) -> None:
-        """Switch the views, if they exist, to the version in ``note``. A stop before that leaves the earlier one."""
-        if not self._spark.catalog.tableExists(self._published):
-            return
-        sql, retired = self._spark.sql, {}
+        """Switch the views to the version in ``note``. A stop before the last statement leaves the earlier one."""
         for table in tables:
-            name, parts = f"{self._files}.{table.name}", set(table.parts())
-            known = {unquote(row[0].removeprefix("part=")) for row in sql(f"SHOW PARTITIONS {name}").collect()}
-            added = [f"{_partition(part)} LOCATION {_quoted(f'{table.location}/{part}')}" for part in parts - known]
-            if added:
-                sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-            retired[name] = known - parts
-        sql(f"ALTER TABLE {self._published} SET LOCATION {_quoted(note)}")
-        for name, parts in retired.items():
-            if parts:
-                sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, parts))}")
+            new = set(table.parts()) - self._partitions(table)
+            if added := [f"{_partition(part)} LOCATION {_quoted(f'{table.location}/{part}')}" for part in new]:
+                self._spark.sql(f"ALTER TABLE {self._files}.{table.name} ADD IF NOT EXISTS {' '.join(added)}")
+        self._spark.sql(f"ALTER VIEW {self._published} AS {_parts_in(note)}")
+
+    def forget(self, table: Table, needed: Iterable[str]) -> None:
+        """Drop the other partitions. Doing so right at a switch could empty a query that is just being planned."""
+        if retired := self._partitions(table).difference(needed):
+            listed = ", ".join(map(_partition, retired))
+            self._spark.sql(f"ALTER TABLE {self._files}.{table.name} DROP IF EXISTS {listed}")
+
+    def _partitions(self, table: Table) -> set[str]:
+        listed = self._spark.sql(f"SHOW PARTITIONS {self._files}.{table.name}").collect()
+        return {unquote(name.removeprefix("part=")) for (name,) in listed}
 
     def listing(self) -> DataFrame:
         """What the catalog holds: one row per table and column, with the table's rows."""
@@ -86,6 +87,10 @@ class Views:
         return reduce(DataFrame.unionByName, described)
 
 
+def _parts_in(note: str) -> str:
+    return f"SELECT from_json(value, 'parts MAP<STRING, ARRAY<STRING>>').parts AS parts FROM text.`{note}`"
+
+
 def _partition(part: str) -> str:
     return f"PARTITION (part = {_quoted(part)})"
 

@@ -23,6 +23,8 @@ ROWS_PER_FILE = 250_000
 _KEYS_PER_FILE = 100
 # Copies of a key are split between files only if there are more than this, and more than a task's share.
 _LEAST_SPLIT_ROWS = 1000
+# What Spark calls a partition value that is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,8 @@ class Filing:
 
     def folder(self) -> Column:
         """The folder of a row that has been ``placed``."""
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast(TEXT)) for name in self.columns))
+        values = {name: F.coalesce(F.col(name).cast(TEXT), F.lit(_NULL_FOLDER)) for name in self.columns}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in."""

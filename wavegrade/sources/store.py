@@ -75,7 +75,8 @@ class SignalStore:
     """The tables at ``location``, a local path or any address that Spark can write to.
 
     ``layout`` is that of a new store; one that exists has its own, which ``change_layout`` can change. With a
-    ``database`` name, the three main tables are also kept in the session's catalog.
+    ``database`` name, ``create`` also puts the three main tables in the session's catalog, and from then on every
+    writer that uses this catalog keeps them current.
 
     Any number of readers may use a store while one writer changes it. Each table that they ask for is as last
     published; a ``snapshot`` has all tables of one moment.
@@ -85,7 +86,7 @@ class SignalStore:
         self, spark: SparkSession, location: str, database: str | None = None, layout: Layout | None = None
     ) -> None:
         self.spark, self.location = spark, files.qualified(spark, location)
-        self._views = None if database is None else Views(spark, database)
+        self.database, self._views = database, None if database is None else Views(spark, database)
         self.versions = Versions(spark, self.location, {"layout": asdict(layout or Layout())}, self._tell_catalog)
         if files.exists(spark, f"{self.location}/layout.json"):
             raise ValueError(f"{location} was written by wavegrade 0.1; append its sample table to a new store")
@@ -158,10 +159,14 @@ class SignalStore:
 
     def create(self) -> "SignalStore":
         """Create the store, and its database, where they are absent. Existing rows are kept."""
-        if not self.versions.current().number:
-            self.versions.amend()
+        version = self.versions.current()
+        if not version.number or self.database not in (None, *version.settings.get("databases", ())):
+            with self.change():
+                known = self.versions.current().settings.get("databases", ())
+                self.versions.amend(settings={"databases": sorted({self.database, *known} - {None})})
         if self._views:
             self._views.create(f"{self.location}/catalog", *self._published())
+            self._forget_retired(READERS_GRACE)
         return self
 
     def lock(self, patience: timedelta = timedelta(0)) -> AbstractContextManager[None]:
@@ -184,6 +189,7 @@ class SignalStore:
         Returns the unused folders and files that other processes wrote. Removing those is left to the store's owner.
         """
         within = f"{(table or self).location}/"
+        self._forget_retired(grace, table)
         unused = [location for location in self.versions.unused(grace) if location.startswith(within)]
         return [location for location in unused if not files.remove_if_own(self.spark, location)]
 
@@ -208,6 +214,17 @@ class SignalStore:
         now = self.snapshot()
         return list(now.main_tables.values()), now.versions.note_of(now.versions.current().number)
 
+    def _all_views(self) -> list[Views]:
+        named = (Views(self.spark, name) for name in self.versions.current().settings.get("databases", ()))
+        return [views for views in named if views.exist()]
+
     def _tell_catalog(self) -> None:
-        if self._views:
-            self._views.show(*self._published())
+        for views in self._all_views():
+            views.show(*self._published())
+
+    def _forget_retired(self, grace: timedelta, only: Table | None = None) -> None:
+        for views in self._all_views():
+            recent = self.versions.recent(grace)
+            for name, table in self.main_tables.items():
+                if only is None or only.name == name:
+                    views.forget(table, (part for version in recent for part in version.parts.get(name, ())))

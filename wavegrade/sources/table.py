@@ -148,7 +148,7 @@ class Table:
         on_the_edge = [part for part in retired if not during.covers(self.filing.period_of(_folder(part)))]
         is_outside = ~during.contains(self.time).eqNullSafe(True)
         carried = self._write(self.scan_parts(on_the_edge).where(is_outside)).new if on_the_edge else []
-        written = Replacement(0, []) if rows is None else self._write(self.filing.in_ranges(self._complete(rows)))
+        written = Replacement(0, []) if rows is None else self._write(self.filing.in_ranges(self._as_stored(rows)))
         return written._replace(carried=carried, retired=retired)
 
     def switch(self, replacement: Replacement, change_id: str | None = None) -> int:
@@ -170,7 +170,7 @@ class Table:
         # Many small folders cost by their number, so their tasks must not be merged by size.
         tasks = shuffle_partitions(self.spark)
         with self.versions.change():
-            written = self._write(self.filing.in_ranges(self._complete(rows), tasks if len(folders) > tasks else None))
+            written = self._write(self.filing.in_ranges(self._as_stored(rows), tasks if len(folders) > tasks else None))
             return self.switch(written._replace(retired=self.parts(folders)))
 
     def append(self, rows: DataFrame, delivery_id: str) -> int:
@@ -182,7 +182,7 @@ class Table:
         with self.versions.change():
             if (row_count := self.versions.completed_rows(self._work(delivery_id))) is not None:
                 return row_count
-            placed = self._complete(rows.withColumn(DELIVERY_ID, F.lit(delivery_id)))
+            placed = self._as_stored(rows.withColumn(DELIVERY_ID, F.lit(delivery_id)))
             written = self._write(self.filing.gathered(placed) if len(self.filing.levels) > 1 else placed)
             return self.switch(written, delivery_id)
 
@@ -195,7 +195,7 @@ class Table:
     ) -> None:
         """Replace ``parts`` by ``change`` of their rows. Rows that it leaves alone are copied without a shuffle."""
         with self.versions.change():
-            written = self._write(self._complete(change(self.scan_parts(parts))))
+            written = self._write(self._as_stored(change(self.scan_parts(parts))))
             self.switch(written._replace(retired=parts), change_id)
 
     def update_once(
@@ -209,7 +209,7 @@ class Table:
     def refile(self, rows: DataFrame, parts: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> int:
         """Put ``rows`` in the place of ``parts``, in as few ordered files as each folder needs."""
         with self.versions.change():
-            written = self._write(self.filing.in_files(self._complete(rows), rows_per_file))
+            written = self._write(self.filing.in_files(self._as_stored(rows), rows_per_file))
             return self.switch(written._replace(retired=parts))
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
@@ -228,11 +228,10 @@ class Table:
         schema = columns(self.stored_schema, **{_SECOND: BIGINT, WRITE_ID: TEXT})
         return read_folders(self.spark, self.location, parts, schema) if parts else no_rows(self.spark, schema)
 
-    def _complete(self, rows: DataFrame) -> DataFrame:
-        """Exactly the stored columns; bookkeeping that the rows do not bring along is null."""
-        absent = [column for column in self.bookkeeping if column.name not in rows.columns]
-        filled = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
-        return self.filing.placed(filled).select(self.stored_schema.names)
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The stored columns. Bookkeeping that the rows do not bring along is left out, and so reads as null."""
+        absent = set(self.bookkeeping.names).difference(rows.columns)
+        return self.filing.placed(rows).select(*(name for name in self.stored_schema.names if name not in absent))
 
     def _write(self, rows: DataFrame) -> Replacement:
         write, depth = self.versions.new_write(self.name), len(self.filing.levels)
