@@ -95,6 +95,17 @@ def test_each_stage_gives_odd_rows_a_defined_fate(spark, fleet_folder):
     assert all(ids == {1, 2, 3, 4, 5, None} for ids in kept.values())
 
 
+def test_a_near_copy_of_many_lines_leaves_its_edited_lines_unless_documents_come_first(spark, fleet_folder):
+    lines = [prose(seed, 30) for seed in range(10, 30)]
+    edited = reworded(lines[7], 3, 0)
+    original, copy = "\n".join(lines), "\n".join([*lines[:7], edited, *lines[8:]])
+    for stages, left in ((corpus_pipeline.STAGES, [original, edited]), (corpus_pipeline.DOCUMENTS_FIRST, [original])):
+        docs = frame(spark, [(1, original), (2, copy)])
+        for name, stage in stages[1:3]:
+            docs = stored(stage(spark, docs, fleet_folder), name)
+        assert [row.text for row in docs.orderBy("doc_id").collect()] == left
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, fleet_folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{fleet_folder}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")
