@@ -8,6 +8,7 @@ rows and extra columns are treated as each stage's operator says; an empty table
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from wavegrade.llm.quality import keep_good_documents
 from wavegrade.llm.queries import BYTE_VOCABULARY, MIN_QUALITY, quality_model
 from wavegrade.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted to the corpus's labels, rejects."""
@@ -65,12 +68,15 @@ STAGES = [
     ("decontamination", decontaminate),
     ("encoding", encode),
 ]
+# Line deduplication strips from a near copy the very lines that it shares with its original, and leaves its edited
+# lines as a short document that is like no other. In this order, the copy goes as a whole instead.
+DOCUMENTS_FIRST = [STAGES[place] for place in (0, 2, 1, 3, 4)]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES) -> DataFrame:
     """Apply the stages to the corpus's documents. Each writes Parquet to the shared folder, which the next reads."""
     docs = Corpus(spark, sf_dir).documents()
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -79,8 +85,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus of raw documents into token ids.")
     parser.add_argument("corpus", help="holds documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the result as Parquet")
+    parser.add_argument("--documents-first", action="store_true", help="drop near copies before repeated lines")
     args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+    stages = DOCUMENTS_FIRST if args.documents_first else STAGES
+    run(build_session("corpus-pipeline"), args.corpus, stages).write.parquet(args.output)
 
 
 if __name__ == "__main__":
