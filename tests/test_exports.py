@@ -18,9 +18,9 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "export")
 
 
-def test_an_export_by_day_has_ordered_files_whose_ranges_do_not_overlap(spark, awkward_folder, folder, several_tasks):
+def test_an_export_by_day_has_ordered_files_whose_ranges_do_not_overlap(spark, awkward_folder, folder):
     samples = Dataset(spark, awkward_folder).samples()
-    assert_same_rows(exports.export_by_day(samples, folder).drop("event_date"), samples)
+    assert_same_rows(exports.export_by_day(samples, folder, rows_per_file=1000).drop("event_date"), samples)
     by_file = keys_by_file(data_files(folder), schemas.SAMPLE_KEY)
     for path, keys in by_file.items():
         assert keys == sorted(keys)
@@ -30,14 +30,10 @@ def test_an_export_by_day_has_ordered_files_whose_ranges_do_not_overlap(spark, a
     assert sum(any(key[1] == "copies" for key in keys) for keys in by_file.values()) > 1
 
 
-def test_scattered_copies_share_no_file_boundary_but_a_huge_key_is_split(spark, folder, several_tasks):
+def test_scattered_copies_share_no_file_boundary_but_a_huge_key_is_split(spark, folder):
     twice = [sample(at(number / 1000)) for number in range(3000)] * 2
     rows = frame(spark, twice + [sample(at(1.5005), device_id="huge")] * 3000).repartition(8)
-    spark.conf.set("spark.sql.shuffle.partitions", "200")
-    try:
-        exports.export_by_day(rows, folder)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    exports.export_by_day(rows, folder, rows_per_file=45)
     ranges = sorted((keys[0], keys[-1]) for keys in keys_by_file(data_files(folder), schemas.SAMPLE_KEY).values())
     shared = {earlier[1][1] for earlier, later in pairwise(ranges) if not earlier[1] < later[0]}
     assert len(ranges) > 100 and shared == {"huge"}

@@ -254,8 +254,10 @@ def test_catching_up_reads_only_where_samples_are_new_and_equals_a_full_regradin
     assert rows_of(store.anomalies.read(), "detected_at") == [(FIRST_RUN,), (SECOND_RUN,), (SECOND_RUN,)]
 
 
-def test_results_that_cover_less_or_follow_other_limits_are_caught_up_as_a_whole(spark, store):
+def test_results_are_caught_up_as_a_whole_only_if_they_cover_less_or_follow_other_limits(spark, store):
     append_samples(store, frame(spark, window("noisy") + window("noisy", at(1))))
     assert Run.new(store).of_stored_samples()[2:] == (2, 2) and catch_up(store) == (0, 0)
+    append_samples(store, frame(spark, window("noisy")))
+    assert store.samples.compact() and catch_up(store) == (1, 1)
     assert process(store, latest=2) == (1, 1) and catch_up(store) == (2, 2)
     assert catch_up(store, Grading(min_snr_db=5)) == (2, 0)

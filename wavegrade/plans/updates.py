@@ -18,7 +18,7 @@ from wavegrade.operators.validation import valid_rows
 from wavegrade.plans.intake import new_delivery_id, quarantine, take_in, without_expired
 from wavegrade.plans.ledger import CORRECTED, note_removal
 from wavegrade.plans.publishing import Published, graded, graded_through, note_graded, process
-from wavegrade.schemas import DELIVERY_ID, METRICS, SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
+from wavegrade.schemas import ADDED_IN, DELIVERY_ID, METRICS, SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
 from wavegrade.session import materialize
 from wavegrade.settings import DEFAULT_GRADING, Grading, TimeRange
 from wavegrade.sources.store import SignalStore
@@ -154,17 +154,18 @@ def catch_up(store: SignalStore, grading: Grading = DEFAULT_GRADING, detected_at
     """Bring the results up to date, at the cost of the samples stored since they last were. Returns what was graded.
 
     The metrics come out as a full regrading gives them, except that windows without new samples keep what a backfill
-    gave them, and anomalies that still hold keep their time. Folders that were compacted meanwhile count as new.
-    Results that never covered all samples by this ``grading`` are replaced as a whole.
+    gave them, and anomalies that still hold keep their time. Results that never covered all samples by this
+    ``grading`` are replaced as a whole.
     """
     with store.change():
         version = graded_through(store, grading)
         if version is None:
             return process(store, grading=grading, detected_at=detected_at)
-        new = [part for part in store.samples.parts() if version_of(part) > version]
-        if not new:
+        written_since = [part for part in store.samples.parts() if version_of(part) > version]
+        if not written_since:
             return Published(0, 0)
-        regraded = regrade_windows_of(store, store.samples.scan_parts(new), grading, detected_at or now())
+        new = store.samples.scan_parts(written_since).where(F.col(ADDED_IN) > version)
+        regraded = regrade_windows_of(store, new, grading, detected_at or now())
         note_graded(store, grading)
     return Published(regraded.count(), anomalous_windows(regraded).count())
 

@@ -82,8 +82,8 @@ QUARANTINE = columns(DELIVERY, failed_columns=TEXT)
 REFUSED_LINES = columns(file_name=TEXT, line=TEXT)
 
 # What the store adds to the rows that it takes in, and its account of those that it has taken out again.
-DELIVERY_ID = "delivery_id"
-DELIVERED_IN = columns(delivery_id=TEXT)
+DELIVERY_ID, ADDED_IN = "delivery_id", "added_in"
+DELIVERED_IN = columns(delivery_id=TEXT, added_in=BIGINT)
 REMOVALS = columns(origin_id=TEXT, device_id=TEXT, removed_rows=BIGINT, reason=TEXT, removed_by=TEXT)
 
 READINGS = columns(

@@ -8,10 +8,10 @@ from wavegrade.operators.timelines import over_neighbours
 from wavegrade.schemas import SAMPLE_KEY, SAMPLES, SERIES, columns
 from wavegrade.settings import ALL_TIME, TimeRange
 from wavegrade.sources import files
-from wavegrade.sources.filing import Filing
+from wavegrade.sources.filing import ROWS_PER_FILE, Filing
 from wavegrade.sources.store import BY_EVENT_DAY
 
-_BY_DAY = Filing((BY_EVENT_DAY,), SAMPLE_KEY, keys_repeat=True)
+_BY_DAY = Filing((BY_EVENT_DAY,), SAMPLE_KEY)
 _AUDIT_BLOCK_ROWS = 2**18
 
 
@@ -21,16 +21,16 @@ def export_rows(rows: DataFrame, location: str, *partition_by: str) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def export_by_day(samples: DataFrame, location: str) -> DataFrame:
+def export_by_day(samples: DataFrame, location: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write ``samples`` into one folder per day, in files that each hold one range of time, series and index.
 
-    The ranges of two files do not meet, unless one key has more copies than a task's share of the rows; those are
-    split. Returns the samples as ``read_days`` does.
+    Each day gets as many files as it needs at ``rows_per_file``. The ranges of two files do not meet, unless one key
+    has more copies than a file holds; those are split. Returns the samples as ``read_days`` does.
     """
     spark = samples.sparkSession
     if files.exists(spark, location):
         raise FileExistsError(location)
-    _BY_DAY.write(_BY_DAY.in_ranges(samples.select(*SAMPLES.names)), location)
+    _BY_DAY.write(_BY_DAY.in_files(samples.select(*SAMPLES.names), rows_per_file), location)
     return read_days(spark, location)
 
 

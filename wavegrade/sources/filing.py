@@ -21,8 +21,6 @@ from wavegrade.settings import ALL_TIME, TimeRange
 ROWS_PER_FILE = 250_000
 # So many keys are drawn for each file to find where a folder's files begin, which sizes them to about a tenth.
 _KEYS_PER_FILE = 100
-# Copies of a key are split between files only if there are more than this, and more than a task's share.
-_LEAST_SPLIT_ROWS = 1000
 # What Spark calls a partition value that is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -81,14 +79,10 @@ Level = ByDay | ByHours | ByBucket
 
 @dataclass(frozen=True)
 class Filing:
-    """Folders by ``levels``, with every file sorted by ``order_by``.
-
-    ``keys_repeat`` says that any number of rows may share their values of ``order_by``.
-    """
+    """Folders by ``levels``, with every file sorted by ``order_by``."""
 
     levels: tuple[Level, ...] = ()
     order_by: tuple[str, ...] = ()
-    keys_repeat: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -130,20 +124,15 @@ class Filing:
         return self.placed(rows).hint("rebalance", *self.columns)
 
     def in_ranges(self, rows: DataFrame, ranges: int | None = None) -> DataFrame:
-        """``placed``, with one range of the sort key in each task. Only a key above a task's share is split."""
-        placed, key, count = self.placed(rows), [*self.columns, *self.order_by], [ranges] if ranges else []
-        hashed, tasks = F.xxhash64(*key), ranges or shuffle_partitions(rows.sparkSession)
-        huge = _huge_values(placed, hashed, tasks) if self.keys_repeat and tasks > 1 else []
-        if not huge:
-            return placed.repartitionByRange(*count, *key)
-        marked = placed.withColumn("_source", F.when(hashed.isin(huge), F.spark_partition_id()))
-        return marked.repartitionByRange(*count, *key, "_source").drop("_source")
+        """``placed``, with one range of the sort key in each task. For tables in which a key hardly repeats."""
+        return self.placed(rows).repartitionByRange(*([ranges] if ranges else []), *self.columns, *self.order_by)
 
     def in_files(self, rows: DataFrame, rows_per_file: int) -> DataFrame:
         """``placed``, and dealt so that each folder gets no more files than its rows need, each a range of the key.
 
         Spark's own ranges take one count for the whole table and cut wherever they fall. Here each folder has its
         own count and its own cuts, and yet the rows are shuffled once, in as many jobs for one folder as for a million.
+        Two files share a key only if it has about as many copies as a file holds, or more.
         """
         if rows_per_file < 1:
             raise ValueError(f"a file must hold at least one row, not {rows_per_file}")
@@ -176,21 +165,18 @@ class Filing:
 
 
 def _cuts(drawn: DataFrame, sizes: DataFrame, key: list[str]) -> DataFrame:
-    """For each folder that needs several files, the sorted keys at which its second and later files begin."""
+    """For each folder that needs several files, the sorted keys at which its second and later files begin.
+
+    A task sees the keys ``drawn`` from one folder, which are a fixed number for each of its files.
+    """
     in_folder = Window.partitionBy("_folder")
     share_before = (F.row_number().over(in_folder.orderBy(key)) - 1) / F.count("*").over(in_folder)
     file = F.floor(share_before * F.col("_files"))
     dealt = drawn.join(sizes.where("_files > 1"), "_folder").withColumn("_file", file)
-    firsts = dealt.where("_file > 0").groupBy("_folder", "_file").agg(F.min(F.struct(key)).alias("first"))
-    firsts = materialize(firsts.select("_folder", "first.*"))
+    firsts = dealt.groupBy("_folder", "_file").agg(F.min(F.struct(key)).alias("first")).select("*", "first.*")
+    # A cut moves ahead of all copies of its key, unless the file before it begins among them already.
+    is_among_copies = F.row_number().over(Window.partitionBy("_folder", *key[:-1]).orderBy("_file")) > 1
+    moved = firsts.withColumn("_source", F.when(is_among_copies, F.col("_source")).otherwise(-1))
+    firsts = materialize(moved.where("_file > 0").select("_folder", *key))
     cuts = firsts.groupBy("_folder").agg(F.sort_array(F.collect_list(F.struct(key))).alias("_cuts"))
     return F.broadcast(cuts) if fits_broadcast(firsts) else cuts
-
-
-def _huge_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that more rows have than a task's share: a sketch of bounded size proposes, and a count decides."""
-    values = rows.select(value.alias("value"))
-    proposed = values.stat.freqItems(["value"], max(1 / (tasks + 1), 1e-4)).first()[0]
-    counts = dict(values.groupBy(F.when(F.col("value").isin(proposed), F.col("value"))).count().collect())
-    share = max(sum(counts.values()) / tasks, _LEAST_SPLIT_ROWS)
-    return [found for found, count in counts.items() if found is not None and count > share]

@@ -105,8 +105,8 @@ class SignalStore:
 
     @property
     def samples(self) -> Table:
-        """Each row also remembers its delivery, and the transmission that it came in if that is known."""
-        filing = Filing(self.layout.of_samples, schemas.SAMPLE_KEY, keys_repeat=True)
+        """Each row also remembers its delivery, the version that took it in, and its transmission if it had one."""
+        filing = Filing(self.layout.of_samples, schemas.SAMPLE_KEY)
         origin = schemas.columns(schemas.DELIVERED_IN, schemas.TRANSMISSION)
         return self.table(schemas.SAMPLES_TABLE, schemas.SAMPLES, filing, "event_time", origin)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from wavegrade.functions.clock import EPOCH, SECOND, micros, to_micros
 from wavegrade.functions.numeric import floor_div
-from wavegrade.schemas import BIGINT, DELIVERY_ID, TEXT, columns
+from wavegrade.schemas import ADDED_IN, BIGINT, DELIVERY_ID, TEXT, columns
 from wavegrade.session import no_rows, read_folders, shuffle_partitions
 from wavegrade.settings import ALL_TIME, TimeRange
 from wavegrade.sources import files
@@ -182,7 +182,8 @@ class Table:
         with self.versions.change():
             if (row_count := self.versions.completed_rows(self._work(delivery_id))) is not None:
                 return row_count
-            placed = self._as_stored(rows.withColumn(DELIVERY_ID, F.lit(delivery_id)))
+            origin = {DELIVERY_ID: F.lit(delivery_id), ADDED_IN: F.lit(self.versions.current().number).cast(BIGINT)}
+            placed = self._as_stored(rows.withColumns(origin))
             written = self._write(self.filing.gathered(placed) if len(self.filing.levels) > 1 else placed)
             return self.switch(written, delivery_id)
 
