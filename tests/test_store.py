@@ -58,6 +58,8 @@ def test_the_catalog_follows_every_write_and_finds_an_existing_store(spark, tmp_
         assert [spark.table(f"{database}.{name}").count() for name in store.main_tables] == [4, 1, 0]
         for name, table in store.main_tables.items():
             assert spark.table(f"{database}.{name}").columns == table.schema.names
+    with pytest.raises(ValueError, match="shows another store"):
+        SignalStore(spark, str(tmp_path / "other"), "first_name").create()
 
 
 def test_a_store_keeps_its_layout_and_is_not_opened_with_another(spark, store, tmp_path):

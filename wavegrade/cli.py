@@ -59,8 +59,8 @@ QUERIES = {
 Arguments = argparse.Namespace
 
 
-def _store(spark: SparkSession, args: Arguments) -> SignalStore:
-    return SignalStore(spark, args.store, args.database).create()
+def _store(spark: SparkSession, args: Arguments, layout: Layout | None = None) -> SignalStore:
+    return SignalStore(spark, args.store, args.database, layout, timedelta(seconds=args.wait)).create()
 
 
 def _grading(args: Arguments) -> Grading:
@@ -95,7 +95,7 @@ def _emit(rows: DataFrame, args: Arguments) -> None:
 
 def create(spark: SparkSession, args: Arguments) -> None:
     """Create the store's tables where they are absent, and list what exists."""
-    store = SignalStore(spark, args.store, args.database, _layout(args)).create()
+    store = _store(spark, args, _layout(args))
     (store.listing() if args.database else store.row_counts()).show(100, truncate=False)
 
 
@@ -210,8 +210,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep tables current from the Parquet files that appear in a folder."""
     job, schema = STREAMS[args.job]
     every = None if args.every is None else timedelta(seconds=args.every)
-    layout = None if files.exists(spark, args.store) else Layout.live(args.live_series)
-    store = SignalStore(spark, args.store, args.database, layout).create()
+    store = _store(spark, args, None if files.exists(spark, args.store) else Layout.live(args.live_series))
     job(read_stream(spark, args.source, schema, args.files_per_batch), store, every).awaitTermination()
 
 
@@ -242,6 +241,7 @@ def _location_option(parser: argparse.ArgumentParser) -> None:
 def _store_options(parser: argparse.ArgumentParser) -> None:
     _location_option(parser)
     parser.add_argument("--database", help="also keep the tables in the catalog, in a database of this name")
+    parser.add_argument("--wait", type=float, default=0, metavar="SECONDS", help="how long to wait for another writer")
 
 
 def _id_option(parser: argparse.ArgumentParser) -> None:

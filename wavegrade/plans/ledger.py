@@ -28,9 +28,9 @@ def delivery_report(store: SignalStore) -> DataFrame:
 
     Those still stored also give their ``code_sum``, their transmissions as ``batch_count``, and ``last_received_at``.
     """
-    now = store.snapshot()
-    stored = now.samples.scan().select(*_ACCOUNT, F.lit(1).alias("stored"), "adc_value", "batch_id", "received_at")
-    removals = now.removals.read().withColumnRenamed("origin_id", DELIVERY_ID)
+    store = store.snapshot()
+    stored = store.samples.scan().select(*_ACCOUNT, F.lit(1).alias("stored"), "adc_value", "batch_id", "received_at")
+    removals = store.removals.read().withColumnRenamed("origin_id", DELIVERY_ID)
     entries = stored.unionByName(removals, allowMissingColumns=True)
 
     def total(value: Column | str) -> Column:

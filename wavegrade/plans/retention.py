@@ -45,29 +45,32 @@ def expire_samples(
     """
     if cutoff.microsecond or next_boundary(cutoff, grading.window) != cutoff:
         raise ValueError(f"{cutoff} is not a whole second at which a window of {grading.window} starts")
-    expired_rows = 0
-    with store.change():
+    with store.lock():
         due = store.retained & TimeRange(end=cutoff)
-        if not due.is_empty:
-            findings = audit(store, grading, during=due, measures=SAMPLE_MEASURES).where("finding != 'orphaned'")
-            repair(store, materialize(findings), detected_at or now(), due)
-            expiring = store.samples.scan_between(due)
-            expired_rows = note_removal(store, expiring, F.lit(1), EXPIRED, f"expiry-{cutoff:%Y%m%dT%H%M%S}")
-            store.samples.replace(None, TimeRange(end=cutoff))
-            store.versions.amend(settings={"expired_before": cutoff.isoformat()})
-    log.info("expired %d samples before %s", expired_rows, cutoff)
-    return Expiry(expired_rows, store.free_storage(grace, store.samples))
+        expired_rows = 0 if due.is_empty else _expire(store, due, grading, detected_at or now())
+        log.info("expired %d samples before %s", expired_rows, cutoff)
+        return Expiry(expired_rows, store.free_storage(grace, store.samples))
+
+
+def _expire(store: SignalStore, due: TimeRange, grading: Grading, detected_at: datetime) -> int:
+    with store.change():
+        findings = audit(store, grading, during=due, measures=SAMPLE_MEASURES).where("finding != 'orphaned'")
+        repair(store, materialize(findings), detected_at, due)
+        expiring = store.samples.scan_between(due)
+        store.samples.replace(None, TimeRange(end=due.end))
+        store.versions.amend(settings={"expired_before": due.end.isoformat()})
+        return note_removal(store, expiring, F.lit(1), EXPIRED, f"expiry-{due.end:%Y%m%dT%H%M%S}")
 
 
 def retention_report(store: SignalStore) -> DataFrame:
     """Per device: its samples that expired, came too late for that and are stored, and its published results."""
-    now, one = store.snapshot(), F.lit(1)
+    store, one = store.snapshot(), F.lit(1)
     counted = [
-        (now.removals.read().where(F.col("reason") == EXPIRED), {"expired_rows": F.col("removed_rows")}),
-        (now.too_old.read(), {"too_old_rows": one}),
-        (now.samples.read(), {"sample_rows": one}),
-        (now.metrics.read(), {"metrics_rows": one, "graded_samples": F.col("samples_count")}),
-        (now.anomalies.read(), {"anomaly_rows": one}),
+        (store.removals.read().where(F.col("reason") == EXPIRED), {"expired_rows": F.col("removed_rows")}),
+        (store.too_old.read(), {"too_old_rows": one}),
+        (store.samples.read(), {"sample_rows": one}),
+        (store.metrics.read(), {"metrics_rows": one, "graded_samples": F.col("samples_count")}),
+        (store.anomalies.read(), {"anomaly_rows": one}),
     ]
     entries = (rows.withColumns(values).select("device_id", *values) for rows, values in counted)
     together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), entries)

@@ -18,19 +18,21 @@ from wavegrade.sources.table import Table
 
 
 class Views:
-    """The views in ``database``."""
+    """The views in ``database``, of the store that gives its databases this ``folder``."""
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
+    def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
         if not database.isidentifier():
             raise ValueError(f"{database!r} is not a usable database name")
         self._spark, self._database, self._files = spark, database, f"{database}_files"
-        self._published = f"{self._files}.published"
+        self._published, self._folder = f"{self._files}.published", folder
 
-    def create(self, folder: str, tables: Sequence[Table], note: str) -> None:
-        """Create what is absent, with ``folder`` as the databases' own, and show the version in ``note``."""
-        sql = self._spark.sql
+    def create(self, tables: Sequence[Table], note: str) -> None:
+        """Create what is absent, and show the version in ``note``."""
+        sql, folder = self._spark.sql, self._folder
         for database in (self._database, self._files):
             sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
+        if not self._is_own():
+            raise ValueError(f"the database {self._database} shows another store")
         for table in tables:
             files.make_folder(self._spark, f"{folder}/{table.name}")
             sql(
@@ -47,7 +49,7 @@ class Views:
             )
 
     def exist(self) -> bool:
-        return self._spark.catalog.tableExists(self._published)
+        return self._spark.catalog.tableExists(self._published) and self._is_own()
 
     def show(self, tables: Sequence[Table], note: str) -> None:
         """Switch the views to the version in ``note``. A stop before the last statement leaves the earlier one."""
@@ -63,6 +65,10 @@ class Views:
             listed = ", ".join(map(_partition, retired))
             self._spark.sql(f"ALTER TABLE {self._files}.{table.name} DROP IF EXISTS {listed}")
 
+    def _is_own(self) -> bool:
+        folder = unquote(self._spark.catalog.getDatabase(self._files).locationUri)
+        return files.qualified(self._spark, folder) == self._folder
+
     def _partitions(self, table: Table) -> set[str]:
         listed = self._spark.sql(f"SHOW PARTITIONS {self._files}.{table.name}").collect()
         return {unquote(name.removeprefix("part=")) for (name,) in listed}

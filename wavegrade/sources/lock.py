@@ -28,17 +28,19 @@ _RENEWALS_PER_LEASE = 4
 class WriterLock:
     """The lock in ``folder``. The thread that holds it may take it again; any other is a second writer."""
 
-    def __init__(self, spark: SparkSession, folder: str, lease: timedelta = LEASE) -> None:
-        self._spark, self._folder, self._lease_seconds = spark, folder, lease.total_seconds()
+    def __init__(
+        self, spark: SparkSession, folder: str, patience: timedelta = timedelta(0), lease: timedelta = LEASE
+    ) -> None:
+        self._spark, self._folder, self._patience, self._lease_seconds = spark, folder, patience, lease.total_seconds()
         self._holder: int | None = None
 
     @contextmanager
-    def held(self, patience: timedelta = timedelta(0)) -> Iterator[None]:
-        """Hold the lock for the block, or raise ``StoreBusyError`` if it does not come free within ``patience``."""
+    def held(self, patience: timedelta | None = None) -> Iterator[None]:
+        """Hold the lock for the block, or raise ``StoreBusyError`` if it does not come free within the patience."""
         if self._holder == threading.get_ident():
             yield
             return
-        claim, released = self._acquire(time.monotonic() + patience.total_seconds()), threading.Event()
+        claim, released = self._acquire(self._patience if patience is None else patience), threading.Event()
         renewing = threading.Thread(target=self._renew, args=(claim, released), daemon=True)
         renewing.start()
         self._holder = threading.get_ident()
@@ -50,7 +52,8 @@ class WriterLock:
             renewing.join()
             files.remove_if_own(self._spark, claim)
 
-    def _acquire(self, deadline: float) -> str:
+    def _acquire(self, patience: timedelta) -> str:
+        deadline = time.monotonic() + patience.total_seconds()
         while True:
             name = files.new_name(self._folder, f"{self._spark.sparkContext.applicationId}-")
             claim = f"{self._folder}/{name}"

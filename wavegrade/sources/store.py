@@ -18,6 +18,7 @@ from wavegrade.settings import TimeRange
 from wavegrade.sources import files
 from wavegrade.sources.catalog import Views
 from wavegrade.sources.filing import ByBucket, ByDay, ByHours, Filing, Level
+from wavegrade.sources.lock import WriterLock
 from wavegrade.sources.table import Table
 from wavegrade.sources.versions import Versions
 
@@ -79,15 +80,21 @@ class SignalStore:
     writer that uses this catalog keeps them current.
 
     Any number of readers may use a store while one writer changes it. Each table that they ask for is as last
-    published; a ``snapshot`` has all tables of one moment.
+    published; a ``snapshot`` has all tables of one moment. A writer waits for another no longer than ``patience``.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, database: str | None = None, layout: Layout | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        layout: Layout | None = None,
+        patience: timedelta = timedelta(0),
     ) -> None:
         self.spark, self.location = spark, files.qualified(spark, location)
-        self.database, self._views = database, None if database is None else Views(spark, database)
-        self.versions = Versions(spark, self.location, {"layout": asdict(layout or Layout())}, self._tell_catalog)
+        self.database, self._views = database, None if database is None else self._views_in(database)
+        lock = WriterLock(spark, f"{self.location}/writers", patience)
+        self.versions = Versions(spark, self.location, lock, {"layout": asdict(layout or Layout())}, self._tell_catalog)
         if files.exists(spark, f"{self.location}/layout.json"):
             raise ValueError(f"{location} was written by wavegrade 0.1; append its sample table to a new store")
         if layout is not None and layout != self.layout:
@@ -159,18 +166,18 @@ class SignalStore:
 
     def create(self) -> "SignalStore":
         """Create the store, and its database, where they are absent. Existing rows are kept."""
-        version = self.versions.current()
-        if not version.number or self.database not in (None, *version.settings.get("databases", ())):
-            with self.change():
-                known = self.versions.current().settings.get("databases", ())
-                self.versions.amend(settings={"databases": sorted({self.database, *known} - {None})})
-        if self._views:
-            self._views.create(f"{self.location}/catalog", *self._published())
-            self._forget_retired(READERS_GRACE)
+        if self.versions.current().number and not self._views:
+            return self
+        with self.lock():
+            known = self.versions.current().settings.get("databases", ())
+            self.versions.amend(settings={"databases": sorted({self.database, *known} - {None})})
+            if self._views:
+                self._views.create(*self._published())
+                self._forget_retired(READERS_GRACE)
         return self
 
-    def lock(self, patience: timedelta = timedelta(0)) -> AbstractContextManager[None]:
-        """Keep other writers out for the block. If one is at work for longer than ``patience``, that is an error."""
+    def lock(self, patience: timedelta | None = None) -> AbstractContextManager[None]:
+        """Keep other writers out for the block. One that is at work for too long makes this a ``StoreBusyError``."""
         return self.versions.lock.held(patience)
 
     def change(self) -> AbstractContextManager[None]:
@@ -180,7 +187,7 @@ class SignalStore:
     def snapshot(self) -> "SignalStore":
         """The store as it is now, for reading several tables that must belong together."""
         frozen = copy.copy(self)
-        frozen.versions = Versions(self.spark, self.location, {}, pinned=self.versions.current())
+        frozen.versions = self.versions.pinned()
         return frozen
 
     def free_storage(self, grace: timedelta = READERS_GRACE, table: Table | None = None) -> list[str]:
@@ -189,7 +196,8 @@ class SignalStore:
         Returns the unused folders and files that other processes wrote. Removing those is left to the store's owner.
         """
         within = f"{(table or self).location}/"
-        self._forget_retired(grace, table)
+        with self.lock():
+            self._forget_retired(grace, table)
         unused = [location for location in self.versions.unused(grace) if location.startswith(within)]
         return [location for location in unused if not files.remove_if_own(self.spark, location)]
 
@@ -214,8 +222,11 @@ class SignalStore:
         now = self.snapshot()
         return list(now.main_tables.values()), now.versions.note_of(now.versions.current().number)
 
+    def _views_in(self, database: str) -> Views:
+        return Views(self.spark, database, f"{self.location}/catalog")
+
     def _all_views(self) -> list[Views]:
-        named = (Views(self.spark, name) for name in self.versions.current().settings.get("databases", ()))
+        named = map(self._views_in, self.versions.current().settings.get("databases", ()))
         return [views for views in named if views.exist()]
 
     def _tell_catalog(self) -> None:

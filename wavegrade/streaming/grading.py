@@ -97,12 +97,9 @@ class _ClosingHistory:
     """The closing windows in the buckets of some folders, of which only the days around those folders are read."""
 
     def __init__(self, store: SignalStore, folders: list[str]) -> None:
-        def bucket_of(folder: str) -> str:
-            return folder.rpartition("/")[2] if store_has_buckets else ""
-
-        self._table, store_has_buckets = closing_windows(store), bool(store.layout.buckets)
-        buckets = set(map(bucket_of, folders))
-        self._day_of = {name: name.partition("/")[0] for name in self._table.folders() if bucket_of(name) in buckets}
+        self._table, buckets = closing_windows(store), {name.partition("bucket=")[2] for name in folders}
+        in_buckets = (name for name in self._table.folders() if name.partition("bucket=")[2] in buckets)
+        self._day_of = {name: name.partition("/")[0] for name in in_buckets}
         days, own = sorted(set(self._day_of.values())), [name.partition("/")[0] for name in folders]
         self._days = [day for day in days if min(own) <= day <= max(own)]
         self.earlier = [day for day in reversed(days) if day < min(own)]

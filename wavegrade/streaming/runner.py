@@ -44,9 +44,10 @@ def start_job(
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        with store.lock(_PATIENCE), store.change():
-            handle(batch, f"{name}-{number}")
-        if (number + 1) % _BATCHES_PER_CLEAN_UP == 0:
-            store.free_storage(READERS_GRACE)
+        with store.lock(_PATIENCE):
+            with store.change():
+                handle(batch, f"{name}-{number}")
+            if (number + 1) % _BATCHES_PER_CLEAN_UP == 0:
+                store.free_storage(READERS_GRACE)
 
     return checkpointed(name, stream, store, every).outputMode(output_mode).foreachBatch(handle_batch).start()
