@@ -8,7 +8,7 @@ from wavegrade.functions.draws import uniform
 from wavegrade.functions.numeric import floor_to, is_finite
 from wavegrade.operators.ordering import first_rows, top_per_group
 from wavegrade.schemas import DELIVERY, SAMPLE_KEY, SAMPLES, SERIES, WINDOW_KEY
-from wavegrade.session import cached
+from wavegrade.session import materialize
 
 # Six channels with a thousand samples each make up one batch of the standard test rig.
 LATEST_BATCH_ROWS = 6000
@@ -19,23 +19,27 @@ def _newest_first(*fixed: str) -> list[Column]:
     return [F.desc("event_time"), *(F.asc(name) for name in SAMPLES.names if name not in ("event_time", *fixed))]
 
 
-def _boundary(samples: DataFrame, limit: int) -> tuple[Column | None, int, int]:
-    """The second that holds the last of the ``limit`` newest rows, how many of its rows are among them, and its rows.
+def _period_at(newest_first: DataFrame, place: int) -> tuple[int | None, int, int]:
+    """Of periods with their start and rows: the one that has the row at ``place``, that row's place in it, its rows."""
+    for start, row_count in newest_first.collect():
+        if row_count >= place:
+            return start, place, row_count
+        place -= row_count
+    return None, place, 0
 
-    If the rows with a time are too few, those without take the second's place, as ``None``. Only the time column is
-    read, once, and no more counts are collected than there are days, and seconds in one day.
+
+def _boundary(samples: DataFrame, limit: int) -> tuple[int | None, int, int]:
+    """``_period_at`` for the seconds of ``samples``, from one scan of their times.
+
+    No more counts are collected than a day has seconds. If the rows could span more, their day is found first.
     """
-    with cached(samples.groupBy(period_start("event_time", SECOND).alias("second")).count()) as seconds:
-        for length in (DAY, SECOND):
-            periods = seconds.withColumn("start", floor_to(to_micros("second"), micros(length)))
-            for start, row_count in sorted(periods.groupBy("start").sum("count").collect(), reverse=True):
-                if row_count >= limit:
-                    seconds = periods.where(F.col("start") == start)
-                    break
-                limit -= row_count
-            else:
-                return None, limit, samples.where(F.col("event_time").isNull()).count()
-    return from_micros(F.lit(start)), limit, row_count
+    seconds = samples.groupBy(period_start("event_time", SECOND).alias("second")).count()
+    seconds, most = seconds.select(to_micros("second").alias("start"), "count"), DAY // SECOND
+    if limit > most:
+        seconds, day = materialize(seconds), floor_to("start", micros(DAY))
+        midnight, limit, _ = _period_at(seconds.groupBy(day.alias("day")).sum("count").orderBy(F.desc("day")), limit)
+        seconds = seconds.where(day.eqNullSafe(midnight))
+    return _period_at(seconds.orderBy(F.desc("start")).limit(min(limit + 1, most)), limit)
 
 
 def latest_samples(samples: DataFrame, limit: int = LATEST_BATCH_ROWS) -> DataFrame:
@@ -47,11 +51,12 @@ def latest_samples(samples: DataFrame, limit: int = LATEST_BATCH_ROWS) -> DataFr
     """
     if limit < 0:
         raise ValueError(f"cannot select {limit} rows")
-    time, (second, wanted, tied_rows) = F.col("event_time"), _boundary(samples, limit)
-    if second is None:
-        is_newer, is_tied = time.isNotNull(), time.isNull()
+    time, (start, wanted, tied_rows) = F.col("event_time"), _boundary(samples, limit)
+    if start is None:
+        is_newer, is_tied, tied_rows = time.isNotNull(), time.isNull(), samples.where(time.isNull()).count()
     else:
-        is_newer, is_tied = time >= second + SECOND, (time >= second) & (time < second + SECOND)
+        first, end = (from_micros(F.lit(moment)) for moment in (start, start + micros(SECOND)))
+        is_newer, is_tied = time >= end, (time >= first) & (time < end)
     if wanted >= tied_rows:
         return samples.where(is_newer | is_tied)
     return samples.where(is_newer).unionByName(first_rows(samples.where(is_tied), _newest_first(), wanted, tied_rows))

@@ -1,25 +1,39 @@
 """Small bookkeeping files, on whichever file system Spark itself can reach."""
 
 import json
+import re
 import uuid
+from functools import lru_cache
 from itertools import accumulate
 from typing import Any
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
+# The scheme and authority of an address, if it has any.
+_ROOT = re.compile(r"(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?")
 # The only places that the library ever removes are these, and what lies in them.
 _made_by_this_process: set[str] = set()
 
 
+@lru_cache(maxsize=64)
+def _class_in(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
+
+
 def _java(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+    return _class_in(spark._jvm, name)
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, root: str) -> JavaObject:
+    path = _java(spark, "org.apache.hadoop.fs.Path")(f"{root}/")
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the path in it."""
-    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+    return _file_system(spark, _ROOT.match(location)[0]), _java(spark, "org.apache.hadoop.fs.Path")(location)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -94,7 +94,8 @@ class Filing:
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with those partition columns added that they lack."""
-        return rows.withColumns({level.name: level.derive() for level in self.levels if level.name not in rows.columns})
+        missing = {level.name: level.derive() for level in self.levels if level.name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
 
     def folder(self) -> Column:
         """The folder of a row that has been ``placed``."""

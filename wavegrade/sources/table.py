@@ -82,7 +82,7 @@ class Table:
 
     def scan_parts(self, parts: Sequence[str]) -> DataFrame:
         """The rows of ``parts``, published or not, with all stored columns. No other folder is even listed."""
-        return self._files(parts).select(self.stored_schema.names)
+        return self._files(parts).drop(_SECOND, WRITE_ID)
 
     def scan(self, folders: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of ``folders``, with all stored columns."""
@@ -90,7 +90,7 @@ class Table:
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Like ``scan``, with only the table's own columns. A table that was never written is empty."""
-        return self._files(self.parts(folders)).select(self.schema.names)
+        return self._files(self.parts(folders)).selectExpr(self.schema.names)
 
     def scan_between(self, during: TimeRange) -> DataFrame:
         """``scan`` for a range of time. Other days and hours are not listed, and other pages of a file not read."""
@@ -232,7 +232,7 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """The stored columns. Bookkeeping that the rows do not bring along is left out, and so reads as null."""
         absent = set(self.bookkeeping.names).difference(rows.columns)
-        return self.filing.placed(rows).select(*(name for name in self.stored_schema.names if name not in absent))
+        return self.filing.placed(rows).selectExpr([name for name in self.stored_schema.names if name not in absent])
 
     def _write(self, rows: DataFrame) -> Replacement:
         write, depth = self.versions.new_write(self.name), len(self.filing.levels)
