@@ -12,10 +12,15 @@ import corpus_pipeline
 from tests.llm.texts import frame, prose, reworded
 from wavegrade.llm import queries, queries_sql
 from wavegrade.llm.__main__ import main
-from wavegrade.llm.corpus import Corpus, stored
+from wavegrade.llm.corpus import Corpus, stored, tokenizer_file
 from wavegrade.llm.decontamination import benchmark_overlaps
+from wavegrade.llm.filter_audit import audit_filters
+from wavegrade.llm.filter_rules import with_later_copies
 from wavegrade.llm.near_duplicates import near_duplicate_classes
+from wavegrade.llm.packing import pack_documents
 from wavegrade.llm.quality import score_quality
+from wavegrade.llm.source_divergence import audit_sources
+from wavegrade.llm.tokenizer_json import read_tokenizer
 
 
 @pytest.mark.parametrize(
@@ -132,15 +137,34 @@ def test_the_digests_of_the_command_line_queries(spark, tmp_path):
     assert run("document_token_counts")[1:] == [(2, 0, 0, False, 0), (3, 25000, 5001, True, 4096 * 5 - 1)]
 
 
-def test_tasks_that_die_halfway_change_no_result(spark):
+def _unreliable(documents):
     def die_on_the_first_attempt(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made up for the test: the executor is gone")
 
+    return documents.mapInArrow(die_on_the_first_attempt, documents.schema)
+
+
+def test_packing_and_both_audits_bear_tasks_that_die_halfway(spark):
+    rows = [(n, prose(n % 20, 30), "en", f"site {n % 3}") for n in range(30)]
+    documents = frame(spark, rows, "doc_id long, text string, lang string, source string")
+    tokenizer = read_tokenizer(tokenizer_file(queries.PACKING_TOKENIZER))
+
+    def copies(table):
+        return audit_filters(with_later_copies(table, F.col("text"), "copy"), {"copy": F.col("copy")}, F.col("source"))
+
+    def sequences(table):
+        return pack_documents(table, tokenizer, 256, 0).select("sequence_id", "n_tokens", F.length("ids"))
+
+    for job in (copies, sequences, audit_sources):
+        assert sorted(job(_unreliable(documents)).collect()) == sorted(job(documents).collect()) != []
+
+
+def test_tasks_that_die_halfway_change_no_result(spark):
     text = prose(1, 200)
     documents = frame(spark, [(1, text), (2, reworded(text, 2, 0)), (3, prose(2, 200))])
-    unreliable = documents.mapInArrow(die_on_the_first_attempt, documents.schema)
+    unreliable = _unreliable(documents)
     assert sorted(row[:2] for row in near_duplicate_classes(unreliable).collect()) == [(1, 1), (2, 1), (3, 3)]
     items = frame(spark, [(7, prose(2, 200))], "item_id long, text string")
     assert sorted(row[:3:2] for row in benchmark_overlaps(unreliable, items).collect()) == [(1, 0), (2, 0), (3, 200)]
