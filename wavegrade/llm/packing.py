@@ -7,6 +7,7 @@ pieces of each length, and a piece's number says which slot of which sequence it
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -57,10 +58,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(numbered.groupBy("length").count().collect())
     slots = _small_table(pieces, list(_slot_runs(minimum_slack_patterns(histogram, capacity))), _SLOTS)
 
-    total, all_shards = sum(histogram.values()), _SHARDS_PER_TASK * shuffle_partitions(pieces.sparkSession)
-    shares = [(length, -(-count * all_shards // total)) for length, count in histogram.items()]
-    sharded = numbered.join(_small_table(pieces, shares, "length long, shards long"), "length")
-    sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("serial"), F.col("shards")))
+    total, tasks = sum(histogram.values()), shuffle_partitions(pieces.sparkSession)
+    shard_counts = [-(-count * _SHARDS_PER_TASK * tasks // total) for count in histogram.values()]
+    shares = list(zip(histogram, accumulate(shard_counts, initial=0), shard_counts))
+    sharded = numbered.join(_small_table(pieces, shares, "length long, first_shard long, shards long"), "length")
+    sharded = sharded.withColumn("shard", (F.col("first_shard") + F.pmod(F.xxhash64("serial"), "shards")).cast("int"))
     size, before = F.col("count"), F.col("ranks_before")
     ranks_before = F.sum(size).over(Window.partitionBy("length").orderBy("shard")) - size
     shards = sharded.groupBy("length", "shard").count().withColumn("ranks_before", ranks_before)
@@ -68,7 +70,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     overlaps = shards.join(slots, "length").where((before < F.col("end_rank")) & (before + size > F.col("first_rank")))
 
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("serial")) - 1
-    ranked = sharded.withColumn("in_shard", in_shard).join(F.broadcast(overlaps), ["length", "shard"])
+    # Shards are dealt to the tasks in turn, which is more even than a hash of so few.
+    dealt = sharded.repartitionById(tasks, "shard")
+    ranked = dealt.withColumn("in_shard", in_shard).join(F.broadcast(overlaps), ["length", "shard"])
     rank = before + F.col("in_shard")
     slot, per_sequence = rank - F.col("first_rank"), F.col("per_sequence")
     return ranked.where((slot >= 0) & (rank < F.col("end_rank"))).select(
