@@ -71,9 +71,8 @@ def validity_intervals(entries: DataFrame, eras: int = 16) -> DataFrame:
     return _intervals(entries, eras)[0]
 
 
-def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Column:
+def _covering_patterns(host: Column, path: Column, most_labels: int, most_segments: int) -> Column:
     """The host and its parents, each with every beginning of the path, down to the depth that any list reaches."""
-    host, path = host_of(url), path_segments(url)
     labels = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(most_labels)))
     depths = F.sequence(F.lit(0), F.least(F.size(path), F.lit(most_segments)))
     paths = F.transform(depths, lambda depth: F.concat_ws("/", F.lit(""), F.slice(path, 1, depth)))
@@ -106,8 +105,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame, eras: int = 16) -> Data
 
     capture, fetched = ("page_id", "url", "fetched_at"), F.col("fetched_at")
     distinct = captures.select("page_id", "url", fetched.cast("timestamp_ntz")).distinct()
-    patterns = F.explode(_covering_patterns(F.col("url"), most_labels or 1, most_segments or 0))
-    lookups = distinct.select(*capture, _era("fetched_at", starts).alias("era"), patterns.alias("pattern"))
+    parsed = distinct.withColumns({"host": host_of(F.col("url")), "path": path_segments(F.col("url"))})
+    patterns = F.explode(_covering_patterns(F.col("host"), F.col("path"), most_labels or 1, most_segments or 0))
+    lookups = parsed.select(*capture, _era("fetched_at", starts).alias("era"), patterns.alias("pattern"))
     in_force = (F.col("valid_from") <= fetched) & F.coalesce(fetched < F.col("valid_to"), F.lit(True))
     evidence = ("list_name", "pattern", "action", "valid_from", "valid_to")
     match = F.struct("labels", "segments", _strength("action").alias("strength"), *evidence).alias("match")
