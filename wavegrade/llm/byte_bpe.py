@@ -11,12 +11,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -33,14 +30,11 @@ from wavegrade.llm.batches import (
     positions_in,
 )
 from wavegrade.llm.perfect_hash import PerfectHash
-
-# The split pattern that GPT-2's vocabulary was trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from wavegrade.llm.pretokens import SPLIT_PATTERN, Splitter, splitter_for
 
 # A task remembers so many merged pre-tokens, of at most so many bytes each.
 _REMEMBERED, _REMEMBERED_BYTES = 400_000, 64
 _REPLACEMENT = "\ufffd".encode()
-_UNASSIGNED = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -52,17 +46,7 @@ class Vocabulary:
     # The bytes of each id, then those that stand for an unknown id.
     spellings: pa.Array
     pattern: str
-    # The letters and digits that are newer than the Unicode tables which the vocabulary is used with.
-    too_new: frozenset[str]
-
-
-def _too_new_characters() -> frozenset[str]:
-    """Those that ``regex`` knows as letters or digits while tiktoken, whose splits define the ids, does not yet."""
-    kind = r"[\p{L}\p{N}]"
-    known = regex.findall(kind, np.arange(0x110000, dtype=np.uint32).tobytes().decode("utf-32-le", "ignore"))
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    matcher = tiktoken.Encoding("letters", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
-    return frozenset(known) - frozenset(bytes(matcher.encode_ordinary("".join(known))).decode())
+    split: Splitter
 
 
 def vocabulary_of(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -73,7 +57,7 @@ def vocabulary_of(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> V
     for token, rank in ranks.items():
         spellings[rank] = token
     whole_tokens = PerfectHash.of(list(ranks), list(ranks.values()))
-    return Vocabulary(dict(ranks), whole_tokens, pa.array(spellings, pa.large_binary()), pattern, _too_new_characters())
+    return Vocabulary(dict(ranks), whole_tokens, pa.array(spellings, pa.large_binary()), pattern, splitter_for(pattern))
 
 
 def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -107,28 +91,14 @@ class Encoder:
     """One task's encoder; each distinct pre-token of a chunk is looked up once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._whole_tokens = vocabulary.whole_tokens
-        self._find_all = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
-        self._too_new = vocabulary.too_new
-        self._masks = dict.fromkeys(map(ord, vocabulary.too_new), _UNASSIGNED)
-        self._first_lead_byte = min(vocabulary.too_new, default=chr(0x10FFFF)).encode()[0]
+        self._split, self._whole_tokens = vocabulary.split, vocabulary.whole_tokens
         self._merge = partial(merge_bytes, vocabulary.ranks)
         self._recall = lru_cache(_REMEMBERED)(self._merge)
 
-    def _split(self, text: str) -> list[str]:
-        """Characters that are too new are split as unassigned ones are."""
-        if self._too_new.isdisjoint(text):
-            return self._find_all(text)
-        ends = accumulate(map(len, self._find_all(text.translate(self._masks))), initial=0)
-        return [text[start:end] for start, end in pairwise(ends)]
-
     def __call__(self, texts: pa.Array) -> pa.Array:
-        may_be_too_new = bytes_of(texts)[0].max(initial=0) >= self._first_lead_byte
-        split_text = self._split if may_be_too_new else self._find_all
-        split = pa.array([split_text(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-        pieces, piece_offsets = lists_of(split)
+        pieces, piece_offsets = self._split(texts)
         coded = pieces.dictionary_encode()
-        distinct, occurrences = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
+        distinct, occurrences = coded.dictionary, coded.indices.to_numpy()
         whole = self._whole_tokens.find(distinct)
         missed = np.flatnonzero(whole < 0)
         merged = [

@@ -17,7 +17,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from wavegrade.llm.byte_bpe import SPLIT_PATTERN
+from wavegrade.llm.pretokens import SPLIT_PATTERN
 
 _PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _MERGE_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
