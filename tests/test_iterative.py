@@ -72,6 +72,16 @@ def test_segments_of_a_fleet_have_the_least_cost(spark, fleet_folder, awkward_fo
         _assert_optimal(metrics_in(spark, folder), grades.noise_change_points(spark, folder))
 
 
+def test_a_wild_level_stands_alone_and_hides_no_faint_step(spark):
+    step = np.repeat([0.5, 0.6], [120, 100])
+    wild = {f"{level} at {place}": (level, place) for level in (1e12, 1e200, np.inf, np.nan) for place in (30, 88, 89)}
+    series = {name: np.where(np.arange(len(step)) == place, level, step) for name, (level, place) in wild.items()}
+    segments = noise_segments(_metrics(spark, "noise_level", series), chunk_size=50)
+    found = rows_of(segments, "device_id", "first_window", "window_count")
+    for name, (_, place) in wild.items():
+        assert [count for device, _, count in found if device == name] == [place, 1, 119 - place, 100], name
+
+
 def _clipped(errors: list[float]) -> tuple:
     kept, steps = np.array(errors), 0
     while np.ptp(kept) > 0 and (inside := np.abs(kept - kept.mean()) <= 3 * kept.std(ddof=1)).sum() < len(kept):

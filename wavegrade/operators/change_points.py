@@ -12,7 +12,7 @@ from each chunk to the next. All series advance together, one Spark job per chun
 import json
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -35,7 +35,8 @@ _PROGRESS = columns(segments=ArrayType(_SEGMENT), memory=TEXT)
 def noise_segments(metrics: DataFrame, penalty: float = 0.05, chunk_size: int = 200_000) -> DataFrame:
     """One row per stretch of steady noise in each series: its first and last window, their number and mean level.
 
-    A chunk is made of whole days, as many as it takes to reach about ``chunk_size`` windows.
+    A chunk is made of whole days, as many as it takes to reach about ``chunk_size`` windows. A window whose level is
+    not finite, as when a wild voltage overflows its variance, is a stretch of its own.
     """
     levels = metrics.select(*SERIES, to_micros("window_start").alias("tick"), "noise_level")
     days = materialize(
@@ -113,21 +114,20 @@ def _add_window(pieces: list[_Piece], tick: int, level: float, penalty: float) -
 
     A start keeps only the means at which it beats cutting here, and is forgotten when it has none left.
     """
-    if not pieces:
-        narrowed = [(math.inf, _Start(tick, None, penalty))]
-    else:
-        best = min((start for _, start in pieces), key=lambda start: start.cost)
-        fresh = _Start(tick, best.ended(), best.cost + penalty)
-        narrowed, lower = [], -math.inf
-        for upper, start in pieces:
-            reach = math.sqrt(max(fresh.cost - start.cost, 0.0) / start.count)
-            low, high = max(lower, start.mean - reach), min(upper, start.mean + reach)
-            if low < high:
-                if low > (narrowed[-1][0] if narrowed else -math.inf):
-                    narrowed.append((low, fresh))
-                narrowed.append((high, start))
-            lower = upper
-        narrowed.append((math.inf, fresh))
+    best = min((start for _, start in pieces), key=lambda start: start.cost, default=None)
+    fresh = _Start(tick, best.ended(), best.cost + penalty) if best else _Start(tick, None, penalty)
+    if not math.isfinite(level):
+        return [(math.inf, replace(fresh, last=tick, count=1, mean=level))]
+    narrowed, lower = [], -math.inf
+    for upper, start in pieces:
+        reach = math.sqrt(max(fresh.cost - start.cost, 0.0) / start.count)
+        low, high = max(lower, start.mean - reach), min(upper, start.mean + reach)
+        if low < high and math.isfinite(start.mean):
+            if low > (narrowed[-1][0] if narrowed else -math.inf):
+                narrowed.append((low, fresh))
+            narrowed.append((high, start))
+        lower = upper
+    narrowed.append((math.inf, fresh))
     for start in dict.fromkeys(start for _, start in narrowed):
         start.extend(tick, level)
     return narrowed
