@@ -50,14 +50,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the token ``ids`` and their number, and whether they decode to the text again."""
+    """``doc_id``, the token ``ids`` and their number; ``round_trips`` records that they decode to the text again.
+
+    If any do not, the stage fails and names the document, so that no damaged corpus is written.
+    """
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file(BYTE_VOCABULARY))
     marked = docs.select("doc_id", "text", F.md5(whole_text()).alias("text_md5"))
+    damaged = F.raise_error(F.format_string("the ids of document %s do not decode to its text", "doc_id"))
     return byte_bpe.encode(marked, vocabulary, keep=["doc_id", "text_md5"], with_decoded=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        (F.md5("decoded") == F.col("text_md5")).alias("round_trips"),
+        F.when(F.md5("decoded") == F.col("text_md5"), True).otherwise(damaged).alias("round_trips"),
     )
 
 
