@@ -73,6 +73,19 @@ def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary, encoding):
     assert [text for text, ids in zip(texts, encoded, strict=True) if ids != encoding.encode_ordinary(text)] == []
 
 
+@pytest.mark.parametrize("capacity", [0, 5, 1000])
+def test_merged_ids_do_not_depend_on_what_is_remembered(vocabulary, capacity):
+    merger, draw = byte_bpe.Merger(vocabulary.ranks, capacity), random.Random(7)
+    pool = sorted({text.encode() for text in scrambled_texts(60)} | {b"=" * 500})
+    for size in (20, 0, len(pool), 3, 40, 40):
+        pieces = draw.sample(pool, size)
+        expected = [byte_bpe.merge_bytes(vocabulary.ranks, piece).tolist() for piece in pieces]
+        assert merger(pa.array(pieces, pa.large_binary())).to_pylist() == expected
+        remembered = merger.remembered["piece"].to_pylist()
+        assert len(set(remembered)) == len(remembered) <= capacity
+        assert b"=" * 500 not in remembered
+
+
 def test_missing_and_unknown_ids_decode_to_a_mark(spark, vocabulary):
     lists = frame(spark, [(1, None), (2, []), (3, [64, None, -5, 10**6])], "doc_id long, ids array<int>")
     assert dict(byte_bpe.decode(lists, vocabulary).collect()) == {1: b"", 2: b"", 3: "a���".encode()}

@@ -9,26 +9,16 @@ import base64
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from wavegrade.llm.batches import (
-    Describer,
-    binary_array,
-    bytes_of,
-    describe_texts,
-    list_array,
-    lists_of,
-    named,
-    offsets_of,
-    positions_in,
-)
+from wavegrade.llm.batches import Describer, binary_array, bytes_of, describe_texts, list_array, lists_of, named
 from wavegrade.llm.perfect_hash import PerfectHash
 from wavegrade.llm.pretokens import SPLIT_PATTERN, Splitter, splitter_for
 
@@ -87,13 +77,37 @@ def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> array:
     return array("i", [ranks[piece[start:end]] for start, end in enumerate(end_of) if end])
 
 
+class Merger:
+    """``merge_bytes`` that remembers the pre-tokens used last, in arrays rather than as several objects each."""
+
+    def __init__(self, ranks: Mapping[bytes, int], capacity: int = _REMEMBERED):
+        self._ranks, self._capacity = ranks, capacity
+        self.remembered = self._merged(pa.array([], pa.large_binary()))
+
+    def _merged(self, pieces: pa.Array) -> pa.RecordBatch:
+        ids, ends = array("i"), [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids += merge_bytes(self._ranks, piece)
+            ends.append(len(ids))
+        return pa.record_batch({"piece": pieces, "ids": list_array(np.frombuffer(ids, np.int32), np.array(ends))})
+
+    def __call__(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of ``pieces``, which are all different."""
+        is_wanted = pc.is_in(self.remembered["piece"], pieces)
+        recalled, idle = self.remembered.filter(is_wanted), self.remembered.filter(pc.invert(is_wanted))
+        unknown = pieces.filter(pc.invert(pc.is_in(pieces, recalled["piece"])))
+        used = pa.concat_batches([recalled, self._merged(unknown)])
+        short = used.filter(pc.less_equal(pc.binary_length(used["piece"]), _REMEMBERED_BYTES))
+        self.remembered = pa.concat_batches([short, idle]).slice(0, self._capacity)
+        return used["ids"].take(pc.index_in(pieces, used["piece"]))
+
+
 class Encoder:
     """One task's encoder; each distinct pre-token of a chunk is looked up once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._split, self._whole_tokens = vocabulary.split, vocabulary.whole_tokens
-        self._merge = partial(merge_bytes, vocabulary.ranks)
-        self._recall = lru_cache(_REMEMBERED)(self._merge)
+        self._merge = Merger(vocabulary.ranks)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pieces, piece_offsets = self._split(texts)
@@ -101,16 +115,11 @@ class Encoder:
         distinct, occurrences = coded.dictionary, coded.indices.to_numpy()
         whole = self._whole_tokens.find(distinct)
         missed = np.flatnonzero(whole < 0)
-        merged = [
-            self._recall(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece)
-            for piece in distinct.take(missed).to_pylist()
-        ]
-        starts, lengths = np.arange(len(whole)), np.ones(len(whole), np.int64)
-        lengths[missed] = np.fromiter(map(len, merged), np.int64, len(merged))
-        starts[missed] = len(whole) + offsets_of(lengths[missed])[:-1]
-        table = np.concatenate((whole.astype(np.int32), np.frombuffer(b"".join(merged), np.int32)))
-        ids = table[positions_in(starts[occurrences], lengths[occurrences])]
-        return list_array(ids, offsets_of(lengths[occurrences])[piece_offsets])
+        single = list_array(whole.astype(np.int32), np.arange(len(whole) + 1))
+        table, rows = pa.concat_arrays([single, self._merge(distinct.take(missed))]), np.arange(len(whole))
+        rows[missed] = np.arange(len(whole), len(table))
+        ids, id_offsets = lists_of(table.take(rows[occurrences]))
+        return list_array(ids, id_offsets[piece_offsets])
 
 
 def _spell(spellings: pa.Array, id_lists: pa.Array) -> pa.Array:
