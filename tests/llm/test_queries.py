@@ -1,16 +1,18 @@
 """The ready-made queries and the pipeline on a whole corpus."""
 
+from dataclasses import replace
 from hashlib import sha256
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import frame, prose, reworded
-from wavegrade.llm import queries, queries_sql
+from wavegrade.llm import byte_bpe, queries, queries_sql
 from wavegrade.llm.__main__ import main
 from wavegrade.llm.corpus import Corpus, stored, tokenizer_file
 from wavegrade.llm.decontamination import benchmark_overlaps
@@ -168,3 +170,11 @@ def test_tasks_that_die_halfway_change_no_result(spark):
     assert sorted(row[:2] for row in near_duplicate_classes(unreliable).collect()) == [(1, 1), (2, 1), (3, 3)]
     items = frame(spark, [(7, prose(2, 200))], "item_id long, text string")
     assert sorted(row[:3:2] for row in benchmark_overlaps(unreliable, items).collect()) == [(1, 0), (2, 0), (3, 200)]
+
+
+def test_the_pipeline_stops_at_ids_that_do_not_decode_to_their_text(spark, monkeypatch):
+    vocabulary = byte_bpe.read_vocabulary(tokenizer_file(queries.BYTE_VOCABULARY))
+    # Damage made up for the test: every id is spelled as the next one is.
+    monkeypatch.setattr(byte_bpe, "read_vocabulary", lambda _: replace(vocabulary, spellings=vocabulary.spellings[1:]))
+    with pytest.raises(SparkRuntimeException, match="ids of document 7 do not decode"):
+        corpus_pipeline.encode(spark, frame(spark, [(7, "some words")]), "unused").collect()
