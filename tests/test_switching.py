@@ -17,8 +17,8 @@ from wavegrade.plans.publishing import process
 from wavegrade.plans.relayout import change_layout
 from wavegrade.plans.retention import expire_samples
 from wavegrade.plans.runs import Run
-from wavegrade.plans.updates import apply_corrections, backfill, merge_late_samples
-from wavegrade.settings import Grading
+from wavegrade.plans.updates import apply_corrections, backfill, catch_up, merge_late_samples, process_range
+from wavegrade.settings import Grading, TimeRange
 from wavegrade.sources import files
 from wavegrade.sources.filing import Filing
 from wavegrade.sources.lock import LEASE, WriterLock
@@ -60,6 +60,21 @@ def _age(folder: str, by: timedelta) -> None:
         os.utime(path, (then, then))
 
 
+def _lose_the_catalog_once(spark, monkeypatch) -> None:
+    """The next statement that would switch the SQL views to another version fails."""
+    sql = spark.sql
+
+    def fail_once(statement):
+        if statement.startswith("ALTER VIEW"):
+            view, note = statement.split()[2], statement.rpartition("/")[2]
+            if note not in sql(f"SHOW CREATE TABLE {view}").first()[0]:
+                monkeypatch.setattr(spark, "sql", sql)
+                raise InterruptedError(statement)
+        return sql(statement)
+
+    monkeypatch.setattr(spark, "sql", fail_once)
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_a_job_that_fails_in_any_of_its_writes_has_changed_nothing(spark, published, monkeypatch, job):
     write, write_note, before = Filing.write, files.write_note, published.versions.current()
@@ -126,6 +141,22 @@ def test_sql_readers_keep_both_old_tables_if_the_catalog_is_lost_before_its_swit
     assert counts() == [2, 1]
 
 
+def test_a_retried_publication_reaches_the_sql_readers(spark, published, monkeypatch):
+    store = SignalStore(spark, published.location, "retried").create()
+    _lose_the_catalog_once(spark, monkeypatch)
+    assert Run(store, "newest", latest=2, retry_delay=NOW).of_stored_samples() == (0, 0, 1, 1)
+    assert [spark.table(f"retried.{table.name}").count() for table in (store.metrics, store.anomalies)] == [1, 1]
+
+
+def test_a_delivery_sent_again_reaches_the_sql_readers_that_missed_it(spark, store, monkeypatch):
+    listed, batch = SignalStore(spark, store.location, "resent").create(), frame(spark, [sample()])
+    _lose_the_catalog_once(spark, monkeypatch)
+    with pytest.raises(InterruptedError):
+        append_samples(listed, batch, "once")
+    assert append_samples(SignalStore(spark, store.location), batch, "once") == 1
+    assert spark.table(f"resent.{store.samples.name}").count() == 1
+
+
 def test_results_are_written_once_and_a_frame_read_earlier_stays_as_it_was(spark, published):
     earlier, on_disk = published.snapshot(), data_files(published.location)
     process(published, frame(spark, window("clipping")))
@@ -163,6 +194,29 @@ def test_a_resumed_run_grades_again_if_the_store_has_changed_meanwhile(spark, pu
     assert published.metrics.read().count() == 4
 
 
+def test_a_run_that_stopped_right_after_its_switch_does_not_undo_a_later_run(published, monkeypatch):
+    write_note = Run.write_note
+
+    def die_before_noting(run, step, note):
+        _stop_after("publish")(step)
+        write_note(run, step, note)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Run, "write_note", die_before_noting)
+        Run(published, "older", latest=2, retries=0).of_stored_samples()
+    process(published)
+    version = published.versions.current()
+    assert Run(published, "older", latest=2).of_stored_samples() == (0, 0, 1, 1)
+    assert published.versions.current() == version
+
+
+def test_catching_up_restores_the_windows_that_grading_the_newest_of_a_range_left_out(published):
+    whole = rows_of(published.metrics.read())
+    assert process_range(published, TimeRange(T0, at(2)), latest=2) == (1, 1)
+    catch_up(published)
+    assert rows_of(published.metrics.read()) == whole
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_a_second_writer_is_refused_before_it_changes_anything(spark, store, job):
     with store.lock():
@@ -209,6 +263,19 @@ def test_a_writer_that_slept_through_its_lease_cannot_undo_its_successor(spark,
     assert not store.samples.has_completed("asleep")
 
 
+def test_a_run_that_slept_through_its_lease_does_not_add_its_results_to_its_successors(spark, published):
+    def sleep_too_long(step: str) -> None:
+        if step == "write_anomalies":
+            _age(f"{published.location}/writers", 2 * LEASE)
+            process(SignalStore(spark, published.location), detected_at=at(5))
+
+    with pytest.raises(StoreBusyError, match="lease ran out"):
+        Run(published, "asleep", retries=0, after_step=sleep_too_long).of_stored_samples(at(4))
+    assert rows_of(published.anomalies.read(), "detected_at") == [(at(5),)] * 3
+    assert Run(published, "asleep").of_stored_samples() == (0, 0, 3, 3)
+    assert rows_of(published.anomalies.read(), "detected_at") == [(at(4),)] * 3
+
+
 def test_writers_that_come_at_once_take_turns_and_lose_no_change(spark, store):
     together = threading.Barrier(4)
 

@@ -91,6 +91,8 @@ class Run(Resumable):
         store, version = self.store, self.store.versions.current().number
         if self.only_new:
             return self.step("publish", lambda: catch_up(store, self.grading, detected_at))
+        if self._recorded():
+            return self.step("publish", self._switched_before)
 
         def grade() -> Replacement:
             return write_metrics(store, stored_samples(store, self.latest), self.grading, self.latest)
@@ -98,7 +100,25 @@ class Run(Resumable):
         def explain() -> Replacement:
             return write_anomalies(store, store.metrics.scan_parts(metrics.new), detected_at)
 
+        def switch() -> Published:
+            with store.versions.change(based_on=version):
+                published = switch_results(store, metrics, anomalies, self.grading if self.latest is None else None)
+                store.versions.amend(completed={self._work(name): rows for name, rows in published._asdict().items()})
+            return published
+
         metrics = Replacement(*self.step("write_metrics", grade, version))
         anomalies = Replacement(*self.step("write_anomalies", explain, version))
-        all_graded_by = self.grading if self.latest is None else None
-        return self.step("publish", lambda: switch_results(store, metrics, anomalies, all_graded_by))
+        return self.step("publish", lambda: self._switched_before() if self._recorded() else switch())
+
+    def _work(self, name: str) -> str:
+        return f"runs/{self.run_id}/{name}"
+
+    def _recorded(self) -> Published | None:
+        """What this run has published. The switch itself records that, so no later attempt undoes another run."""
+        counts = [self.store.versions.completed_rows(self._work(name)) for name in Published._fields]
+        return None if None in counts else Published(*counts)
+
+    def _switched_before(self) -> Published:
+        """The attempt that switched may have stopped before the catalog followed, which an empty change makes it do."""
+        with self.store.change():
+            return self._recorded()

@@ -115,8 +115,13 @@ def process_range(
     grading: Grading = DEFAULT_GRADING,
     detected_at: datetime | None = None,
 ) -> Published:
-    """``process`` for the windows that start ``during`` a range; the results of all other windows stay."""
+    """``process`` for the windows that start ``during`` a range; the results of all other windows stay.
+
+    With ``latest``, the range's older windows lose their results, so the next ``catch_up`` grades everything.
+    """
     with store.change():
+        if latest is not None:
+            note_graded(store, None)
         during &= store.retained
         samples = store.samples.read_between(during.of_whole_windows(grading.window))
         return _replace_range(store, during, graded(samples, grading, latest), detected_at)
