@@ -22,4 +22,4 @@ class TooFewRowsError(DataQualityError):
 
 
 class StoreBusyError(Exception):
-    """Another writer is at work on the store, so this one has changed nothing. Trying again later can succeed."""
+    """Another writer is at work or got ahead, so this one's change was not made. Trying again later can succeed."""
