@@ -131,7 +131,7 @@ def test_the_digests_of_the_command_line_queries(spark, tmp_path):
     def digest(content: str) -> str:
         return sha256(content.encode()).hexdigest()
 
-    spans = "assign:12:28,hex:12:28"
+    spans = "assign:2:28,hex:12:28"
     assert run("secret_spans")[:2] == [(1, 1, 0, 1, digest(spans), spans, 0), (2, 0, 0, 0, digest(""), "", 0)]
     first, empty, long = run("byte_bpe_round_trip")
     assert first[3] == digest(text) and empty == (2, 0, digest(""), digest(""))

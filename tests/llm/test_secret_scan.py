@@ -111,3 +111,13 @@ def test_the_ratio_is_that_of_two_plainly_counted_markov_models(spark):
     for token in (keys[0], names[0], "Zq8Xk2Lw9Rv4Tn7B", "kalo_miter-Sun/42"):
         expected = log_likelihood(token, keys) - log_likelihood(token, names)
         assert trained.log_ratio(token) == pytest.approx(expected, abs=1e-3)
+
+
+def test_with_names_an_assignment_is_its_whole_match_and_only_the_value_must_be_long(spark, model):
+    texts = ['🧬 my_Api_Key" : "0f1e2d3c4b5a6978" end', "password = elevenchars", "secret=token=abcdefgh"]
+    found = find_secrets(frame(spark, list(enumerate(texts))), model, with_names=True).orderBy("doc_id").collect()
+    assert [[span[:3] for span in row.spans] for row in found] == [
+        [("assign", 5, 33), ("hex", 17, 33)],
+        [],
+        [("assign", 0, 21)],
+    ]
