@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DateType, StructType
 from wavegrade.functions.clock import DAY, HOUR, day_of
 from wavegrade.operators.joins import fits_broadcast
 from wavegrade.schemas import INT, TEXT, columns
-from wavegrade.session import materialize, shuffle_partitions
+from wavegrade.session import SPLIT_BYTES, materialize, shuffle_partitions, small_tasks
 from wavegrade.settings import ALL_TIME, TimeRange
 
 ROWS_PER_FILE = 250_000
@@ -158,10 +158,15 @@ class Filing:
         return addressed.repartitionById(tasks, "_task").drop("_task")
 
     def write(self, placed: DataFrame, location: str) -> int:
-        """Write ``placed`` rows from the tasks that they are in, to a folder that is new. Returns their number."""
+        """Write ``placed`` rows from the tasks that they are in, to a folder that is new. Returns their number.
+
+        Each task sorts its rows, so the tasks are kept small, and so are the row groups that a later rewrite reads.
+        """
         written, key = Observation(), [*self.columns, *self.order_by]
         counted = placed.observe(written, F.count("*").alias("rows"))
-        (counted.sortWithinPartitions(key) if key else counted).write.partitionBy(self.columns).parquet(location)
+        writer = (counted.sortWithinPartitions(key) if key else counted).write.partitionBy(self.columns)
+        with small_tasks(placed.sparkSession):
+            writer.option("parquet.block.size", SPLIT_BYTES).parquet(location)
         return written.get["rows"]
 
 
