@@ -47,3 +47,9 @@ def test_a_session_that_cuts_finer_keeps_its_own_size(spark, store, copies):
         assert spark.conf.get(SPLIT_SETTING) == "4m" and len(files_of(store.samples)) == FILES
     finally:
         spark.conf.unset(SPLIT_SETTING)
+
+
+def test_refiling_reads_in_small_tasks_and_still_spreads_copies_evenly(store, copies):
+    store.samples.refile(copies, [], rows_per_file=ROWS // 3)
+    sizes = _rows_per_file(store.samples)
+    assert sum(sizes) == ROWS and len(sizes) == 3 and max(sizes) <= ROWS / 2

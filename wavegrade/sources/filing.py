@@ -146,7 +146,9 @@ class Filing:
         row_count, file_count, most = (total or 1 for total in totals)
         if most > 1:
             drawn = marked.select("_folder", *key).sample(min(1.0, _KEYS_PER_FILE / rows_per_file), seed=0)
-            marked = marked.join(_cuts(drawn, sizes, key), "_folder", "left")
+            # The keys must be drawn from the same tasks as ``write`` will read the rows in.
+            with small_tasks(rows.sparkSession):
+                marked = marked.join(_cuts(drawn, sizes, key), "_folder", "left")
             # A binary search among the folder's cuts, one bit of the file's number at a time.
             for step in (1 << bit for bit in reversed(range((most - 1).bit_length()))):
                 is_past_cut = F.get("_cuts", F.col("_file") + (step - 1)) <= F.struct(*key)
