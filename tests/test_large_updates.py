@@ -5,11 +5,13 @@ from collections.abc import Iterator
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, capture, delivery_of, files_of, frame, rows_of, sample
+from tests.builders import at, capture, delivery_of, files_of, frame, rows_of, sample, window
 from wavegrade.operators import joins
+from wavegrade.operators.metrics import window_metrics
 from wavegrade.plans import updates
 from wavegrade.plans.intake import append_samples
 from wavegrade.plans.ledger import delivery_report
+from wavegrade.plans.publishing import process
 
 
 @pytest.fixture
@@ -40,3 +42,12 @@ def test_a_screen_loses_no_match_however_full_it_is(spark, words, most_passing):
     passing, rest = joins.key_screen(spark.range(0, 20_000, 10), ["id"], words)(spark.range(20_000))
     assert sorted(rows_of(passing) + rows_of(rest)) == [(number,) for number in range(20_000)]
     assert rest.where("id % 10 = 0").isEmpty() and passing.count() <= most_passing
+
+
+def test_folding_writes_the_untouched_windows_of_a_folder_to_one_file(spark, store, nothing_fits):
+    earlier, late = [row for second in range(60) for row in window("normal", at(second))], window("noisy")
+    process(store, frame(spark, earlier))
+    updates.fold_into(store.metrics, window_metrics(frame(spark, late)), "late")
+    shown = ("window_start", "samples_count", "max_voltage", "quality_label")
+    assert rows_of(store.metrics.read(), *shown) == rows_of(window_metrics(frame(spark, earlier + late)), *shown)
+    assert len(files_of(store.metrics)) <= 2
