@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import files_of, sample
+from tests.builders import at, files_of, frame, sample, window
 from wavegrade import schemas
 from wavegrade.functions.clock import timestamp
+from wavegrade.operators.anomalies import refreshed_records
+from wavegrade.operators.metrics import window_metrics
 from wavegrade.plans.intake import append_samples
+from wavegrade.plans.publishing import process
 
 ROWS, FILES = 36_000, 12
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -53,3 +56,17 @@ def test_refiling_reads_in_small_tasks_and_still_spreads_copies_evenly(store, co
     store.samples.refile(copies, [], rows_per_file=ROWS // 3)
     sizes = _rows_per_file(store.samples)
     assert sum(sizes) == ROWS and len(sizes) == 3 and max(sizes) <= ROWS / 2
+
+
+def test_refreshing_anomalies_gives_no_task_all_earlier_records_however_small_their_files(spark, store, capsys):
+    published, late = window("noisy", at(0)) + window("clipping", at(1)), window("noisy", at(2))
+    process(store, frame(spark, published), detected_at=at(100))
+    records = refreshed_records(window_metrics(frame(spark, published + late)), store.anomalies.scan(), at(200))
+    assert sorted((row.window_start, row.detected_at) for row in records.collect()) == [
+        (at(0), at(100)),
+        (at(1), at(100)),
+        (at(2), at(200)),
+    ]
+    records.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan

@@ -39,7 +39,8 @@ def refreshed_records(metrics: DataFrame, earlier: DataFrame, detected_at: datet
     ``earlier`` holds the records published so far, each with its ``window_start``, and so does the result.
     """
     finding = [*WINDOW_KEY, *FINDING]
-    known = earlier.select(*finding, F.col("detected_at").alias("first_detected"))
+    # The records take some thirty times their size in Parquet, by which Spark would broadcast millions to every task.
+    known = earlier.select(*finding, F.col("detected_at").alias("first_detected")).hint("merge")
     current = anomaly_records(metrics, detected_at, keep=["window_start"])
     return (
         current.join(known, finding, "left")
